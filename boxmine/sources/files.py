@@ -1,0 +1,33 @@
+"""The few file system calls that Spark's readers and writers do not offer.
+
+They go through Hadoop, so a path may be anything that Spark itself can read.
+"""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on the file system that the session uses for it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The sorted names of its entries; none if it does not exist."""
+        if not self._system.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def touch(self, name: str) -> None:
+        """Create an empty file in it; the file must not exist yet."""
+        self._system.create(self._path.suffix(f"/{name}"), False).close()
+
+    def remove(self) -> None:
+        """Delete it with its contents. Only for folders that this run has made."""
+        self._system.delete(self._path, True)
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or under the path, and their bytes."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
