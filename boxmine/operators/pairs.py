@@ -42,6 +42,11 @@ def attach_both(pairs: DataFrame, per_model: DataFrame) -> DataFrame:
     return table.attach(table.attach(pairs, suffix="_a"), suffix="_b")
 
 
+def with_shapes(pairs: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``shape``, ``boxes`` and ``volume`` of both models."""
+    return attach_both(pairs, with_volume(model_shapes(models).drop("key_value")))
+
+
 def with_best_placement(
     paired: DataFrame, rule: MatchRule = DEFAULT_RULE, goal: Goal = Goal.BEST
 ) -> DataFrame:
@@ -106,7 +111,7 @@ def pair_similarity(
     pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """Add both volumes, the greatest overlap over all grid placements, and ``similarity``."""
-    return with_best_placement(_with_shapes(pairs, models), rule).selectExpr(
+    return with_best_placement(with_shapes(pairs, models), rule).selectExpr(
         *pairs.columns,
         "volume_a AS volume_a_mm3",
         "volume_b AS volume_b_mm3",
@@ -123,7 +128,7 @@ def best_placements(
     ``Goal.GOOD`` settles for hill climbing: the score is exact for the placement it finds, but
     that may not be the best one.
     """
-    return with_best_placement(_with_shapes(pairs, models).where(_BOTH_SOLID), rule, goal).selectExpr(
+    return with_best_placement(with_shapes(pairs, models).where(_BOTH_SOLID), rule, goal).selectExpr(
         *pairs.columns, *PLACEMENT, "overlap_mm3", f"{similarity()} AS score"
     )
 
@@ -132,7 +137,7 @@ def matching_placements(
     pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """One row for every grid placement of each pair whose score passes the threshold."""
-    work = _with_shapes(pairs, models).where(_BOTH_SOLID)
+    work = with_shapes(pairs, models).where(_BOTH_SOLID)
     work = work.repartition(task_count(pairs.sparkSession), *pairs.columns)
     keep = [*pairs.columns, "volume_a", "volume_b"]
     return (
@@ -148,7 +153,7 @@ def similar_pairs(pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT
     The grid starts from B's extent, so the two orders of a pair can score differently.
     """
     wanted = pairs.where("id_a != id_b").groupBy("id_a", "id_b").count()
-    paired = _with_shapes(wanted, models)
+    paired = with_shapes(wanted, models)
     keep = [*_SHAPES, "volume_a", "volume_b"]
     swapped = (
         search_placements(
@@ -174,7 +179,7 @@ def pair_similarity_gridless(
     pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """Score pairs over all whole-millimetre shifts, and flag matches that the grid ``missed``."""
-    paired = _with_shapes(pairs, models)
+    paired = with_shapes(pairs, models)
     keep = [*_SHAPES, "boxes_a", "boxes_b"]
     on_grid = search_placements(_distinct_work(paired), keep, rule)
     free = search_placements(
@@ -226,10 +231,6 @@ def pair_component_matches(
     )
 
 
-def _with_shapes(pairs: DataFrame, models: DataFrame) -> DataFrame:
-    return attach_both(pairs, with_volume(model_shapes(models).drop("key_value")))
-
-
 def _distinct_work(paired: DataFrame) -> DataFrame:
     """Each pair of shapes once, spread evenly however skewed the requests are."""
     return paired.dropDuplicates(_SHAPES).repartition(task_count(paired.sparkSession), *_SHAPES)

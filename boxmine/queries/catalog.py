@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxmine.queries import collection, feed, geometry, mining, pairs, publishing, streams
+from boxmine.queries import collection, feed, geometry, learning, mining, pairs, publishing, streams
 
-_THEMES = (publishing, feed, collection, geometry, pairs, mining, streams)
+_THEMES = (publishing, feed, collection, geometry, pairs, mining, learning, streams)
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxmine.operators import families, keys, matching, probes, recommendations, shapes, weights
+from boxmine.operators import (
+    estimates,
+    families,
+    keys,
+    matching,
+    probes,
+    recommendations,
+    shapes,
+    weights,
+)
 from boxmine.operators.weights import ShapeGraph
 from boxmine.rules import MatchRule
 from boxmine.sources.datasets import read_table
@@ -47,6 +56,11 @@ def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.model_weights(_graph(spark, data_dir)).select("model_id", "weight")
 
 
+def approx_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's weight, estimated from samples of partners where there are very many."""
+    return estimates.approx_model_weights(_graph(spark, data_dir))
+
+
 def weights_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model weighed only against the models under its own key."""
     return weights.weights_within_key(read_table(spark, data_dir, "models"))
@@ -57,6 +71,11 @@ def similar_shape_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.similar_shape_pairs(_graph(spark, data_dir))
 
 
+def approx_similar_shape_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly all ordered pairs of different similar shapes."""
+    return estimates.approx_similar_shape_pairs(_graph(spark, data_dir))
+
+
 def nearest_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five closest alternatives to every shape."""
     models = read_table(spark, data_dir, "models")
