@@ -153,6 +153,18 @@ def shape_of(boxes: str) -> str:
     return let("parts", boxes, shape)
 
 
+def poses(boxes: str) -> str:
+    """An array of the shapes that the boxes have after 0, 1, 2 and 3 quarter turns."""
+    pose = shape_of(f"transform({boxes}, box -> {turned('box', 'quarters')})")
+    return f"transform(sequence(0, 3), quarters -> {pose})"
+
+
+def packed(boxes: str) -> str:
+    """All corners as big-endian 64-bit integers: far cheaper to hand to Arrow than nested values."""
+    digits = ", ".join(f"lpad(hex(box.{corner}), 16, '0')" for corner in CORNERS)
+    return f"unhex(array_join(transform({boxes}, box -> concat({digits})), ''))"
+
+
 def fingerprint(boxes: str) -> str:
     """A SHA-256 digest that stands in for an array of boxes in joins and groupings."""
     return f"unhex(sha2(string({boxes}), 256))"

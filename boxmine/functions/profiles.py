@@ -5,7 +5,8 @@ overlap, and ``a·b <= min(a, b) + a(a-1)/2 + b(b-1)/2``. So
 
     overlap <= common material + clash(A) + clash(B),
 
-where a shape's clash is the volume that its own boxes share, summed over pairs.
+where a shape's clash is the volume that its own boxes share, summed over pairs. The overlap is
+also at most the common material times the greater depth, the number of boxes stacked on one point.
 
 To limit the common material, cut both shapes across an axis. In each cut they have at most the
 smaller cross-section in common. Divide the scale of cross-section areas into ``LAYERS`` layers:
@@ -14,11 +15,72 @@ most the smaller of their volumes in common in each.
 """
 
 from boxmine.functions.boxes import AXES, edge, overlaps, shared_volume
-from boxmine.functions.sql import let
+from boxmine.functions.sql import let, struct_of
 
 # Layer k holds the areas from 2^n to 2^(n+1) for every n that leaves the remainder k.
 LAYERS = 8
 
+_FIELDS = ["volume", "clash", "depth", *(f"{axis}{i}" for axis in AXES for i in range(LAYERS))]
+
+
+def profile(boxes: str, volume: str) -> str:
+    """A struct of a solid shape's ``volume``, ``clash``, ``depth`` and layer volumes."""
+    values = [volume, clash_volume(boxes), _depth_limit(boxes)]
+    values += [f"layers[{i}]" for i in range(len(AXES) * LAYERS)]
+    return let(
+        "layers",
+        f"concat({', '.join(_layer_volumes(boxes, axis) for axis in AXES)})",
+        struct_of({name: f"coalesce({value}, 0)" for name, value in zip(_FIELDS, values)}),
+    )
+
+
+def never_null(shape: str) -> str:
+    """A profile that Spark knows is not null, so that ``could_overlap`` compiles without checks.
+
+    With them, a join on it outgrows the longest method that the JVM will optimise, and runs some
+    fifty times slower.
+    """
+    return f"coalesce({shape}, {struct_of(dict.fromkeys(_FIELDS, '0'))})"
+
+
+def could_overlap(a: str, b: str, target: str) -> str:
+    """False only if shapes with these profiles overlap by less than ``target`` in every turn.
+
+    Both volumes together are twice the common material plus the differences between the layers.
+    """
+
+    def difference(axis_a: str, axis_b: str) -> str:
+        return " + ".join(f"abs({a}.{axis_a}{i} - {b}.{axis_b}{i})" for i in range(LAYERS))
+
+    needed = f"greatest({target} - {a}.clash - {b}.clash, {target} / greatest({a}.depth, {b}.depth))"
+    lengthwise = f"greatest({difference('x', 'x')}, {difference('y', 'y')})"
+    crosswise = f"greatest({difference('x', 'y')}, {difference('y', 'x')})"
+    least_difference = f"greatest({difference('z', 'z')}, least({lengthwise}, {crosswise}))"
+    return f"({least_difference} <= (1 + 1E-9) * (0D + {a}.volume + {b}.volume) - 2 * {needed})"
+
+
+def match_range(shape: str, threshold: float) -> tuple[str, str]:
+    """Two volumes from a profile, such that the ranges of any two similar shapes intersect.
+
+    The overlap is at most ``depth(A) · volume(B)``, and at most ``volume(B)`` plus both clashes.
+    Solving the two for B's volume gives a lower end that depends on A alone and an upper end that
+    depends on B alone.
+    """
+    t, clash_share = f"{threshold}D", f"({shape}.clash / {shape}.volume)"
+    ratio = f"greatest({t} - try_divide({clash_share} * {shape}.depth, {t}), {t} / {shape}.depth)"
+    return (
+        f"{shape}.volume * pow(least({ratio}, 1), 2)",
+        f"{shape}.volume * pow(1 + {clash_share}, 2)",
+    )
+
+
+def cover_ranges(draft: str, shape: str, share: float) -> list[tuple[str, str]]:
+    """Like ``match_range``, for a draft and a shape that must overlap a share of the draft."""
+    needed = f"{share}D * {draft}.volume"
+    offered = f"({shape}.volume + {shape}.clash)"
+    least = f"greatest({needed} - {draft}.clash, {needed} / {draft}.depth)"
+    return [(least, "double('Infinity')"), (offered, offered)]
+
 
 def clash_volume(boxes: str) -> str:
     """The volume shared by two of the boxes, summed over unordered pairs, as a double."""
@@ -26,12 +88,12 @@ def clash_volume(boxes: str) -> str:
     return f"aggregate(transform({boxes}, (a, i) -> {earlier}), 0D, (total, part) -> total + part)"
 
 
-def depth_limit(boxes: str) -> str:
+def _depth_limit(boxes: str) -> str:
     """A number that the count of boxes covering any one point cannot exceed."""
     return f"array_max(transform({boxes}, a -> size(filter({boxes}, b -> {overlaps('a', 'b')}))))"
 
 
-def layer_volumes(boxes: str, axis: str) -> str:
+def _layer_volumes(boxes: str, axis: str) -> str:
     """An array with the volume in each layer, for cuts across ``axis``. Needs a solid box."""
     face = " * ".join(f"double({edge('box', other)})" for other in AXES if other != axis)
     is_cut = f"box.{axis}0 < cuts[i] AND cuts[i] <= box.{axis}1"

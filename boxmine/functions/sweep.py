@@ -15,11 +15,13 @@ from enum import Enum
 import numpy as np
 import pyarrow as pa
 
-# Elements per temporary array: keeps a task's memory flat whatever the models' sizes.
+# Elements per temporary array: keeps a task's memory flat whatever the number of placements.
 WORKING_SET = 1 << 19
 # With this many box pairs, one matrix product per column beats working across columns.
 MANY_BOX_PAIRS = 200
 
+_PACKED_BOX = np.dtype((">i8", 6))
+
 
 class Goal(Enum):
     """Which placements of a pair to report."""
@@ -30,14 +32,14 @@ class Goal(Enum):
 
 
 def sweep_batch(
-    fixed: pa.ListArray,
-    moving: pa.ListArray,
+    fixed: pa.BinaryArray,
+    moving: pa.BinaryArray,
     target: np.ndarray,
     turns: Sequence[int],
     steps: Sequence[int],
     goal: Goal,
 ) -> Iterator[np.ndarray]:
-    """Yield arrays with the rows ``pair, turn, dx, dy, dz, overlap``.
+    """For two columns of ``packed`` boxes, yield arrays of ``pair, turn, dx, dy, dz, overlap``.
 
     Only placements whose overlap is positive and at least the pair's ``target`` are reported.
     """
@@ -49,45 +51,49 @@ def sweep_batch(
         for part in _slices(len(alike), 8 * size * len(turns)):
             pairs = alike[part]
             in_a, in_b = np.divmod(np.arange(size)[:, None], count_b[pairs])
-            a, b = boxes_a[:, first_a[pairs] + in_a], boxes_b[:, first_b[pairs] + in_b]
+            a, b = boxes_a.take(first_a[pairs] + in_a, 1), boxes_b.take(first_b[pairs] + in_b, 1)
             for found in _Sweep(a, b, target[pairs], turns, steps).placements(goal):
                 found[0] = pairs[found[0]]
                 yield found
 
 
 class _Sweep:
-    """Pairs with the same number of box pairs; arrays are ``[axis, box pair, column]``."""
+    """The search for pairs that have the same number of box pairs.
+
+    Attributes:
+        ramps: Each trapezoid's first shift, last shift and height, as ``[3, axis, box pair,
+            column]``.
+        shifts: Per axis, the shifts worth trying as ``[shift, column]``, padded at the top with 0,
+            at which nothing overlaps.
+        target: Per pair, the overlap that a placement must reach.
+    """
 
     def __init__(self, a, b, target, turns, steps):
         n_pairs = a.shape[2]
-        a = np.tile(a - np.tile(a[:3].min(axis=1, keepdims=True), (2, 1, 1)), len(turns))
+        a = np.tile(a, len(turns))
         b = np.concatenate([_turned(b, turn) for turn in turns], axis=2)
-        b = b - np.tile(b[3:].max(axis=1, keepdims=True), (2, 1, 1))
-        longest = np.minimum(a[3:] - a[:3], b[3:] - b[:3])
-        # Doubles hold whole numbers exactly below 2^53; beyond that only Python integers do.
-        dtype = float if longest.prod(axis=0, dtype=float).sum(axis=0).max() < 2**52 else object
-        self.longest = longest.astype(dtype)
-        self.enter, self.leave = (a[:3] - b[3:]).astype(dtype), (a[3:] - b[:3]).astype(dtype)
         self.pair, self.turn = np.tile(np.arange(n_pairs), len(turns)), np.repeat(turns, n_pairs)
+        start = a[:3].min(axis=1, keepdims=True) - b[3:].max(axis=1, keepdims=True)
+        heights = np.minimum(a[3:] - a[:3], b[3:] - b[:3])
+        most = heights.prod(axis=0, dtype=float).sum(axis=0)
+        # Doubles hold whole numbers exactly below 2^53; beyond that only Python integers do.
+        dtype = float if most.max() < 2**52 else object
+        self.ramps = np.stack([a[:3] - b[3:] - start, a[3:] - b[:3] - start, heights], dtype=dtype)
         self.target = np.maximum(target, 1).astype(dtype)
-        self.steps = steps
-        self.shifts = {}
-        self._keep(self.longest.prod(axis=0).sum(axis=0) >= self.target[self.pair])
+        self.steps, self.shifts = steps, {}
+        self._keep(most * (1 + 1e-9) >= self.target[self.pair])
         for axis in range(3):
             self._offer(axis, self._near_alignments(axis))
             self._keep(self.shifts[axis][-1] > 0)
 
     def placements(self, goal):
-        if not len(self.pair):
-            return
         columns = np.arange(len(self.pair))
         if goal is Goal.ALL:
             for axis in range(3):
                 self._fill_in(axis)
             yield from self._descend(columns, {})
             return
-        climbs = [(0, 1, 2)] if goal is Goal.BEST else [(0, 1, 2, 0, 1), (2, 1, 0, 1, 2)]
-        best = _best_per_pair(np.hstack([self._climb(columns, axes) for axes in climbs]))
+        best = _best_per_pair(self._climb(columns))
         best = best[:, best[5] >= self.target[best[0]]]
         if goal is Goal.BEST:
             self.target[best[0]] = best[5]
@@ -98,73 +104,67 @@ class _Sweep:
 
     def _keep(self, wanted):
         self.pair, self.turn = self.pair[wanted], self.turn[wanted]
-        self.enter, self.leave, self.longest = (
-            part.compress(wanted, axis=2) for part in (self.enter, self.leave, self.longest)
-        )
+        self.ramps = self.ramps.compress(wanted, axis=3)
         self.shifts = {axis: kept.compress(wanted, axis=1) for axis, kept in self.shifts.items()}
 
     def _near_alignments(self, axis):
-        step, longest = self.steps[axis], self.longest[axis]
-        aligned = np.vstack([self.enter[axis] + longest, self.leave[axis] - longest])
-        aligned = aligned.astype(np.int64)
+        step, (first, last, height) = self.steps[axis], self.ramps[:, axis]
+        aligned = np.vstack([first + height, last - height]).astype(np.int64)
         return np.vstack([aligned // step, -(-aligned // step)]) * step
 
     def _offer(self, axis, shifts):
-        """Keep those of ``shifts`` that can reach the target; 0, which never overlaps, pads."""
-        self.shifts[axis] = _distinct(shifts).astype(self.longest.dtype)
+        """Keep those of ``shifts`` that can reach the target."""
+        self.shifts[axis] = _distinct(shifts).astype(self.ramps.dtype)
         hopeful = self._reach(axis, np.arange(len(self.pair)), {}) >= self.target[self.pair]
         self.shifts[axis] = _distinct(self.shifts[axis] * hopeful)
 
     def _fill_in(self, axis):
         """Add all other hopeful shifts: they form unbroken runs around the ones already kept."""
         stride, n_known = self.steps[axis], 0
-        while n_known < (n_known := np.count_nonzero(self.shifts[axis])):
-            known = self.shifts[axis]
+        while np.count_nonzero(known := self.shifts[axis]) > n_known:
             self._offer(axis, np.vstack([np.maximum(known - stride, 0), known, known + stride]))
-            stride *= 2
-
-    def _shared(self, axis, columns, shifts):
-        enter, leave, longest = (
-            part[axis].take(columns, axis=1) for part in (self.enter, self.leave, self.longest)
-        )
-        length = shifts - enter
-        np.minimum(length, leave - shifts, out=length)
-        np.minimum(length, longest, out=length)
-        return np.maximum(length, 0, out=length)
+            stride, n_known = 2 * stride, np.count_nonzero(known)
 
     def _reach(self, axis, columns, placed):
         """The most that each shift on ``axis`` can overlap, given the shifts in ``placed``."""
         area = 1
         for other in {0, 1, 2} - {axis}:
             if other in placed:
-                area = area * self._shared(other, columns, placed[other])
+                area = area * _shared(placed[other], *self.ramps[:, other].take(columns, 2))
             else:
-                area = area * self.longest[other].take(columns, axis=1)
-        shifts = self.shifts[axis]
-        reach = np.empty((len(shifts), len(columns)), area.dtype)
+                area = area * self.ramps[2, other].take(columns, 1)
+        ramps, shifts = self.ramps[:, axis], self.shifts[axis]
+        n_shifts = np.count_nonzero(shifts, axis=0)
+        reach = np.zeros((len(shifts), len(columns)), area.dtype)
         if len(area) >= MANY_BOX_PAIRS:
             for column in np.unique(columns):
                 own = columns == column
-                for part in _slices(len(shifts), len(area)):
-                    length = self._shared(axis, column, shifts[part, column, None])
-                    reach[part, own] = length @ area[:, own]
-        else:
-            for part in _slices(len(columns), 8 * len(shifts) * len(area)):
-                tried = shifts.take(columns[part], axis=1)[:, None]
-                length = self._shared(axis, columns[part], tried)
-                reach[:, part] = np.einsum("spc,pc->sc", length, area[:, part])
+                meeting = np.flatnonzero((area[:, own] > 0).any(axis=1))
+                ramp, weights = ramps[:, :, column].take(meeting, 1), area[meeting][:, own]
+                for part in _slices(len(shifts), 8 * len(meeting), len(shifts) - n_shifts[column]):
+                    reach[part, own] = _shared(shifts[part, column, None], *ramp) @ weights
+            return reach
+        # Columns with about as many shifts go together, so that little padding is computed.
+        waiting = np.argsort(-n_shifts[columns], kind="stable")
+        while len(waiting) and (most := n_shifts[columns[waiting[0]]]):
+            part, waiting = np.split(waiting, [1 + WORKING_SET // (8 * most * len(area))])
+            tried, *ramp = (rows.take(columns[part], 1) for rows in (shifts[-most:], *ramps))
+            length = _shared(tried[:, None], *ramp)
+            reach[-most:, part] = np.einsum("spc,pc->sc", length, area.take(part, 1))
         return reach
 
-    def _climb(self, columns, axes):
+    def _climb(self, columns):
+        """Fix each axis at its most promising shift, then improve on the first two."""
         placed = {}
-        for axis in axes:
+        for axis in (0, 1, 2, 0, 1):
             reach = self._reach(axis, columns, placed)
             placed[axis] = self.shifts[axis][reach.argmax(axis=0), columns]
         return self._report(columns, placed, reach.max(axis=0))
 
     def _descend(self, columns, placed):
+        """Yield all completions of the partial placements that reach the target as it is then."""
         axis = len(placed)
-        for part in _slices(len(columns), self.longest.shape[1] + len(self.shifts[axis])):
+        for part in _slices(len(columns), self.ramps.shape[2] + len(self.shifts[axis])):
             some, fixed = columns[part], {done: shift[part] for done, shift in placed.items()}
             reach = self._reach(axis, some, fixed)
             parent, choice = np.nonzero((reach >= self.target[self.pair[some]]).T)
@@ -180,11 +180,13 @@ class _Sweep:
         return np.vstack([row.astype(np.int64) for row in rows])
 
 
-def _unpack(models: pa.ListArray):
+def _unpack(models):
     """All boxes as ``[corner coordinate, box]``, with each model's first box and box count."""
-    counts = models.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-    boxes = np.vstack([field.to_numpy() for field in models.flatten().flatten()])
-    return boxes, np.cumsum(counts) - counts, counts
+    encoded = models.dictionary_encode()
+    distinct, which = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+    boxes = np.frombuffer(b"".join(distinct), _PACKED_BOX).T.astype(np.int64, order="C")
+    counts = np.array([len(model) // _PACKED_BOX.itemsize for model in distinct], np.int64)
+    return boxes, (np.cumsum(counts) - counts)[which], counts[which]
 
 
 def _turned(boxes, turn):
@@ -194,6 +196,14 @@ def _turned(boxes, turn):
     return np.stack(boxes)
 
 
+def _shared(shifts, first, last, height):
+    """The trapezoids' values at the shifts."""
+    length = shifts - first
+    np.minimum(length, last - shifts, out=length)
+    np.minimum(length, height, out=length)
+    return np.maximum(length, 0, out=length)
+
+
 def _distinct(shifts):
     """Each column's distinct positive shifts, ascending, after as few zeros as possible."""
     shifts = np.sort(shifts, axis=0)
@@ -208,6 +218,6 @@ def _best_per_pair(found):
     return found[:, np.diff(found[0], prepend=-1) != 0]
 
 
-def _slices(count, cost):
-    size = max(1, WORKING_SET // int(cost))
-    return (slice(start, start + size) for start in range(0, count, size))
+def _slices(count, cost, first=0):
+    size = max(1, WORKING_SET // max(1, int(cost)))
+    return (slice(start, start + size) for start in range(first, count, size))

@@ -70,7 +70,8 @@ def unusual_models(models: DataFrame) -> DataFrame:
                 WHEN total > 0 THEN array_max(deviations).reason END AS reason""",
         )
     )
-    return number_rows(scored, ["everything"], ["score DESC", "model_id"], "n_ahead").selectExpr(
+    order = ["score DESC", "model_id"]
+    return number_rows(scored, ["everything"], order, "n_ahead", graph.n_models).selectExpr(
         "model_id", "n_ahead + 1 AS suspicion_rank", "score", "reason"
     )
 

@@ -2,10 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxmine.functions.boxes import AXES, bounds, edge, total_volume
 from boxmine.functions.sql import exprs, once
-from boxmine.learning.training import SEED, as_vectors, training_set
+from boxmine.learning.training import SEED, training_set
 from boxmine.operators.checkpoints import materialize
 from boxmine.operators.geometry import model_geometry
 from boxmine.operators.joins import lookup
@@ -26,16 +27,30 @@ def model_size_clusters(models: DataFrame, n_clusters: int = 8) -> DataFrame:
             f"array(ln(greatest({x}, {y})), ln(least({x}, {y})), ln({z}), ln(volume)) AS features",
         )
     )
-    training, n_points = training_set(points.groupBy("features").count())
-    if n_points:
-        learner = KMeans(k=n_clusters, featuresCol="vector", weightCol="count", seed=SEED, tol=0.01)
-        assigned = learner.setPredictionCol("cluster_no").fit(training).transform(as_vectors(points))
-    else:
-        assigned = points.selectExpr("*", "0 AS cluster_no")
-    assigned = assigned.drop("vector")
-    mean = ", ".join(f"avg(features[{i}])" for i in range(4))
+    assigned = materialize(_clustered(points.groupBy("features").count(), n_clusters))
+    mean = ", ".join(f"sum(features[{i}] * count) / sum(count)" for i in range(4))
     centres = assigned.groupBy("cluster_no").agg(*exprs(f"array({mean}) AS centre"))
     squared = " + ".join(f"pow(features[{i}] - centre[{i}], 2)" for i in range(4))
-    return lookup(assigned, centres, ["cluster_no"]).selectExpr(
-        "model_id", "cluster_no", f"sqrt({squared}) AS distance"
+    distances = assigned.join(F.broadcast(centres), "cluster_no").selectExpr(
+        "features", "cluster_no", f"sqrt({squared}) AS distance"
     )
+    return lookup(points, distances, ["features"]).drop("features")
+
+
+def _clustered(points: DataFrame, n_clusters: int) -> DataFrame:
+    """Add ``cluster_no`` to distinct, counted points."""
+    training, n_points = training_set(points)
+    if n_points <= n_clusters:
+        own_cluster = "row_number() OVER (ORDER BY features) - 1 AS cluster_no"
+        return training.selectExpr("features", "count", own_cluster)
+    # Each seeding step adds at least one centre, and Spark fails if it ends up with too few.
+    learner = KMeans(
+        k=n_clusters,
+        featuresCol="vector",
+        weightCol="count",
+        predictionCol="cluster_no",
+        initSteps=n_clusters - 1,
+        tol=0.01,
+        seed=SEED,
+    )
+    return learner.fit(training).transform(training).drop("vector")

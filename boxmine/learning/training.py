@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxmine.operators.checkpoints import materialize, observed
+from boxmine.operators.checkpoints import counted
 
 SEED = 17
 EXAMPLES_PER_TASK = 5000
@@ -17,8 +17,7 @@ def training_set(examples: DataFrame) -> tuple[DataFrame, int]:
     Spark's learners draw random numbers per partition, so the rows are laid out by their content,
     whatever the input's partitioning and the size of the cluster.
     """
-    examples, totals = observed(examples, "count(*) AS n_rows")
-    examples, n_rows = materialize(examples), totals.get["n_rows"]
+    examples, n_rows = counted(examples)
     laid_out = examples.repartition(n_rows // EXAMPLES_PER_TASK + 1, "features")
     return as_vectors(laid_out.sortWithinPartitions(examples.columns)), n_rows
 

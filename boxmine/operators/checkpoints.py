@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -71,10 +71,17 @@ def observed(frame: DataFrame, *totals: str) -> tuple[DataFrame, Observation]:
     return frame.observe(observation, *exprs(*totals)), observation
 
 
-def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """The staged frame and its number of rows, without a second job."""
+def counted(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """The materialized or staged frame and its number of rows, without a second job."""
     frame, totals = observed(frame, "count(*) AS n_rows")
-    return stage(frame), totals.get["n_rows"]
+    return store(frame), totals.get["n_rows"]
+
+
+def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The staged frame and its number of rows."""
+    return counted(frame, stage)
 
 
 @cache

@@ -1,6 +1,5 @@
 """Cheaper versions of the all-pairs search, for when a small error is acceptable."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.joins import lookup
-from boxmine.operators.matching import candidate_pairs, confirm_pairs, profile_shapes, similar_shapes
+from boxmine.operators.matching import Profiles, similar_shapes
 from boxmine.operators.weights import PARTNERS, ShapeGraph
 
 # Each sample of partners is this many times as dense as the one before.
@@ -21,9 +20,8 @@ def approx_similar_shape_pairs(graph: ShapeGraph, margin: float = 0.02) -> DataF
     Near misses are the costliest pairs to rule out, so pairs whose upper bound clears the threshold
     by less than ``margin`` are not searched. Every pair that scores that much above it is found.
     """
-    choosy = replace(graph.rule, threshold=round(graph.rule.threshold + margin, 4))
-    candidates = candidate_pairs(graph.shapes, rule=choosy).where("shape_a != shape_b")
-    return confirm_pairs(candidates, graph.rule).selectExpr(
+    links = similar_shapes(graph.shapes, rule=graph.rule, margin=margin)
+    return links.where("shape_a != shape_b").selectExpr(
         "shape_id_a AS shape_a", "shape_id_b AS shape_b", "similarity"
     )
 
@@ -38,16 +36,15 @@ def approx_model_weights(
     partners, which make the full search quadratic, are settled by that. The others go on to denser
     samples, the last of which is the whole collection. Samples depend on the shapes alone.
     """
-    shapes = profile_shapes(graph.shapes.drop("shape_id"))
-    n_shapes, thinning = shapes.count(), 1
-    while n_shapes >= first_sample * thinning * SAMPLE_GROWTH:
+    shapes, thinning = Profiles.of(graph.shapes.drop("shape_id")), 1
+    while shapes.count >= first_sample * thinning * SAMPLE_GROWTH:
         thinning *= SAMPLE_GROWTH
     unsettled, settled = shapes, []
     while thinning > 1:
         # Three unseen partners are allowed for, or a sample without rare ones would look exact.
         is_precise = f"sqrt(variance + 3 * pow({thinning}, 2)) <= {error} * estimate"
         settled.append(stage(_estimates(graph, unsettled, shapes, thinning).where(is_precise)))
-        unsettled = stage(unsettled.join(settled[-1], "shape", "anti"))
+        unsettled = unsettled.subset(lambda rows: rows.join(settled[-1], "shape", "anti"))
         thinning //= SAMPLE_GROWTH
     estimates = reduce(DataFrame.union, settled, _estimates(graph, unsettled, shapes, 1))
     return lookup(graph.members, estimates, ["shape"], "left").selectExpr(
@@ -55,12 +52,13 @@ def approx_model_weights(
     )
 
 
-def _estimates(graph: ShapeGraph, wanted: DataFrame, shapes: DataFrame, thinning: int) -> DataFrame:
+def _estimates(graph: ShapeGraph, wanted: Profiles, shapes: Profiles, thinning: int) -> DataFrame:
     """Horvitz-Thompson estimates from partners drawn with the chance ``n_models / thinning``."""
-    sample = shapes.where(f"pmod(xxhash64(shape), {thinning}) < n_models")
+    if thinning > 1:
+        shapes = shapes.subset(lambda rows: rows.where(f"pmod(hash(shape), {thinning}) < n_models"))
     chance = f"least(n_models_b / {thinning}, 1)"
     return (
-        similar_shapes(wanted, sample, graph.rule)
+        similar_shapes(wanted, shapes, graph.rule)
         .groupBy(*exprs("shape_a AS shape"))
         .agg(
             *exprs(

@@ -6,7 +6,7 @@ from boxmine.functions.boxes import AXES, boxes_of, fingerprint, shape_of
 from boxmine.functions.documents import is_blank, is_json_object, parse_document
 from boxmine.functions.scores import similarity
 from boxmine.functions.sql import exprs, let, once, struct_of, suffixed
-from boxmine.operators.checkpoints import materialize
+from boxmine.operators.checkpoints import counted, materialize
 from boxmine.operators.pairs import with_best_placement
 from boxmine.operators.ranking import number_rows
 from boxmine.operators.shapes import with_volume
@@ -71,14 +71,15 @@ def model_revision_history(accepted: DataFrame, rule: MatchRule = DEFAULT_RULE)
     in a join on their numbers, so a model that is saved endlessly is still spread over tasks.
     """
     corner = struct_of({axis: f"array_min(stored.{axis}0)" for axis in AXES})
-    versions = materialize(
+    versions, n_versions = counted(
         accepted.selectExpr("model_id", "message_id", "sent_at", once(boxes_of("RootNode"), "stored"))
         .selectExpr("* EXCEPT (stored)", f"{corner} AS corner", f"{shape_of('stored')} AS boxes")
         .dropDuplicates(["message_id"])
         .selectExpr("*", f"{fingerprint('boxes')} AS shape")
         .transform(with_volume)
     )
-    versions = materialize(number_rows(versions, ["model_id"], ["sent_at", "message_id"], "nth"))
+    in_order = ["sent_at", "message_id"]
+    versions = materialize(number_rows(versions, ["model_id"], in_order, "nth", n_versions))
     geometry = ("corner", "boxes", "shape", "volume")
     steps = versions.selectExpr("model_id", "nth + 1 AS nth", *suffixed(geometry, "_a")).join(
         versions.selectExpr("model_id", "nth", *suffixed(geometry, "_b")), ["model_id", "nth"]

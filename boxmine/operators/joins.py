@@ -11,8 +11,9 @@ from boxmine.operators.checkpoints import materialize, observed
 from boxmine.session import BROADCAST_BYTES, limit, task_count
 
 # Many small tiles balance better; few large ones copy each row less often.
-SMALLEST_TILE = 32
+SMALLEST_TILE = 128
 TILES_PER_TASK = 16
+TILES_PER_TASK_AND_KEY = 2
 PAIRS_PER_TASK = 2**24
 MOST_TASKS = 100_000
 
@@ -26,7 +27,9 @@ class Dimension:
         size = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}L) AS n_bytes"
         table, totals = observed(table, size)
         self.table, self.key = materialize(table), list(key)
-        self.is_small = (totals.get["n_bytes"] or 0) <= limit(table.sparkSession, BROADCAST_BYTES)
+        n_bytes = totals.get["n_bytes"] or 0
+        self.is_empty = n_bytes == 0
+        self.is_small = n_bytes <= limit(table.sparkSession, BROADCAST_BYTES)
 
     def attach(self, rows: DataFrame, how: str = "inner", suffix: str = "") -> DataFrame:
         """Join by broadcast if the table proved small enough, and otherwise in tiles.
@@ -46,12 +49,37 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return Dimension(table, on).attach(rows, how)
 
 
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    sizes: tuple[int, int],
+    deal_by: tuple[str, str],
+) -> DataFrame:
+    """An inner equi-join on few keys, each of which is cut into tiles for many tasks to share.
+
+    Left rows are dealt to the rows of a grid and copied along them, and right rows to its columns,
+    so each pair meets in exactly one tile. ``sizes`` are the sides' rough row counts, and
+    ``deal_by`` names a column of each whose values are varied. Filters on the result are evaluated
+    inside the join.
+    """
+    n_left, n_right = (max(size, 1) for size in sizes)
+    n_tasks = _tasks_for(left, n_left * n_right)
+    n_tiles = n_tasks * TILES_PER_TASK_AND_KEY
+    n_rows = min(math.ceil(math.sqrt(n_tiles * n_left / n_right)), n_tiles)
+    n_columns = math.ceil(n_tiles / n_rows)
+    return _join_tiles(
+        left.selectExpr("*", *_dealt(f"xxhash64({deal_by[0]})", _row=n_rows, _column=n_columns)),
+        right.selectExpr("*", *_dealt(f"xxhash64({deal_by[1]})", _column=n_columns, _row=n_rows)),
+        [*on, "_row", "_column"],
+        n_tasks,
+    )
+
+
 class TiledJoin:
-    """An equi-join that cuts the rows of each crowded key into tiles, for many tasks to share.
+    """Like ``grid_join``, for many keys of which only some are crowded.
 
-    A first pass counts both sides per key. A crowded key's left rows are then dealt to the rows of
-    a grid and copied along them, and its right rows to the columns, so each pair of rows meets in
-    exactly one tile. Filters on the result are evaluated inside the join.
+    A first pass counts both sides per key, and each crowded key gets a grid that fits its counts.
 
     Attributes:
         n_left: The number of left rows.
@@ -77,31 +105,45 @@ class TiledJoin:
 
     def rows(self, how: str = "inner") -> DataFrame:
         """The joined rows. Joins other than inner ones need at most one right row per key."""
-        spark = self._left.sparkSession
-        n_tasks = max(task_count(spark), min(int(self.n_pairs / PAIRS_PER_TASK), MOST_TASKS))
-        side = math.isqrt(int(self.n_pairs / (n_tasks * TILES_PER_TASK)))
-        side = max(side, SMALLEST_TILE)
-        left, right, keys = self._left, self._right, self._on
-        if self._totals["most"] > side:
-            grids = self._loads.where(f"greatest(n_left, n_right) > {side}").selectExpr(
-                "_key", f"ceil(n_left / {side}) AS _rows", f"ceil(n_right / {side}) AS _columns"
-            )
-            fitting = limit(spark, BROADCAST_BYTES) // _ROW_OVERHEAD_BYTES
-            if self._totals["n_rows"] // side <= fitting or grids.count() <= fitting:
-                grids = F.broadcast(grids)
-            left = self._deal(left, grids, own="_row", across="_column")
-            right = self._deal(right, grids, own="_column", across="_row")
-            keys = [*keys, "_row", "_column"]
-        left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
-        return left.join(right.hint("merge"), keys, how).drop("_row", "_column")
-
-    def _deal(self, side: DataFrame, grids: DataFrame, own: str, across: str) -> DataFrame:
-        return (
-            side.selectExpr("*", self._key_hash, "xxhash64(*) AS _lot")
-            .join(grids, "_key", "left")
-            .selectExpr(
-                "* EXCEPT (_key, _lot, _rows, _columns)",
-                f"pmod(_lot, greatest({own}s, 1)) AS {own}",
-                f"explode(sequence(0, greatest({across}s, 1) - 1)) AS {across}",
-            )
+        left, right = self._left, self._right
+        n_tasks = _tasks_for(left, self.n_pairs)
+        side = max(math.isqrt(int(self.n_pairs / (n_tasks * TILES_PER_TASK))), SMALLEST_TILE)
+        if self._totals["most"] <= side:
+            return _join_tiles(left, right, self._on, n_tasks, how)
+
+        grids = self._loads.where(f"greatest(n_left, n_right) > {side}").selectExpr(
+            "_key", f"ceil(n_left / {side}) AS _rows", f"ceil(n_right / {side}) AS _columns"
         )
+        fitting = limit(left.sparkSession, BROADCAST_BYTES) // _ROW_OVERHEAD_BYTES
+        if self._totals["n_rows"] // side <= fitting or grids.count() <= fitting:
+            grids = F.broadcast(grids)
+
+        def deal(rows: DataFrame, **lines: str) -> DataFrame:
+            keyed = rows.selectExpr("*", self._key_hash, "xxhash64(*) AS _lot")
+            return keyed.join(grids, "_key", "left").selectExpr(*rows.columns, *_dealt("_lot", **lines))
+
+        n_rows, n_columns = "greatest(_rows, 1)", "greatest(_columns, 1)"
+        left = deal(left, _row=n_rows, _column=n_columns)
+        right = deal(right, _column=n_columns, _row=n_rows)
+        return _join_tiles(left, right, [*self._on, "_row", "_column"], n_tasks, how)
+
+
+def _tasks_for(rows: DataFrame, n_pairs: float) -> int:
+    return max(task_count(rows.sparkSession), min(int(n_pairs / PAIRS_PER_TASK), MOST_TASKS))
+
+
+def _dealt(lot: str, **lines: int | str) -> list[str]:
+    """Select items that pick one line of the first named direction and all of the second."""
+    (own, n_own), (across, n_across) = lines.items()
+    return [
+        f"int(pmod({lot}, {n_own})) AS {own}",
+        f"explode(sequence(0, int({n_across}) - 1)) AS {across}",
+    ]
+
+
+def _join_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], n_tasks: int, how: str = "inner"
+) -> DataFrame:
+    """A sort-merge join over a fixed number of tasks: the inputs' size says little about its work."""
+    left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
+    return left.join(right.hint("merge"), keys, how).drop("_row", "_column")

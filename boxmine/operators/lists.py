@@ -3,13 +3,15 @@
 Within a list, an entry with a greater number was pushed later and stands nearer the head.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame
 
 from boxmine.functions.boxes import boxes_of, fingerprint, shape_of, total_volume
 from boxmine.functions.documents import parse_payload
 from boxmine.functions.sql import exprs, once
 from boxmine.functions.text import is_owned
-from boxmine.operators.checkpoints import materialize
+from boxmine.operators.checkpoints import counted, materialize
 from boxmine.operators.geometry import model_geometry
 from boxmine.operators.joins import lookup
 from boxmine.operators.matching import similar_shapes
@@ -19,9 +21,9 @@ from boxmine.operators.weights import shape_weights
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
 
-def in_list_order(entries: DataFrame) -> DataFrame:
+def in_list_order(entries: DataFrame, at_most: float = inf) -> DataFrame:
     """Add ``list_index``, which is 0 at the head of each list."""
-    return number_rows(entries, ["list_key"], ["entry_no DESC"], "list_index")
+    return number_rows(entries, ["list_key"], ["entry_no DESC"], "list_index", at_most)
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def read_published_lists(entries: DataFrame) -> DataFrame:
         "array_size(content.ChildNode) AS n_components",
         f"IF(content IS NULL, NULL, {total_volume(boxes_of('content'))}) AS volume_mm3",
     )
-    return in_list_order(materialize(described)).select(
+    return in_list_order(*counted(described)).select(
         "entry_no", "list_key", "list_index", "readable", "weight", "n_components", "volume_mm3"
     )
 
@@ -51,7 +53,7 @@ def compact_entries(parsed: DataFrame) -> DataFrame:
     Takes parsed entries with a ``list_index``. Entries are the same assembly if their components
     are equal by value; ``n_merged`` counts them. Unreadable entries are left out.
     """
-    newest = materialize(
+    newest, n_kept = counted(
         parsed.where("content IS NOT NULL")
         .groupBy("list_key", "content.ChildNode")
         .agg(
@@ -64,7 +66,7 @@ def compact_entries(parsed: DataFrame) -> DataFrame:
         )
         .select("list_key", "old_index", "entry.*", "n_merged")
     )
-    ranked = number_rows(newest, ["list_key"], ["weight DESC", "old_index"], "list_index")
+    ranked = number_rows(newest, ["list_key"], ["weight DESC", "old_index"], "list_index", n_kept)
     return ranked.drop("old_index")
 
 

@@ -1,178 +1,188 @@
 """The similarity join: all pairs of shapes that pass a threshold, without trying all pairs.
 
-Three steps narrow the pairs down, and none of them can lose a match:
+Four steps narrow the work down, and none of them can lose a match:
 
-1. Each shape has a range of volumes within which a match is possible. Shapes meet in an equi-join
-   on narrow volume bands, tiled where a band is crowded.
-2. Inside that join, the shapes' cross-section profiles must leave room for enough overlap.
-3. The survivors stream into the placement search in the same stage, so no pair is ever shuffled.
+1. B is tried in every turn, so shapes that are turned copies of each other play B as one.
+2. Each shape has a range of volumes within which a match is possible. Shapes meet in an equi-join
+   on narrow volume bands, and every band is cut into tiles that different tasks work on.
+3. Inside that join, the shapes' cross-section profiles must leave room for enough overlap.
+4. The survivors stream into the placement search in the same stage, so no pair is ever shuffled.
 
 ``boxmine.functions.profiles`` explains the bounds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from boxmine.functions.boxes import AXES
-from boxmine.functions.profiles import LAYERS, clash_volume, depth_limit, layer_volumes
+from boxmine.functions.boxes import packed, poses
+from boxmine.functions.profiles import could_overlap, cover_ranges, match_range, never_null, profile
 from boxmine.functions.scores import exceeds, similarity
-from boxmine.functions.sql import suffixed
-from boxmine.functions.sweep import Goal
-from boxmine.operators.checkpoints import materialize
-from boxmine.operators.joins import TiledJoin
-from boxmine.operators.search import overlap_needed, search_placements
+from boxmine.functions.sql import exprs
+from boxmine.operators.checkpoints import counted
+from boxmine.operators.joins import grid_join
+from boxmine.operators.search import overlap_needed, search_packed
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
 BANDS_PER_DOUBLING = 4
 
-_LARGEST_VOLUME = f"{2.0**63}D"
-_LAYER_COLUMNS = [f"_{axis}{layer}" for axis in AXES for layer in range(LAYERS)]
+
+@dataclass(frozen=True)
+class Profiles:
+    """Solid shapes made ready for the join. Keep one to use the same shapes in several joins."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, shapes: "DataFrame | Profiles") -> "Profiles":
+        """Measure a table of distinct shapes, which has at least ``boxes`` and ``volume``."""
+        if isinstance(shapes, Profiles):
+            return shapes
+        measured = shapes.where("volume > 0").selectExpr(
+            "* EXCEPT (boxes)",
+            f"{profile('boxes', 'volume')} AS _profile",
+            f"{packed('boxes')} AS _boxes",
+            f"{packed(f'array_min({poses("boxes")})')} AS _any_turn",
+        )
+        return cls(*counted(measured))
+
+    def subset(self, choose: Callable[[DataFrame], DataFrame]) -> "Profiles":
+        """The shapes that a filter or a semi join on ``rows`` leaves."""
+        return Profiles(*counted(choose(self.rows)))
+
+    def labels(self, within: Sequence[str] = ()) -> list[str]:
+        """The caller's own columns, which the join hands back with a suffix."""
+        return [name for name in self.rows.columns if not name.startswith("_") and name not in within]
 
 
 def similar_shapes(
-    shapes: DataFrame,
-    others: DataFrame | None = None,
+    shapes: DataFrame | Profiles,
+    others: DataFrame | Profiles | None = None,
     rule: MatchRule = DEFAULT_RULE,
     within: Sequence[str] = (),
-    goal: Goal = Goal.BEST,
+    margin: float = 0,
 ) -> DataFrame:
     """Every ordered pair (A from ``shapes``, B from ``others``) that passes the rule.
 
-    Both tables need the columns ``boxes`` and ``volume``; ``others`` defaults to ``shapes``, and a
-    shape is then also paired with itself. Only shapes that agree on the columns ``within`` are
-    compared. All other columns but the boxes come back with the suffix ``_a`` or ``_b``, next to
-    ``overlap_mm3`` and ``similarity``.
+    ``others`` defaults to ``shapes``, and a shape is then also paired with itself. Only shapes that
+    agree on the columns ``within`` are compared. All other columns but the boxes come back with the
+    suffix ``_a`` or ``_b``, next to ``overlap_mm3`` and ``similarity``. With a ``margin``, pairs
+    that pass by less than that may be missed.
     """
-    return confirm_pairs(candidate_pairs(shapes, others, rule, within), rule, goal)
+    candidates = _similar_candidates(shapes, others, rule, within, margin)
+    found = candidates.searched(rule, overlap_needed(rule.threshold, "a.volume", "b.volume"))
+    return found.where(exceeds(rule.threshold)).selectExpr("*", f"{similarity()} AS similarity")
 
 
 def candidate_pairs(
-    shapes: DataFrame,
-    others: DataFrame | None = None,
+    shapes: DataFrame | Profiles,
+    others: DataFrame | Profiles | None = None,
     rule: MatchRule = DEFAULT_RULE,
-    within: Sequence[str] = (),
 ) -> DataFrame:
     """The pairs that ``similar_shapes`` has to search: a superset of those that pass."""
-    left = _with_match_range(profile_shapes(shapes), rule.threshold)
-    right = left if others is None else _with_match_range(profile_shapes(others), rule.threshold)
-    pairs = _pairs_in_range(left, right, overlap_needed(rule.threshold), within)
-    return pairs.where("volume_a != volume_b") if rule.exclude == "equal_volume" else pairs
-
-
-def confirm_pairs(
-    candidates: DataFrame, rule: MatchRule = DEFAULT_RULE, goal: Goal = Goal.BEST
-) -> DataFrame:
-    """Search the candidates and keep those above the threshold, compared exactly."""
-    keep = _without_boxes(candidates)
-    return (
-        search_placements(candidates, keep, rule, goal, overlap_needed(rule.threshold))
-        .where(exceeds(rule.threshold))
-        .selectExpr(*keep, "overlap_mm3", f"{similarity()} AS similarity")
-    )
+    return _similar_candidates(shapes, others, rule).listed()
 
 
 def covering_shapes(
-    drafts: DataFrame, shapes: DataFrame, rule: MatchRule = DEFAULT_RULE, condition: str = "true"
+    drafts: DataFrame | Profiles, shapes: DataFrame | Profiles, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Like ``similar_shapes``, but by ``coverage``: the overlap over the draft's volume alone.
-
-    Only pairs that meet ``condition``, an expression over the suffixed columns, are searched.
-    """
-    needed = f"{rule.threshold}D * volume"
-    left = profile_shapes(drafts).selectExpr(
-        "*",
-        f"greatest({needed} - _clash, {needed} / _depth) AS _least",
-        f"{_LARGEST_VOLUME} AS _most",
-    )
-    right = profile_shapes(shapes).selectExpr(
-        "*", "volume + _clash AS _least", "volume + _clash AS _most"
-    )
-    target = overlap_needed(rule.threshold, volume_b="volume_a")
-    candidates = _pairs_in_range(left, right, target).where(condition)
-    keep = _without_boxes(candidates)
-    return (
-        search_placements(candidates, keep, rule, target=target)
-        .where(exceeds(rule.threshold, volume_b="volume_a"))
-        .selectExpr(*keep, "overlap_mm3", "overlap_mm3 / volume_a AS coverage")
-    )
-
-
-def profile_shapes(shapes: DataFrame) -> DataFrame:
-    """Solid shapes with their bounds, as flat columns that a join condition can compile.
-
-    The joins do this themselves; call it first only to share the work between several of them.
-    """
-    if "_clash" in shapes.columns:
-        return shapes
-    measured = shapes.where("volume > 0").selectExpr(
-        "*",
-        f"{clash_volume('boxes')} AS _clash",
-        f"{depth_limit('boxes')} AS _depth",
-        f"concat({', '.join(layer_volumes('boxes', axis) for axis in AXES)}) AS _layers",
+    """Like ``similar_shapes``, but by ``coverage``: the overlap over the draft's volume alone."""
+    target = overlap_needed(rule.threshold, "a.volume", "a.volume")
+    candidates = _Candidates(
+        Profiles.of(drafts),
+        Profiles.of(shapes),
+        rule,
+        ranges=cover_ranges("a", "b", rule.threshold),
+        condition=could_overlap("a", "b", target),
     )
-    flat = [f"coalesce(_layers[{i}], 0D) AS {name}" for i, name in enumerate(_LAYER_COLUMNS)]
-    return materialize(measured.selectExpr("* EXCEPT (_layers)", *flat))
-
-
-def _with_match_range(profiled: DataFrame, threshold: float) -> DataFrame:
-    """Add volumes ``_least`` and ``_most``; the ranges of two similar shapes intersect.
-
-    The overlap is at most ``depth(A) · volume(B)``, and at most ``volume(B)`` plus both clashes.
-    Solving the two for B's volume gives a lower end that depends on A alone and an upper end that
-    depends on B alone.
+    found = candidates.searched(rule, target).where(exceeds(rule.threshold, volume_b="volume_a"))
+    return found.selectExpr("*", "overlap_mm3 / volume_a AS coverage")
+
+
+class _Candidates:
+    """The pairs whose volume ranges intersect and whose profiles ``a`` and ``b`` meet a condition."""
+
+    def __init__(
+        self,
+        left: Profiles,
+        right: Profiles,
+        rule: MatchRule,
+        ranges: Sequence[tuple[str, str]],
+        condition: str,
+        within: Sequence[str] = (),
+    ):
+        self._carried = [*within, "own", "twins"]
+        self._columns = [
+            *within,
+            *(f"own.{name} AS {name}_a" for name in left.labels(within)),
+            *(f"twin.{name} AS {name}_b" for name in right.labels(within)),
+        ]
+        fixed = left.rows.selectExpr(
+            *within,
+            "_boxes AS fixed",
+            f"{never_null('_profile')} AS a",
+            f"struct({', '.join(left.labels(within))}) AS own",
+        ).selectExpr("*", _meeting_places(*ranges[0], is_left=True))
+        # Distinct shapes have at most four twins, so the collected lists stay tiny.
+        moving = (
+            right.rows.groupBy(
+                *within, *exprs(f"{'_any_turn' if len(rule.turns) == 4 else '_boxes'} AS moving")
+            )
+            .agg(
+                *exprs(
+                    f"{never_null('min(_profile)')} AS b",
+                    f"collect_list(struct({', '.join(right.labels(within))})) AS twins",
+                )
+            )
+            .selectExpr("*", _meeting_places(*ranges[1], is_left=False))
+        )
+        self._pairs = grid_join(
+            fixed, moving, [*within, "place"], (left.count, right.count), deal_by=("fixed", "moving")
+        ).where(condition)
+
+    def listed(self) -> DataFrame:
+        return self._pairs.selectExpr("*", "explode(twins) AS twin").selectExpr(*self._columns)
+
+    def searched(self, rule: MatchRule, target: str) -> DataFrame:
+        found = search_packed(self._pairs, self._carried, rule, target=target)
+        return found.selectExpr("*", "explode(twins) AS twin").selectExpr(
+            *self._columns, "overlap_mm3"
+        )
+
+
+def _similar_candidates(
+    shapes: DataFrame | Profiles,
+    others: DataFrame | Profiles | None,
+    rule: MatchRule,
+    within: Sequence[str] = (),
+    margin: float = 0,
+) -> _Candidates:
+    left = Profiles.of(shapes)
+    right = left if others is None else Profiles.of(others)
+    threshold = rule.threshold + margin
+    condition = could_overlap("a", "b", overlap_needed(threshold, "a.volume", "b.volume"))
+    if rule.exclude == "equal_volume":
+        condition = f"a.volume != b.volume AND {condition}"
+    ranges = [match_range(side, threshold) for side in ("a", "b")]
+    return _Candidates(left, right, rule, ranges, condition, within)
+
+
+def _meeting_places(least: str, most: str, is_left: bool) -> str:
+    """A select item of join keys, under exactly one of which two intersecting ranges meet.
+
+    They meet in the band where the later range opens. Each band has a place for the openings of
+    either side; ranges that open in the same band meet at the right side's place.
     """
-    t, clash_share = f"{threshold}D", "(_clash / volume)"
-    ratio = f"greatest({t} - try_divide({clash_share} * _depth, {t}), {t} / _depth)"
-    return profiled.selectExpr(
-        "*",
-        f"volume * pow(least({ratio}, 1), 2) AS _least",
-        f"volume * pow(1 + {clash_share}, 2) AS _most",
-    )
-
-
-def _pairs_in_range(
-    left: DataFrame, right: DataFrame, target: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Pairs whose volume ranges share a band and whose profiles allow the target overlap."""
-    upright = f"least({_common('x', 'x')}, {_common('y', 'y')})"
-    crosswise = f"least({_common('x', 'y')}, {_common('y', 'x')})"
-    material_needed = f"{target} - _clash_a - _clash_b"
-    pairs = TiledJoin(
-        _banded(left, "_a", within), _banded(right, "_b", within), [*within, "_band", "_opener"]
-    ).rows()
-    pairs = pairs.where(
-        f"{_common('z', 'z')} >= {material_needed}"
-        f" AND greatest({upright}, {crosswise}) >= {material_needed}"
-    )
-    return pairs.select(*(name for name in pairs.columns if not name.startswith("_")))
-
-
-def _banded(shapes: DataFrame, side: str, within: Sequence[str]) -> DataFrame:
-    """Join keys under which two intersecting ranges meet once: where the later one opens."""
-    first, last = _band("_least * (1 - 1E-9)"), _band("_most * (1 + 1E-9)")
-    other_side = "_b" if side == "_a" else "_a"
-    banded = shapes.selectExpr(
-        "*",
-        f"{first} AS _first",
-        f"posexplode(array_prepend(sequence({first}, {last}), {first})) AS (_nth, _band)",
-    )
-    if side == "_b":
-        # Ranges that open in the same band already meet as if B had opened later.
-        banded = banded.where("_nth != 1")
-    own = [name for name in shapes.columns if name not in (*within, "_depth", "_least", "_most")]
-    return banded.selectExpr(
-        *within, "_band", f"IF(_nth = 0, '{side}', '{other_side}') AS _opener", *suffixed(own, side)
-    )
-
-
-def _band(volume: str) -> str:
-    return f"floor({BANDS_PER_DOUBLING} * log2(least(greatest({volume}, 1), {_LARGEST_VOLUME})))"
-
-
-def _common(axis_a: str, axis_b: str) -> str:
-    return " + ".join(f"least(_{axis_a}{i}_a, _{axis_b}{i}_b)" for i in range(LAYERS))
 
+    def band(volume: str) -> str:
+        return f"int({BANDS_PER_DOUBLING} * least(log2(greatest({volume}, 1)), 63))"
 
-def _without_boxes(pairs: DataFrame) -> list[str]:
-    return [name for name in pairs.columns if name not in ("boxes_a", "boxes_b")]
+    first, last = band(f"{least} * (1 - 1E-9)"), band(f"{most} * (1 + 1E-9)")
+    if is_left:
+        own, visited = f"2 * {first}", f"sequence(2 * {first} + 1, 2 * {last} + 1, 2)"
+    else:
+        own = f"2 * {first} + 1"
+        visited = f"array_remove(sequence(2 * {first}, 2 * {last}, 2), 2 * {first})"
+    return f"explode(array_append({visited}, {own})) AS place"

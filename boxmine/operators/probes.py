@@ -8,7 +8,7 @@ from boxmine.functions.boxes import solids
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import materialize
 from boxmine.operators.joins import TiledJoin, lookup
-from boxmine.operators.matching import covering_shapes, profile_shapes, similar_shapes
+from boxmine.operators.matching import Profiles, covering_shapes, similar_shapes
 from boxmine.operators.ranking import top_per_group
 from boxmine.operators.shapes import distinct_shapes, model_shapes, with_shape, with_volume
 from boxmine.operators.weights import BY_SIMILARITY, ShapeGraph
@@ -29,10 +29,10 @@ def probe_search(
     probes: DataFrame, models: DataFrame, count: int = 10, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """The shapes most similar to each probe, however low their positive similarity is."""
-    shapes = profile_shapes(distinct_shapes(model_shapes(models)).drop("shape"))
-    wanted = profile_shapes(probe_shapes(probes))
+    shapes = Profiles.of(distinct_shapes(model_shapes(models)).drop("shape"))
+    wanted = Profiles.of(probe_shapes(probes))
 
-    def best_above(threshold: float, some: DataFrame) -> DataFrame:
+    def best_above(threshold: float, some: Profiles) -> DataFrame:
         matches = similar_shapes(some, shapes, replace(rule, threshold=threshold)).selectExpr(
             "probe_id_a AS probe_id", "shape_id_b AS shape_id", "similarity", "n_models_b AS n_models"
         )
@@ -43,8 +43,8 @@ def probe_search(
     # A last place that ties with the cut-off could still lose to a shape just below it.
     settled = best.where(f"match_rank = {count} AND round(similarity, 9) > {FIRST_LOOK}")
     settled = settled.select("probe_id")
-    unsettled = materialize(wanted.join(settled, "probe_id", "anti"))
-    if not unsettled.isEmpty():
+    unsettled = wanted.subset(lambda rows: rows.join(settled, "probe_id", "anti"))
+    if unsettled.count:
         best = best.join(settled, "probe_id", "semi").unionByName(best_above(0, unsettled))
     return best.select("probe_id", "match_rank", "shape_id", "similarity", "n_models")
 
@@ -77,7 +77,8 @@ def probe_completions(
     """The most used shapes that cover a draft and have more components: ways to finish it."""
     drafts = probe_shapes(probes).selectExpr("*", _N_SOLIDS)
     shapes = distinct_shapes(model_shapes(models)).selectExpr("* EXCEPT (shape)", _N_SOLIDS)
-    completions = covering_shapes(drafts, shapes, rule, "n_solids_b > n_solids_a").selectExpr(
+    larger = covering_shapes(drafts, shapes, rule).where("n_solids_b > n_solids_a")
+    completions = larger.selectExpr(
         "probe_id_a AS probe_id", "shape_id_b AS shape_id", "coverage", "n_models_b AS n_models"
     )
     order = ["n_models DESC", "shape_id"]

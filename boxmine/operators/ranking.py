@@ -1,6 +1,7 @@
 """Ranks and running totals within groups that may be too large for one task."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,29 +24,36 @@ def top_per_group(
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, at_most: float = inf
 ) -> DataFrame:
-    """Add each row's position in its group, counted from 0."""
-    return total_before(rows, group, order, "1L", name)
+    """Add each row's position in its group, counted from 0. See ``total_before``."""
+    return total_before(rows, group, order, "1L", name, at_most)
 
 
 def total_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    amount: str,
+    name: str,
+    at_most: float = inf,
 ) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of the group.
 
     ``group`` names columns without nulls. ``order`` names columns, each optionally followed by
     ``DESC``, and leaves no ties. Groups too large for one task are cut into ranges, which are
     summed separately and then offset by the totals of the ranges before them. ``rows`` is read
-    more than once, so it should be cheap to compute.
+    more than once, so it should be cheap to compute. A known limit on their number, ``at_most``,
+    can save the search for large groups.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*group).count()
-    large = sizes.where(f"count > {limit(spark, ROWS_PER_TASK)}").drop("count")
-    if not large.count():
+    fitting = limit(spark, ROWS_PER_TASK)
+    if at_most <= fitting:
+        return _windowed_total(rows, group, order, amount, name)
+    large = Dimension(rows.groupBy(*group).count().where(f"count > {fitting}").drop("count"), group)
+    if large.is_empty:
         return _windowed_total(rows, group, order, amount, name)
 
-    large = Dimension(large, group)
     sort_keys = [F.desc(key.split()[0]) if key.endswith(" DESC") else key for key in order]
     ranges = materialize(
         large.attach(rows, "semi")

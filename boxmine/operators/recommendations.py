@@ -1,5 +1,7 @@
 """From weights to the lists that clients read: one list per key, heaviest model first."""
 
+from math import inf
+
 from pyspark.sql import DataFrame
 
 from boxmine.functions.documents import payload_json
@@ -34,12 +36,13 @@ def recommendation_payloads(entries: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_lists(weights: DataFrame, models: DataFrame) -> DataFrame:
+def recommendation_lists(weights: DataFrame, models: DataFrame, at_most: float = inf) -> DataFrame:
     """Entries with ``list_index`` and payload, ready for a list store.
 
     Entries are numbered while they are narrow, so documents are shuffled only once.
+    ``at_most`` is a limit on the number of weights, if one is known.
     """
-    numbered = number_rows(list_entries(weights), ["list_key"], LIST_ORDER, "list_index")
+    numbered = number_rows(list_entries(weights), ["list_key"], LIST_ORDER, "list_index", at_most)
     return recommendation_payloads(numbered, models)
 
 
@@ -81,12 +84,9 @@ def diverse_recommendations(graph: ShapeGraph) -> DataFrame:
         .groupBy("model_id")
         .agg(*exprs("sum(n_copies) AS n_others"))
     )
-    kept = materialize(
-        entries.table.join(dropped.toDF("model_id"), "model_id", "anti").join(
-            absorbed, "model_id", "left"
-        )
-    )
-    return number_rows(kept, ["list_key"], LIST_ORDER, "list_index").selectExpr(
+    kept = entries.table.join(dropped.toDF("model_id"), "model_id", "anti")
+    numbered = number_rows(kept, ["list_key"], LIST_ORDER, "list_index", graph.n_models)
+    return numbered.join(absorbed, "model_id", "left").selectExpr(
         "list_key",
         "list_index",
         "model_id",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from boxmine.functions import sweep
+from boxmine.functions.boxes import packed
 from boxmine.functions.sweep import Goal, sweep_batch
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
@@ -39,14 +40,24 @@ def search_placements(
     expression for the least overlap of interest: it speeds the search up, and pairs that cannot
     reach it give no row. Without one, a pair that never overlaps gives a row of zeros.
     """
+    both = pairs.selectExpr("*", f"{packed('boxes_a')} AS fixed", f"{packed('boxes_b')} AS moving")
+    return search_packed(both, keep, rule, goal, target)
+
+
+def search_packed(
+    pairs: DataFrame,
+    keep: Sequence[str],
+    rule: MatchRule = DEFAULT_RULE,
+    goal: Goal = Goal.BEST,
+    target: str | None = None,
+) -> DataFrame:
+    """``search_placements`` for boxes that are already packed into ``fixed`` and ``moving``."""
     keep, turns, steps, keeps_all = list(keep), rule.turns, rule.steps, target is None
-    work = pairs.selectExpr(
-        *dict.fromkeys([*keep, "boxes_a", "boxes_b"]), f"bigint({target or 0}) AS _target"
-    )
+    work = pairs.selectExpr(*keep, "fixed", "moving", f"bigint({target or 0}) AS _target")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fixed, moving, targets = batch["boxes_a"], batch["boxes_b"], batch["_target"].to_numpy()
+            fixed, moving, targets = batch["fixed"], batch["moving"], batch["_target"].to_numpy()
             missed = np.ones(len(batch), bool)
             for found in sweep_batch(fixed, moving, targets, turns, steps, goal):
                 missed[found[0]] = False

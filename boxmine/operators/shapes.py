@@ -6,7 +6,7 @@ interchangeable. Working on shapes makes a million copies of one assembly cost a
 
 from pyspark.sql import DataFrame
 
-from boxmine.functions.boxes import AXES, boxes_of, fingerprint, shape_of, total_volume, turned
+from boxmine.functions.boxes import AXES, boxes_of, fingerprint, poses, shape_of, total_volume
 from boxmine.functions.sql import exprs
 from boxmine.operators.collection import KEY_VALUE, per_model
 from boxmine.operators.joins import lookup
@@ -66,12 +66,12 @@ def shape_catalog(models: DataFrame) -> DataFrame:
 
 def congruent_model_groups(models: DataFrame) -> DataFrame:
     """Map each model to the least model that a shift and ``turn`` quarter turns make equal to it."""
-    spun = shape_of(f"transform(boxes, box -> {turned('box', 'turn')})")
+    members = model_shapes(models).where("size(boxes) > 0")
     # A group has at most four shapes, so these windows stay tiny.
     group = "OVER (PARTITION BY array_min(poses))"
     groups = (
-        distinct_shapes(members := model_shapes(models).where("size(boxes) > 0"))
-        .selectExpr("*", f"transform(sequence(0, 3), turn -> {fingerprint(spun)}) AS poses")
+        distinct_shapes(members)
+        .selectExpr("*", f"transform({poses('boxes')}, pose -> {fingerprint('pose')}) AS poses")
         .selectExpr(
             "shape",
             "shape_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from boxmine.functions.scores import as_fraction, exceeds, similarity
 from boxmine.functions.sql import exprs
-from boxmine.operators.checkpoints import materialize, observed
+from boxmine.operators.checkpoints import counted, materialize
 from boxmine.operators.collection import VOLUME_MM3, per_model
 from boxmine.operators.joins import lookup
 from boxmine.operators.matching import similar_shapes
@@ -37,10 +37,8 @@ class ShapeGraph:
     """
 
     def __init__(self, models: DataFrame, rule: MatchRule = DEFAULT_RULE):
-        members, totals = observed(model_shapes(models), "count(*) AS n_models")
-        members = materialize(members)
+        members, self.n_models = counted(model_shapes(models))
         self.rule = rule
-        self.n_models: int = totals.get["n_models"]
         self.members = members.drop("boxes")
         self.shapes = distinct_shapes(members)
 
@@ -172,8 +170,7 @@ def candidate_pair_counts(models: DataFrame, threshold: float = DEFAULT_RULE.thr
     without inner overlaps need in order to match. It is the difference of two running counts over
     the sorted volumes, taken at the ends of that range.
     """
-    volumes, totals = observed(per_model(models, VOLUME_MM3), "count(*) AS n_models")
-    volumes, n_models = materialize(volumes), totals.get["n_models"]
+    volumes, n_models = counted(per_model(models, VOLUME_MM3))
     low, high = (as_fraction(threshold) ** 2).as_integer_ratio()
     # Positions are scaled to whole numbers. On a tie the upper end comes first and the lower end
     # last, which leaves both ends out of the range.
@@ -181,7 +178,7 @@ def candidate_pair_counts(models: DataFrame, threshold: float = DEFAULT_RULE.thr
         1, {high * high} * exact, 0L,
         0, {high * low} * exact, count,
         -1, {low * low} * exact, 0L) AS (side, position, n_equal)"""
-    line = materialize(
+    line, n_marks = counted(
         volumes.groupBy("volume_mm3")
         .count()
         .selectExpr("*", "CAST(volume_mm3 AS DECIMAL(38, 0)) AS exact")
@@ -189,7 +186,7 @@ def candidate_pair_counts(models: DataFrame, threshold: float = DEFAULT_RULE.thr
     )
     order = ["position", "side DESC"]
     counts = (
-        total_before(line, ["everything"], order, "n_equal", "n_below")
+        total_before(line, ["everything"], order, "n_equal", "n_below", n_marks)
         .groupBy("volume_mm3")
         .agg(*exprs("sum(n_equal) AS n_equal", "sum(side * n_below) AS n_in_range"))
     )

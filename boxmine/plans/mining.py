@@ -28,7 +28,7 @@ def mine(
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     graph = ShapeGraph(source, rule)
     log.info("mining %d distinct models", graph.n_models)
-    lists = recommendation_lists(model_weights(graph), source)
+    lists = recommendation_lists(model_weights(graph), source, graph.n_models)
     if mode == "replace":
         destination.replace(lists)
     else:

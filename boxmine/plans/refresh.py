@@ -6,7 +6,7 @@ from boxmine.functions.boxes import BOXES_TYPE
 from boxmine.operators.checkpoints import materialize, stage, stage_counted
 from boxmine.operators.feed import latest_versions, newer_versions
 from boxmine.operators.joins import Dimension, lookup
-from boxmine.operators.matching import profile_shapes, similar_shapes
+from boxmine.operators.matching import Profiles, similar_shapes
 from boxmine.operators.recommendations import recommendation_lists
 from boxmine.operators.shapes import with_shape, with_volume
 from boxmine.operators.weights import shape_weights
@@ -80,12 +80,12 @@ class WeightIndex:
         unseen, n_unseen = stage_counted(unseen.join(known, "shape", "anti"))
         if not n_unseen:
             return
-        flagged = unseen.selectExpr("*", "true AS is_new").union(known.selectExpr("*", "false"))
-        shapes = profile_shapes(with_volume(flagged))
-        links = similar_shapes(shapes.where("is_new"), shapes, self.rule)
+        new = Profiles.of(with_volume(unseen))
+        links = similar_shapes(new, rule=self.rule)
         if self._graph.exists():
-            back = similar_shapes(shapes.where("NOT is_new"), shapes.where("is_new"), self.rule)
-            links = links.unionByName(back)
+            old = Profiles.of(with_volume(known))
+            links = links.union(similar_shapes(new, old, self.rule))
+            links = links.union(similar_shapes(old, new, self.rule))
         links = links.selectExpr("shape_a AS shape", "shape_b AS partner")
         self._graph.append(unseen.unionByName(links, allowMissingColumns=True))
 

@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tiny inputs finish before the optimising compiler or a large heap would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn512m"
+            ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
