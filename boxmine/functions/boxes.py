@@ -16,18 +16,19 @@ _TOO_LARGE = "raise_error('volume does not fit into 64 bits')"
 
 
 def component_count(root: str) -> str:
-    """The number of components under a root node, with or without geometry."""
-    return f"coalesce(array_size({root}.ChildNode), 0)"
+    """The number of components, null ones included. Counting one field lets scans skip the rest."""
+    return f"coalesce(array_size({root}.ChildNode.LowPt), 0)"
 
 
-def box_between(low: str, high: str) -> str:
-    """The box with two opposite corners, truncated toward zero; null if a corner is unusable.
-
-    NaN fails the size test because Spark orders it above every number.
-    """
-    usable = " AND ".join(
-        f"abs({point}.{axis}) < {COORDINATE_LIMIT}D" for point in (low, high) for axis in AXES
+def are_usable(*points: str) -> str:
+    """Whether all coordinates are there and in range. Spark orders NaN above every number."""
+    return " AND ".join(
+        f"abs({point}.{axis}) < {COORDINATE_LIMIT}D" for point in points for axis in AXES
     )
+
+
+def box_between(low: str, high: str) -> str:
+    """The box with two opposite corners, truncated toward zero; null if a corner is unusable."""
     box = struct_of(
         {
             f"{axis}{end}": f"bigint({pick}({low}.{axis}, {high}.{axis}))"
@@ -35,7 +36,7 @@ def box_between(low: str, high: str) -> str:
             for axis in AXES
         }
     )
-    return f"IF({usable}, {box}, NULL)"
+    return f"IF({are_usable(low, high)}, {box}, NULL)"
 
 
 def component_boxes(root: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from boxmine.functions.boxes import AXES, edge, turned
 from boxmine.functions.sql import exprs, let
 from boxmine.learning.training import SEED, training_set
-from boxmine.operators.shapes import distinct_shapes, model_shapes
+from boxmine.operators.shapes import collection_shapes
 from boxmine.session import task_count
 
 N_WAVES = 96
@@ -28,7 +28,7 @@ WAVELENGTHS_MM = (600, 50_000)
 
 def shape_embeddings(models: DataFrame, n_dimensions: int = 16) -> DataFrame:
     """``shape_id, n_models, embedding`` for each solid shape; compare by Euclidean distance."""
-    shapes = distinct_shapes(model_shapes(models)).where("volume > 0")
+    shapes = collection_shapes(models).where("volume > 0")
     spectra, n_shapes = training_set(_spectra(shapes))
     if n_shapes < 2:
         return spectra.selectExpr(

@@ -6,7 +6,7 @@ from boxmine.functions.boxes import AXES, CORNERS, edge, shared_volume, solids,
 from boxmine.functions.sql import exprs, once, struct_of
 from boxmine.operators.checkpoints import materialize
 from boxmine.operators.ranking import top_per_group
-from boxmine.operators.shapes import distinct_shapes, model_shapes
+from boxmine.operators.shapes import collection_shapes
 
 # Components are alike if their edges round to the same steps: so many per doubling of length.
 # Each fineness comes with the weight of its votes; the coarse ones cover sizes never seen before.
@@ -64,7 +64,7 @@ def companion_rules(models: DataFrame) -> DataFrame:
     others = f"transform(array_remove(parts, anchor), box -> struct({apart}, {offset} AS offset))"
     turned_parts = f"transform(array_distinct({solids('boxes')}), box -> {turned('box', 'turn')})"
     sightings = materialize(
-        distinct_shapes(model_shapes(models))
+        collection_shapes(models)
         .selectExpr("n_models", "boxes", "explode(sequence(0, 3)) AS turn")
         .selectExpr("n_models", once(turned_parts, "parts"))
         .selectExpr("*", "explode(parts) AS anchor")

@@ -7,19 +7,27 @@ from pyspark.sql import DataFrame
 
 from boxmine.functions.boxes import (
     AXES,
-    box_between,
+    are_usable,
     boxes_of,
     component_count,
     solids,
     total_volume,
 )
 from boxmine.functions.sql import exprs, once
+from boxmine.operators.ranking import top_per_group
 
 # Select items that describe the document in the column ``RootNode``.
 KEY_VALUE = "RootNode.KeyValue AS key_value"
 N_COMPONENTS = f"{component_count('RootNode')} AS n_components"
 VOLUME_MM3 = f"{total_volume(boxes_of('RootNode'))} AS volume_mm3"
 
+_VERDICT = f"""CASE
+    WHEN RootNode IS NULL THEN 'no_root'
+    WHEN {component_count("RootNode")} = 0 THEN 'no_components'
+    WHEN size({solids(boxes_of("RootNode"))}) = 0 THEN 'no_volume'
+    WHEN RootNode.KeyValue IS NULL THEN 'no_key'
+    ELSE 'ok' END AS verdict"""
+
 
 def per_model(models: DataFrame, *columns: str) -> DataFrame:
     """One row per model with ``model_id`` and the given select items.
@@ -40,8 +48,11 @@ def model_count(models: DataFrame) -> DataFrame:
 
 
 def model_sql(models: DataFrame, sql: str, view: str = "models") -> DataFrame:
-    """Expose the distinct documents as a temporary view and run ``sql`` in their session."""
-    models.dropDuplicates(["_id"]).createOrReplaceTempView(view)
+    """Expose the distinct documents as a temporary view and run ``sql`` in their session.
+
+    Repeats are dropped by a window, through which Spark can still prune unused nested fields.
+    """
+    top_per_group(models, ["_id"], ["_id"], 1, "_copy").drop("_copy").createOrReplaceTempView(view)
     return models.sparkSession.sql(sql)
 
 
@@ -58,37 +69,30 @@ def model_json(models: DataFrame) -> DataFrame:
 
 
 def validate_models(models: DataFrame) -> DataFrame:
-    """Each document with a ``verdict`` on whether it can be recommended, and its defect counts.
+    """Each model's ``verdict`` on whether it can be recommended, and its defect counts.
 
     ``n_skipped`` counts components without a usable box. Among the others, ``n_fractional`` have a
     coordinate that is not whole, ``n_swapped`` have reversed corners and ``n_flat`` no volume.
     """
-    fractional = " OR ".join(
-        f"part.{corner}.{axis} % 1 != 0" for corner in ("LowPt", "HighPt") for axis in AXES
-    )
-    swapped = " OR ".join(f"bigint(part.LowPt.{a}) > bigint(part.HighPt.{a})" for a in AXES)
-
-    def count(defect: str) -> str:
-        has_it = f"IF({box_between('part.LowPt', 'part.HighPt')} IS NULL, false, {defect})"
-        return f"size(filter(coalesce(RootNode.ChildNode, array()), part -> {has_it}))"
-
-    verdict = f"""CASE
-        WHEN RootNode IS NULL THEN 'no_root'
-        WHEN n_components = 0 THEN 'no_components'
-        WHEN size({solids("boxes")}) = 0 THEN 'no_volume'
-        WHEN RootNode.KeyValue IS NULL THEN 'no_key'
-        ELSE 'ok' END"""
-    return (
-        models.dropDuplicates(["_id"])
-        .selectExpr("_id", "RootNode", N_COMPONENTS, once(boxes_of("RootNode"), "boxes"))
-        .selectExpr(
-            "_id",
-            "RootNode",
-            f"{verdict} AS verdict",
-            "n_components",
-            "n_components - size(boxes) AS n_skipped",
-            f"{count(fractional)} AS n_fractional",
-            f"{count(swapped)} AS n_swapped",
-            f"size(boxes) - size({solids('boxes')}) AS n_flat",
-        )
+
+    def count(test: str) -> str:
+        defect = " OR ".join(test.format(f"part.low.{axis}", f"part.high.{axis}") for axis in AXES)
+        return f"size(filter(parts, part -> {defect}))"
+
+    parts = f"""array_compact(zip_with(RootNode.ChildNode.LowPt, RootNode.ChildNode.HighPt,
+        (low, high) -> IF({are_usable("low", "high")}, struct(low AS low, high AS high), NULL)))"""
+    checked = models.selectExpr("*", N_COMPONENTS, once(f"coalesce({parts}, array())", "parts"))
+    return per_model(
+        checked,
+        _VERDICT,
+        "n_components",
+        "n_components - size(parts) AS n_skipped",
+        f"{count('{} % 1 != 0 OR {} % 1 != 0')} AS n_fractional",
+        f"{count('bigint({}) > bigint({})')} AS n_swapped",
+        f"{count('bigint({}) = bigint({})')} AS n_flat",
     )
+
+
+def unusable_models(models: DataFrame) -> DataFrame:
+    """The whole documents that can never be recommended, each once, with its ``verdict``."""
+    return models.selectExpr("*", _VERDICT).where("verdict != 'ok'").dropDuplicates(["_id"])

@@ -8,22 +8,23 @@ from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.joins import lookup
 from boxmine.operators.matching import Profiles, similar_shapes
-from boxmine.operators.weights import PARTNERS, ShapeGraph
+from boxmine.operators.weights import PARTNERS, ShapeGraph, similar_shape_pairs
+from boxmine.rules import DEFAULT_RULE, MatchRule
 
 # Each sample of partners is this many times as dense as the one before.
 SAMPLE_GROWTH = 8
 
 
-def approx_similar_shape_pairs(graph: ShapeGraph, margin: float = 0.02) -> DataFrame:
+def approx_similar_shape_pairs(
+    models: DataFrame, rule: MatchRule = DEFAULT_RULE, margin: float = 0.02
+) -> DataFrame:
     """Most pairs of different similar shapes, each with its exact similarity.
 
     Near misses are the costliest pairs to rule out, so pairs whose upper bound clears the threshold
     by less than ``margin`` are not searched. Every pair that scores that much above it is found.
     """
-    links = similar_shapes(graph.shapes, rule=graph.rule, margin=margin)
-    return links.where("shape_a != shape_b").selectExpr(
-        "shape_id_a AS shape_a", "shape_id_b AS shape_b", "similarity"
-    )
+    found = similar_shape_pairs(models, rule, margin).where("shape_a != shape_b")
+    return found.select("shape_a", "shape_b", "similarity")
 
 
 def approx_model_weights(

@@ -6,6 +6,7 @@ result to their models at the end.
 
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,10 +130,13 @@ def standard_shape_cover(graph: ShapeGraph, count: int = 20) -> DataFrame:
         if picks == previous:
             break
     gains = [-loss for loss, _ in picks]
-    return graph.members.sparkSession.createDataFrame(
-        list(zip(range(1, count + 1), (shape_id for _, shape_id in picks), gains, accumulate(gains))),
-        "pick_no int, shape_id string, n_added bigint, n_covered bigint",
-    )
+    report = {
+        "pick_no": pa.array(range(1, len(picks) + 1), pa.int32()),
+        "shape_id": pa.array([shape_id for _, shape_id in picks], pa.string()),
+        "n_added": pa.array(gains, pa.int64()),
+        "n_covered": pa.array(accumulate(gains), pa.int64()),
+    }
+    return cover.sparkSession.createDataFrame(pa.table(report))
 
 
 def _unrivalled(cover: DataFrame) -> DataFrame:

@@ -47,14 +47,10 @@ def accepted_documents(feed: DataFrame) -> DataFrame:
     return parse_messages(feed).where(IS_ACCEPTED).drop("body", "status")
 
 
-def latest_versions(accepted: DataFrame) -> DataFrame:
-    """Each model's newest message as ``_id, RootNode, message_id, sent_at``."""
-    newest = f"max_by(struct(RootNode, message_id, sent_at), {VERSION})"
-    return (
-        accepted.groupBy("model_id")
-        .agg(*exprs(f"{newest} AS newest"))
-        .selectExpr("model_id AS _id", "newest.*")
-    )
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The newest row of each ``_id``."""
+    newest = f"max_by(struct(* EXCEPT (_id)), {VERSION}) AS newest"
+    return versions.groupBy("_id").agg(*exprs(newest)).select("_id", "newest.*")
 
 
 def newer_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:

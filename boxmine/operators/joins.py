@@ -2,18 +2,21 @@
 
 import math
 from collections.abc import Sequence
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import materialize, observed
-from boxmine.session import BROADCAST_BYTES, limit, task_count
+from boxmine.session import BROADCAST_BYTES, limit
 
 # Many small tiles balance better; few large ones copy each row less often.
 SMALLEST_TILE = 128
 TILES_PER_TASK = 16
 TILES_PER_TASK_AND_KEY = 2
+
+SORTED_ROWS_PER_TASK = 2**20
 PAIRS_PER_TASK = 2**24
 MOST_TASKS = 100_000
 
@@ -64,7 +67,7 @@ def grid_join(
     inside the join.
     """
     n_left, n_right = (max(size, 1) for size in sizes)
-    n_tasks = _tasks_for(left, n_left * n_right)
+    n_tasks = _tasks_for(left.sparkSession, n_left + n_right, n_left * n_right)
     n_tiles = n_tasks * TILES_PER_TASK_AND_KEY
     n_rows = min(math.ceil(math.sqrt(n_tiles * n_left / n_right)), n_tiles)
     n_columns = math.ceil(n_tiles / n_rows)
@@ -82,8 +85,7 @@ class TiledJoin:
     A first pass counts both sides per key, and each crowded key gets a grid that fits its counts.
 
     Attributes:
-        n_left: The number of left rows.
-        n_pairs: How many pairs of rows have equal keys.
+        fan_out: Pairs with equal keys per input row, for callers that can choose other keys.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str]):
@@ -94,28 +96,27 @@ class TiledJoin:
             .union(right.selectExpr(self._key_hash, "false"))
             .groupBy("_key")
             .agg(*exprs("count_if(is_left) AS n_left", "count_if(NOT is_left) AS n_right")),
-            "coalesce(sum(n_left), 0) AS n_left",
             "coalesce(sum(n_left + n_right), 0) AS n_rows",
             "coalesce(sum(double(n_left) * n_right), 0D) AS n_pairs",
             "coalesce(max(greatest(n_left, n_right)), 0) AS most",
         )
         self._loads = materialize(loads.where(f"greatest(n_left, n_right) > {SMALLEST_TILE}"))
-        self._totals = totals.get
-        self.n_left, self.n_pairs = self._totals["n_left"], self._totals["n_pairs"]
+        self._n_rows, self._n_pairs, self._most = itemgetter("n_rows", "n_pairs", "most")(totals.get)
+        self.fan_out = self._n_pairs / max(self._n_rows, 1)
 
     def rows(self, how: str = "inner") -> DataFrame:
         """The joined rows. Joins other than inner ones need at most one right row per key."""
         left, right = self._left, self._right
-        n_tasks = _tasks_for(left, self.n_pairs)
-        side = max(math.isqrt(int(self.n_pairs / (n_tasks * TILES_PER_TASK))), SMALLEST_TILE)
-        if self._totals["most"] <= side:
+        n_tasks = _tasks_for(left.sparkSession, self._n_rows, self._n_pairs)
+        side = max(math.isqrt(int(self._n_pairs / (n_tasks * TILES_PER_TASK))), SMALLEST_TILE)
+        if self._most <= side:
             return _join_tiles(left, right, self._on, n_tasks, how)
 
         grids = self._loads.where(f"greatest(n_left, n_right) > {side}").selectExpr(
             "_key", f"ceil(n_left / {side}) AS _rows", f"ceil(n_right / {side}) AS _columns"
         )
         fitting = limit(left.sparkSession, BROADCAST_BYTES) // _ROW_OVERHEAD_BYTES
-        if self._totals["n_rows"] // side <= fitting or grids.count() <= fitting:
+        if self._n_rows // side <= fitting or grids.count() <= fitting:
             grids = F.broadcast(grids)
 
         def deal(rows: DataFrame, **lines: str) -> DataFrame:
@@ -128,8 +129,11 @@ class TiledJoin:
         return _join_tiles(left, right, [*self._on, "_row", "_column"], n_tasks, how)
 
 
-def _tasks_for(rows: DataFrame, n_pairs: float) -> int:
-    return max(task_count(rows.sparkSession), min(int(n_pairs / PAIRS_PER_TASK), MOST_TASKS))
+def _tasks_for(spark: SparkSession, n_rows: int, n_pairs: float) -> int:
+    """Whole waves of tasks, enough for the rows to sort and the pairs to compare."""
+    needed = max(n_rows / SORTED_ROWS_PER_TASK, n_pairs / PAIRS_PER_TASK, 1)
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(min(needed, MOST_TASKS) / cores)
 
 
 def _dealt(lot: str, **lines: int | str) -> list[str]:

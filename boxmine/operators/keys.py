@@ -15,6 +15,9 @@ from boxmine.operators.weights import ShapeGraph
 # by the same factor for the keys that are still undecided.
 DEEPENING = 8
 
+# Reading all rankings in full is cheaper while that gives at most this many rows per input row.
+SMALL_FAN_OUT = 20
+
 
 def related_keys(graph: ShapeGraph, count: int = 5) -> DataFrame:
     """For each key, the other keys under which its models have the most partners.
@@ -33,18 +36,20 @@ def related_keys(graph: ShapeGraph, count: int = 5) -> DataFrame:
         .agg(*exprs("sum(count) AS n_partners")),
         ["shape", "related_key"],
     )
+    everything = TiledJoin(holdings, reach.table, ["shape"])
+    if everything.fan_out <= SMALL_FAN_OUT:
+        return _ranked_by_total(everything.rows(), count)
     settled, depth = [], count
-    while n_open or not settled:
+    while n_open:
         depth *= DEEPENING
         order = ["n_partners DESC", "related_key"]
         heads = materialize(top_per_group(reach.table, ["shape"], order, depth + 1, "place"))
-        leaders = materialize(_leading_keys(holdings, heads.where(f"place <= {depth}"), reach, count))
-        undecided = stage(_open_to_challenge(holdings, heads.where(f"place > {depth}"), leaders, count))
+        read, first_unread = heads.where(f"place <= {depth}"), heads.where(f"place > {depth}")
+        leaders = materialize(_leading_keys(holdings, read, reach, count))
+        undecided = stage(_open_to_challenge(holdings, first_unread, leaders, count))
         settled.append(leaders.join(undecided, "key_value", "anti"))
         holdings, n_open = stage_counted(holdings.join(undecided, "key_value", "semi"))
-    return reduce(DataFrame.union, settled).select(
-        "key_value", "key_rank", "related_key", "n_pairs"
-    )
+    return reduce(DataFrame.union, settled)
 
 
 def infer_missing_keys(graph: ShapeGraph) -> DataFrame:
@@ -81,16 +86,22 @@ def _leading_keys(holdings: DataFrame, heads: DataFrame, reach: Dimension, count
     seen = (
         TiledJoin(holdings.drop("count"), heads.select("shape", "related_key"), ["shape"])
         .rows()
-        .where("key_value != related_key")
         .select("key_value", "related_key")
     )
     wanted = TiledJoin(materialize(seen.distinct()), holdings, ["key_value"]).rows()
+    return _ranked_by_total(reach.attach(wanted), count)
+
+
+def _ranked_by_total(per_shape: DataFrame, count: int) -> DataFrame:
     totals = (
-        reach.attach(wanted)
+        per_shape.where("key_value != related_key")
         .groupBy("key_value", "related_key")
         .agg(*exprs("sum(count * n_partners) AS n_pairs"))
     )
-    return top_per_group(totals, ["key_value"], ["n_pairs DESC", "related_key"], count, "key_rank")
+    order = ["n_pairs DESC", "related_key"]
+    return top_per_group(totals, ["key_value"], order, count, "key_rank").select(
+        "key_value", "key_rank", "related_key", "n_pairs"
+    )
 
 
 def _open_to_challenge(

@@ -21,7 +21,7 @@ from boxmine.functions.profiles import could_overlap, cover_ranges, match_range,
 from boxmine.functions.scores import exceeds, similarity
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import counted
-from boxmine.operators.joins import grid_join
+from boxmine.operators.joins import TiledJoin, grid_join
 from boxmine.operators.search import overlap_needed, search_packed
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
@@ -119,28 +119,24 @@ class _Candidates:
             *(f"own.{name} AS {name}_a" for name in left.labels(within)),
             *(f"twin.{name} AS {name}_b" for name in right.labels(within)),
         ]
+        own, twin = (f"struct({', '.join(side.labels(within))})" for side in (left, right))
         fixed = left.rows.selectExpr(
-            *within,
-            "_boxes AS fixed",
-            f"{never_null('_profile')} AS a",
-            f"struct({', '.join(left.labels(within))}) AS own",
+            *within, "_boxes AS fixed", f"{never_null('_profile')} AS a", f"{own} AS own"
         ).selectExpr("*", _meeting_places(*ranges[0], is_left=True))
         # Distinct shapes have at most four twins, so the collected lists stay tiny.
+        twins = f"sort_array(collect_list({twin})) AS twins"
+        pose = "_any_turn" if len(rule.turns) == 4 else "_boxes"
         moving = (
-            right.rows.groupBy(
-                *within, *exprs(f"{'_any_turn' if len(rule.turns) == 4 else '_boxes'} AS moving")
-            )
-            .agg(
-                *exprs(
-                    f"{never_null('min(_profile)')} AS b",
-                    f"collect_list(struct({', '.join(right.labels(within))})) AS twins",
-                )
-            )
+            right.rows.groupBy(*within, *exprs(f"{pose} AS moving"))
+            .agg(*exprs(f"{never_null('min(_profile)')} AS b", twins))
             .selectExpr("*", _meeting_places(*ranges[1], is_left=False))
         )
-        self._pairs = grid_join(
-            fixed, moving, [*within, "place"], (left.count, right.count), deal_by=("fixed", "moving")
-        ).where(condition)
+        if within:
+            pairs = TiledJoin(fixed, moving, [*within, "place"]).rows()
+        else:
+            sizes = left.count, right.count
+            pairs = grid_join(fixed, moving, ["place"], sizes, deal_by=("fixed", "moving"))
+        self._pairs = pairs.where(condition)
 
     def listed(self) -> DataFrame:
         return self._pairs.selectExpr("*", "explode(twins) AS twin").selectExpr(*self._columns)

@@ -10,7 +10,7 @@ from boxmine.operators.checkpoints import materialize
 from boxmine.operators.joins import TiledJoin, lookup
 from boxmine.operators.matching import Profiles, covering_shapes, similar_shapes
 from boxmine.operators.ranking import top_per_group
-from boxmine.operators.shapes import distinct_shapes, model_shapes, with_shape, with_volume
+from boxmine.operators.shapes import collection_shapes, with_shape, with_volume
 from boxmine.operators.weights import BY_SIMILARITY, ShapeGraph
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
@@ -29,7 +29,7 @@ def probe_search(
     probes: DataFrame, models: DataFrame, count: int = 10, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """The shapes most similar to each probe, however low their positive similarity is."""
-    shapes = Profiles.of(distinct_shapes(model_shapes(models)).drop("shape"))
+    shapes = Profiles.of(collection_shapes(models).drop("shape"))
     wanted = Profiles.of(probe_shapes(probes))
 
     def best_above(threshold: float, some: Profiles) -> DataFrame:
@@ -76,7 +76,7 @@ def probe_completions(
 ) -> DataFrame:
     """The most used shapes that cover a draft and have more components: ways to finish it."""
     drafts = probe_shapes(probes).selectExpr("*", _N_SOLIDS)
-    shapes = distinct_shapes(model_shapes(models)).selectExpr("* EXCEPT (shape)", _N_SOLIDS)
+    shapes = collection_shapes(models).selectExpr("* EXCEPT (shape)", _N_SOLIDS)
     larger = covering_shapes(drafts, shapes, rule).where("n_solids_b > n_solids_a")
     completions = larger.selectExpr(
         "probe_id_a AS probe_id", "shape_id_b AS shape_id", "coverage", "n_models_b AS n_models"
@@ -87,11 +87,8 @@ def probe_completions(
     )
 
 
-def probe_matches(
-    probes: DataFrame, documents: DataFrame, rule: MatchRule = DEFAULT_RULE
-) -> DataFrame:
-    """One row per document and probe it matches: its other columns, ``probe_id, similarity``."""
-    shaped = materialize(with_shape(documents, "* EXCEPT (RootNode)"))
+def probe_matches(probes: DataFrame, shaped: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
+    """Swap the ``shape`` and ``boxes`` of each row for ``probe_id, similarity`` of every match."""
     shapes = with_volume(shaped.select("shape", "boxes").dropDuplicates(["shape"]))
     matches = similar_shapes(probe_shapes(probes), shapes, rule).selectExpr(
         "shape_b AS shape", "probe_id_a AS probe_id", "similarity"

@@ -54,10 +54,11 @@ def total_before(
     if large.is_empty:
         return _windowed_total(rows, group, order, amount, name)
 
+    n_ranges = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     sort_keys = [F.desc(key.split()[0]) if key.endswith(" DESC") else key for key in order]
     ranges = materialize(
         large.attach(rows, "semi")
-        .repartitionByRange(task_count(spark), *group, *sort_keys)
+        .repartitionByRange(n_ranges, *group, *sort_keys)
         .withColumn("_range", F.spark_partition_id())
     )
     per_range = [*group, "_range"]

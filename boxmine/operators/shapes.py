@@ -41,6 +41,11 @@ def distinct_shapes(members: DataFrame) -> DataFrame:
     )
 
 
+def collection_shapes(models: DataFrame) -> DataFrame:
+    """The ``distinct_shapes`` of a collection, for work that never returns to single models."""
+    return distinct_shapes(model_shapes(models))
+
+
 def shape_catalog(models: DataFrame) -> DataFrame:
     """Each distinct shape with its size, and how many models and keys use it."""
     return (

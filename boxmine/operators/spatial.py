@@ -4,7 +4,7 @@ All of them are equi-joins on grid cells. Copies that stand in the same place ar
 row first wherever the result does not have to list them, and crowded cells are tiled.
 """
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame
 
@@ -27,13 +27,12 @@ from boxmine.operators.graphs import connected_components
 from boxmine.operators.joins import TiledJoin, lookup
 from boxmine.operators.ranking import top_per_group
 
-# Cells are 2^4, 2^7, 2^10, ... mm wide. A box is at home in the finest of these grids in which it
-# is at most two cells long, so even a huge box is copied to no more than 27 cells per grid.
-FINEST_CELL_BITS = 4
-BITS_PER_GRID = 3
+# Cells are powers of two wide, and each grid's are this many bits wider than the last one's.
+BITS_PER_GRID = 2
 
-# Above this many comparisons per point, nearest neighbours are first sought in a smaller radius.
-CROWDED_NEIGHBOURHOOD = 1000
+# Large cells copy few rows, and small cells compare few. Beyond this many comparisons per row,
+# smaller cells are tried.
+MOST_COMPARISONS = 250
 
 _CELL = [f"_cell_{axis}" for axis in AXES]
 
@@ -44,21 +43,22 @@ def touching_boxes(left: DataFrame, right: DataFrame | None = None) -> DataFrame
     Columns come back with the suffixes ``_a`` and ``_b``. Without ``right`` the table is joined
     with itself, which gives both orders of each pair and each row with itself.
 
-    A pair meets in the home grid of its larger box, and is reported only by the cell that holds
-    the least corner of the intersection.
+    The finest grid starts at a few typical boxes per cell and shrinks while cells are crowded. A
+    box is at home in the finest grid in which it is at most two cells long, so even a huge one
+    covers at most 27. A pair meets in the home grid of its larger box, and is reported only by the
+    cell that holds the least corner of the intersection.
     """
-    left, left_grids = _with_home_grid(left)
-    right, right_grids = (left, left_grids) if right is None else _with_home_grid(right)
-    holds_corner = (
-        f"shiftright(greatest(box_a.{axis}0, box_b.{axis}0), _grid) = _cell_{axis}" for axis in AXES
-    )
+    a = _SizedBoxes(left)
+    b = a if right is None else _SizedBoxes(right)
     keys = ["_host", "_grid", *_CELL]
-    return (
-        TiledJoin(_in_cells(left, "_a", right_grids), _in_cells(right, "_b", left_grids), keys)
-        .rows()
-        .where(" AND ".join([touches("box_a", "box_b"), *holds_corner]))
-        .drop(*keys)
-    )
+    finest = max(a.typical_bits, b.typical_bits) + BITS_PER_GRID
+    while True:
+        join = TiledJoin(a.in_cells("_a", finest, b), b.in_cells("_b", finest, a), keys)
+        if join.fan_out <= MOST_COMPARISONS or finest <= min(a.bits | b.bits):
+            break
+        finest = max(finest - BITS_PER_GRID, 0)
+    holds_corner = (f"shiftright(greatest(box_a.{x}0, box_b.{x}0), _grid) = _cell_{x}" for x in AXES)
+    return join.rows().where(" AND ".join([touches("box_a", "box_b"), *holds_corner])).drop(*keys)
 
 
 def box_overlap_join(boxes: DataFrame, others: DataFrame | None = None) -> DataFrame:
@@ -199,7 +199,7 @@ def _nearest_within(seekers: DataFrame, points: DataFrame, radius: int) -> DataF
     """Each seeker's nearest point of another model; seekers with none in reach give no row."""
 
     def cell(position: str) -> str:
-        return f"floor(({position}) / {2 * radius + 1})"
+        return f"floor(({position}) / {4 * radius + 1})"
 
     def neighbourhoods(centres: DataFrame) -> TiledJoin:
         for axis in AXES:
@@ -209,7 +209,7 @@ def _nearest_within(seekers: DataFrame, points: DataFrame, radius: int) -> DataF
         return TiledJoin(centres, points.selectExpr(*suffixed(points.columns, "_b"), *homes), _CELL)
 
     join, close = neighbourhoods(seekers), None
-    if radius >= 4 and join.n_pairs > CROWDED_NEIGHBOURHOOD * join.n_left / 8:
+    if radius >= 4 and join.fan_out > MOST_COMPARISONS:
         close = materialize(_nearest_within(seekers, points, radius // 4))
         join = neighbourhoods(seekers.join(close, list(AXES), "anti"))
     squared = " + ".join(f"({axis} - {axis}_b) * ({axis} - {axis}_b)" for axis in AXES)
@@ -223,28 +223,46 @@ def _nearest_within(seekers: DataFrame, points: DataFrame, radius: int) -> DataF
     return found if close is None else found.union(close)
 
 
-def _with_home_grid(boxes: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The boxes with the bits of their home grid's cells, and the few such grids in use."""
-    longest = f"greatest({', '.join(edge('box', axis) for axis in AXES)}, 1)"
-    steps = f"greatest(ceil((log2({longest}) - 1 - {FINEST_CELL_BITS}) / {BITS_PER_GRID}), 0)"
-    boxes, totals = observed(
-        boxes.selectExpr("*", f"int({FINEST_CELL_BITS} + {BITS_PER_GRID} * {steps}) AS _home"),
-        "coalesce(bit_or(shiftleft(1L, _home)), 0) AS used",
-    )
-    boxes, used = materialize(boxes), totals.get["used"]
-    return boxes, [bits for bits in range(used.bit_length()) if used >> bits & 1]
+class _SizedBoxes:
+    """Materialized boxes, each with the bits of the smallest cells of which two hold its length.
 
+    Attributes:
+        bits: The few values that occur.
+        typical_bits: Their mean, rounded up.
+    """
 
-def _in_cells(boxes: DataFrame, side: str, other_grids: Sequence[int]) -> DataFrame:
-    """Each box in its home grid as a host, and as a guest in the other side's coarser grids."""
-    other_side, coarser = ("_b", ">=") if side == "_a" else ("_a", ">")
-    visits = [f"struct('{other_side}' AS _host, {bits} AS _grid)" for bits in other_grids]
-    stays = ", ".join([f"struct('{side}' AS _host, _home AS _grid)", *visits])
-    cells = boxes.selectExpr("*", f"inline(array({stays}))").where(
-        f"_host = '{side}' OR _grid {coarser} _home"
-    )
-    for axis in AXES:
-        covered = f"sequence(shiftright(box.{axis}0, _grid), shiftright(box.{axis}1, _grid))"
-        cells = cells.selectExpr("*", f"explode({covered}) AS _cell_{axis}")
-    own = [name for name in boxes.columns if name != "_home"]
-    return cells.selectExpr("_host", "_grid", *_CELL, *suffixed(own, side))
+    def __init__(self, boxes: DataFrame):
+        longest = f"greatest({', '.join(edge('box', axis) for axis in AXES)}, 2)"
+        sized, totals = observed(
+            boxes.selectExpr("*", f"int(ceil(log2({longest}))) - 1 AS _bits"),
+            "coalesce(bit_or(shiftleft(1L, _bits)), 0) AS used",
+            "coalesce(ceil(avg(_bits)), 0) AS typical",
+        )
+        self._columns, self._rows = boxes.columns, materialize(sized)
+        used, self.typical_bits = totals.get["used"], totals.get["typical"]
+        self.bits = {bits for bits in range(used.bit_length()) if used >> bits & 1}
+
+    def homes(self, finest: int) -> list[int]:
+        """The home grid of a box, by its bits."""
+        steps = (math.ceil(max(bits - finest, 0) / BITS_PER_GRID) for bits in range(64))
+        return [finest + BITS_PER_GRID * step for step in steps]
+
+    def in_cells(self, side: str, finest: int, other: "_SizedBoxes") -> DataFrame:
+        """Each box as a host in its home grid, and as a guest in the other side's coarser grids.
+
+        Where both are at home, the side ``_b`` is the host.
+        """
+        other_grids = sorted({other.homes(finest)[bits] for bits in other.bits})
+        other_side, hosts_if, visits_if = ("_b", "<", ">=") if side == "_a" else ("_a", "<=", ">")
+        stays = [(side, "_home", f"{min(other_grids, default=0)} {hosts_if} _home")]
+        stays += [(other_side, grid, f"{grid} {visits_if} _home") for grid in other_grids]
+        values = ", ".join(f"'{host}', {grid}, {is_needed}" for host, grid, is_needed in stays)
+        cells = (
+            self._rows.selectExpr("*", f"array{tuple(self.homes(finest))}[_bits] AS _home")
+            .selectExpr("*", f"stack({len(stays)}, {values}) AS (_host, _grid, _is_needed)")
+            .where("_is_needed")
+        )
+        for axis in AXES:
+            covered = f"sequence(shiftright(box.{axis}0, _grid), shiftright(box.{axis}1, _grid))"
+            cells = cells.selectExpr("*", f"explode({covered}) AS _cell_{axis}")
+        return cells.selectExpr("_host", "_grid", *_CELL, *suffixed(self._columns, side))

@@ -13,7 +13,7 @@ from boxmine.operators.joins import lookup
 from boxmine.operators.matching import similar_shapes
 from boxmine.operators.ranking import top_per_group, total_before
 from boxmine.operators.search import search_placements
-from boxmine.operators.shapes import distinct_shapes, model_shapes, with_volume
+from boxmine.operators.shapes import collection_shapes, distinct_shapes, model_shapes, with_volume
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.session import task_count
 
@@ -63,9 +63,11 @@ def model_weights(graph: ShapeGraph) -> DataFrame:
     return lookup(graph.members, shape_weights(graph.links), ["shape"])
 
 
-def similar_shape_pairs(graph: ShapeGraph) -> DataFrame:
-    """The links by shape id, with the number of ordered pairs of models that each stands for."""
-    return graph.links.selectExpr(
+def similar_shape_pairs(
+    models: DataFrame, rule: MatchRule = DEFAULT_RULE, margin: float = 0
+) -> DataFrame:
+    """Similar shapes by id, with the number of ordered pairs of models that each pair stands for."""
+    return similar_shapes(collection_shapes(models), rule=rule, margin=margin).selectExpr(
         "shape_id_a AS shape_a",
         "shape_id_b AS shape_b",
         "overlap_mm3",
@@ -74,9 +76,10 @@ def similar_shape_pairs(graph: ShapeGraph) -> DataFrame:
     )
 
 
-def nearest_shapes(graph: ShapeGraph, count: int = 5) -> DataFrame:
-    """The most similar other shapes of each shape, among those that pass the graph's threshold."""
-    others = graph.links.where("shape_a != shape_b")
+def nearest_shapes(models: DataFrame, rule: MatchRule = DEFAULT_RULE, count: int = 5) -> DataFrame:
+    """The most similar other shapes of each shape, among those that pass the rule."""
+    links = similar_shapes(collection_shapes(models).drop("shape"), rule=rule)
+    others = links.where("shape_id_a != shape_id_b")
     order = [BY_SIMILARITY, "shape_id_b"]
     return top_per_group(others, ["shape_id_a"], order, count, "neighbour_rank").selectExpr(
         "shape_id_a AS shape_id",
@@ -144,7 +147,7 @@ def self_mismatched_shapes(models: DataFrame, rule: MatchRule = DEFAULT_RULE) ->
     """Shapes that the grid never lays well onto themselves, so that their copies go uncounted."""
     keep = ["shape_id", "n_models", "volume"]
     mirrored = (
-        distinct_shapes(model_shapes(models))
+        collection_shapes(models)
         .where("volume > 0")
         .repartition(task_count(models.sparkSession), "shape_id")
         .selectExpr(*keep, "boxes AS boxes_a", "boxes AS boxes_b")

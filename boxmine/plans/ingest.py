@@ -12,9 +12,10 @@ VERSIONS = f"{schema.MODELS}, message_id bigint, sent_at timestamp"
 
 
 def screened(feed: DataFrame) -> DataFrame:
-    """Each message of a batch or stream once, parsed; only rejected ones keep their body."""
-    parsed = parse_messages(feed.dropDuplicates(["message_id"]))
-    return parsed.selectExpr("* EXCEPT (body)", f"IF({IS_ACCEPTED}, NULL, body) AS body")
+    """Parsed messages, with the model's id as ``_id``; only rejected ones keep their body."""
+    return parse_messages(feed).selectExpr(
+        "* EXCEPT (model_id, body)", "model_id AS _id", f"IF({IS_ACCEPTED}, NULL, body) AS body"
+    )
 
 
 def as_first_versions(models: DataFrame) -> DataFrame:
@@ -28,9 +29,9 @@ def import_documents(feed: DataFrame, path: str) -> tuple[Table, Table]:
     """Store every accepted version as a nested document; returns that table and the quarantine."""
     documents = Table(feed.sparkSession, f"{path}/documents", VERSIONS)
     quarantine = Table(feed.sparkSession, f"{path}/quarantine", QUARANTINE)
-    messages = stage(screened(feed))
+    messages = stage(screened(feed.dropDuplicates(["message_id"])))
     quarantine.replace(messages.where(f"NOT {IS_ACCEPTED}"))
-    documents.replace(messages.where(IS_ACCEPTED).withColumnRenamed("model_id", "_id"))
+    documents.replace(messages.where(IS_ACCEPTED))
     return documents, quarantine
 
 
@@ -54,11 +55,11 @@ class Collection:
             self.documents.replace(first.selectExpr("*", "'kept' AS action"))
 
     def merge(self, messages: DataFrame) -> None:
-        """Upsert staged, ``screened`` messages. Their order and batching make no difference."""
-        self.quarantine.upsert(messages.where(f"NOT {IS_ACCEPTED}"))
-        newest = latest_versions(messages.where(IS_ACCEPTED))
+        """Upsert staged, ``screened`` messages. Order, batching and repeats make no difference."""
+        self.quarantine.upsert(messages.where(f"NOT {IS_ACCEPTED}").dropDuplicates(["message_id"]))
+        accepted = messages.where(IS_ACCEPTED).select("_id", "RootNode", "message_id", "sent_at")
         action = "IF(stored.action IN ('kept', 'replaced'), 'replaced', 'inserted') AS action"
-        changed = newer_versions(newest, self.documents.read().drop("RootNode"))
+        changed = newer_versions(latest_versions(accepted), self.documents.read().drop("RootNode"))
         self.documents.upsert(changed.selectExpr("* EXCEPT (stored)", action))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from boxmine import schema
 from boxmine.operators.checkpoints import stage
-from boxmine.operators.collection import model_distinct, validate_models
+from boxmine.operators.collection import model_distinct, unusable_models, validate_models
 from boxmine.operators.lists import compact_entries, parse_entries
 from boxmine.sources.list_store import LIST_ENTRIES, ListStore
 from boxmine.sources.tables import Table
@@ -21,9 +21,8 @@ def deduplicate(models: DataFrame, path: str) -> DataFrame:
 
 def quarantine_unusable(models: DataFrame, path: str) -> DataFrame:
     """Store the documents that can never be recommended, and report on every model."""
-    checked = validate_models(models)
-    Table(models.sparkSession, path, UNUSABLE_MODELS).replace(checked.where("verdict != 'ok'"))
-    return checked.drop("RootNode").withColumnRenamed("_id", "model_id")
+    Table(models.sparkSession, path, UNUSABLE_MODELS).replace(unusable_models(models))
+    return validate_models(models)
 
 
 def compact_lists(store: ListStore, quarantine_path: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boxmine.functions.boxes import BOXES_TYPE
-from boxmine.operators.checkpoints import materialize, stage, stage_counted
+from boxmine.operators.checkpoints import counted, materialize
+from boxmine.operators.collection import KEY_VALUE
 from boxmine.operators.feed import latest_versions, newer_versions
 from boxmine.operators.joins import Dimension, lookup
 from boxmine.operators.matching import Profiles, similar_shapes
 from boxmine.operators.recommendations import recommendation_lists
 from boxmine.operators.shapes import with_shape, with_volume
 from boxmine.operators.weights import shape_weights
-from boxmine.plans.ingest import Collection, as_first_versions, merge_feed
+from boxmine.plans.ingest import Collection, merge_feed
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.sources.list_store import ListStore
 from boxmine.sources.tables import Table
@@ -18,6 +19,11 @@ from boxmine.sources.tables import Table
 _MEMBER = "key_value, shape, message_id, sent_at"
 
 
+def shaped_versions(versions: DataFrame) -> DataFrame:
+    """Reduce ``_id, RootNode, message_id, sent_at`` to what weights depend on."""
+    return with_shape(versions, "_id", KEY_VALUE, "message_id", "sent_at")
+
+
 class WeightIndex:
     """Every model's weight, and the comparisons made so far, which are never made twice.
 
@@ -46,15 +52,11 @@ class WeightIndex:
     def changes(self, versions: DataFrame) -> DataFrame:
         """The rows of ``weights`` that new versions would change, without storing them yet.
 
-        ``versions`` has ``_id, RootNode, message_id, sent_at`` with one version per model; those
-        that are not newer than the stored one are ignored. The result adds ``old_key`` and
-        ``old_weight``, both null for a new model.
+        ``versions`` come from ``shaped_versions``; those that are not newer than the stored one
+        are ignored. The result adds ``old_key`` and ``old_weight``, both null for a new model.
         """
         stored = self.weights.read()
-        shaped = with_shape(
-            versions, "_id", "RootNode.KeyValue AS key_value", "message_id", "sent_at"
-        ).dropDuplicates(["_id"])
-        revised = materialize(newer_versions(shaped, stored).drop("stored"))
+        revised = materialize(newer_versions(latest_versions(versions), stored).drop("stored"))
         self._compare_new_shapes(revised)
         members = materialize(
             stored.selectExpr("_id", f"struct({_MEMBER}) AS old", "weight AS old_weight")
@@ -77,7 +79,7 @@ class WeightIndex:
     def _compare_new_shapes(self, revised: DataFrame) -> None:
         known = self._graph.read().where("partner IS NULL").select("shape", "boxes")
         unseen = revised.select("shape", "boxes").dropDuplicates(["shape"])
-        unseen, n_unseen = stage_counted(unseen.join(known, "shape", "anti"))
+        unseen, n_unseen = counted(unseen.join(known, "shape", "anti"))
         if not n_unseen:
             return
         new = Profiles.of(with_volume(unseen))
@@ -106,8 +108,9 @@ class Recommender:
         """Mine the initial collection, unless that has been done."""
         self.collection.load(models)
         if not self.index.weights.exists():
-            weights = stage(self.index.changes(as_first_versions(models)))
-            self.lists.replace(self._lists_of(weights))
+            versions = shaped_versions(self.collection.documents.read())
+            weights, n_models = counted(self.index.changes(versions))
+            self.lists.replace(self._lists_of(weights, n_models))
             self.index.weights.replace(weights)
 
     def refresh(self, feed: DataFrame) -> DataFrame:
@@ -116,11 +119,11 @@ class Recommender:
         The report has ``model_id, key_value, in_feed, old_weight, new_weight``.
         """
         accepted = merge_feed(feed, self.collection)
-        changes, n_changes = stage_counted(self.index.changes(latest_versions(accepted)))
+        changes, n_changes = counted(self.index.changes(shaped_versions(accepted)))
         if n_changes:
             self._republish(changes)
             self.index.weights.upsert(changes)
-        named = accepted.selectExpr("model_id AS _id", "true AS in_feed").distinct()
+        named = accepted.selectExpr("_id", "true AS in_feed").distinct()
         return (
             changes.where("weight IS DISTINCT FROM old_weight")
             .join(named, "_id", "left")
@@ -139,10 +142,10 @@ class Recommender:
         unchanged = self.index.weights.read().join(changes, "_id", "anti")
         weights = unchanged.union(changes.select(unchanged.columns))
         self.lists.update(
-            self._lists_of(materialize(keys.attach(weights, "semi"))),
+            self._lists_of(*counted(keys.attach(weights, "semi"))),
             keys.table.selectExpr("string(key_value) AS list_key"),
         )
 
-    def _lists_of(self, weights: DataFrame) -> DataFrame:
-        documents = self.collection.documents.read()
-        return recommendation_lists(weights.withColumnRenamed("_id", "model_id"), documents)
+    def _lists_of(self, weights: DataFrame, n_models: int) -> DataFrame:
+        weights = weights.withColumnRenamed("_id", "model_id")
+        return recommendation_lists(weights, self.collection.documents.read(), n_models)

@@ -42,7 +42,8 @@ def candidate_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered pairs of shapes that mining searches, after those that cannot match are gone."""
-    return matching.candidate_pairs(_graph(spark, data_dir).shapes).selectExpr(
+    distinct = shapes.collection_shapes(read_table(spark, data_dir, "models"))
+    return matching.candidate_pairs(distinct).selectExpr(
         "shape_id_a AS shape_a",
         "shape_id_b AS shape_b",
         "volume_a AS volume_a_mm3",
@@ -68,18 +69,17 @@ def weights_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_shape_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ordered pairs of similar shapes."""
-    return weights.similar_shape_pairs(_graph(spark, data_dir))
+    return weights.similar_shape_pairs(read_table(spark, data_dir, "models"))
 
 
 def approx_similar_shape_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all ordered pairs of different similar shapes."""
-    return estimates.approx_similar_shape_pairs(_graph(spark, data_dir))
+    return estimates.approx_similar_shape_pairs(read_table(spark, data_dir, "models"))
 
 
 def nearest_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five closest alternatives to every shape."""
-    models = read_table(spark, data_dir, "models")
-    return weights.nearest_shapes(ShapeGraph(models, ALTERNATIVES_RULE))
+    return weights.nearest_shapes(read_table(spark, data_dir, "models"), ALTERNATIVES_RULE)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,9 @@ def stream_model_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     current = collection.documents.read().selectExpr(
         "_id AS model_id", "message_id", "sent_at", KEY_VALUE, VOLUME_MM3
     )
-    return current.join(versions.read().groupBy("model_id").count(), "model_id").selectExpr(
-        "model_id", "message_id", "sent_at", "count AS n_versions", "key_value", "volume_mm3"
+    counts = versions.read().groupBy("_id").count().toDF("model_id", "n_versions")
+    return current.join(counts, "model_id").select(
+        "model_id", "message_id", "sent_at", "n_versions", "key_value", "volume_mm3"
     )
 
 

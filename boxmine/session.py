@@ -34,5 +34,5 @@ def limit(spark: SparkSession, name: str) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for CPU-bound stages, which adaptive execution would merge by their small size."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), 4 * cores)

@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxmine.functions.sql import exprs
 from boxmine.operators.collection import N_COMPONENTS, VOLUME_MM3
-from boxmine.operators.feed import IS_ACCEPTED, accepted_documents, latest_versions, parse_messages
+from boxmine.operators.feed import IS_ACCEPTED, accepted_documents, parse_messages
 from boxmine.operators.probes import probe_matches
+from boxmine.operators.shapes import with_shape
 from boxmine.plans.ingest import Collection, as_first_versions, screened
-from boxmine.plans.refresh import WeightIndex
+from boxmine.plans.refresh import WeightIndex, shaped_versions
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.sources.tables import Table
 from boxmine.streaming.batches import for_each_batch
@@ -16,7 +17,7 @@ from boxmine.streaming.batches import for_each_batch
 
 def version_log(spark: SparkSession, path: str) -> Table:
     """The table in which ``upsert_models`` notes every accepted version."""
-    return Table(spark, path, "model_id string, message_id bigint, sent_at timestamp")
+    return Table(spark, path, "_id string, message_id bigint, sent_at timestamp", ["message_id"])
 
 
 def upsert_models(
@@ -28,9 +29,9 @@ def upsert_models(
 ) -> StreamingQuery:
     """Keep a collection at each model's newest version, and quarantine rejected messages."""
 
-    def merge(messages: DataFrame, label: str) -> None:
+    def merge(messages: DataFrame, _label: str) -> None:
         collection.merge(messages)
-        versions.append(messages.where(IS_ACCEPTED), label)
+        versions.upsert(messages.where(IS_ACCEPTED).dropDuplicates(["message_id"]))
 
     return for_each_batch(screened(feed), merge, checkpoint, interval)
 
@@ -44,12 +45,13 @@ def track_weights(
 ) -> StreamingQuery:
     """Start from the weights of ``models`` and update them after each batch of messages."""
 
-    def update(accepted: DataFrame, _label: str) -> None:
-        index.apply(latest_versions(accepted))
+    def update(versions: DataFrame, _label: str) -> None:
+        index.apply(versions)
 
     if not index.weights.exists():
-        index.apply(as_first_versions(models))
-    return for_each_batch(accepted_documents(feed), update, checkpoint, interval)
+        index.apply(shaped_versions(as_first_versions(models)))
+    accepted = screened(feed).where(IS_ACCEPTED)
+    return for_each_batch(shaped_versions(accepted), update, checkpoint, interval)
 
 
 def alert_table(spark: SparkSession, path: str) -> Table:
@@ -71,9 +73,8 @@ def raise_alerts(
     def check(documents: DataFrame, label: str) -> None:
         alerts.append(probe_matches(probes, documents, rule), label)
 
-    documents = accepted_documents(feed.dropDuplicates(["message_id"]))
-    documents = documents.select("message_id", "model_id", "sender", "RootNode")
-    return for_each_batch(documents, check, checkpoint, interval)
+    shaped = with_shape(accepted_documents(feed), "message_id", "model_id", "sender")
+    return for_each_batch(shaped.dropDuplicates(["message_id"]), check, checkpoint, interval)
 
 
 def intake_table(spark: SparkSession, path: str) -> Table:

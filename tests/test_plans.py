@@ -25,6 +25,7 @@ def explain(spark, capsys):
     ("query", "fields"),
     [
         (collection.model_count, set()),
+        (collection.model_sql_view, {"IsSet", "KeyValue"}),
         (geometry.model_volume, {"HighPt", "LowPt"}),
         (geometry.box_volumes, {"HighPt", "LowPt"}),
         (geometry.model_boxes, {"HighPt", "LowPt", "Name"}),

@@ -123,6 +123,7 @@ def test_nearest_components_in_a_crowd_are_found_from_a_smaller_radius(spark, tm
 
 def test_related_keys_reads_as_deep_as_it_must(spark, tmp_path, monkeypatch):
     """Key 500 heads no single shape's ranking, but is the best in total for key 0."""
+    monkeypatch.setattr(keys, "SMALL_FAN_OUT", 0)
     monkeypatch.setattr(keys, "DEEPENING", 2)
     blocks = [(0, 0, 0, side, side, side) for side in (400, 1000, 2000)]
     holdings = [(key, block) for key in (0, 500) for block in blocks]
