@@ -1,6 +1,6 @@
 """Expressions over axis-aligned boxes, in whole millimetres.
 
-A box is a struct of ``CORNERS`` with ``x0 <= x1`` and so on; a model's geometry is an array of them.
+A box is a struct of ``CORNERS`` with ``x0 <= x1`` and so on. A model has an array of them.
 """
 
 from boxmine.functions.sql import let, struct_of
@@ -90,6 +90,12 @@ def touches(a: str, b: str) -> str:
     return "(" + " AND ".join(f"{_shared_length(a, b, axis)} >= 0" for axis in AXES) + ")"
 
 
+def gap(a: str, b: str) -> str:
+    """The distance between the nearest points of two boxes."""
+    squares = (f"pow(least({_shared_length(a, b, axis)}, 0), 2)" for axis in AXES)
+    return f"sqrt({' + '.join(squares)})"
+
+
 def shared_volume(a: str, b: str) -> str:
     """The volume that two boxes have in common."""
     product = " * ".join(_shared_length(a, b, axis) for axis in AXES)
@@ -161,7 +167,7 @@ def poses(boxes: str) -> str:
 
 
 def packed(boxes: str) -> str:
-    """All corners as big-endian 64-bit integers: far cheaper to hand to Arrow than nested values."""
+    """All corners as big-endian 64-bit integers, which Arrow takes faster than nested values."""
     digits = ", ".join(f"lpad(hex(box.{corner}), 16, '0')" for corner in CORNERS)
     return f"unhex(array_join(transform({boxes}, box -> concat({digits})), ''))"
 

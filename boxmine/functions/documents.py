@@ -76,13 +76,24 @@ def payload_json(root: str, weight: str) -> str:
     return f"to_json({struct_of({'ChildNode': f'{root}.ChildNode', 'WeightValue': weight})})"
 
 
+def content_digest(components: str) -> str:
+    """A SHA-256 digest that is the same exactly for components that are equal by value.
+
+    Their JSON is canonical but for the sign of zero. Quotes inside a name are escaped, so a letter
+    followed by a quote and a colon always ends a field name.
+    """
+    canonical = rf"""regexp_replace(to_json({components}), r'(?<=[a-z]":)-(?=0\.0[,}}])', '')"""
+    return f"sha2({canonical}, 256)"
+
+
 def _parse(text: str, fields: str, components: str, result: str) -> str:
     """``result`` over the text parsed as ``doc``, or null if a value does not fit its field.
 
     ``fields`` is a schema with a gap for the component type; ``components`` is that array's path.
     """
     schema = fields.format(component_type(text="variant"))
-    doc = f"from_json({text}, '{schema}, _misfit string', map('columnNameOfCorruptRecord', '_misfit'))"
+    options = "map('columnNameOfCorruptRecord', '_misfit')"
+    doc = f"from_json({text}, '{schema}, _misfit string', {options})"
     names_fit = f"forall(doc.{components}.Name.name, name -> {_is_text('name')})"
     fits = (
         f"doc._misfit IS NULL AND {names_fit} IS NOT FALSE"

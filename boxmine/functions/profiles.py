@@ -52,7 +52,8 @@ def could_overlap(a: str, b: str, target: str) -> str:
     def difference(axis_a: str, axis_b: str) -> str:
         return " + ".join(f"abs({a}.{axis_a}{i} - {b}.{axis_b}{i})" for i in range(LAYERS))
 
-    needed = f"greatest({target} - {a}.clash - {b}.clash, {target} / greatest({a}.depth, {b}.depth))"
+    depth = f"greatest({a}.depth, {b}.depth)"
+    needed = f"greatest({target} - {a}.clash - {b}.clash, {target} / {depth})"
     lengthwise = f"greatest({difference('x', 'x')}, {difference('y', 'y')})"
     crosswise = f"greatest({difference('x', 'y')}, {difference('y', 'x')})"
     least_difference = f"greatest({difference('z', 'z')}, least({lengthwise}, {crosswise}))"

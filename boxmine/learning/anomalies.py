@@ -2,23 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from boxmine.functions.boxes import AXES, edge, solids
+from boxmine.functions.boxes import AXES, edge, gap, solids
 from boxmine.functions.profiles import clash_volume
 from boxmine.functions.sql import exprs, once
 from boxmine.operators.checkpoints import materialize
-from boxmine.operators.joins import Dimension
+from boxmine.operators.joins import lookup
 from boxmine.operators.ranking import number_rows
 from boxmine.operators.weights import ShapeGraph
 
-# The middle four fifths of the models say what is ordinary.
-ORDINARY = (0.1, 0.9)
+# The percentiles between which a value is ordinary. Mistakes must be rarer than what lies outside.
+ORDINARY = (0.03, 0.97)
 
 # Keeps a measure on which nearly all models agree from turning trifles into alarms.
 LEAST_RANGE = 0.25
 
+# Smaller deviations add to the score, but are not named as a reason.
+NOTABLE_DEVIATION = 0.3
+
 _EDGES = ", ".join(edge("box", axis) for axis in AXES)
-_GAP = "sqrt(" + " + ".join(f"pow(greatest(a.{x}0 - b.{x}1, b.{x}0 - a.{x}1, 0), 2)" for x in AXES) + ")"
-_NEAREST = f"array_min(transform(parts, (b, j) -> IF(i = j, NULL, {_GAP})))"
+_NEAREST = f"array_min(transform(parts, (b, j) -> IF(i = j, NULL, {gap('a', 'b')})))"
 _LONGEST = f"array_max(transform(parts, box -> greatest({_EDGES})))"
 
 # Each measure, with what a value below and a value above the ordinary range suggest.
@@ -30,7 +32,7 @@ SYMPTOMS = (
         None,
         "stray_component",
     ),
-    (f"log1p(4 * {clash_volume('parts')} / volume)", None, "doubled_components"),
+    (f"log1p(2 * {clash_volume('parts')} / volume)", None, "doubled_components"),
     ("ln(size(boxes) / size(parts))", None, "flat_components"),
     ("ln(size(parts))", None, "many_components"),
 )
@@ -41,8 +43,8 @@ def unusual_models(models: DataFrame) -> DataFrame:
 
     Each symptom's ordinary range is learned from the collection, and a model's deviation is how
     many widths of that range it lies outside. ``score`` sums the deviations and ``reason`` names
-    the largest, if any. Wrong units show as ``too_small`` or ``too_thin``. Models without volume
-    cannot be measured: they have the reason ``no_volume``, no score, and come last.
+    the largest, if it is notable. Wrong units show as ``too_small`` or ``too_thin``. Models without
+    volume cannot be measured: they have the reason ``no_volume``, no score, and come last.
     """
     graph = ShapeGraph(models)
     measures = ", ".join(measure for measure, _, _ in SYMPTOMS)
@@ -51,7 +53,7 @@ def unusual_models(models: DataFrame) -> DataFrame:
         .selectExpr("*", once(solids("boxes"), "parts"))
         .selectExpr("shape", f"array({measures}) AS measures")
     )
-    members = Dimension(measured, ["shape"]).attach(graph.members, "left")
+    members = lookup(graph.members, measured, ["shape"], "left")
     deviations = []
     for i, ((low, high), (_, *reasons)) in enumerate(zip(_ordinary_ranges(members), SYMPTOMS)):
         width = max(high - low, LEAST_RANGE)
@@ -61,13 +63,17 @@ def unusual_models(models: DataFrame) -> DataFrame:
                 deviations.append(f"struct({amount} AS amount, '{reason}' AS reason)")
     scored = materialize(
         members.selectExpr("*", once(f"array({', '.join(deviations)})", "deviations"))
-        .selectExpr("*", "aggregate(deviations.amount, 0D, (total, one) -> total + one) AS total")
+        .selectExpr(
+            "*",
+            "aggregate(deviations.amount, 0D, (total, one) -> total + one) AS total",
+            "array_max(deviations) AS worst",
+        )
         .selectExpr(
             "0 AS everything",
             "model_id",
             "IF(measures IS NULL, NULL, total) AS score",
-            """CASE WHEN measures IS NULL THEN 'no_volume'
-                WHEN total > 0 THEN array_max(deviations).reason END AS reason""",
+            f"""CASE WHEN measures IS NULL THEN 'no_volume'
+                WHEN worst.amount > {NOTABLE_DEVIATION} THEN worst.reason END AS reason""",
         )
     )
     order = ["score DESC", "model_id"]
@@ -78,6 +84,7 @@ def unusual_models(models: DataFrame) -> DataFrame:
 
 def _ordinary_ranges(members: DataFrame) -> list[tuple[float, float]]:
     """Exact percentiles of the measures in hundredths, which take only a few thousand values."""
-    ends = (f"percentile(floor(measures[{i}] * 100), array{ORDINARY})" for i in range(len(SYMPTOMS)))
+    hundredths = (f"floor(measures[{i}] * 100)" for i in range(len(SYMPTOMS)))
+    ends = (f"percentile({value}, array{ORDINARY})" for value in hundredths)
     found = (both or (0, 0) for both in members.agg(*exprs(*ends)).first())
     return [(low / 100, (high + 1) / 100) for low, high in found]

@@ -72,8 +72,8 @@ def model_key_classifier(models: DataFrame, n_keys: int = 20) -> DataFrame:
         .count()
         .join(shapes, "shape")
     )
-    guesses = _classify(examples, shapes, "key_value", "predicted_key", n_keys, n_trees=30, depth=10)
-    return lookup(members.where("held_out OR key_value IS NULL"), guesses, ["shape"]).select(
+    keys = _classify(examples, shapes, "key_value", "predicted_key", n_keys, n_trees=30, depth=10)
+    return lookup(members.where("held_out OR key_value IS NULL"), keys, ["shape"]).select(
         "model_id", "held_out", "key_value", "predicted_key"
     )
 

@@ -47,7 +47,8 @@ def _spectra(shapes: DataFrame) -> DataFrame:
         f"sin(k.{axis} * {edge('box', axis)} / 2) / sqrt(abs(k.{axis}))" for axis in AXES
     )
     phase = " + ".join(f"k.{axis} * (box.{axis}0 + box.{axis}1) / 2" for axis in AXES)
-    magnitudes = "transform(sort_array(collect_list(struct(wave, power))), w -> sqrt(w.power / total))"
+    powers = "sort_array(collect_list(struct(wave, power))).power"
+    magnitudes = f"transform({powers}, one -> sqrt(one / total))"
     return (
         shapes.repartition(task_count(shapes.sparkSession), "shape_id")
         .selectExpr("shape_id", "n_models", "explode(boxes) AS part")

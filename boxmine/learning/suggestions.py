@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from boxmine.functions.boxes import AXES, CORNERS, edge, shared_volume, solids, turned, volume
+from boxmine.functions.boxes import AXES, CORNERS, edge, gap, shared_volume, solids, turned, volume
 from boxmine.functions.sql import exprs, once, struct_of
 from boxmine.operators.checkpoints import materialize
 from boxmine.operators.ranking import top_per_group
@@ -34,17 +34,13 @@ def next_component_suggestions(drafts: DataFrame, models: DataFrame, count: int
     )
     box = struct_of({corner: f"anchor.{corner} + offset.{corner}" for corner in CORNERS})
     is_taken = f"exists(parts, part -> {shared_volume('part', 'box')} > {volume('box')} / 2)"
+    mean_vote = f"sum(trust * share / size(parts)) / {sum(LIKENESS.values())}D"
     votes = (
         anchors.join(companion_rules(models), "kind")
         .selectExpr("*", once(box, "box"))
         .where(f"least({', '.join(edge('box', axis) for axis in AXES)}) > 0 AND NOT {is_taken}")
         .groupBy("probe_id", "box")
-        .agg(
-            *exprs(
-                f"round(sum(trust * share / size(parts)) / {sum(LIKENESS.values())}D, 9) AS confidence",
-                "max(n_seen) AS support",
-            )
-        )
+        .agg(*exprs(f"round({mean_vote}, 9) AS confidence", "max(n_seen) AS support"))
     )
     order = ["confidence DESC", "support DESC", "box"]
     return top_per_group(votes, ["probe_id"], order, count, "suggestion_rank").select(
@@ -57,9 +53,7 @@ def companion_rules(models: DataFrame) -> DataFrame:
 
     ``n_seen`` counts the sightings, and ``share`` divides them by the components of that kind.
     """
-    apart = " + ".join(
-        f"pow(greatest(box.{a}0 - anchor.{a}1, anchor.{a}0 - box.{a}1, 0), 2)" for a in AXES
-    )
+    apart = gap("box", "anchor")
     offset = struct_of({corner: f"box.{corner} - anchor.{corner}" for corner in CORNERS})
     others = f"transform(array_remove(parts, anchor), box -> struct({apart}, {offset} AS offset))"
     turned_parts = f"transform(array_distinct({solids('boxes')}), box -> {turned('box', 'turn')})"
@@ -91,5 +85,5 @@ def _kinds(box: str) -> str:
         sizes = ", ".join(f"int(rint({steps} * log2({edge(box, axis)})))" for axis in AXES)
         return f"array({steps}, {sizes})"
 
-    rows = (f"struct({kind(steps)} AS kind, {trust}D AS trust)" for steps, trust in LIKENESS.items())
-    return f"inline(array({', '.join(rows)}))"
+    rows = ", ".join(f"{kind(steps)}, {trust}D" for steps, trust in LIKENESS.items())
+    return f"stack({len(LIKENESS)}, {rows}) AS (kind, trust)"

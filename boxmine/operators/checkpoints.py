@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from boxmine.functions.sql import exprs
+from boxmine.session import is_local
 from boxmine.sources.files import Folder
 
 _staged: ContextVar[list[str]] = ContextVar("staged")
@@ -19,11 +20,10 @@ _staged: ContextVar[list[str]] = ContextVar("staged")
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_folder()
 
@@ -55,7 +55,7 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``stage`` makes inside the block, so that streams do not pile them up."""
+    """Remove the tables that ``stage`` makes inside the block, lest a stream pile them up."""
     token = _staged.set(made := [])
     try:
         yield

@@ -108,7 +108,7 @@ def approx_volume_quantiles(boxes: DataFrame) -> DataFrame:
 
 
 def recurring_joints(models: DataFrame, min_models: int = 2) -> DataFrame:
-    """Patterns of two touching solid boxes (both sizes and their offset) that several models use."""
+    """Joints of two touching solid boxes, by sizes and offset, that several models use."""
     pattern = {
         **{f"{box}_{axis}": edge(box, axis) for box in ("a", "b") for axis in AXES},
         **{f"d{axis}": f"b.{axis}0 - a.{axis}0" for axis in AXES},

@@ -57,8 +57,9 @@ def assembly_communities(graph: ShapeGraph) -> DataFrame:
             "similarity",
         )
     )
+    either_way = "stack(2, earlier, later, later, earlier) AS (centre, shape_id)"
     choices = (
-        ties.selectExpr("stack(2, earlier, later, later, earlier) AS (centre, shape_id)", "similarity")
+        ties.selectExpr(either_way, "similarity")
         .join(suppressed_nodes(ties).toDF("centre"), "centre", "anti")
         .groupBy("shape_id")
         .agg(

@@ -67,8 +67,9 @@ def model_revision_history(accepted: DataFrame, rule: MatchRule = DEFAULT_RULE)
     in a join on their numbers, so a model that is saved endlessly is still spread over tasks.
     """
     corner = struct_of({axis: f"array_min(stored.{axis}0)" for axis in AXES})
+    stored = once(boxes_of("RootNode"), "stored")
     versions, n_versions = counted(
-        accepted.selectExpr("model_id", "message_id", "sent_at", once(boxes_of("RootNode"), "stored"))
+        accepted.selectExpr("model_id", "message_id", "sent_at", stored)
         .selectExpr("* EXCEPT (stored)", f"{corner} AS corner", f"{shape_of('stored')} AS boxes")
         .dropDuplicates(["message_id"])
         .selectExpr("*", f"{fingerprint('boxes')} AS shape")

@@ -66,11 +66,8 @@ def model_volume(models: DataFrame) -> DataFrame:
 
 def model_hulls(models: DataFrame) -> DataFrame:
     """The bounding box ``hull`` and ``n_boxes`` of each model that has a box."""
-    hulls = per_model(
-        models,
-        let("boxes", boxes_of("RootNode"), f"struct({bounds('boxes')} AS hull, size(boxes) AS n_boxes)")
-        + " AS outline",
-    )
+    outline = f"struct({bounds('boxes')} AS hull, size(boxes) AS n_boxes)"
+    hulls = per_model(models, f"{let('boxes', boxes_of('RootNode'), outline)} AS outline")
     return hulls.selectExpr("model_id", "outline.*").where("n_boxes > 0")
 
 

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +100,8 @@ class TiledJoin:
             "coalesce(max(greatest(n_left, n_right)), 0) AS most",
         )
         self._loads = materialize(loads.where(f"greatest(n_left, n_right) > {SMALLEST_TILE}"))
-        self._n_rows, self._n_pairs, self._most = itemgetter("n_rows", "n_pairs", "most")(totals.get)
+        found = totals.get
+        self._n_rows, self._n_pairs, self._most = found["n_rows"], found["n_pairs"], found["most"]
         self.fan_out = self._n_pairs / max(self._n_rows, 1)
 
     def rows(self, how: str = "inner") -> DataFrame:
@@ -121,7 +121,8 @@ class TiledJoin:
 
         def deal(rows: DataFrame, **lines: str) -> DataFrame:
             keyed = rows.selectExpr("*", self._key_hash, "xxhash64(*) AS _lot")
-            return keyed.join(grids, "_key", "left").selectExpr(*rows.columns, *_dealt("_lot", **lines))
+            with_grid = keyed.join(grids, "_key", "left")
+            return with_grid.selectExpr(*rows.columns, *_dealt("_lot", **lines))
 
         n_rows, n_columns = "greatest(_rows, 1)", "greatest(_columns, 1)"
         left = deal(left, _row=n_rows, _column=n_columns)
@@ -148,6 +149,6 @@ def _dealt(lot: str, **lines: int | str) -> list[str]:
 def _join_tiles(
     left: DataFrame, right: DataFrame, keys: list[str], n_tasks: int, how: str = "inner"
 ) -> DataFrame:
-    """A sort-merge join over a fixed number of tasks: the inputs' size says little about its work."""
+    """A sort-merge join in a fixed number of tasks, as input size says little about its work."""
     left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
     return left.join(right.hint("merge"), keys, how).drop("_row", "_column")

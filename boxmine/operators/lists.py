@@ -8,7 +8,7 @@ from math import inf
 from pyspark.sql import DataFrame
 
 from boxmine.functions.boxes import boxes_of, fingerprint, shape_of, total_volume
-from boxmine.functions.documents import parse_payload
+from boxmine.functions.documents import content_digest, parse_payload
 from boxmine.functions.sql import exprs, once
 from boxmine.functions.text import is_owned
 from boxmine.operators.checkpoints import counted, materialize
@@ -55,7 +55,7 @@ def compact_entries(parsed: DataFrame) -> DataFrame:
     """
     newest, n_kept = counted(
         parsed.where("content IS NOT NULL")
-        .groupBy("list_key", "content.ChildNode")
+        .groupBy("list_key", *exprs(content_digest("content.ChildNode")))
         .agg(
             *exprs(
                 "min(list_index) AS old_index",
@@ -97,7 +97,8 @@ def audit_published_lists(
         "list_key", "site", "model_id", "coalesce(weight, 0) AS current_weight"
     )
     stored_boxes = f"sort_array({boxes_of('content')})"
-    stored = parse_entries(entries).where("content IS NOT NULL").selectExpr(
+    readable = parse_entries(entries).where("content IS NOT NULL")
+    stored = readable.selectExpr(
         "entry_no",
         "list_key",
         "content.WeightValue AS stored_weight",

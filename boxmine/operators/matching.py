@@ -54,7 +54,7 @@ class Profiles:
 
     def labels(self, within: Sequence[str] = ()) -> list[str]:
         """The caller's own columns, which the join hands back with a suffix."""
-        return [name for name in self.rows.columns if not name.startswith("_") and name not in within]
+        return [name for name in self.rows.columns if name[0] != "_" and name not in within]
 
 
 def similar_shapes(
@@ -102,7 +102,7 @@ def covering_shapes(
 
 
 class _Candidates:
-    """The pairs whose volume ranges intersect and whose profiles ``a`` and ``b`` meet a condition."""
+    """Pairs whose volume ranges intersect and whose profiles, ``a`` and ``b``, pass a test."""
 
     def __init__(
         self,

@@ -128,7 +128,8 @@ def best_placements(
     ``Goal.GOOD`` settles for hill climbing: the score is exact for the placement it finds, but
     that may not be the best one.
     """
-    return with_best_placement(with_shapes(pairs, models).where(_BOTH_SOLID), rule, goal).selectExpr(
+    solid = with_shapes(pairs, models).where(_BOTH_SOLID)
+    return with_best_placement(solid, rule, goal).selectExpr(
         *pairs.columns, *PLACEMENT, "overlap_mm3", f"{similarity()} AS score"
     )
 
@@ -232,8 +233,12 @@ def pair_component_matches(
 
 
 def _distinct_work(paired: DataFrame) -> DataFrame:
-    """Each pair of shapes once, spread evenly however skewed the requests are."""
-    return paired.dropDuplicates(_SHAPES).repartition(task_count(paired.sparkSession), *_SHAPES)
+    """Each pair of shapes once, spread evenly however skewed the requests are.
+
+    Spark would skip a second shuffle on the same columns, and merge the first one's partitions.
+    """
+    lots = exprs(f"xxhash64({', '.join(_SHAPES)})")
+    return paired.dropDuplicates(_SHAPES).repartition(task_count(paired.sparkSession), *lots)
 
 
 def _array(values: tuple[int, ...]) -> str:

@@ -1,4 +1,4 @@
-"""Search by example. A probe is an assembly, given as ``probe_id`` and ``RootNode``, that plays A."""
+"""Search by example. A probe, given as ``probe_id`` and ``RootNode``, plays A."""
 
 from dataclasses import replace
 
@@ -34,7 +34,10 @@ def probe_search(
 
     def best_above(threshold: float, some: Profiles) -> DataFrame:
         matches = similar_shapes(some, shapes, replace(rule, threshold=threshold)).selectExpr(
-            "probe_id_a AS probe_id", "shape_id_b AS shape_id", "similarity", "n_models_b AS n_models"
+            "probe_id_a AS probe_id",
+            "shape_id_b AS shape_id",
+            "similarity",
+            "n_models_b AS n_models",
         )
         order = [BY_SIMILARITY, "shape_id"]
         return top_per_group(matches, ["probe_id"], order, count, "match_rank")
@@ -87,7 +90,9 @@ def probe_completions(
     )
 
 
-def probe_matches(probes: DataFrame, shaped: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
+def probe_matches(
+    probes: DataFrame, shaped: DataFrame, rule: MatchRule = DEFAULT_RULE
+) -> DataFrame:
     """Swap the ``shape`` and ``boxes`` of each row for ``probe_id, similarity`` of every match."""
     shapes = with_volume(shaped.select("shape", "boxes").dropDuplicates(["shape"]))
     matches = similar_shapes(probe_shapes(probes), shapes, rule).selectExpr(

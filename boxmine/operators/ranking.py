@@ -54,6 +54,7 @@ def total_before(
     if large.is_empty:
         return _windowed_total(rows, group, order, amount, name)
 
+    others = large.attach(rows, "anti").select(rows.columns)
     n_ranges = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     sort_keys = [F.desc(key.split()[0]) if key.endswith(" DESC") else key for key in order]
     ranges = materialize(
@@ -66,7 +67,7 @@ def total_before(
     offsets = _windowed_total(sums, group, ["_range"], "_sum", "_offset").drop("_sum")
     split = _windowed_total(lookup(ranges, offsets, per_range), per_range, order, amount, "_local")
     split = split.selectExpr(*rows.columns, f"_offset + _local AS {name}")
-    return split.unionByName(_windowed_total(large.attach(rows, "anti"), group, order, amount, name))
+    return split.union(_windowed_total(others, group, order, amount, name))
 
 
 def _windowed_total(

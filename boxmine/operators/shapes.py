@@ -70,7 +70,7 @@ def shape_catalog(models: DataFrame) -> DataFrame:
 
 
 def congruent_model_groups(models: DataFrame) -> DataFrame:
-    """Map each model to the least model that a shift and ``turn`` quarter turns make equal to it."""
+    """Map each model to the least one that equals it after a shift and ``turn`` quarter turns."""
     members = model_shapes(models).where("size(boxes) > 0")
     # A group has at most four shapes, so these windows stay tiny.
     group = "OVER (PARTITION BY array_min(poses))"

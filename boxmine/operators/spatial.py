@@ -57,7 +57,9 @@ def touching_boxes(left: DataFrame, right: DataFrame | None = None) -> DataFrame
         if join.fan_out <= MOST_COMPARISONS or finest <= min(a.bits | b.bits):
             break
         finest = max(finest - BITS_PER_GRID, 0)
-    holds_corner = (f"shiftright(greatest(box_a.{x}0, box_b.{x}0), _grid) = _cell_{x}" for x in AXES)
+    holds_corner = (
+        f"shiftright(greatest(box_a.{axis}0, box_b.{axis}0), _grid) = _cell_{axis}" for axis in AXES
+    )
     return join.rows().where(" AND ".join([touches("box_a", "box_b"), *holds_corner])).drop(*keys)
 
 

@@ -13,11 +13,9 @@ _MICROS = 1_000_000
 
 def time_slots(messages: DataFrame, seconds: int) -> DataFrame:
     """Fold ``key_text, sent_at`` into one span per sender and slot of the clock."""
-    return (
-        messages.groupBy("key_text", *exprs(f"{_slot('sent_at', seconds)} AS slot"))
-        .agg(*exprs("min(sent_at) AS first_at", "max(sent_at) AS last_at", "count(*) AS n_messages"))
-        .drop("slot")
-    )
+    span = exprs("min(sent_at) AS first_at", "max(sent_at) AS last_at", "count(*) AS n_messages")
+    slots = messages.groupBy("key_text", *exprs(f"{_slot('sent_at', seconds)} AS slot"))
+    return slots.agg(*span).drop("slot")
 
 
 def merge_bursts(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -59,7 +57,8 @@ def followed_within(events: DataFrame, slots: DataFrame, seconds: int, name: str
         .agg(*exprs("max(latest) AS latest", "min(next) AS next"))
     )
     slotted = events.selectExpr("*", f"{_slot('sent_at', seconds)} AS slot")
-    in_time = f"latest >= sent_at OR unix_micros(next) - unix_micros(sent_at) <= {seconds * _MICROS}"
+    wait = "unix_micros(next) - unix_micros(sent_at)"
+    in_time = f"latest >= sent_at OR {wait} <= {seconds * _MICROS}"
     return lookup(slotted, neighbours, ["key_text", "slot"], "left").selectExpr(
         *events.columns, f"({in_time}) IS TRUE AS {name}"
     )

@@ -66,7 +66,7 @@ def model_weights(graph: ShapeGraph) -> DataFrame:
 def similar_shape_pairs(
     models: DataFrame, rule: MatchRule = DEFAULT_RULE, margin: float = 0
 ) -> DataFrame:
-    """Similar shapes by id, with the number of ordered pairs of models that each pair stands for."""
+    """Pairs of similar shapes by id, with the number of pairs of models that each stands for."""
     return similar_shapes(collection_shapes(models), rule=rule, margin=margin).selectExpr(
         "shape_id_a AS shape_a",
         "shape_id_b AS shape_b",
@@ -91,7 +91,7 @@ def nearest_shapes(models: DataFrame, rule: MatchRule = DEFAULT_RULE, count: int
 
 
 def weights_within_key(models: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
-    """For each model with a key, the other models under that key and how many of them it resembles."""
+    """For each model with a key, how many others share it and how many of those it resembles."""
     members = materialize(model_shapes(models).where("key_value IS NOT NULL"))
     shapes = members.groupBy("key_value", "shape").agg(
         *exprs("count(*) AS n_models", "first(boxes) AS boxes")
@@ -146,7 +146,7 @@ def threshold_sweep(
 def self_mismatched_shapes(models: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Shapes that the grid never lays well onto themselves, so that their copies go uncounted."""
     keep = ["shape_id", "n_models", "volume"]
-    mirrored = (
+    twice = (
         collection_shapes(models)
         .where("volume > 0")
         .repartition(task_count(models.sparkSession), "shape_id")
@@ -154,7 +154,7 @@ def self_mismatched_shapes(models: DataFrame, rule: MatchRule = DEFAULT_RULE) ->
     )
     score = ("overlap_mm3", "volume", "volume")
     return (
-        search_placements(mirrored, keep, rule)
+        search_placements(twice, keep, rule)
         .where(f"NOT {exceeds(rule.threshold, *score)}")
         .selectExpr(
             "shape_id",
@@ -165,7 +165,9 @@ def self_mismatched_shapes(models: DataFrame, rule: MatchRule = DEFAULT_RULE) ->
     )
 
 
-def candidate_pair_counts(models: DataFrame, threshold: float = DEFAULT_RULE.threshold) -> DataFrame:
+def candidate_pair_counts(
+    models: DataFrame, threshold: float = DEFAULT_RULE.threshold
+) -> DataFrame:
     """Size an all-pairs comparison without making it: each model's partners under three rules.
 
     ``n_partners`` counts all other models and ``n_other_volume`` those of another volume.

@@ -17,6 +17,11 @@ from boxmine.sources.list_store import ListStore
 from boxmine.sources.tables import Table
 
 _MEMBER = "key_value, shape, message_id, sent_at"
+_WEIGHTS = (
+    "_id string, key_value int, shape binary, message_id bigint, sent_at timestamp, weight bigint"
+)
+# A row is a shape with its boxes, or a link to a partner: one table commits both at once.
+_GRAPH = f"shape binary, boxes {BOXES_TYPE}, partner binary"
 
 
 def shaped_versions(versions: DataFrame) -> DataFrame:
@@ -35,15 +40,8 @@ class WeightIndex:
 
     def __init__(self, spark: SparkSession, path: str, rule: MatchRule = DEFAULT_RULE):
         self.rule = rule
-        self.weights = Table(
-            spark,
-            f"{path}/weights",
-            "_id string, key_value int, shape binary, message_id bigint, sent_at timestamp, "
-            "weight bigint",
-            key=["_id"],
-        )
-        # A row is a shape with its boxes, or a link to a partner. One table commits both at once.
-        self._graph = Table(spark, f"{path}/graph", f"shape binary, boxes {BOXES_TYPE}, partner binary")
+        self.weights = Table(spark, f"{path}/weights", _WEIGHTS, key=["_id"])
+        self._graph = Table(spark, f"{path}/graph", _GRAPH)
 
     def apply(self, versions: DataFrame) -> None:
         """Take new versions of models into the stored weights."""
@@ -63,7 +61,11 @@ class WeightIndex:
             .join(revised.selectExpr("_id", f"struct({_MEMBER}) AS new"), "_id", "full")
             .selectExpr("*", "coalesce(new, old) AS current")
             .selectExpr(
-                "_id", "current.*", "old.key_value AS old_key", "old_weight", "new IS NULL AS is_kept"
+                "_id",
+                "current.*",
+                "old.key_value AS old_key",
+                "old_weight",
+                "new IS NULL AS is_kept",
             )
         )
         links = self._graph.read().where("partner IS NOT NULL").select("shape", "partner")

@@ -56,8 +56,8 @@ def track_weights(
 
 def alert_table(spark: SparkSession, path: str) -> Table:
     """The table that ``raise_alerts`` appends to."""
-    columns = "message_id bigint, probe_id bigint, model_id string, sender string, similarity double"
-    return Table(spark, path, columns)
+    fields = "message_id bigint, probe_id bigint, model_id string, sender string, similarity double"
+    return Table(spark, path, fields)
 
 
 def raise_alerts(

@@ -96,12 +96,13 @@ def track_untriggered(
 
     def reconcile(events: DataFrame, label: str) -> None:
         seen.append(time_slots(events.where("message_id IS NULL"), window_seconds), label)
-        arrived = events.where("message_id IS NOT NULL").distinct().selectExpr("*", "true AS is_new")
+        arrived = events.where("message_id IS NOT NULL").selectExpr("*", "true AS is_new")
         listed = waiting.read().withColumnRenamed("sender", "key_text")
-        uploads = arrived.unionByName(listed.selectExpr("*", "false AS is_new"))
+        uploads = arrived.distinct().unionByName(listed.selectExpr("*", "false AS is_new"))
         uploads = followed_within(uploads, seen.read(), window_seconds, "is_covered")
-        changes = stage(uploads.where("is_new != is_covered").withColumnRenamed("key_text", "sender"))
-        waiting.upsert(changes.where("is_new"), changes.where("NOT is_new"), label)
+        changes = stage(uploads.where("is_new != is_covered"))
+        additions = changes.where("is_new").withColumnRenamed("key_text", "sender")
+        waiting.upsert(additions, removed=changes.where("NOT is_new"), label=label)
 
     uploads = accepted_documents(feed).selectExpr(
         "message_id", "model_id", "sender AS key_text", "sent_at"

@@ -16,7 +16,8 @@ NAMES = ("beam", "Beam", " beam", "", None, "梁", "ab", "b]", 'a "quoted"\nname
 DAMAGED_BODIES = {
     "empty": [None, "", " \t\r\n"],
     "malformed": [
-        " ",
+        "\u00a0",
+        '\ufeff{"RootNode": {}}',
         "upload failed",
         "null",
         "17",
@@ -86,14 +87,14 @@ def special_models():
         "off-grid-part": root(5, (0, 0, 0, 300, 200, 100)),
         "thin": root(6, (0, 0, 0, 50, 50, 2000), (850, 650, 0, 900, 700, 2000)),
         "thin-twin": root(6, (9000, 0, 0, 9050, 50, 2000), (9850, 650, 0, 9900, 700, 2000)),
-        "speck": root(None, (0, 0, 0, 0, 0, 0), (90, 90, 3, 95, 95, 5), (400, 400, 20, 400, 400, 20)),
+        "speck": root(None, (0,) * 6, (90, 90, 3, 95, 95, 5), (400, 400, 20) * 2),
         "site-slab": root(7, (-20000, -9000, -20, 20000, 9000, 10)),
         "far": root(2**31 - 1, (2**31 - 1001, 0, 0, 2**31 - 1, 1000, 1000)),
         "exactly-in-reach": root(7, (2**31 - 4001, -4000, 0, 2**31 - 3901, -3900, 100)),
         "flat": root(1, (0, 0, 1000, 1000, 1000, 1000)),
         "unusable": root(
             1,
-            *((0, 0, 0, 1, 1, bad) for bad in (None, math.nan, math.inf, -math.inf, 1e300, -(2**31))),
+            *((0, 0, 0, 1, 1, z) for z in (None, math.nan, math.inf, -math.inf, 1e300, -(2**31))),
             component(CUBE) | {"LowPt": None, "Name": None},
         ),
         "no-parts": root(1),
@@ -135,7 +136,8 @@ def _ell_variant(rng):
 
 
 def _placement(rng):
-    shifts = (rng.choice([-200, 0, 400, 777, 1000, 1000, 1400, 2000] * 3 + [None]) for _ in range(3))
+    choices = [-200, 0, 400, 777, 1000, 1000, 1400, 2000] * 3 + [None]
+    shifts = (rng.choice(choices) for _ in range(3))
     return rng.choice([0, 1, 2, 3, -1, 6, None]), *shifts
 
 
@@ -159,7 +161,8 @@ def _feed(rng, models):
         )
         for n, text in enumerate(bodies)
     ]
-    rows += [message(900 - n, body("cube-twin", models[v]), n / 1e6) for n, v in enumerate(versions)]
+    for n, name in enumerate(versions):
+        rows.append(message(900 - n, body("cube-twin", models[name]), sent=n / 1e6))
     rows += [message(1000, body("cube-below", root(77, CUBE)))]
     return rng.sample(rows + rows[::5], len(rows + rows[::5]))
 
@@ -185,7 +188,7 @@ def _entries(models):
 
     unreadable = ["plain text", "", payload("cube", 1)[:-9], payload("cube", 1) + " x", "[]"]
     unreadable += [payload("cube", bad) for bad in (None, 1.0, "1", 2**63)]
-    unreadable += [payload("null-parts", 1), '{"WeightValue": 1, "ChildNode": [{"Name": {"name": 1}}]}']
+    unreadable += [payload("null-parts", 1), payload("cube", 1).replace('"beam"', "1")]
     entries = [("1", text) for text in unreadable]
     entries += [("1", payload("cube", weight)) for weight in range(12, 3, -1)]
     entries += [("1", payload("cube", 2).replace('"x": 0.0', '"x": -0.0').replace("1000.0", "1e3"))]

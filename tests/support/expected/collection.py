@@ -29,7 +29,7 @@ def model_count(data):
 def model_corners(data):
     for model_id, root in data.stored.roots.items():
         parts = geo.field(root, "ChildNode")
-        corners = (parts and [geo.field(part, end) for part in parts] for end in ("HighPt", "LowPt"))
+        corners = (parts and [geo.field(p, end) for p in parts] for end in ("HighPt", "LowPt"))
         yield model_id, *corners
 
 

@@ -101,7 +101,8 @@ def common_component_sizes(data):
     usable = (row for row in model_boxes(data) if row[2] is not None and geo.volume([row[3:]]))
     for name, rows in grouped(usable, lambda row: row[2]).items():
         sizes = Counter((max(x, y), min(x, y), z) for x, y, z in (geo.edges(r[3:]) for r in rows))
-        for rank, (fewer, size) in enumerate(sorted((-n, size) for size, n in sizes.items())[:5], 1):
+        ranked = sorted((-n, size) for size, n in sizes.items())
+        for rank, (fewer, size) in enumerate(ranked[:5], 1):
             yield name, rank, *size, -fewer, -fewer / len(rows)
 
 
@@ -139,7 +140,8 @@ def move_clash_check(data):
 
     for move, boxes, offset in _moves(data):
         model_id, moved = move["model_id"], geo.shift(boxes.values(), offset)
-        yield move["move_id"], model_id, *clashes(model_id, boxes.values()), *clashes(model_id, moved)
+        before, after = clashes(model_id, boxes.values()), clashes(model_id, moved)
+        yield move["move_id"], model_id, *before, *after
 
 
 def nearest_foreign_component(data):

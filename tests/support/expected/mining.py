@@ -161,7 +161,7 @@ def standard_shape_cover(data):
 def probe_search(data):
     users = data.stored.users
     for probe_id, probe in data.probes.items():
-        overlaps = {shape: overlap for shape in users if (overlap := geo.best_overlap(probe, shape))}
+        overlaps = {shape: best for shape in users if (best := geo.best_overlap(probe, shape))}
         yield from ((probe_id, *row) for row in _best_matches(probe, overlaps, users, 10))
 
 

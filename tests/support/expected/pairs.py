@@ -7,7 +7,8 @@ from tests.support import plain_geometry as geo
 def align_pairs(data):
     for request, a, b in data.pairs("pair_requests"):
         for turn in geo.ALL_TURNS if a and b else ():
-            fixed, spun = geo.hull(a), geo.hull(geo.shift(geo.turn(geo.shape(b), turn), geo.hull(b)[:3]))
+            fixed = geo.hull(a)
+            spun = geo.hull(geo.shift(geo.turn(geo.shape(b), turn), geo.hull(b)[:3]))
             offsets = (fixed[axis] - spun[axis + 3] for axis in range(3))
             spans = map(sum, zip(geo.edges(fixed), geo.edges(spun)))
             yield request["request_id"], turn, *offsets, *spans
@@ -69,9 +70,11 @@ def pair_component_matches(data):
         for i, box in geo.numbered_boxes(root_a).items():
             shares = dict(zip(geo.numbered_boxes(root_b), (geo.shared(box, p) for p in laid)))
             j = max(shares, key=shares.get)
-            names = [geo.field(r["ChildNode"][n], "Name", "name") for r, n in ((root_a, i), (root_b, j))]
+            parts = root_a["ChildNode"][i], root_b["ChildNode"][j]
+            names = [geo.field(part, "Name", "name") for part in parts]
             same_name = None if None in names else names[0] == names[1]
-            yield request["request_id"], i, *((j, shares[j], same_name) if shares[j] else (None, 0, None))
+            match = (j, shares[j], same_name) if shares[j] else (None, 0, None)
+            yield request["request_id"], i, *match
 
 
 def pair_similarity_gridless(data):

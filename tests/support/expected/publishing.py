@@ -44,7 +44,8 @@ def compact_published_lists(data):
         assemblies = grouped(readable, lambda entry: repr(comparable(entry["ChildNode"]))).values()
         for index, same in enumerate(sorted(assemblies, key=lambda same: -same[0]["WeightValue"])):
             newest = same[0]
-            yield newest["entry_no"], key, index, newest["WeightValue"], len(same), newest["payload"]
+            weight, payload = newest["WeightValue"], newest["payload"]
+            yield newest["entry_no"], key, index, weight, len(same), payload
 
 
 def audit_published_lists(data):

@@ -10,7 +10,13 @@ def stream_order_topic(data):
         return None if raw is None else raw.decode(errors="replace")
 
     return {
-        (r["topic_partition"], r["topic_offset"], r["sent_at"], text(r["msg_key"]), text(r["msg_value"]))
+        (
+            r["topic_partition"],
+            r["topic_offset"],
+            r["sent_at"],
+            text(r["msg_key"]),
+            text(r["msg_value"]),
+        )
         for r in data.table("topic_messages")
         if r["topic"] == "order"
     }

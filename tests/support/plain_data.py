@@ -28,6 +28,10 @@ def components_of(nodes, edges):
     return [sorted(members) for members in {id(g): g for g in group.values()}.values()]
 
 
+def _payload(root, weight):
+    return {"ChildNode": root["ChildNode"], "WeightValue": weight}
+
+
 class PlainCollection:
     """Models by id, in id order, with a full model-by-model matrix of who resembles whom."""
 
@@ -57,7 +61,7 @@ class PlainCollection:
         """``model_id, list_key, weight, payload`` in list order."""
         return sorted(
             (
-                (i, str(self.key[i]), w, {"ChildNode": self.roots[i]["ChildNode"], "WeightValue": w})
+                (i, str(self.key[i]), w, _payload(self.roots[i], w))
                 for i, w in self.weights(partners).items()
                 if w and self.key[i] is not None
             ),

@@ -102,7 +102,7 @@ def least_passing(a, b, threshold=0.8):
 
 
 def sweep(a, b, quarters, steps, at_least):
-    """Every placement of one turn on the full grid with enough overlap, as ``dx, dy, dz, overlap``."""
+    """``dx, dy, dz, overlap`` of each placement on one turn's full grid that overlaps enough."""
     fixed, moving = np.array(a), np.array(place(a, b, quarters))
     shifts, lengths = [], []
     for axis, step in enumerate(steps):
@@ -150,7 +150,7 @@ def passing_overlap(a, b, threshold=0.8, turns=ALL_TURNS):
 
 def union_volume(some_boxes):
     """The volume of the union, from a grid of cells between all faces."""
-    cuts = [sorted({box[end] for box in some_boxes for end in (axis, axis + 3)}) for axis in range(3)]
+    cuts = [sorted({box[end] for box in some_boxes for end in (a, a + 3)}) for a in range(3)]
     filled = np.zeros([max(len(faces) - 1, 0) for faces in cuts], bool)
     for box in some_boxes:
         filled[tuple(slice(cuts[a].index(box[a]), cuts[a].index(box[a + 3])) for a in range(3))] = 1

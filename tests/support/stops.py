@@ -18,6 +18,6 @@ def stopping_at_commit(number):
             raise RuntimeError("stopped on purpose")
         touch(folder, name)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Folder, "touch", touch_or_stop)
         yield

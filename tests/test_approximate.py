@@ -36,7 +36,8 @@ def test_hill_climbing_comes_close_to_the_best_placement(spark, data):
 
 
 def test_approximate_pairs_are_true_and_miss_only_a_few_close_calls(spark, data):
-    exact = {row[:2]: row[3] for row in expected_mining.similar_shape_pairs(data) if row[0] != row[1]}
+    similar = expected_mining.similar_shape_pairs(data)
+    exact = {(a, b): score for a, b, _, score, _ in similar if a != b}
     found = rows_of(mining.approx_similar_shape_pairs(spark, data.folder))
     reported = {row[:2] for row in found}
     assert_same_rows(found, [(*pair, exact[pair]) for pair in reported])
@@ -55,10 +56,10 @@ def test_sampled_weights_are_within_a_tenth(spark):
     heights += random.Random(5).choices(range(3000, 9000, 150), k=12000)
     columns = [(f"m{n}", root(1, (0, 0, 0, 400, 400, height))) for n, height in enumerate(heights)]
     graph = ShapeGraph(frame(spark, "models", columns))
-    found = {row[0]: row[2] for row in rows_of(estimates.approx_model_weights(graph, first_sample=100))}
+    found = dict(rows_of(estimates.approx_model_weights(graph, first_sample=100).drop("key_value")))
     counts = Counter(heights)
     true = {
-        own: sum(n for other, n in counts.items() if 25 * min(own, other) > 16 * max(own, other)) - 1
+        own: sum(n for h, n in counts.items() if 25 * min(own, h) > 16 * max(own, h)) - 1
         for own in counts
     }
     errors = [abs(found[f"m{n}"] / true[height] - 1) for n, height in enumerate(heights)]
@@ -73,7 +74,8 @@ def test_distinct_shapes_are_within_five_percent(spark, data):
     assert sorted(row[0] for row in found) == sorted(keyed.keys() - {None})
     for key, n_models, estimate in found:
         assert 1 <= estimate <= n_models == len(keyed[key])
-        assert estimate == pytest.approx(len({models.shape[i] for i in keyed[key]}), rel=0.05, abs=1)
+        n_shapes = len({models.shape[i] for i in keyed[key]})
+        assert estimate == pytest.approx(n_shapes, rel=0.05, abs=1)
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, data):

@@ -61,9 +61,10 @@ def test_every_appending_run_prepends_again(spark, tmp_path, source, awkward_dat
 def test_compacting_spares_other_lists_and_is_repeatable(spark, tmp_path, store, awkward_data):
     owned = {row[0]: row[3] for row in publishing.read_published_lists(awkward_data)}
     foreign = [row for row in rows_of(store.read()) if row[2] not in owned]
+    expected = publishing.compact_published_lists(awkward_data)
     compacted = [
         (key, index, entry_no, None, weight, payload)
-        for entry_no, key, index, weight, _, payload in publishing.compact_published_lists(awkward_data)
+        for entry_no, key, index, weight, _, payload in expected
     ]
     with stopping_at_commit(2):
         maintenance.compact_lists(store, tmp_path / "quarantine")
@@ -75,11 +76,11 @@ def test_compacting_spares_other_lists_and_is_repeatable(spark, tmp_path, store,
 
 
 def test_unusable_and_distinct_documents_are_stored_whole(spark, tmp_path, source, awkward_data):
-    roots = awkward_data.stored.roots
+    roots, verdicts = awkward_data.stored.roots, collection.validate_models(awkward_data)
     maintenance.quarantine_unusable(source("models"), tmp_path / "bad")
     assert_same_rows(
         rows_of(Table(spark, tmp_path / "bad", maintenance.UNUSABLE_MODELS).read()),
-        [(i, roots[i], why) for i, why, *_ in collection.validate_models(awkward_data) if why != "ok"],
+        [(i, roots[i], verdict) for i, verdict, *_ in verdicts if verdict != "ok"],
     )
     distinct = maintenance.deduplicate(source("models"), tmp_path / "distinct")
     assert_same_rows(rows_of(distinct.drop("n_copies")), roots.items())
@@ -97,7 +98,7 @@ def test_import_stores_documents_whole_and_rejects_with_their_body(tmp_path, sou
 
 
 def test_merging_in_any_batches_gives_the_same_collection(spark, tmp_path, source, awkward_data):
-    models = Collection(spark, tmp_path)
+    models, roots = Collection(spark, tmp_path), awkward_data.merged.roots
     models.load(source("models"))
     with stopping_at_commit(2):
         merge_feed(source("model_feed"), models)
@@ -106,7 +107,7 @@ def test_merging_in_any_batches_gives_the_same_collection(spark, tmp_path, sourc
         merge_feed(source("model_feed").where(batch), models)
     assert_same_rows(
         rows_of(models.documents.read().select("_id", "action", "message_id", "RootNode")),
-        [(*row[:3], awkward_data.merged.roots[row[0]]) for row in feed.merge_feed_into_models(awkward_data)],
+        [(*row[:3], roots[row[0]]) for row in feed.merge_feed_into_models(awkward_data)],
     )
     held = models.quarantine.read().select("message_id", "status", "body")
     assert_same_rows(rows_of(held), rejected(awkward_data))

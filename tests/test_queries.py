@@ -37,7 +37,8 @@ def results(request):
     def run(name, session, data):
         return rows_of(QUERIES[name](session, data.folder))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["session"], case["data"]): pool.submit(

@@ -42,7 +42,8 @@ def largest_share(rows):
 def test_a_crowded_key_is_joined_whole_by_many_tasks(spark, join):
     left, right = skewed(spark, 3000, "a"), skewed(spark, 2400, "b")
     joined, digest = join(left, right), ("count(*)", "bit_xor(xxhash64(a, b))")
-    assert rows_of(joined.selectExpr(*digest)) == rows_of(left.join(right, "key").selectExpr(*digest))
+    plain = left.join(right, "key")
+    assert rows_of(joined.selectExpr(*digest)) == rows_of(plain.selectExpr(*digest))
     assert largest_share(joined) < 0.35
 
 
@@ -81,7 +82,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(cramped):
 
 def test_a_dropped_node_suppresses_nothing(spark):
     rng = random.Random(2)
-    edges = [(n, n + 1) for n in range(9)] + [tuple(sorted(rng.sample(range(20, 80), 2))) for _ in range(120)]
+    edges = [(n, n + 1) for n in range(9)]
+    edges += [tuple(sorted(rng.sample(range(20, 80), 2))) for _ in range(120)]
     dropped = set()
     for earlier, later in sorted(edges):
         if earlier not in dropped:
@@ -96,7 +98,8 @@ def test_many_copies_in_one_place_are_never_paired_up(spark):
     one = frame(spark, "models", [("", root(1, (0, 0, 0, 1000, 1000, 1000)))])
     models = one.selectExpr(f"explode(sequence(1, {n_copies})) AS n", "RootNode")
     models = models.selectExpr("string(n) AS _id", "RootNode")
-    moves = models.selectExpr("bigint(_id) AS move_id", "_id AS model_id", "500L dx", "0L dy", "0L dz")
+    shift = ("500L AS dx", "0L AS dy", "0L AS dz")
+    moves = models.selectExpr("bigint(_id) AS move_id", "_id AS model_id", *shift)
     others = n_copies - 1
     for result, column, value in [
         (model_weights(ShapeGraph(models)), "weight", others),
@@ -127,7 +130,8 @@ def test_related_keys_reads_as_deep_as_it_must(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keys, "DEEPENING", 2)
     blocks = [(0, 0, 0, side, side, side) for side in (400, 1000, 2000)]
     holdings = [(key, block) for key in (0, 500) for block in blocks]
-    holdings += [(100 * n + key, block) for n, block in enumerate(blocks, 1) for key in range(14)] * 2
+    for n, block in enumerate(blocks, 1):
+        holdings += [(100 * n + key, block) for key in range(14)] * 2
     models = [(f"m{n}", root(*holding)) for n, holding in enumerate(holdings)]
     data = PlainData(write_dataset(tmp_path, models=models))
     found = rows_of(keys.related_keys(ShapeGraph(read_table(spark, data.folder, "models"))))

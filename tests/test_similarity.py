@@ -58,7 +58,10 @@ def heaps():
     def heap():
         size = rng.choice([300, 500, 900, 2000])
         boxes = [
-            (*(rng.randrange(size // 2) for _ in "xyz"), *(rng.randrange(size // 3, size) for _ in "xyz"))
+            (
+                *(rng.randrange(size // 2) for _ in "xyz"),
+                *(rng.randrange(size // 3, size) for _ in "xyz"),
+            )
             for _ in range(rng.randint(1, 3))
         ]
         return boxes + boxes[:1] * rng.choice([0, 0, 0, 1, 6])
@@ -86,7 +89,8 @@ def test_hand_worked_scores(requests_and_models, column, turns):
 )
 def test_hand_worked_weights(spark, rule, weights):
     graph = ShapeGraph(frame(spark, "models", MODELS.items()).repartition(5), rule)
-    assert dict(rows_of(model_weights(graph).select("model_id", "weight"))) == dict(zip(MODELS, weights))
+    found = rows_of(model_weights(graph).select("model_id", "weight"))
+    assert dict(found) == dict(zip(MODELS, weights))
 
 
 def test_scoring_every_row_of_the_grid_gives_the_searched_result(requests_and_models):
@@ -110,14 +114,16 @@ def test_the_join_loses_no_pair_at_any_threshold(spark, heaps, threshold, turns)
     found = rows_of(graph.links.select("shape_id_a", "shape_id_b", "overlap_mm3"))
     links = heaps.links(threshold, turns)
     assert links
-    assert sorted(found) == sorted((heaps.users[a][0], heaps.users[b][0], links[a, b]) for a, b in links)
+    ids = {shape: users[0] for shape, users in heaps.users.items()}
+    assert sorted(found) == sorted((ids[a], ids[b], overlap) for (a, b), overlap in links.items())
 
 
 def test_candidates_hold_every_match_once_and_few_other_pairs(spark, small_data):
     graph = ShapeGraph(frame(spark, "models", small_data.stored.roots.items()))
     found = rows_of(matching.candidate_pairs(graph.shapes).select("shape_id_a", "shape_id_b"))
     users = small_data.stored.users
-    assert set(found) >= {(users[a][0], users[b][0]) for a, b in small_data.stored.links(0.8, geo.ALL_TURNS)}
+    links = small_data.stored.links(0.8, geo.ALL_TURNS)
+    assert set(found) >= {(users[a][0], users[b][0]) for a, b in links}
     assert len(found) == len(set(found)) < len(users) ** 2 / 5
 
 
@@ -128,7 +134,8 @@ def test_the_threshold_is_compared_exactly_up_to_64_bits(spark, threshold):
     for a, b in product(volumes, repeat=2):
         limit = isqrt(int(Fraction(str(threshold)) ** 2 * a * b))
         cases += [(limit, a, b, False)] + [(limit + 1, a, b, True)] * (a * b > 0)
-    table = spark.createDataFrame(cases, "overlap_mm3 long, volume_a long, volume_b long, ok boolean")
+    columns = "overlap_mm3 long, volume_a long, volume_b long, ok boolean"
+    table = spark.createDataFrame(cases, columns)
     assert rows_of(table.where(f"{exceeds(threshold)} IS DISTINCT FROM ok")) == []
 
 

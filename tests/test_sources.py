@@ -38,7 +38,7 @@ def test_each_kind_of_damage_gets_its_status(spark):
 def test_an_export_has_one_line_per_model_with_a_wrapped_id(spark, tmp_path):
     document = root(7, (0, 0, 0, 1, 2, 3.5))
     write_model_files(frame(spark, "models", [("a", document)] * 2), str(tmp_path / "export"))
-    lines = [line for file in tmp_path.glob("export/*.json") for line in file.read_text().splitlines()]
+    lines = "".join(file.read_text() for file in tmp_path.glob("export/*.json")).splitlines()
     assert [json.loads(line) for line in lines] == [{"_id": {"$oid": "a"}, "RootNode": document}]
 
 
@@ -46,7 +46,8 @@ def test_json_scan_takes_plain_wrapped_and_missing_ids_but_no_damage(spark, tmp_
     ids = [{"_id": "plain"}, {"_id": {"$oid": "wrapped"}}, {"_id": None}, {}]
     lines = [json.dumps(given | {"RootNode": root(key)}) for key, given in enumerate(ids)]
     (tmp_path / "models.json").write_text("\n".join(lines))
-    found = dict(rows_of(model_scan(spark, "json", str(tmp_path)).select("RootNode.KeyValue", "_id")))
+    models = model_scan(spark, "json", str(tmp_path))
+    found = dict(rows_of(models.select("RootNode.KeyValue", "_id")))
     assert (found[0], found[1]) == ("plain", "wrapped")
     assert len(found[2]) == len(found[3]) == 64 and found[2] != found[3]
 
@@ -93,7 +94,8 @@ def test_a_labelled_change_is_applied_once(spark, tmp_path, rows):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     table.replace(rows(("a", 1)))
-    failing = spark.range(100).selectExpr("'b' AS name", "IF(id < 99, id, raise_error('lost')) AS size")
+    size = "IF(id < 99, id, raise_error('lost')) AS size"
+    failing = spark.range(100).selectExpr("'b' AS name", size)
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
     assert rows_of(table.read()) == [("a", 1)]

@@ -15,7 +15,7 @@ from tests.support.stops import stopping_at_commit
 
 
 class Replay:
-    """The awkward messages arriving in two interleaved halves, so that many are late or repeated."""
+    """The awkward messages arriving in two interleaved halves, many of them late or repeated."""
 
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
@@ -46,7 +46,8 @@ def replay(spark, tmp_path):
 
 def test_topic_messages_are_delivered_once(spark, replay, awkward_data):
     def start():
-        return triggers.deliver_topic(replay.stream("topic_messages"), replay.output, replay.checkpoint)
+        records = replay.stream("topic_messages")
+        return triggers.deliver_topic(records, replay.output, replay.checkpoint)
 
     replay.run(start, stop_at_commit=None)
     delivered = spark.read.parquet(replay.output)
@@ -55,7 +56,11 @@ def test_topic_messages_are_delivered_once(spark, replay, awkward_data):
 
 def test_late_messages_join_bursts(spark, replay, awkward_data):
     bursts = triggers.burst_table(spark, replay.output)
-    replay.run(lambda: triggers.track_bursts(replay.stream("topic_messages"), bursts, replay.checkpoint))
+
+    def start():
+        return triggers.track_bursts(replay.stream("topic_messages"), bursts, replay.checkpoint)
+
+    replay.run(start)
     assert_same_rows(rows_of(bursts.read()), streams.stream_trigger_bursts(awkward_data))
 
 
@@ -72,7 +77,11 @@ def test_triggers_cover_uploads_of_earlier_and_later_batches(spark, replay, awkw
 
 def test_late_messages_correct_their_hour(spark, replay, awkward_data):
     hours = documents.intake_table(spark, replay.output)
-    replay.run(lambda: documents.track_intake(replay.stream("model_feed"), hours, replay.checkpoint))
+
+    def start():
+        return documents.track_intake(replay.stream("model_feed"), hours, replay.checkpoint)
+
+    replay.run(start)
     assert_same_rows(rows_of(hours.read()), streams.stream_hourly_intake(awkward_data))
 
 
@@ -93,10 +102,12 @@ def test_older_versions_never_overwrite_newer_ones(spark, replay, awkward_data):
 
 
 def test_revisions_withdraw_the_weight_of_their_predecessors(spark, replay, awkward_data):
-    index, models = WeightIndex(spark, replay.output), read_table(spark, awkward_data.folder, "models")
+    index = WeightIndex(spark, replay.output)
+    models = read_table(spark, awkward_data.folder, "models")
 
     def start():
-        return documents.track_weights(replay.stream("model_feed"), models, index, replay.checkpoint)
+        feed = replay.stream("model_feed")
+        return documents.track_weights(feed, models, index, replay.checkpoint)
 
     replay.run(start, stop_at_commit=2)
     weights = index.weights.read().select("_id", "weight")
@@ -108,7 +119,8 @@ def test_each_alert_is_raised_once(spark, replay, awkward_data):
     probes = read_table(spark, awkward_data.folder, "probe_models")
 
     def start():
-        return documents.raise_alerts(replay.stream("model_feed"), probes, alerts, replay.checkpoint)
+        feed = replay.stream("model_feed")
+        return documents.raise_alerts(feed, probes, alerts, replay.checkpoint)
 
     replay.run(start)
     assert_same_rows(rows_of(alerts.read()), streams.stream_probe_alerts(awkward_data))

@@ -39,7 +39,8 @@ def expected_best(pairs, turns, steps, target=1):
 @thorough
 @given(batches, turn_sets, grids, st.integers(1, 400))
 def test_best_placement_is_that_of_the_full_grid(pairs, turns, steps, target):
-    assert search(pairs, Goal.BEST, turns, steps, target) == expected_best(pairs, turns, steps, target)
+    expected = expected_best(pairs, turns, steps, target)
+    assert search(pairs, Goal.BEST, turns, steps, target) == expected
 
 
 @thorough
