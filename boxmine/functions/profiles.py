@@ -56,8 +56,8 @@ def could_overlap(a: str, b: str, target: str) -> str:
     needed = f"greatest({target} - {a}.clash - {b}.clash, {target} / {depth})"
     lengthwise = f"greatest({difference('x', 'x')}, {difference('y', 'y')})"
     crosswise = f"greatest({difference('x', 'y')}, {difference('y', 'x')})"
-    least_difference = f"greatest({difference('z', 'z')}, least({lengthwise}, {crosswise}))"
-    return f"({least_difference} <= (1 + 1E-9) * (0D + {a}.volume + {b}.volume) - 2 * {needed})"
+    allowed = f"(1 + 1E-9) * (0D + {a}.volume + {b}.volume) - 2 * {needed}"
+    return f"{difference('z', 'z')} <= {allowed} AND least({lengthwise}, {crosswise}) <= {allowed}"
 
 
 def match_range(shape: str, threshold: float) -> tuple[str, str]:

@@ -8,7 +8,7 @@ from boxmine.operators.checkpoints import materialize
 from boxmine.operators.ranking import top_per_group
 from boxmine.operators.shapes import collection_shapes
 
-# Components are alike if their edges round to the same steps: so many per doubling of length.
+# Components are alike if their edges fall on the same steps: so many per doubling of length.
 # Each fineness comes with the weight of its votes; the coarse ones cover sizes never seen before.
 LIKENESS = {64: 1.0, 8: 0.2, 1: 0.04}
 

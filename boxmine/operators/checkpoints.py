@@ -11,9 +11,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from boxmine.files import Folder
 from boxmine.functions.sql import exprs
 from boxmine.session import is_local
-from boxmine.sources.files import Folder
 
 _staged: ContextVar[list[str]] = ContextVar("staged")
 

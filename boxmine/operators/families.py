@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import materialize, observed, stage
 from boxmine.operators.graphs import connected_components, suppressed_nodes
-from boxmine.operators.joins import Dimension, lookup
-from boxmine.operators.weights import PARTNERS, ShapeGraph, shape_weights
+from boxmine.operators.joins import Dimension, fits_broadcast, lookup
+from boxmine.operators.weights import ShapeGraph, shape_weights
+
+# PageRank passes between two checkpoints.
+PASSES_PER_PLAN = 5
+
+# The node that carries PageRank's base score. No shape has an empty digest.
+_BASE = "X''"
 
 
 def assembly_families(graph: ShapeGraph) -> DataFrame:
@@ -80,35 +86,27 @@ def assembly_communities(graph: ShapeGraph) -> DataFrame:
 def model_centrality(graph: ShapeGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the edges from each model to its partners, scaled to an average of 1.
 
-    A score is a ``base`` that all models share plus what arrives along edges. Models without
-    partners spread their score evenly, so the base is whatever keeps the total constant.
+    A score is a base that all models share plus what arrives along edges. Models without partners
+    spread their score evenly, so the base is 1 less the average arrival. That is linear in the
+    previous scores, so the base is carried as one more node, and no pass waits for a global sum.
     """
     links = materialize(graph.links.select("shape_a", "shape_b", "n_models_a", "n_models_b"))
     degrees = Dimension(shape_weights(links).toDF("shape", "out_degree"), ["shape"])
-    senders = "(n_models_a - int(shape_a = shape_b))"
-    flows = stage(
-        degrees.attach(links, suffix="_a").selectExpr(
-            "shape_a AS shape",
-            "shape_b",
-            "n_models_b",
-            f"{damping}D * {senders} / out_degree_a AS share",
-        )
-    )
-    base, received = 1.0, flows.limit(0).selectExpr("shape", "0D AS received")
-    for _ in range(iterations):
-        arrivals, totals = observed(
-            flows.join(received, "shape", "left")
-            .groupBy("shape_b", "n_models_b")
-            .agg(*exprs(f"sum(share * ({base!r}D + coalesce(received, 0))) AS received")),
-            "coalesce(sum(n_models_b * received), 0) AS passed",
-        )
-        received = materialize(arrivals.selectExpr("shape_b AS shape", "received"))
-        base = 1 - totals.get["passed"] / max(graph.n_models, 1)
-    per_shape = degrees.table.join(received, "shape", "full")
+    flows, values_are_few = _flows(degrees.attach(links, suffix="_a"), graph.n_models, damping)
+    receiver = F.expr("target AS shape")
+    arrival = F.expr(f"sum(factor * value) + int(target = {_BASE}) AS value")
+    values = links.sparkSession.sql(f"SELECT {_BASE} AS shape, 1D AS value")
+    for done in range(1, iterations + 1):
+        sent = flows.join(F.broadcast(values) if values_are_few else values, "shape")
+        values = sent.groupBy(receiver).agg(arrival)
+        if done % PASSES_PER_PLAN == 0 or done == iterations:
+            values = materialize(values)
+    base = values.where(f"shape = {_BASE}").first().value
+    per_shape = degrees.table.join(values, "shape", "full")
     return lookup(graph.members, per_shape, ["shape"], "left").selectExpr(
         "model_id",
         "coalesce(out_degree, 0) AS out_degree",
-        f"{base!r}D + coalesce(received, 0) AS centrality",
+        f"{base!r}D + coalesce(value, 0) AS centrality",
     )
 
 
@@ -140,6 +138,23 @@ def standard_shape_cover(graph: ShapeGraph, count: int = 20) -> DataFrame:
     return cover.sparkSession.createDataFrame(pa.table(report))
 
 
+def _flows(links: DataFrame, n_models: int, damping: float) -> tuple[DataFrame, bool]:
+    """PageRank's matrix as ``shape, target, factor``, and whether its vector may be broadcast."""
+    share = f"{damping}D * (n_models_a - int(shape_a = shape_b)) / out_degree_a"
+    drain = f"-share * n_models_b / {max(n_models, 1)}"
+    flows, nodes = observed(
+        links.selectExpr("*", f"{share} AS share")
+        .selectExpr("*", f"explode(array(shape_a, {_BASE})) AS shape")
+        .selectExpr("shape", f"stack(2, shape_b, share, {_BASE}, {drain}) AS (target, factor)")
+        .union(links.sparkSession.sql(f"SELECT {_BASE}, {_BASE}, 0D"))
+        .groupBy("shape", "target")
+        .agg(*exprs("sum(factor) AS factor")),
+        f"count_if(shape = {_BASE}) AS n_rows",
+        f"sum(IF(shape = {_BASE}, length(target), 0)) AS n_bytes",
+    )
+    return stage(flows), fits_broadcast(links.sparkSession, **nodes.get)
+
+
 def _unrivalled(cover: DataFrame) -> DataFrame:
     """``loss`` (the negated gain) and id of the shapes that rank first for all they cover."""
     bids = cover.groupBy("shape_id").agg(*exprs("-sum(n_models) AS loss", "count(*) AS n_wanted"))

@@ -13,14 +13,14 @@ from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import stage, stage_counted
 from boxmine.operators.joins import lookup
 
-# Arrow batches of edges that a task contracts at a time: a million edges by default.
-BATCHES_PER_CONTRACTION = 100
+# Arrow batches of edges that a task merges at a time: a million edges by default.
+BATCHES_PER_SHARE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of a two-column edge table; the least node names it.
 
-    In each pass, tasks contract their own share of the edges into stars. Nodes that several tasks
+    In each pass, tasks merge their own share of the edges into stars. Nodes that several tasks
     saw tie those stars' centres together, which is a much smaller graph for the next pass. No
     component is ever gathered in one place, and long chains shrink geometrically because each
     task sees whole neighbourhoods.
@@ -58,8 +58,8 @@ def suppressed_nodes(edges: DataFrame) -> DataFrame:
 def _local_stars(edges: DataFrame) -> DataFrame:
     """Link each node to the least node it reaches within a bounded share of the edges."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while share := list(islice(batches, BATCHES_PER_CONTRACTION)):
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while share := list(islice(batches, BATCHES_PER_SHARE)):
             ends = pa.concat_arrays([batch[end] for end in (0, 1) for batch in share])
             nodes = ends.unique().sort()
             a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
@@ -74,4 +74,4 @@ def _local_stars(edges: DataFrame) -> DataFrame:
         "stack(2, node, other, other, node) AS (node, other)"
     )
     # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
-    return both_ways.hint("rebalance", "node").mapInArrow(contract, both_ways.schema)
+    return both_ways.hint("rebalance", "node").mapInArrow(merge, both_ways.schema)

@@ -22,16 +22,21 @@ MOST_TASKS = 100_000
 _ROW_OVERHEAD_BYTES = 48
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int, n_bytes: int = 0) -> bool:
+    """Whether that many rows may be broadcast; a few numbers per row need no ``n_bytes``."""
+    return n_rows * _ROW_OVERHEAD_BYTES + n_bytes <= limit(spark, BROADCAST_BYTES)
+
+
 class Dimension:
     """A table with one row per key, computed once and measured, to attach to many rows."""
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
-        size = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}L) AS n_bytes"
-        table, totals = observed(table, size)
+        size = "coalesce(sum(octet_length(string(struct(*)))), 0) AS n_bytes"
+        table, totals = observed(table, "count(*) AS n_rows", size)
         self.table, self.key = materialize(table), list(key)
-        n_bytes = totals.get["n_bytes"] or 0
-        self.is_empty = n_bytes == 0
-        self.is_small = n_bytes <= limit(table.sparkSession, BROADCAST_BYTES)
+        measured = totals.get
+        self.is_empty = measured["n_rows"] == 0
+        self.is_small = fits_broadcast(table.sparkSession, **measured)
 
     def attach(self, rows: DataFrame, how: str = "inner", suffix: str = "") -> DataFrame:
         """Join by broadcast if the table proved small enough, and otherwise in tiles.
@@ -106,8 +111,8 @@ class TiledJoin:
 
     def rows(self, how: str = "inner") -> DataFrame:
         """The joined rows. Joins other than inner ones need at most one right row per key."""
-        left, right = self._left, self._right
-        n_tasks = _tasks_for(left.sparkSession, self._n_rows, self._n_pairs)
+        left, right, spark = self._left, self._right, self._left.sparkSession
+        n_tasks = _tasks_for(spark, self._n_rows, self._n_pairs)
         side = max(math.isqrt(int(self._n_pairs / (n_tasks * TILES_PER_TASK))), SMALLEST_TILE)
         if self._most <= side:
             return _join_tiles(left, right, self._on, n_tasks, how)
@@ -115,8 +120,7 @@ class TiledJoin:
         grids = self._loads.where(f"greatest(n_left, n_right) > {side}").selectExpr(
             "_key", f"ceil(n_left / {side}) AS _rows", f"ceil(n_right / {side}) AS _columns"
         )
-        fitting = limit(left.sparkSession, BROADCAST_BYTES) // _ROW_OVERHEAD_BYTES
-        if self._n_rows // side <= fitting or grids.count() <= fitting:
+        if fits_broadcast(spark, self._n_rows // side) or fits_broadcast(spark, grids.count()):
             grids = F.broadcast(grids)
 
         def deal(rows: DataFrame, **lines: str) -> DataFrame:

@@ -35,6 +35,8 @@ BITS_PER_GRID = 2
 MOST_COMPARISONS = 250
 
 _CELL = [f"_cell_{axis}" for axis in AXES]
+_SHIFT = [f"d{axis}" for axis in AXES]
+_TRIAL = ["site", *_SHIFT]
 
 
 def touching_boxes(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
@@ -96,38 +98,16 @@ def move_clash_check(moves: DataFrame, models: DataFrame) -> DataFrame:
         .selectExpr("*", f"{fingerprint('boxes')} AS site")
     )
     sites = placed.groupBy("site").agg(*exprs("count(*) AS n_models", "first(boxes) AS boxes"))
-    shift = [f"d{axis}" for axis in AXES]
     trials = (
-        lookup(moves.select("move_id", "model_id", *shift), placed, ["model_id"])
+        lookup(moves.select("move_id", "model_id", *_SHIFT), placed, ["model_id"])
         .selectExpr("*", "explode(array(false, true)) AS moved")
         .selectExpr(
-            f"* EXCEPT ({', '.join(shift)})",
-            *(f"IF(moved, coalesce({offset}, 0), 0) AS {offset}" for offset in shift),
+            f"* EXCEPT ({', '.join(_SHIFT)})",
+            *(f"IF(moved, coalesce({offset}, 0), 0) AS {offset}" for offset in _SHIFT),
         )
     )
-    trial = ["site", *shift]
-    moving = (
-        trials.dropDuplicates(trial)
-        .selectExpr(*trial, "explode(boxes) AS box")
-        .selectExpr(*trial, f"{shifted('box', *shift)} AS box")
-    )
-    clashes = (
-        touching_boxes(moving, sites.selectExpr("site", "n_models", "explode(boxes) AS box"))
-        .where(overlaps("box_a", "box_b"))
-        .selectExpr(
-            *(f"{name}_a AS {name}" for name in trial),
-            "site_b",
-            "n_models_b - int(site_a = site_b) AS n_others",
-            f"{shared_volume('box_a', 'box_b')} AS shared",
-        )
-        .where("n_others > 0")
-        .groupBy(*trial, "site_b", "n_others")
-        .agg(*exprs("sum(shared) AS shared"))
-        .groupBy(*trial)
-        .agg(*exprs("sum(n_others) AS n_others", "sum(n_others * shared) AS shared"))
-    )
     return (
-        lookup(trials.drop("boxes"), clashes, trial, "left")
+        lookup(trials.drop("boxes"), _site_clashes(trials, sites), _TRIAL, "left")
         .groupBy("move_id", "model_id")
         .agg(
             *exprs(
@@ -197,6 +177,30 @@ def nearest_foreign_component(boxes: DataFrame, radius_mm: int = 5000) -> DataFr
     )
 
 
+def _site_clashes(trials: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site and shift, how many other models one of its models hits, and by what volume."""
+    moving = (
+        trials.dropDuplicates(_TRIAL)
+        .selectExpr(*_TRIAL, "explode(boxes) AS box")
+        .selectExpr(*_TRIAL, f"{shifted('box', *_SHIFT)} AS box")
+    )
+    return (
+        touching_boxes(moving, sites.selectExpr("site", "n_models", "explode(boxes) AS box"))
+        .where(overlaps("box_a", "box_b"))
+        .selectExpr(
+            *(f"{name}_a AS {name}" for name in _TRIAL),
+            "site_b",
+            "n_models_b - int(site_a = site_b) AS n_others",
+            f"{shared_volume('box_a', 'box_b')} AS shared",
+        )
+        .where("n_others > 0")
+        .groupBy(*_TRIAL, "site_b", "n_others")
+        .agg(*exprs("sum(shared) AS shared"))
+        .groupBy(*_TRIAL)
+        .agg(*exprs("sum(n_others) AS n_others", "sum(n_others * shared) AS shared"))
+    )
+
+
 def _nearest_within(seekers: DataFrame, points: DataFrame, radius: int) -> DataFrame:
     """Each seeker's nearest point of another model; seekers with none in reach give no row."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boxmine import schema
-from boxmine.sources.files import Folder
+from boxmine.files import Folder
 
 SCHEMAS = {
     "models": schema.MODELS,
@@ -19,7 +19,7 @@ SCHEMAS = {
 # Rows of these tables are costly to decode. If such a table is small but has too few files to
 # occupy the cores, it is spread by its key, which also saves the shuffle that drops repeats.
 _SPREAD_KEYS = {"models": "_id", "model_feed": "message_id", "store_entries": "entry_no"}
-_SPREAD_BELOW_BYTES = 2**31
+_SPREAD_BELOW_BYTES = 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from boxmine.files import Folder
 from boxmine.functions.sql import exprs
-from boxmine.sources.files import Folder
 
 # Reading joins all upserts since the last full write, so they are folded in after this many.
 UPSERTS_BEFORE_REWRITE = 12

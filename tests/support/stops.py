@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from boxmine.sources.files import Folder
+from boxmine.files import Folder
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from boxmine.files import Folder
 from boxmine.operators import graphs, keys, spatial
 from boxmine.operators.checkpoints import materialize, shared_folder, stage, staging_scope
 from boxmine.operators.geometry import model_boxes
@@ -14,7 +15,6 @@ from boxmine.operators.joins import Dimension, TiledJoin, grid_join
 from boxmine.operators.ranking import total_before
 from boxmine.operators.weights import ShapeGraph, model_weights
 from boxmine.sources.datasets import read_table
-from boxmine.sources.files import Folder
 from tests.support.builders import frame, root, write_dataset
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import geometry, mining

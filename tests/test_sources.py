@@ -63,7 +63,7 @@ def test_kafka_records_are_decoded_for_the_topic_asked_for(spark):
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
     )
     decoded = decoded_messages(from_kafka_columns(records), "rebuild")
-    assert rows_of(decoded) == [(3, 2**40, at(5), "k", "caf�")]
+    assert rows_of(decoded) == [(3, 2**40, at(5), "k", "caf\ufffd")]
 
 
 def test_upserts_swap_all_rows_of_a_key(table, rows):
