@@ -3,6 +3,8 @@
 They go through Hadoop, so a path may be anything that Spark itself can read.
 """
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -10,14 +12,19 @@ class Folder:
     """A path on the file system that the session uses for it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The sorted names of its entries; none if it does not exist."""
-        if not self._system.exists(self._path):
+        entries = self._system.exists(self._path) and self._system.listStatus(self._path)
+        if not entries:
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Fetched as one text, "{path,path}": thousands of single entries would take seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def touch(self, name: str) -> None:
         """Create an empty file in it; the file must not exist yet."""

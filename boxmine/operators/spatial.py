@@ -1,70 +1,31 @@
-"""Relations between different models where they stand: clashes, contact and nearness.
+"""Relations between different models where they stand: clashes and nearness.
 
-All of them are equi-joins on grid cells. Copies that stand in the same place are folded into one
+Both are equi-joins on grid cells. Copies that stand in the same place are folded into one
 row first wherever the result does not have to list them, and crowded cells are tiled.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 
 from boxmine.functions.boxes import (
     AXES,
-    edge,
     fingerprint,
     is_solid,
     overlaps,
     shared_volume,
     shifted,
     solids,
-    total_volume,
-    touches,
 )
 from boxmine.functions.sql import exprs, suffixed
-from boxmine.operators.checkpoints import materialize, observed
+from boxmine.operators.box_join import CELL, MOST_COMPARISONS, BoxJoin
+from boxmine.operators.checkpoints import materialize
 from boxmine.operators.geometry import AS_BOX, model_geometry
-from boxmine.operators.graphs import connected_components
 from boxmine.operators.joins import TiledJoin, lookup
 from boxmine.operators.ranking import top_per_group
 
-# Cells are powers of two wide, and each grid's are this many bits wider than the last one's.
-BITS_PER_GRID = 2
-
-# Large cells copy few rows, and small cells compare few. Beyond this many comparisons per row,
-# smaller cells are tried.
-MOST_COMPARISONS = 250
-
-_CELL = [f"_cell_{axis}" for axis in AXES]
 _SHIFT = [f"d{axis}" for axis in AXES]
 _TRIAL = ["site", *_SHIFT]
 
 
-def touching_boxes(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
-    """Join two tables on their ``box`` columns having a point in common: a 3D interval join.
-
-    Columns come back with the suffixes ``_a`` and ``_b``. Without ``right`` the table is joined
-    with itself, which gives both orders of each pair and each row with itself.
-
-    The finest grid starts at a few typical boxes per cell and shrinks while cells are crowded. A
-    box is at home in the finest grid in which it is at most two cells long, so even a huge one
-    covers at most 27. A pair meets in the home grid of its larger box, and is reported only by the
-    cell that holds the least corner of the intersection.
-    """
-    a = _SizedBoxes(left)
-    b = a if right is None else _SizedBoxes(right)
-    keys = ["_host", "_grid", *_CELL]
-    finest = max(a.typical_bits, b.typical_bits) + BITS_PER_GRID
-    while True:
-        join = TiledJoin(a.in_cells("_a", finest, b), b.in_cells("_b", finest, a), keys)
-        if join.fan_out <= MOST_COMPARISONS or finest <= min(a.bits | b.bits):
-            break
-        finest = max(finest - BITS_PER_GRID, 0)
-    holds_corner = (
-        f"shiftright(greatest(box_a.{axis}0, box_b.{axis}0), _grid) = _cell_{axis}" for axis in AXES
-    )
-    return join.rows().where(" AND ".join([touches("box_a", "box_b"), *holds_corner])).drop(*keys)
-
-
 def box_overlap_join(boxes: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Boxes that share a positive volume, as ``id_a, box_a, id_b, box_b, overlap_mm3``.
 
@@ -75,9 +36,9 @@ def box_overlap_join(boxes: DataFrame, others: DataFrame | None = None) -> DataF
         return table.selectExpr("model_id AS id", "box_no", AS_BOX).where(is_solid("box"))
 
     if others is None:
-        pairs = touching_boxes(solid(boxes)).where("id_a < id_b")
+        pairs = BoxJoin(solid(boxes)).rows().where("id_a < id_b")
     else:
-        pairs = touching_boxes(solid(boxes), solid(others))
+        pairs = BoxJoin(solid(boxes), solid(others)).rows()
     return pairs.where(overlaps("box_a", "box_b")).selectExpr(
         "id_a",
         "box_no_a AS box_a",
@@ -120,33 +81,6 @@ def move_clash_check(moves: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def connected_structures(models: DataFrame) -> DataFrame:
-    """Group models whose boxes touch, directly or through others, and total each structure.
-
-    Of the models that have the very same box, only the first takes it into the spatial join.
-    """
-    geometry = materialize(model_geometry(models).drop("key_value"))
-    boxes = geometry.selectExpr("model_id", "explode(boxes) AS box")
-    holders = materialize(
-        boxes.groupBy("box").agg(*exprs("min(model_id) AS holder", "count(*) > 1 AS is_shared"))
-    )
-    contacts = touching_boxes(holders.drop("is_shared")).where("holder_a < holder_b")
-    copies = lookup(boxes, holders.where("is_shared"), ["box"])
-    links = contacts.select("holder_a", "holder_b").union(copies.select("model_id", "holder"))
-    labels = connected_components(links).toDF("model_id", "structure_id")
-    members = geometry.join(labels, "model_id", "left").selectExpr(
-        "model_id",
-        "coalesce(structure_id, model_id) AS structure_id",
-        f"{total_volume('boxes')} AS volume",
-    )
-    totals = members.groupBy("structure_id").agg(
-        *exprs("count(*) AS n_models", "sum(volume) AS structure_mm3")
-    )
-    return lookup(members.drop("volume"), totals, ["structure_id"]).select(
-        "model_id", "structure_id", "n_models", "structure_mm3"
-    )
-
-
 def nearest_foreign_component(boxes: DataFrame, radius_mm: int = 5000) -> DataFrame:
     """For each box, the box of another model whose minimum corner is nearest, within a radius.
 
@@ -185,7 +119,8 @@ def _site_clashes(trials: DataFrame, sites: DataFrame) -> DataFrame:
         .selectExpr(*_TRIAL, f"{shifted('box', *_SHIFT)} AS box")
     )
     return (
-        touching_boxes(moving, sites.selectExpr("site", "n_models", "explode(boxes) AS box"))
+        BoxJoin(moving, sites.selectExpr("site", "n_models", "explode(boxes) AS box"))
+        .rows()
         .where(overlaps("box_a", "box_b"))
         .selectExpr(
             *(f"{name}_a AS {name}" for name in _TRIAL),
@@ -212,7 +147,7 @@ def _nearest_within(seekers: DataFrame, points: DataFrame, radius: int) -> DataF
             reach = f"sequence({cell(f'{axis} - {radius}')}, {cell(f'{axis} + {radius}')})"
             centres = centres.selectExpr("*", f"explode({reach}) AS _cell_{axis}")
         homes = (f"{cell(axis)} AS _cell_{axis}" for axis in AXES)
-        return TiledJoin(centres, points.selectExpr(*suffixed(points.columns, "_b"), *homes), _CELL)
+        return TiledJoin(centres, points.selectExpr(*suffixed(points.columns, "_b"), *homes), CELL)
 
     join, close = neighbourhoods(seekers), None
     if radius >= 4 and join.fan_out > MOST_COMPARISONS:
@@ -227,48 +162,3 @@ def _nearest_within(seekers: DataFrame, points: DataFrame, radius: int) -> DataF
         .agg(*exprs(f"min({candidate}) AS nearest"))
     )
     return found if close is None else found.union(close)
-
-
-class _SizedBoxes:
-    """Materialized boxes, each with the bits of the smallest cells of which two hold its length.
-
-    Attributes:
-        bits: The few values that occur.
-        typical_bits: Their mean, rounded up.
-    """
-
-    def __init__(self, boxes: DataFrame):
-        longest = f"greatest({', '.join(edge('box', axis) for axis in AXES)}, 2)"
-        sized, totals = observed(
-            boxes.selectExpr("*", f"int(ceil(log2({longest}))) - 1 AS _bits"),
-            "coalesce(bit_or(shiftleft(1L, _bits)), 0) AS used",
-            "coalesce(ceil(avg(_bits)), 0) AS typical",
-        )
-        self._columns, self._rows = boxes.columns, materialize(sized)
-        used, self.typical_bits = totals.get["used"], totals.get["typical"]
-        self.bits = {bits for bits in range(used.bit_length()) if used >> bits & 1}
-
-    def homes(self, finest: int) -> list[int]:
-        """The home grid of a box, by its bits."""
-        steps = (math.ceil(max(bits - finest, 0) / BITS_PER_GRID) for bits in range(64))
-        return [finest + BITS_PER_GRID * step for step in steps]
-
-    def in_cells(self, side: str, finest: int, other: "_SizedBoxes") -> DataFrame:
-        """Each box as a host in its home grid, and as a guest in the other side's coarser grids.
-
-        Where both are at home, the side ``_b`` is the host.
-        """
-        other_grids = sorted({other.homes(finest)[bits] for bits in other.bits})
-        other_side, hosts_if, visits_if = ("_b", "<", ">=") if side == "_a" else ("_a", "<=", ">")
-        stays = [(side, "_home", f"{min(other_grids, default=0)} {hosts_if} _home")]
-        stays += [(other_side, grid, f"{grid} {visits_if} _home") for grid in other_grids]
-        values = ", ".join(f"'{host}', {grid}, {is_needed}" for host, grid, is_needed in stays)
-        cells = (
-            self._rows.selectExpr("*", f"array{tuple(self.homes(finest))}[_bits] AS _home")
-            .selectExpr("*", f"stack({len(stays)}, {values}) AS (_host, _grid, _is_needed)")
-            .where("_is_needed")
-        )
-        for axis in AXES:
-            covered = f"sequence(shiftright(box.{axis}0, _grid), shiftright(box.{axis}1, _grid))"
-            cells = cells.selectExpr("*", f"explode({covered}) AS _cell_{axis}")
-        return cells.selectExpr("_host", "_grid", *_CELL, *suffixed(self._columns, side))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boxmine.functions.boxes import CORNERS
-from boxmine.operators import components, geometry, moves, spatial
+from boxmine.operators import components, geometry, moves, spatial, structures
 from boxmine.sources.datasets import read_table
 
 _MOVED_BOX = ("move_id", "box_no", "model_id", *CORNERS)
@@ -104,7 +104,7 @@ def nearest_foreign_component(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Larger structures made of models that touch."""
-    return spatial.connected_structures(read_table(spark, data_dir, "models"))
+    return structures.connected_structures(read_table(spark, data_dir, "models"))
 
 
 def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:

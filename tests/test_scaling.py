@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxmine.files import Folder
-from boxmine.operators import graphs, keys, spatial
+from boxmine.operators import box_join, graphs, keys, spatial, structures
 from boxmine.operators.checkpoints import materialize, shared_folder, stage, staging_scope
 from boxmine.operators.geometry import model_boxes
 from boxmine.operators.joins import Dimension, TiledJoin, grid_join
@@ -103,7 +103,7 @@ def test_many_copies_in_one_place_are_never_paired_up(spark):
     others = n_copies - 1
     for result, column, value in [
         (model_weights(ShapeGraph(models)), "weight", others),
-        (spatial.connected_structures(models), "n_models", n_copies),
+        (structures.connected_structures(models), "n_models", n_copies),
         (spatial.nearest_foreign_component(model_boxes(models)), "distance_mm", 0),
         (spatial.move_clash_check(moves, models), "overlap_after_mm3", others * 10**9 // 2),
     ]:
@@ -124,6 +124,36 @@ def test_nearest_components_in_a_crowd_are_found_from_a_smaller_radius(spark, tm
     assert_same_rows(rows_of(found), geometry.nearest_foreign_component(data))
 
 
+def test_heaps_are_connected_without_listing_their_contacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(structures, "HEAPED", 0)
+    rng = random.Random(8)
+
+    def block(centre, spread):
+        corner = [centre + rng.randrange(-spread, spread) for _ in "xyz"]
+        return root(1, (*corner, *(low + 700 for low in corner)))
+
+    blocks = [block(centre, 600) for centre in (0, 1900, 9000) for _ in range(1000)]
+    blocks += [block(2000, 5000) for _ in range(400)]
+    data = PlainData(write_dataset(tmp_path, models=[(f"m{n}", b) for n, b in enumerate(blocks)]))
+    found = structures.connected_structures(read_table(spark, data.folder, "models"))
+    assert_same_rows(rows_of(found), geometry.connected_structures(data))
+
+
+def test_clashes_between_boxes_of_all_sizes_in_the_finest_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(box_join, "MOST_COMPARISONS", 0)
+    rng = random.Random(9)
+
+    def box(spread, longest):
+        corner = [rng.randrange(-spread, spread) for _ in "xyz"]
+        return root(1, (*corner, *(low + rng.randint(0, longest) for low in corner)))
+
+    boxes = [box(20, 8) for _ in range(500)]
+    boxes += [box(2**bits, 2 ** (bits + 1)) for bits in range(3, 20) for _ in range(12)]
+    data = PlainData(write_dataset(tmp_path, models=[(f"m{n}", b) for n, b in enumerate(boxes)]))
+    found = spatial.box_overlap_join(model_boxes(read_table(spark, data.folder, "models")))
+    assert_same_rows(rows_of(found), geometry.box_overlap_join(data))
+
+
 def test_related_keys_reads_as_deep_as_it_must(spark, tmp_path, monkeypatch):
     """Key 500 heads no single shape's ranking, but is the best in total for key 0."""
     monkeypatch.setattr(keys, "SMALL_FAN_OUT", 0)
