@@ -26,7 +26,14 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if "threshold" in arguments:
+        turns, steps = tuple(arguments.turns), tuple(arguments.steps)
+        try:
+            arguments.rule = MatchRule(arguments.threshold, turns, steps, arguments.exclude)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("boxmine").setLevel(logging.INFO)
     arguments.run(arguments)
@@ -34,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _mine(arguments: Arguments) -> None:
     """Mine a collection and publish one list per key."""
-    n_models = mine(_models(arguments), _sink(arguments), _rule(arguments), arguments.mode)
+    n_models = mine(_models(arguments), _sink(arguments), arguments.rule, arguments.mode)
     print(f"mined {n_models} models")
 
 
@@ -50,14 +57,14 @@ def _watch(arguments: Arguments) -> None:
         _sink(arguments),
         arguments.checkpoint,
         arguments.topic,
-        _rule(arguments),
+        arguments.rule,
         arguments.interval,
     ).awaitTermination()
 
 
 def _refresh(arguments: Arguments) -> None:
     """Take a folder of JSON messages into stored weights and lists, and report the changes."""
-    recommender = Recommender(_spark(), arguments.state, _rule(arguments))
+    recommender = Recommender(_spark(), arguments.state, arguments.rule)
     recommender.load(_models(arguments))
     _deliver(recommender.refresh(read_message_files(_spark(), arguments.messages)), arguments)
 
@@ -100,11 +107,6 @@ def _sink(arguments: Arguments) -> ListSink:
     return ListStore(_spark(), arguments.destination)
 
 
-def _rule(arguments: Arguments) -> MatchRule:
-    turns, steps = tuple(arguments.turns), tuple(arguments.steps)
-    return MatchRule(arguments.threshold, turns, steps, arguments.exclude)
-
-
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -112,7 +114,7 @@ def _deliver(result: DataFrame, arguments: Arguments) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", help="path of the model collection, unless it is a database")
     source.add_argument("--format", default="parquet", help="parquet, json, mongodb, ...")
@@ -129,7 +131,11 @@ def _parser() -> argparse.ArgumentParser:
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new Parquet folder for the result; default: a preview")
+    return source, rule, sink, output
 
+
+def _parser() -> argparse.ArgumentParser:
+    source, rule, sink, output = _shared_options()
     parser = argparse.ArgumentParser(prog="boxmine", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 

@@ -1,0 +1,6 @@
+"""Tests of boxmine."""
+
+import os
+
+# The brute-force versions multiply many tiny matrices; more threads would only crowd Spark out.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

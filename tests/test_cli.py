@@ -35,6 +35,12 @@ def test_mine_with_a_rule_and_compact(spark, tmp_path, run):
     assert run("compact --store ~/lists --quarantine ~/unreadable") == "kept 2 entries\n"
 
 
+def test_a_senseless_rule_is_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit):
+        run("mine --source ~/models.parquet --destination ~/lists --turns 5")
+    assert "turns must be" in capsys.readouterr().err
+
+
 def test_watch_a_folder_of_records(spark, tmp_path, run):
     run(
         "watch --source ~/models.parquet --destination ~/lists --checkpoint ~/progress"
