@@ -31,6 +31,7 @@ def model_size_clusters(models: DataFrame, n_clusters: int = 8) -> DataFrame:
     mean = ", ".join(f"sum(features[{i}] * count) / sum(count)" for i in range(4))
     centres = assigned.groupBy("cluster_no").agg(*exprs(f"array({mean}) AS centre"))
     squared = " + ".join(f"pow(features[{i}] - centre[{i}], 2)" for i in range(4))
+    # One row per cluster is broadcast.
     distances = assigned.join(F.broadcast(centres), "cluster_no").selectExpr(
         "features", "cluster_no", f"sqrt({squared}) AS distance"
     )

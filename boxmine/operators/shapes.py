@@ -14,11 +14,13 @@ from boxmine.operators.joins import lookup
 # Log2 of the buckets of the distinct-count sketch: about 1% standard error.
 SKETCH_BITS = 13
 
+_BOXES = f"{shape_of(boxes_of('RootNode'))} AS boxes"
+_SHAPE = f"{fingerprint('boxes')} AS shape"
+
 
 def with_shape(documents: DataFrame, *keep: str) -> DataFrame:
     """The select items ``keep`` plus the root node's ``boxes`` at the origin and their digest."""
-    normalised = documents.selectExpr(*keep, f"{shape_of(boxes_of('RootNode'))} AS boxes")
-    return normalised.selectExpr("*", f"{fingerprint('boxes')} AS shape")
+    return documents.selectExpr(*keep, _BOXES).selectExpr("*", _SHAPE)
 
 
 def with_volume(shapes: DataFrame) -> DataFrame:
@@ -28,8 +30,7 @@ def with_volume(shapes: DataFrame) -> DataFrame:
 
 def model_shapes(models: DataFrame) -> DataFrame:
     """``model_id, key_value, boxes, shape`` per model; those without boxes share an empty shape."""
-    normalised = per_model(models, KEY_VALUE, f"{shape_of(boxes_of('RootNode'))} AS boxes")
-    return normalised.selectExpr("*", f"{fingerprint('boxes')} AS shape")
+    return per_model(models, KEY_VALUE, _BOXES).selectExpr("*", _SHAPE)
 
 
 def distinct_shapes(members: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def mine(
     """Mine a collection, publish one list per key, and return the number of distinct models.
 
     ``replace`` leaves the same lists however often it runs. ``append`` keeps history: every
-    completed run pushes its entries onto the heads of the lists.
+    completed run pushes its entries onto the heads of the lists. The source is read twice, for
+    geometry and for payloads, so pass a snapshot if it may change in between.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")

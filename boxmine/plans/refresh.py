@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxmine.files import Folder
 from boxmine.functions.boxes import BOXES_TYPE
 from boxmine.operators.checkpoints import counted, materialize
 from boxmine.operators.collection import KEY_VALUE
@@ -32,7 +33,7 @@ def shaped_versions(versions: DataFrame) -> DataFrame:
 class WeightIndex:
     """Every model's weight, and the comparisons made so far, which are never made twice.
 
-    An index must always be opened with the rule it was built with.
+    Stored comparisons hold for one rule only, so opening an index with another is an error.
 
     Attributes:
         weights: ``_id, key_value, weight`` for every model, with its shape and version.
@@ -40,6 +41,7 @@ class WeightIndex:
 
     def __init__(self, spark: SparkSession, path: str, rule: MatchRule = DEFAULT_RULE):
         self.rule = rule
+        _bind_to_rule(Folder(spark, f"{path}/rule"), rule)
         self.weights = Table(spark, f"{path}/weights", _WEIGHTS, key=["_id"])
         self._graph = Table(spark, f"{path}/graph", _GRAPH)
 
@@ -151,3 +153,12 @@ class Recommender:
     def _lists_of(self, weights: DataFrame, n_models: int) -> DataFrame:
         weights = weights.withColumnRenamed("_id", "model_id")
         return recommendation_lists(weights, self.collection.documents.read(), n_models)
+
+
+def _bind_to_rule(folder: Folder, rule: MatchRule) -> None:
+    settings = (float(rule.threshold), *sorted(rule.turns), rule.exclude, *rule.steps)
+    name, recorded = "-".join(map(str, settings)), folder.names()
+    if not recorded:
+        folder.touch(name)
+    elif recorded != [name]:
+        raise ValueError(f"the index was built with the rule {recorded[0]}, not {name}")

@@ -91,6 +91,8 @@ class Table:
             return
         commit = _Commit(f"{len(commits):010d}", kind, uuid.uuid4().hex, label)
         rows.write.parquet(self._data(commit.folder))
+        if self._commits() != commits:
+            raise RuntimeError(f"another job changed {self.path} while this one was writing")
         self._log.touch("_".join(commit))
 
     def _commits(self) -> list[_Commit]:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from boxmine import MatchRule
 from boxmine.plans import maintenance
 from boxmine.plans.ingest import Collection, import_documents, merge_feed
 from boxmine.plans.mining import mine
@@ -113,6 +114,13 @@ def test_merging_in_any_batches_gives_the_same_collection(spark, tmp_path, sourc
     assert_same_rows(rows_of(held), rejected(awkward_data))
 
 
+def test_stored_comparisons_are_not_reused_under_another_rule(spark, tmp_path):
+    Recommender(spark, tmp_path)
+    Recommender(spark, tmp_path, MatchRule(turns=(3, 2, 1, 0)))
+    with pytest.raises(ValueError, match="built with"):
+        Recommender(spark, tmp_path, MatchRule(threshold=0.9))
+
+
 def test_refreshing_by_batches_equals_mining_afresh(spark, tmp_path, source, awkward_data):
     recommender = Recommender(spark, tmp_path)
     recommender.load(source("models"))

@@ -5,6 +5,7 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from boxmine.operators.feed import parse_messages
 from boxmine.sources import tables
@@ -92,6 +93,20 @@ def test_a_labelled_change_is_applied_once(spark, tmp_path, rows):
     assert sorted(rows_of(log.read())) == [("batch_1", 1), ("batch_2", 1)]
 
 
+def test_a_write_that_was_overtaken_is_refused(table, rows, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_and_be_overtaken(writer, path):
+        monkeypatch.undo()
+        write(writer, path)
+        table.replace(rows(("faster", 1)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.replace(rows(("slower", 2)))
+    assert rows_of(table.read()) == [("faster", 1)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     table.replace(rows(("a", 1)))
     size = "IF(id < 99, id, raise_error('lost')) AS size"
