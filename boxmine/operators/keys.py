@@ -1,13 +1,14 @@
 """What the similarity graph says about keys: which are related, and which a model should have."""
 
+import itertools
 from functools import reduce
-from itertools import count as counting
 
 from pyspark.sql import DataFrame
 
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import materialize, stage, stage_counted
 from boxmine.operators.joins import Dimension, TiledJoin, lookup
+from boxmine.operators.matching import Profiles, similar_shapes
 from boxmine.operators.ranking import top_per_group
 from boxmine.operators.weights import ShapeGraph
 
@@ -56,14 +57,17 @@ def infer_missing_keys(graph: ShapeGraph) -> DataFrame:
     """Give each model without a key the key that most of its partners hold, wave by wave.
 
     Keys inferred in one wave vote in the next. Keyless models of one shape have the same voters
-    and decide as one, and only the previous wave can reach a shape that is still undecided.
+    and decide as one, and only the previous wave can reach a shape that is still undecided. Only
+    their partners are searched for, not those of the whole collection.
     """
     keyless = graph.members.where("key_value IS NULL").drop("key_value")
-    needy = keyless.groupBy("shape").count().toDF("shape_a", "n_keyless")
-    links = stage(lookup(graph.links.select("shape_a", "shape_b"), needy, ["shape_a"]))
+    shapes = Profiles.of(graph.shapes.select("shape", "boxes", "volume"))
+    needy = shapes.subset(lambda rows: rows.join(keyless.groupBy("shape").count(), "shape"))
+    links = similar_shapes(needy, shapes, graph.rule)
+    links = stage(links.selectExpr("shape_a", "shape_b", "count_a AS n_keyless"))
     voters = materialize(graph.key_counts().toDF("inferred_key", "shape_b", "votes"))
     waves = []
-    for wave in counting(1):
+    for wave in itertools.count(1):
         tallies = (
             TiledJoin(links, voters, ["shape_b"])
             .rows()

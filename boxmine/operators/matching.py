@@ -49,7 +49,7 @@ class Profiles:
         return cls(*counted(measured))
 
     def subset(self, choose: Callable[[DataFrame], DataFrame]) -> "Profiles":
-        """The shapes that a filter or a semi join on ``rows`` leaves."""
+        """The shapes that a filter or a join on ``rows`` leaves, with any columns it adds."""
         return Profiles(*counted(choose(self.rows)))
 
     def labels(self, within: Sequence[str] = ()) -> list[str]:
