@@ -66,7 +66,10 @@ def add_file(folder, name, rows):
     """Add one more file of rows to a table of a data set."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # A running stream ignores hidden files, so it never sees this one half written.
+    part, hidden = table / f"part-{len(list(table.iterdir()))}.parquet", table / ".arriving"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(part)
 
 
 def write_dataset(folder, **tables):

@@ -8,6 +8,7 @@ from boxmine.plans.ingest import Collection, import_documents, merge_feed
 from boxmine.plans.mining import mine
 from boxmine.plans.refresh import Recommender
 from boxmine.sources.datasets import read_table
+from boxmine.sources.documents import model_scan, write_model_files
 from boxmine.sources.list_store import LIST_ENTRIES, ListStore
 from boxmine.sources.tables import Table
 from tests.support.compare import assert_same_rows, rows_of
@@ -52,6 +53,13 @@ def test_replacing_is_all_or_nothing_and_repeatable(source, store, awkward_data)
         assert_same_rows(rows_of(store.read()), publishing.publish_lists_replace(awkward_data))
 
 
+def test_a_json_export_is_mined_like_the_collection(spark, tmp_path, source, awkward_data):
+    export, lists = str(tmp_path / "export"), ListStore(spark, tmp_path / "lists")
+    write_model_files(source("models"), export)
+    mine(model_scan(spark, "json", export), lists)
+    assert_same_rows(rows_of(lists.read()), as_entries(awkward_data.stored.recommendations()))
+
+
 def test_every_appending_run_prepends_again(spark, tmp_path, source, awkward_data):
     lists = ListStore(spark, tmp_path)
     for _ in range(2):

@@ -25,15 +25,15 @@ class Replay:
         return stream_table(self.spark, self.folder, name, files_per_batch=1)
 
     def run(self, start, stop_at_commit=1):
-        self._arrive(0)
+        self.arrive(0)
         start().awaitTermination()
-        self._arrive(1)
+        self.arrive(1)
         if stop_at_commit:
             with stopping_at_commit(stop_at_commit):
                 start().awaitTermination()
         start().awaitTermination()
 
-    def _arrive(self, half):
+    def arrive(self, half):
         for name in ("model_feed", "topic_messages"):
             rows = awkward.tables()[name]
             add_file(self.folder, name, rows[half::2] + rows[::7])
@@ -85,6 +85,27 @@ def test_late_messages_correct_their_hour(spark, replay, awkward_data):
     assert_same_rows(rows_of(hours.read()), streams.stream_hourly_intake(awkward_data))
 
 
+def test_a_running_stream_with_rocksdb_state_takes_in_new_files(spark, tmp_path, awkward_data):
+    session = spark.newSession()
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    replay = Replay(session, tmp_path)
+    hours = documents.intake_table(session, replay.output)
+    replay.arrive(0)
+    feed = replay.stream("model_feed")
+    query = documents.track_intake(feed, hours, replay.checkpoint, interval="1 second")
+    try:
+        query.processAllAvailable()
+        replay.arrive(1)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_same_rows(rows_of(hours.read()), streams.stream_hourly_intake(awkward_data))
+
+
 def test_older_versions_never_overwrite_newer_ones(spark, replay, awkward_data):
     collection = Collection(spark, replay.output)
     versions = documents.version_log(spark, f"{replay.output}/versions")
