@@ -7,12 +7,16 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from boxmine.functions import forests
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import stage, stage_counted
 from boxmine.operators.joins import lookup
 
+cloudpickle.register_pickle_by_value(forests)
+
 # Arrow batches of edges that a task merges at a time: a million edges by default.
 BATCHES_PER_SHARE = 100
 
@@ -63,11 +67,7 @@ def _local_stars(edges: DataFrame) -> DataFrame:
             ends = pa.concat_arrays([batch[end] for end in (0, 1) for batch in share])
             nodes = ends.unique().sort()
             a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = forests.merge_links(np.arange(len(nodes)), a, b)
             yield pa.record_batch([nodes, nodes.take(root)], names=["node", "other"])
 
     both_ways = edges.where("node != other").selectExpr(

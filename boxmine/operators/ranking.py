@@ -41,33 +41,41 @@ def total_before(
     """Add the sum of ``amount`` over the earlier rows of the group.
 
     ``group`` names columns without nulls. ``order`` names columns, each optionally followed by
-    ``DESC``, and leaves no ties. Groups too large for one task are cut into ranges, which are
-    summed separately and then offset by the totals of the ranges before them. ``rows`` is read
-    more than once, so it should be cheap to compute. A known limit on their number, ``at_most``,
-    can save the search for large groups.
+    ``DESC``, and leaves no ties. Groups too large for one task go through ``total_in_ranges``.
+    ``rows`` is read more than once, so it should be cheap to compute. A known limit on their
+    number, ``at_most``, can save the search for large groups.
     """
-    spark = rows.sparkSession
-    fitting = limit(spark, ROWS_PER_TASK)
+    fitting = limit(rows.sparkSession, ROWS_PER_TASK)
     if at_most <= fitting:
         return _windowed_total(rows, group, order, amount, name)
     large = Dimension(rows.groupBy(*group).count().where(f"count > {fitting}").drop("count"), group)
     if large.is_empty:
         return _windowed_total(rows, group, order, amount, name)
 
-    others = large.attach(rows, "anti").select(rows.columns)
+    crowded, others = (large.attach(rows, how).select(rows.columns) for how in ("semi", "anti"))
+    return total_in_ranges(crowded, group, order, amount, name).union(
+        _windowed_total(others, group, order, amount, name)
+    )
+
+
+def total_in_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str
+) -> DataFrame:
+    """Like ``total_before``, for groups that are known to be large.
+
+    They are cut into ranges, which are summed separately and then offset by the totals of the
+    ranges before them.
+    """
+    spark = rows.sparkSession
     n_ranges = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     sort_keys = [F.desc(key.split()[0]) if key.endswith(" DESC") else key for key in order]
-    ranges = materialize(
-        large.attach(rows, "semi")
-        .repartitionByRange(n_ranges, *group, *sort_keys)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    ranges = rows.repartitionByRange(n_ranges, *group, *sort_keys)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     per_range = [*group, "_range"]
     sums = ranges.groupBy(*per_range).agg(*exprs(f"sum({amount}) AS _sum"))
     offsets = _windowed_total(sums, group, ["_range"], "_sum", "_offset").drop("_sum")
     split = _windowed_total(lookup(ranges, offsets, per_range), per_range, order, amount, "_local")
-    split = split.selectExpr(*rows.columns, f"_offset + _local AS {name}")
-    return split.union(_windowed_total(others, group, order, amount, name))
+    return split.selectExpr(*rows.columns, f"_offset + _local AS {name}")
 
 
 def _windowed_total(
