@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from boxmine.functions.boxes import AXES, edge, gap, solids
 from boxmine.functions.profiles import clash_volume
-from boxmine.functions.sql import exprs, once
+from boxmine.functions.sql import exprs, once, struct_of
 from boxmine.operators.checkpoints import materialize
 from boxmine.operators.joins import lookup
 from boxmine.operators.ranking import number_rows
@@ -16,6 +16,9 @@ ORDINARY = (0.03, 0.97)
 # Keeps a measure on which nearly all models agree from turning trifles into alarms.
 LEAST_RANGE = 0.25
 
+# Untidy or merely large models stay usable, unlike those in a wrong unit or with a stray part.
+DAMPING = {"doubled_components": 0.25, "flat_components": 0.2, "many_components": 0.1}
+
 # Smaller deviations add to the score, but are not named as a reason.
 NOTABLE_DEVIATION = 0.3
 
@@ -42,9 +45,10 @@ def unusual_models(models: DataFrame) -> DataFrame:
     """Rank all models, most suspect first, as ``model_id, suspicion_rank, score, reason``.
 
     Each symptom's ordinary range is learned from the collection, and a model's deviation is how
-    many widths of that range it lies outside. ``score`` sums the deviations and ``reason`` names
-    the largest, if it is notable. Wrong units show as ``too_small`` or ``too_thin``. Models without
-    volume cannot be measured: they have the reason ``no_volume``, no score, and come last.
+    many widths of that range it lies outside. ``score`` sums the deviations, those of harmless
+    symptoms damped, and ``reason`` names the largest share of it, if that deviation is notable.
+    Wrong units show as ``too_small`` or ``too_thin``. Models without volume cannot be measured:
+    they have the reason ``no_volume``, no score, and come last.
     """
     graph = ShapeGraph(models)
     measures = ", ".join(measure for measure, _, _ in SYMPTOMS)
@@ -59,8 +63,10 @@ def unusual_models(models: DataFrame) -> DataFrame:
         width = max(high - low, LEAST_RANGE)
         for reason, excess in zip(reasons, (f"{low}D - measures[{i}]", f"measures[{i}] - {high}D")):
             if reason:
-                amount = f"greatest({excess}, 0) / {width}D"
-                deviations.append(f"struct({amount} AS amount, '{reason}' AS reason)")
+                widths = f"greatest({excess}, 0) / {width}D"
+                amount = f"{widths} * {DAMPING.get(reason, 1)}D"
+                fields = {"amount": amount, "widths": widths, "reason": f"'{reason}'"}
+                deviations.append(struct_of(fields))
     scored = materialize(
         members.selectExpr("*", once(f"array({', '.join(deviations)})", "deviations"))
         .selectExpr(
@@ -73,7 +79,7 @@ def unusual_models(models: DataFrame) -> DataFrame:
             "model_id",
             "IF(measures IS NULL, NULL, total) AS score",
             f"""CASE WHEN measures IS NULL THEN 'no_volume'
-                WHEN worst.amount > {NOTABLE_DEVIATION} THEN worst.reason END AS reason""",
+                WHEN worst.widths > {NOTABLE_DEVIATION} THEN worst.reason END AS reason""",
         )
     )
     order = ["score DESC", "model_id"]

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from boxmine.functions.boxes import AXES, CORNERS, edge, gap, shared_volume, solids, turned, volume
+from boxmine.functions.boxes import AXES, CORNERS, edge, shared_volume, solids, turned, volume
 from boxmine.functions.sql import exprs, once, struct_of
 from boxmine.operators.checkpoints import materialize
+from boxmine.operators.joins import TiledJoin, lookup
 from boxmine.operators.ranking import top_per_group
 from boxmine.operators.shapes import collection_shapes
 
@@ -12,12 +13,6 @@ from boxmine.operators.shapes import collection_shapes
 # Each fineness comes with the weight of its votes; the coarse ones cover sizes never seen before.
 LIKENESS = {64: 1.0, 8: 0.2, 1: 0.04}
 
-# A component's companions are the nearest few others in its model.
-N_COMPANIONS = 6
-
-# Of the companions seen beside a kind of component, the most frequent few are remembered.
-RULES_PER_KIND = 40
-
 
 def next_component_suggestions(drafts: DataFrame, models: DataFrame, count: int = 5) -> DataFrame:
     """The boxes most likely to be added to each draft, in the draft's own coordinates.
@@ -27,16 +22,18 @@ def next_component_suggestions(drafts: DataFrame, models: DataFrame, count: int
     that the draft already fills are left out. Returns ``probe_id, suggestion_rank``, the corners,
     ``confidence`` (the mean vote) and ``support`` (the most sightings behind any one vote).
     """
-    anchors = (
+    anchors = materialize(
         drafts.selectExpr("probe_id", once(solids("boxes"), "parts"))
         .selectExpr("*", "explode(parts) AS anchor")
         .selectExpr("*", _kinds("anchor"))
     )
+    rules = materialize(companion_rules(models, anchors.select("kind").distinct()))
     box = struct_of({corner: f"anchor.{corner} + offset.{corner}" for corner in CORNERS})
     is_taken = f"exists(parts, part -> {shared_volume('part', 'box')} > {volume('box')} / 2)"
     mean_vote = f"sum(trust * share / size(parts)) / {sum(LIKENESS.values())}D"
     votes = (
-        anchors.join(companion_rules(models), "kind")
+        TiledJoin(anchors, rules, ["kind"])
+        .rows()
         .selectExpr("*", once(box, "box"))
         .where(f"least({', '.join(edge('box', axis) for axis in AXES)}) > 0 AND NOT {is_taken}")
         .groupBy("probe_id", "box")
@@ -48,34 +45,30 @@ def next_component_suggestions(drafts: DataFrame, models: DataFrame, count: int
     )
 
 
-def companion_rules(models: DataFrame) -> DataFrame:
-    """For each ``kind`` of component, the usual ``offset`` of a companion's faces from its own.
+def companion_rules(models: DataFrame, kinds: DataFrame) -> DataFrame:
+    """For each given ``kind`` of component, every ``offset`` of a companion's faces from its own.
 
-    ``n_seen`` counts the sightings, and ``share`` divides them by the components of that kind.
+    All other components of a model are companions. They are listed only for components of the given
+    kinds. ``n_seen`` counts the sightings, and ``share`` divides them by the kind's components.
     """
-    apart = gap("box", "anchor")
-    offset = struct_of({corner: f"box.{corner} - anchor.{corner}" for corner in CORNERS})
-    others = f"transform(array_remove(parts, anchor), box -> struct({apart}, {offset} AS offset))"
     turned_parts = f"transform(array_distinct({solids('boxes')}), box -> {turned('box', 'turn')})"
-    sightings = materialize(
+    poses = materialize(
         collection_shapes(models)
-        .selectExpr("n_models", "boxes", "explode(sequence(0, 3)) AS turn")
-        .selectExpr("n_models", once(turned_parts, "parts"))
-        .selectExpr("*", "explode(parts) AS anchor")
-        .selectExpr("*", once(f"slice(sort_array({others}), 1, {N_COMPANIONS}).offset", "offsets"))
-        .selectExpr("n_models", "offsets", _kinds("anchor"))
+        .selectExpr("*", "explode(sequence(0, 3)) AS turn")
+        .selectExpr("shape", "turn", "n_models", f"{turned_parts} AS parts")
     )
-    totals = sightings.groupBy("kind").agg(*exprs("sum(n_models) AS n_anchors"))
+    components = poses.selectExpr("* EXCEPT (parts)", "explode(parts) AS anchor")
+    anchors = materialize(lookup(components.selectExpr("*", _kinds("anchor")), kinds, ["kind"]))
+    totals = anchors.groupBy("kind").agg(*exprs("sum(n_models) AS n_anchors"))
+    offset = struct_of({corner: f"box.{corner} - anchor.{corner}" for corner in CORNERS})
     seen = (
-        sightings.selectExpr("kind", "n_models", "explode(offsets) AS offset")
-        .groupBy("kind", "offset")
+        anchors.join(poses.drop("n_models"), ["shape", "turn"])
+        .selectExpr("kind", "n_models", "anchor", "explode(array_remove(parts, anchor)) AS box")
+        .groupBy("kind", *exprs(f"{offset} AS offset"))
         .agg(*exprs("sum(n_models) AS n_seen"))
     )
-    return (
-        top_per_group(seen, ["kind"], ["n_seen DESC", "offset"], RULES_PER_KIND, "place")
-        .join(totals, "kind")
-        .selectExpr("kind", "offset", "n_seen", "n_seen / n_anchors AS share")
-    )
+    rules = lookup(seen, totals, ["kind"])
+    return rules.selectExpr("kind", "offset", "n_seen", "n_seen / n_anchors AS share")
 
 
 def _kinds(box: str) -> str:
