@@ -38,10 +38,12 @@ def sweep_batch(
     turns: Sequence[int],
     steps: Sequence[int],
     goal: Goal,
+    lanes: np.ndarray | None = None,
 ) -> Iterator[np.ndarray]:
     """For two columns of ``packed`` boxes, yield arrays of ``pair, turn, dx, dy, dz, overlap``.
 
     Only placements whose overlap is positive and at least the pair's ``target`` are reported.
+    ``lanes`` has the rows ``i`` and ``n``: only every n-th shift along x is tried, from the i-th.
     """
     boxes_a, first_a, count_a = _unpack(fixed)
     boxes_b, first_b, count_b = _unpack(moving)
@@ -52,7 +54,8 @@ def sweep_batch(
             pairs = alike[part]
             in_a, in_b = np.divmod(np.arange(size)[:, None], count_b[pairs])
             a, b = boxes_a.take(first_a[pairs] + in_a, 1), boxes_b.take(first_b[pairs] + in_b, 1)
-            for found in _Sweep(a, b, target[pairs], turns, steps).placements(goal):
+            own = None if lanes is None else lanes[:, pairs]
+            for found in _Sweep(a, b, target[pairs], turns, steps).placements(goal, own):
                 found[0] = pairs[found[0]]
                 yield found
 
@@ -86,11 +89,14 @@ class _Sweep:
             self._offer(axis, self._near_alignments(axis))
             self._keep(self.shifts[axis][-1] > 0)
 
-    def placements(self, goal):
+    def placements(self, goal, lanes):
         columns = np.arange(len(self.pair))
+        for axis in range(3) if goal is Goal.ALL else ():
+            self._fill_in(axis)
+        if lanes is not None:
+            (lane, n_lanes), along_x = lanes[:, self.pair], self.shifts[0]
+            self.shifts[0] = _distinct(along_x * (along_x // self.steps[0] % n_lanes == lane))
         if goal is Goal.ALL:
-            for axis in range(3):
-                self._fill_in(axis)
             yield from self._descend(columns, {})
             return
         best = _best_per_pair(self._climb(columns))

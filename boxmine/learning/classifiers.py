@@ -14,9 +14,8 @@ from boxmine.learning.features import box_sizes, with_measures
 from boxmine.learning.training import forest_votes
 from boxmine.operators.checkpoints import materialize
 from boxmine.operators.collection import per_model
+from boxmine.operators.comparisons import BOTH_SOLID, Comparisons
 from boxmine.operators.joins import Dimension, lookup
-from boxmine.operators.pairs import with_best_placement, with_shapes
-from boxmine.operators.shapes import with_volume
 from boxmine.operators.weights import ShapeGraph
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
@@ -86,14 +85,11 @@ def similar_pair_classifier(
     ``is_similar`` is the true outcome. A pair is held out if its first model is.
     """
     distinct = pairs.select("id_a", "id_b").where("id_a != id_b").distinct()
-    paired = materialize(with_shapes(distinct, models).where("volume_a > 0 AND volume_b > 0"))
-    shapes = paired.selectExpr("stack(2, shape_a, boxes_a, shape_b, boxes_b) AS (shape, boxes)")
-    measures = Dimension(
-        with_measures(with_volume(shapes.dropDuplicates(["shape"]))).drop("volume"), ["shape"]
-    )
-    scored = with_best_placement(paired, rule)
+    paired = Comparisons.of(distinct, models, BOTH_SOLID)
+    shapes = paired.models.where("volume > 0").select("shape", "boxes", "volume")
+    measures = Dimension(with_measures(shapes.dropDuplicates(["shape"])).drop("volume"), ["shape"])
     labelled = (
-        measures.attach(measures.attach(scored, suffix="_a"), suffix="_b")
+        measures.attach_both(paired.with_best_placement(rule))
         .selectExpr("*", "zip_with(measures_a, measures_b, (a, b) -> abs(a - b)) AS gaps")
         .selectExpr(
             "id_a",

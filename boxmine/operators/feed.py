@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from boxmine.functions.boxes import AXES, boxes_of, fingerprint, shape_of
 from boxmine.functions.documents import is_blank, is_json_object, parse_document
 from boxmine.functions.scores import similarity
-from boxmine.functions.sql import exprs, let, once, struct_of, suffixed
+from boxmine.functions.sql import exprs, let, once, struct_of
 from boxmine.operators.checkpoints import counted, materialize
-from boxmine.operators.pairs import with_best_placement
+from boxmine.operators.comparisons import Comparisons
 from boxmine.operators.ranking import number_rows
 from boxmine.operators.shapes import with_volume
 from boxmine.rules import DEFAULT_RULE, MatchRule
@@ -77,11 +77,11 @@ def model_revision_history(accepted: DataFrame, rule: MatchRule = DEFAULT_RULE)
     )
     in_order = ["sent_at", "message_id"]
     versions = materialize(number_rows(versions, ["model_id"], in_order, "nth", n_versions))
-    geometry = ("corner", "boxes", "shape", "volume")
-    steps = versions.selectExpr("model_id", "nth + 1 AS nth", *suffixed(geometry, "_a")).join(
-        versions.selectExpr("model_id", "nth", *suffixed(geometry, "_b")), ["model_id", "nth"]
+    steps = versions.selectExpr("model_id", "nth + 1 AS nth", "message_id AS id_a").join(
+        versions.selectExpr("model_id", "nth", "message_id AS id_b"), ["model_id", "nth"]
     )
-    changes = with_best_placement(steps, rule).selectExpr(
+    geometry = versions.selectExpr("message_id AS model_id", "corner", "boxes", "shape")
+    changes = Comparisons(steps, geometry).with_best_placement(rule).selectExpr(
         "model_id",
         "nth",
         """CASE WHEN shape_a != shape_b THEN 'reshaped'

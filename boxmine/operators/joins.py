@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import copy
 import math
 from collections.abc import Sequence
 
@@ -48,7 +49,17 @@ class Dimension:
             table = table.toDF(*(name + suffix for name in table.columns))
         if self.is_small:
             return rows.join(F.broadcast(table), on, how)
-        return TiledJoin(rows, table, on).rows(how)
+        return TiledJoin(materialize(rows), table, on).rows(how)
+
+    def attach_both(self, pairs: DataFrame) -> DataFrame:
+        """Attach the table to both ends of pairs, with the suffixes ``_a`` and ``_b``."""
+        return self.attach(self.attach(pairs, suffix="_a"), suffix="_b")
+
+    def select(self, *columns: str) -> "Dimension":
+        """The same table with only some columns, among them the key."""
+        narrowed = copy.copy(self)
+        narrowed.table = self.table.select(*columns)
+        return narrowed
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -87,6 +98,7 @@ class TiledJoin:
     """Like ``grid_join``, for many keys of which only some are crowded.
 
     A first pass counts both sides per key, and each crowded key gets a grid that fits its counts.
+    So both sides are read twice; materialize one that is costly to compute.
 
     Attributes:
         fan_out: Pairs with equal keys per input row, for callers that can choose other keys.

@@ -21,38 +21,22 @@ from boxmine.functions.boxes import (
     turned,
 )
 from boxmine.functions.scores import exceeds, similarity
-from boxmine.functions.sql import exprs, once
+from boxmine.functions.sql import once
 from boxmine.functions.sweep import Goal
+from boxmine.operators.checkpoints import materialize
+from boxmine.operators.comparisons import BOTH_SOLID, SHAPES, Comparisons, requested_models
 from boxmine.operators.geometry import model_hulls
-from boxmine.operators.joins import Dimension, lookup
-from boxmine.operators.search import overlap_needed, search_placements
+from boxmine.operators.joins import Dimension, TiledJoin, lookup
+from boxmine.operators.search import overlap_needed
 from boxmine.operators.shapes import model_shapes, with_shape, with_volume
 from boxmine.rules import DEFAULT_RULE, MatchRule
-from boxmine.session import task_count
 
 PLACEMENT = ("turn", "dx", "dy", "dz")
 
-_SHAPES = ["shape_a", "shape_b"]
-_BOTH_SOLID = "volume_a > 0 AND volume_b > 0"
-
 
 def attach_both(pairs: DataFrame, per_model: DataFrame) -> DataFrame:
     """Add the columns of a table keyed by ``model_id`` for both models, as ``*_a`` and ``*_b``."""
-    table = Dimension(per_model.withColumnRenamed("model_id", "id"), ["id"])
-    return table.attach(table.attach(pairs, suffix="_a"), suffix="_b")
-
-
-def with_shapes(pairs: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``shape``, ``boxes`` and ``volume`` of both models."""
-    return attach_both(pairs, with_volume(model_shapes(models).drop("key_value")))
-
-
-def with_best_placement(
-    paired: DataFrame, rule: MatchRule = DEFAULT_RULE, goal: Goal = Goal.BEST
-) -> DataFrame:
-    """Swap the boxes of pairs of shapes for their best placement, searching each pair only once."""
-    found = search_placements(_distinct_work(paired), _SHAPES, rule, goal)
-    return lookup(paired.drop("boxes_a", "boxes_b"), found, _SHAPES)
+    return Dimension(per_model.withColumnRenamed("model_id", "id"), ["id"]).attach_both(pairs)
 
 
 def align_pairs(pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
@@ -64,7 +48,7 @@ def align_pairs(pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT_R
     corner = [f"hull_b.{axis}0" for axis in AXES]
     at_origin = shifted("hull_b", *(f"-{value}" for value in corner))
     return (
-        attach_both(pairs, model_hulls(models))
+        attach_both(pairs, model_hulls(requested_models(pairs, models)))
         .selectExpr("*", f"{at_origin} AS own", f"explode({_array(rule.turns)}) AS turn")
         .selectExpr("*", f"{turned('own', 'turn')} AS spun")
         .selectExpr(
@@ -99,9 +83,9 @@ def grid_sizes(aligned: DataFrame, steps: tuple[int, ...] = DEFAULT_RULE.steps)
 def placement_scores(placements: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``overlap_mm3`` and ``score`` to pairs that each give a placement, on the grid or not."""
     overlap = total_overlap("boxes_a", placed("boxes_b", *PLACEMENT))
-    shapes = with_volume(model_shapes(models).select("model_id", "boxes"))
+    shapes = model_shapes(requested_models(placements, models)).select("model_id", "boxes")
     return (
-        attach_both(placements.dropna(subset=PLACEMENT), shapes)
+        attach_both(placements.dropna(subset=PLACEMENT), with_volume(shapes))
         .selectExpr("*", once(overlap, "overlap_mm3"))
         .selectExpr(*placements.columns, "overlap_mm3", f"{similarity()} AS score")
     )
@@ -111,7 +95,7 @@ def pair_similarity(
     pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """Add both volumes, the greatest overlap over all grid placements, and ``similarity``."""
-    return with_best_placement(with_shapes(pairs, models), rule).selectExpr(
+    return Comparisons.of(pairs, models).with_best_placement(rule).selectExpr(
         *pairs.columns,
         "volume_a AS volume_a_mm3",
         "volume_b AS volume_b_mm3",
@@ -128,8 +112,7 @@ def best_placements(
     ``Goal.GOOD`` settles for hill climbing: the score is exact for the placement it finds, but
     that may not be the best one.
     """
-    solid = with_shapes(pairs, models).where(_BOTH_SOLID)
-    return with_best_placement(solid, rule, goal).selectExpr(
+    return Comparisons.of(pairs, models, BOTH_SOLID).with_best_placement(rule, goal).selectExpr(
         *pairs.columns, *PLACEMENT, "overlap_mm3", f"{similarity()} AS score"
     )
 
@@ -138,14 +121,14 @@ def matching_placements(
     pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """One row for every grid placement of each pair whose score passes the threshold."""
-    work = with_shapes(pairs, models).where(_BOTH_SOLID)
-    work = work.repartition(task_count(pairs.sparkSession), *pairs.columns)
-    keep = [*pairs.columns, "volume_a", "volume_b"]
-    return (
-        search_placements(work, keep, rule, Goal.ALL, overlap_needed(rule.threshold))
+    paired, keep = Comparisons.of(pairs, models, BOTH_SOLID), [*SHAPES, "volume_a", "volume_b"]
+    found = materialize(
+        paired.search(paired.shape_pairs(), keep, rule, Goal.ALL, overlap_needed(rule.threshold))
         .where(exceeds(rule.threshold))
-        .selectExpr(*pairs.columns, *PLACEMENT, "overlap_mm3", f"{similarity()} AS score")
+        .selectExpr(*SHAPES, *PLACEMENT, "overlap_mm3", f"{similarity()} AS score")
     )
+    requests = paired.rows.select(*SHAPES, *pairs.columns)
+    return TiledJoin(requests, found, SHAPES).rows().drop(*SHAPES)
 
 
 def similar_pairs(pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
@@ -154,11 +137,11 @@ def similar_pairs(pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT
     The grid starts from B's extent, so the two orders of a pair can score differently.
     """
     wanted = pairs.where("id_a != id_b").groupBy("id_a", "id_b").count()
-    paired = with_shapes(wanted, models)
-    keep = [*_SHAPES, "volume_a", "volume_b"]
+    paired = Comparisons.of(wanted, models)
+    keep = [*SHAPES, "volume_a", "volume_b"]
     swapped = (
-        search_placements(
-            _distinct_work(paired),
+        paired.search(
+            paired.shape_pairs(),
             [*keep, "boxes_a", "boxes_b"],
             rule,
             target=overlap_needed(rule.threshold),
@@ -166,31 +149,31 @@ def similar_pairs(pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT
         .where(exceeds(rule.threshold))
         .selectExpr(*keep, "overlap_mm3 AS forward", "boxes_b AS boxes_a", "boxes_a AS boxes_b")
     )
-    scores = search_placements(swapped, [*keep, "forward"], rule).selectExpr(
-        *_SHAPES,
+    scores = paired.search(swapped, [*keep, "forward"], rule).selectExpr(
+        *SHAPES,
         f"{similarity('forward')} AS similarity",
         f"{similarity()} AS reverse_similarity",
         f"{exceeds(rule.threshold)} AS mutual",
     )
-    requests = paired.selectExpr("id_a", "id_b", "count AS n_requests", *_SHAPES)
-    return lookup(requests, scores, _SHAPES).drop(*_SHAPES)
+    requests = paired.rows.selectExpr("id_a", "id_b", "count AS n_requests", *SHAPES)
+    return lookup(requests, scores, SHAPES).drop(*SHAPES)
 
 
 def pair_similarity_gridless(
     pairs: DataFrame, models: DataFrame, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """Score pairs over all whole-millimetre shifts, and flag matches that the grid ``missed``."""
-    paired = with_shapes(pairs, models)
-    keep = [*_SHAPES, "boxes_a", "boxes_b"]
-    on_grid = search_placements(_distinct_work(paired), keep, rule)
-    free = search_placements(
+    paired = Comparisons.of(pairs, models)
+    keep = [*SHAPES, "boxes_a", "boxes_b"]
+    on_grid = paired.search(paired.shape_pairs(), keep, rule)
+    free = paired.search(
         on_grid.selectExpr(*keep, "overlap_mm3 AS on_grid"),
-        [*_SHAPES, "on_grid"],
+        [*SHAPES, "on_grid"],
         replace(rule, steps=(1, 1, 1)),
         target="on_grid",
     )
     return (
-        lookup(paired.drop("boxes_a", "boxes_b"), free.drop(*PLACEMENT), _SHAPES, "left")
+        lookup(paired.rows, free.drop(*PLACEMENT), SHAPES, "left")
         .fillna(0, ["on_grid", "overlap_mm3"])
         .selectExpr(
             *pairs.columns,
@@ -211,12 +194,15 @@ def pair_component_matches(
         RootNode.ChildNode.Name.name,
         (i, name) -> IF(i IS NULL, NULL, struct(i AS box_no, name AS name))))"""
     described = with_shape(
-        models, "_id AS model_id", f"{boxes_of('RootNode')} AS stored", f"{labels} AS labels"
+        requested_models(pairs, models),
+        "_id AS model_id",
+        f"{boxes_of('RootNode')} AS stored",
+        f"{labels} AS labels",
     )
-    paired = attach_both(pairs, with_volume(described.dropDuplicates(["model_id"])))
+    paired = Comparisons(pairs, described.dropDuplicates(["model_id"]), BOTH_SOLID)
     target = (f"array_min(stored_a.{axis}0) + d{axis}" for axis in AXES)
     return (
-        with_best_placement(paired.where(_BOTH_SOLID), rule)
+        paired.with_best_placement(rule)
         .selectExpr("*", once(placed("stored_b", "turn", *target), "laid"))
         .selectExpr("*", "inline(arrays_zip(stored_a, labels_a)) AS (own, label)")
         .selectExpr("*", once(f"transform(laid, box -> {shared_volume('own', 'box')})", "shares"))
@@ -232,14 +218,5 @@ def pair_component_matches(
     )
 
 
-def _distinct_work(paired: DataFrame) -> DataFrame:
-    """Each pair of shapes once, spread evenly however skewed the requests are.
-
-    Spark would skip a second shuffle on the same columns, and merge the first one's partitions.
-    """
-    lots = exprs(f"xxhash64({', '.join(_SHAPES)})")
-    return paired.dropDuplicates(_SHAPES).repartition(task_count(paired.sparkSession), *lots)
-
-
 def _array(values: tuple[int, ...]) -> str:
     return f"array({', '.join(map(str, values))})"

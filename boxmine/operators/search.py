@@ -1,6 +1,7 @@
 """The placement search over a table of pairs."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from boxmine.functions import sweep
-from boxmine.functions.boxes import packed
+from boxmine.functions.boxes import packed, turned
+from boxmine.functions.sql import exprs
 from boxmine.functions.sweep import Goal, sweep_batch
+from boxmine.operators.checkpoints import materialize
 from boxmine.rules import DEFAULT_RULE, MatchRule
+from boxmine.session import task_count
 
 # The sweep travels with the tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sweep)
@@ -44,6 +48,48 @@ def search_placements(
     return search_packed(both, keep, rule, goal, target)
 
 
+def search_in_lanes(
+    pairs: DataFrame, keep: Sequence[str], rule: MatchRule, goal: Goal, target: str | None
+) -> DataFrame:
+    """``search_placements`` for large pairs, which ``keep`` identifies, by several tasks each.
+
+    Each turn is first climbed by itself, which gives an overlap to beat. Then the shifts along x of
+    each turn are dealt to ``n_lanes`` searches. Ties are settled as in a single one.
+    """
+    unturned = replace(rule, turns=(0,))
+
+    def searched(parts: DataFrame, aim: Goal, least: str | None) -> DataFrame:
+        spread = parts.repartition(task_count(pairs.sparkSession))
+        return search_packed(spread, ["pair", "own_turn"], unturned, aim, least).selectExpr(
+            "pair", "IF(overlap_mm3 > 0, own_turn, 0) AS turn", "dx", "dy", "dz", "overlap_mm3"
+        )
+
+    def best(found: DataFrame) -> DataFrame:
+        first = "min_by(struct(* EXCEPT (pair)), struct(-overlap_mm3, turn, dx, dy, dz)) AS best"
+        return found.groupBy("pair").agg(*exprs(first)).select("pair", "best.*")
+
+    moving = packed(f"transform(boxes_b, box -> {turned('box', 'own_turn')})")
+    turns = pairs.selectExpr(
+        "*", f"explode(array({', '.join(map(str, rule.turns))})) AS own_turn"
+    ).selectExpr(
+        f"struct({', '.join(keep)}) AS pair",
+        "own_turn",
+        "n_lanes",
+        f"{packed('boxes_a')} AS fixed",
+        f"{moving} AS moving",
+        f"bigint({target or 0}) AS wanted",
+    )
+    lanes = turns.selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
+    if goal is Goal.ALL:
+        found = searched(lanes, goal, target and "wanted")
+    else:
+        found = materialize(best(searched(turns, Goal.GOOD, target and "wanted")))
+    if goal is Goal.BEST:
+        lanes = lanes.join(found.select("pair", "overlap_mm3"), "pair", "left")
+        found = best(found.union(searched(lanes, goal, "greatest(wanted, overlap_mm3)")))
+    return found.selectExpr("pair.*", "* EXCEPT (pair)")
+
+
 def search_packed(
     pairs: DataFrame,
     keep: Sequence[str],
@@ -51,15 +97,20 @@ def search_packed(
     goal: Goal = Goal.BEST,
     target: str | None = None,
 ) -> DataFrame:
-    """``search_placements`` for boxes that are already packed into ``fixed`` and ``moving``."""
+    """``search_placements`` for boxes that are already packed into ``fixed`` and ``moving``.
+
+    Rows with a ``lane`` search only that one of their ``n_lanes``.
+    """
     keep, turns, steps, keeps_all = list(keep), rule.turns, rule.steps, target is None
-    work = pairs.selectExpr(*keep, "fixed", "moving", f"bigint({target or 0}) AS _target")
+    lane = ["lane", "n_lanes"] if "lane" in pairs.columns else []
+    work = pairs.selectExpr(*keep, *lane, "fixed", "moving", f"bigint({target or 0}) AS _target")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fixed, moving, targets = batch["fixed"], batch["moving"], batch["_target"].to_numpy()
             missed = np.ones(len(batch), bool)
-            for found in sweep_batch(fixed, moving, targets, turns, steps, goal):
+            lanes = np.array([batch[name] for name in lane]) if lane else None
+            for found in sweep_batch(fixed, moving, targets, turns, steps, goal, lanes):
                 missed[found[0]] = False
                 yield as_rows(batch, found)
             if keeps_all and missed.any():
