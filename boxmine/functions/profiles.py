@@ -21,6 +21,10 @@ from boxmine.functions.sql import let, struct_of
 LAYERS = 8
 
 _FIELDS = ["volume", "clash", "depth", *(f"{axis}{i}" for axis in AXES for i in range(LAYERS))]
+_TYPES = dict.fromkeys(_FIELDS, "double") | {"volume": "bigint", "depth": "int"}
+
+PROFILE_TYPE = f"struct<{', '.join(map(': '.join, _TYPES.items()))}>"
+SLABS_TYPE = "array<struct<length: bigint, area: double>>"
 
 
 def profile(boxes: str, volume: str) -> str:
@@ -48,16 +52,21 @@ def could_overlap(a: str, b: str, target: str) -> str:
 
     Both volumes together are twice the common material plus the differences between the layers.
     """
-
-    def difference(axis_a: str, axis_b: str) -> str:
-        return " + ".join(f"abs({a}.{axis_a}{i} - {b}.{axis_b}{i})" for i in range(LAYERS))
-
     depth = f"greatest({a}.depth, {b}.depth)"
     needed = f"greatest({target} - {a}.clash - {b}.clash, {target} / {depth})"
-    lengthwise = f"greatest({difference('x', 'x')}, {difference('y', 'y')})"
-    crosswise = f"greatest({difference('x', 'y')}, {difference('y', 'x')})"
     allowed = f"(1 + 1E-9) * (0D + {a}.volume + {b}.volume) - 2 * {needed}"
-    return f"{difference('z', 'z')} <= {allowed} AND least({lengthwise}, {crosswise}) <= {allowed}"
+    return " AND ".join(f"{difference} <= {allowed}" for difference in _differences(a, b))
+
+
+def likeness(a: str, b: str) -> str:
+    """A guess at the similarity of two profiles, not a bound: clashes raise it in proportion."""
+    sides = "pair.a", "pair.b"
+    difference = f"greatest({', '.join(_differences(*sides))})"
+    common = f"(0D + pair.a.volume + pair.b.volume - {difference}) / 2"
+    densities = " * ".join(f"(1 + 2 * {x}.clash / {x}.volume) / {x}.volume" for x in sides)
+    # Were the fields picked outside a lambda, Catalyst would restate the join's condition for
+    # every subset of them.
+    return let("pair", struct_of({"a": a, "b": b}), f"{common} * sqrt({densities})")
 
 
 def match_range(shape: str, threshold: float) -> tuple[str, str]:
@@ -75,6 +84,36 @@ def match_range(shape: str, threshold: float) -> tuple[str, str]:
     )
 
 
+def area_range(shape: str, floors: str, threshold: float) -> tuple[str, str]:
+    """Two areas from a profile and its ``slabs`` across z; those of similar shapes intersect.
+
+    Whatever the area ``c``, the common material is at most A's volume in cross-sections beyond
+    ``c`` plus B's volume within ``c``. The range leaves out equal tails of the volume, so shapes
+    with disjoint ranges overlap by at most one tail and the clash of each. Tail and clash together
+    are kept under ``t / 2`` of the volume, and so small that they miss the threshold ``t`` even
+    beside the smallest possible partner, whose volume is the shape's own over ``lead`` squared.
+    """
+    t, clash_share = f"{min(threshold, 1)}D", f"({shape}.clash / {shape}.volume)"
+    slack = f"greatest({t} - {clash_share} * {shape}.depth / {t}, 1E-9)"
+    lead = f"greatest(least({shape}.depth / {t}, (1 + {t} / 2) / {slack}), 1)"
+    tail = f"(({t} - {t} / 2 / {lead}) / {lead} - {clash_share} - 1E-6)"
+
+    def area_holding(share: str) -> str:
+        """The area ``c`` at which cross-sections cut down to ``c`` keep a share of the volume."""
+        narrower = "IF(slab.area < least.area, slab.length * slab.area, 0D)"
+        kept, height = (
+            f"aggregate({floors}, 0D, (total, slab) -> total + {term})"
+            for term in (narrower, "IF(slab.area < least.area, 0, slab.length)")
+        )
+        cut = f"({share} * {shape}.volume - {kept}) / {height}"
+        return f"array_max(transform({floors}, least -> {cut}))"
+
+    return (
+        f"IF({tail} > 0, {area_holding(tail)}, 0)",
+        f"IF({tail} > 0, {area_holding(f'(1 - {tail})')}, double('Infinity'))",
+    )
+
+
 def cover_ranges(draft: str, shape: str, share: float) -> list[tuple[str, str]]:
     """Like ``match_range``, for a draft and a shape that must overlap a share of the draft."""
     needed = f"{share}D * {draft}.volume"
@@ -89,22 +128,37 @@ def clash_volume(boxes: str) -> str:
     return f"aggregate(transform({boxes}, (a, i) -> {earlier}), 0D, (total, part) -> total + part)"
 
 
-def _depth_limit(boxes: str) -> str:
-    """A number that the count of boxes covering any one point cannot exceed."""
-    return f"array_max(transform({boxes}, a -> size(filter({boxes}, b -> {overlaps('a', 'b')}))))"
-
-
-def _layer_volumes(boxes: str, axis: str) -> str:
-    """An array with the volume in each layer, for cuts across ``axis``. Needs a solid box."""
+def slabs(boxes: str, axis: str) -> str:
+    """The ``length`` and cross-section ``area`` of a solid shape's stretches along ``axis``."""
     face = " * ".join(f"double({edge('box', other)})" for other in AXES if other != axis)
     is_cut = f"box.{axis}0 < cuts[i] AND cuts[i] <= box.{axis}1"
     area = f"aggregate({boxes}, 0D, (area, box) -> area + IF({is_cut}, {face}, 0D))"
     slab = f"named_struct('length', cuts[i] - cuts[i - 1], 'area', {area})"
-    slabs = let(
+    return let(
         "cuts",
         f"sort_array(array_union({boxes}.{axis}0, {boxes}.{axis}1))",
         f"filter(transform(sequence(1, size(cuts) - 1), i -> {slab}), slab -> slab.area > 0)",
     )
+
+
+def _differences(a: str, b: str) -> tuple[str, str]:
+    """How much two profiles' layers differ across z, and across x or y in the better turn."""
+
+    def difference(axis_a: str, axis_b: str) -> str:
+        return " + ".join(f"abs({a}.{axis_a}{i} - {b}.{axis_b}{i})" for i in range(LAYERS))
+
+    lengthwise = f"greatest({difference('x', 'x')}, {difference('y', 'y')})"
+    crosswise = f"greatest({difference('x', 'y')}, {difference('y', 'x')})"
+    return difference("z", "z"), f"least({lengthwise}, {crosswise})"
+
+
+def _depth_limit(boxes: str) -> str:
+    """A number that the count of boxes covering any one point cannot exceed."""
+    return f"array_max(transform({boxes}, a -> size(filter({boxes}, b -> {overlaps('a', 'b')}))))"
+
+
+def _layer_volumes(boxes: str, axis: str) -> str:
+    """An array with the volume in each layer, for cuts across ``axis``. Needs a solid box."""
     # The layer's highest stretch below the area, plus the geometric series of its lower ones.
     in_layer = let(
         "base",
@@ -112,4 +166,5 @@ def _layer_volumes(boxes: str, axis: str) -> str:
         f"least(slab.area - base, base) + base / {2**LAYERS - 1}",
     )
     volume = f"aggregate(slabs, 0D, (total, slab) -> total + slab.length * {in_layer})"
-    return let("slabs", slabs, f"transform(sequence(0, {LAYERS - 1}), layer -> {volume})")
+    layers = f"transform(sequence(0, {LAYERS - 1}), layer -> {volume})"
+    return let("slabs", slabs(boxes, axis), layers)

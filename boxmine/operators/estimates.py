@@ -1,70 +1,139 @@
 """Cheaper versions of the all-pairs search, for when a small error is acceptable."""
 
+import math
+from collections.abc import Mapping
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 
+from boxmine.functions.profiles import likeness
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.joins import lookup
-from boxmine.operators.matching import Profiles, similar_shapes
-from boxmine.operators.weights import PARTNERS, ShapeGraph, similar_shape_pairs
+from boxmine.operators.matching import Candidates, Profiles, meetings, similar_shapes
+from boxmine.operators.shapes import collection_shapes
+from boxmine.operators.weights import PARTNERS, ShapeGraph
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
+# The share of the pairs above each similarity that may be missed.
+ALLOWED_MISSES = MappingProxyType({0: 0.1, 0.95: 0.05})
+
+# One candidate in this many is searched whatever it promises.
+PILOT_THINNING = 6
+PROMISE_STEPS = 400
+
+# The misses seen in the pilot stay this many standard deviations below those allowed.
+SAFETY_DEVIATIONS = 3
+
 # Each sample of partners is this many times as dense as the one before.
 SAMPLE_GROWTH = 8
 
+# A sample may have missed this many rare partners by chance; without any it would look exact.
+UNSEEN_PARTNERS = 3
+
 
 def approx_similar_shape_pairs(
-    models: DataFrame, rule: MatchRule = DEFAULT_RULE, margin: float = 0.02
+    models: DataFrame,
+    rule: MatchRule = DEFAULT_RULE,
+    misses: Mapping[float, float] = ALLOWED_MISSES,
 ) -> DataFrame:
     """Most pairs of different similar shapes, each with its exact similarity.
 
-    Near misses are the costliest pairs to rule out, so pairs whose upper bound clears the threshold
-    by less than ``margin`` are not searched. Every pair that scores that much above it is found.
+    A pilot search shows how the true pairs are spread over what their profiles promise. Of the
+    other candidates, the least promising are skipped, as many as keeps the share of missed pairs
+    within ``misses``. Where the pilot is too small to tell, nothing is skipped.
     """
-    found = similar_shape_pairs(models, rule, margin).where("shape_a != shape_b")
-    return found.select("shape_a", "shape_b", "similarity")
+    found, open_pairs = pilot_search(models, rule, misses)
+    pairs = found.unionByName(_different(open_pairs))
+    return pairs.selectExpr("shape_id_a AS shape_a", "shape_id_b AS shape_b", "similarity")
 
 
-def approx_model_weights(
-    graph: ShapeGraph, error: float = 0.04, first_sample: int = 1000
-) -> DataFrame:
+def pilot_search(
+    models: DataFrame,
+    rule: MatchRule = DEFAULT_RULE,
+    misses: Mapping[float, float] = ALLOWED_MISSES,
+) -> tuple[DataFrame, Candidates]:
+    """The true pairs in a sample of the candidates, and the others that are worth searching."""
+    promise = f"int({PROMISE_STEPS} * least({likeness('a', 'b')}, 1))"
+    candidates = (
+        meetings(collection_shapes(models).drop("shape", "n_models"), rule=rule)
+        .hopeful()
+        .with_column("lot", "xxhash64(fixed, moving)")
+        .with_column("promise", promise)
+    )
+    in_pilot = f"pmod(lot, {PILOT_THINNING}) = 0"
+    found = stage(_different(candidates.where(in_pilot)))
+    least = min(_least_promise(found.where(f"similarity > {s}"), n) for s, n in misses.items())
+    return found, candidates.where(f"NOT {in_pilot} AND promise >= {least}")
+
+
+def approx_model_weights(graph: ShapeGraph, error: float = 0.04) -> DataFrame:
     """Estimate every model's weight, with a relative standard error of at most ``error``.
 
-    Shapes are compared with a sample of about ``first_sample`` rare shapes and all frequent ones,
-    and each partner found counts for the inverse of its chance to be drawn. Shapes with many
-    partners, which make the full search quadratic, are settled by that. The others go on to denser
-    samples, the last of which is the whole collection. Samples depend on the shapes alone.
+    Shapes are compared with ever denser samples of partners, in which frequent shapes come first,
+    and each partner found counts for the inverse of its chance to be drawn. A shape drops out once
+    its estimate is precise enough. Those with many partners, which make the full search quadratic,
+    do so early; those with few go on until the sample is the whole collection. Each sample contains
+    the one before, so no pair is compared twice. Samples depend on the shapes alone.
     """
-    shapes, thinning = Profiles.of(graph.shapes.drop("shape_id")), 1
-    while shapes.count >= first_sample * thinning * SAMPLE_GROWTH:
-        thinning *= SAMPLE_GROWTH
-    unsettled, settled = shapes, []
-    while thinning > 1:
-        # Three unseen partners are allowed for, or a sample without rare ones would look exact.
-        is_precise = f"sqrt(variance + 3 * pow({thinning}, 2)) <= {error} * estimate"
-        settled.append(stage(_estimates(graph, unsettled, shapes, thinning).where(is_precise)))
-        unsettled = unsettled.subset(lambda rows: rows.join(settled[-1], "shape", "anti"))
-        thinning //= SAMPLE_GROWTH
-    estimates = reduce(DataFrame.union, settled, _estimates(graph, unsettled, shapes, 1))
-    return lookup(graph.members, estimates, ["shape"], "left").selectExpr(
+    shapes = Profiles.of(graph.shapes.drop("shape_id"))
+    unsettled, tallies, settled, drawn_before = shapes, None, [], "false"
+    for thinning in _useful_thinnings(graph.n_models, error):
+        drawn = f"pmod(hash(shape), {2**30}) / {2**30} * {thinning} < n_models"
+        added = shapes.subset(lambda rows: rows.where(f"{drawn} AND NOT {drawn_before}"))
+        found = _partner_tallies(similar_shapes(unsettled, added, graph.rule))
+        if tallies is not None:
+            found = found.unionByName(tallies.join(settled[-1], "shape", "anti"))
+        tallies, drawn_before = stage(found), drawn
+        estimates = _estimates(tallies, thinning)
+        if thinning > 1:
+            doubt = f"sqrt(variance + {UNSEEN_PARTNERS} * pow({thinning}, 2))"
+            estimates = stage(estimates.where(f"{doubt} <= {error} * estimate"))
+            unsettled = unsettled.subset(lambda rows: rows.join(estimates, "shape", "anti"))
+        settled.append(estimates)
+    return lookup(graph.members, reduce(DataFrame.union, settled), ["shape"], "left").selectExpr(
         "model_id", "key_value", "coalesce(bigint(round(estimate)), 0) AS est_weight"
     )
 
 
-def _estimates(graph: ShapeGraph, wanted: Profiles, shapes: Profiles, thinning: int) -> DataFrame:
-    """Horvitz-Thompson estimates from partners drawn with the chance ``n_models / thinning``."""
-    if thinning > 1:
-        shapes = shapes.subset(lambda rows: rows.where(f"pmod(hash(shape), {thinning}) < n_models"))
-    chance = f"least(n_models_b / {thinning}, 1)"
-    return (
-        similar_shapes(wanted, shapes, graph.rule)
-        .groupBy(*exprs("shape_a AS shape"))
-        .agg(
-            *exprs(
-                f"sum({PARTNERS} / {chance}) AS estimate",
-                f"sum(pow({PARTNERS} / {chance}, 2) * (1 - {chance})) AS variance",
-            )
+def _different(candidates: Candidates) -> DataFrame:
+    return candidates.similar().where("shape_id_a != shape_id_b")
+
+
+def _least_promise(pilot: DataFrame, share: float) -> int:
+    """The greatest promise below which safely less than ``share`` of the true pairs lie.
+
+    Turned twins are drawn together, so the variance goes by the squares of their numbers.
+    """
+    draws = pilot.groupBy("promise", "lot").count()
+    steps = draws.groupBy("promise").agg(*exprs("sum(count) AS n", "sum(count * count) AS squares"))
+    promise, n, squares = (column.to_numpy() for column in steps.toArrow().sort_by("promise"))
+    deviation = math.sqrt(share * (1 - share) * squares.sum())
+    allowed = share * n.sum() - SAFETY_DEVIATIONS * deviation
+    return int(promise[n.cumsum() - n < allowed].max(initial=0))
+
+
+def _useful_thinnings(n_models: int, error: float) -> list[int]:
+    """From sparse to whole. A sparser sample could not settle even a weight of ``n_models``."""
+    thinnings = [1]
+    while math.sqrt(UNSEEN_PARTNERS) * thinnings[0] * SAMPLE_GROWTH <= error * n_models:
+        thinnings.insert(0, thinnings[0] * SAMPLE_GROWTH)
+    return thinnings
+
+
+def _partner_tallies(links: DataFrame) -> DataFrame:
+    """Each shape's partners, summed by the frequency of their shapes, which sets their chance."""
+    sums = exprs(f"sum({PARTNERS}) AS total", f"sum(pow({PARTNERS}, 2)) AS squares")
+    return links.groupBy(*exprs("shape_a AS shape", "n_models_b AS frequency")).agg(*sums)
+
+
+def _estimates(tallies: DataFrame, thinning: int) -> DataFrame:
+    """Horvitz-Thompson estimates from partners drawn with the chance ``frequency / thinning``."""
+    chance = f"least(frequency / {thinning}, 1)"
+    return tallies.groupBy("shape").agg(
+        *exprs(
+            f"round(sum(total / {chance}), 6) AS estimate",
+            f"sum(squares * (1 - {chance}) / pow({chance}, 2)) AS variance",
         )
     )

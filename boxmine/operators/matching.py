@@ -3,8 +3,8 @@
 Four steps narrow the work down, and none of them can lose a match:
 
 1. B is tried in every turn, so shapes that are turned copies of each other play B as one.
-2. Each shape has a range of volumes within which a match is possible. Shapes meet in an equi-join
-   on narrow volume bands, and every band is cut into tiles that different tasks work on.
+2. Each shape has a range of volumes and a range of floor areas within which a match is possible.
+   Shapes meet in an equi-join on bands of both, which are cut into tiles for different tasks.
 3. Inside that join, the shapes' cross-section profiles must leave room for enough overlap.
 4. The survivors stream into the placement search in the same stage, so no pair is ever shuffled.
 
@@ -12,28 +12,55 @@ Four steps narrow the work down, and none of them can lose a match:
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from boxmine.functions import profiles
 from boxmine.functions.boxes import packed, poses
-from boxmine.functions.profiles import could_overlap, cover_ranges, match_range, never_null, profile
+from boxmine.functions.profiles import could_overlap, never_null
 from boxmine.functions.scores import exceeds, similarity
-from boxmine.functions.sql import exprs
-from boxmine.operators.checkpoints import counted
+from boxmine.functions.sql import exprs, let, once
+from boxmine.operators.checkpoints import materialize, observed
 from boxmine.operators.joins import TiledJoin, grid_join
 from boxmine.operators.search import overlap_needed, search_packed
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
-BANDS_PER_DOUBLING = 4
+VOLUME_BANDS_PER_DOUBLING = 4
+
+# A shape is copied into every band of its range, which pays only where it saves many comparisons.
+SHAPES_PER_AREA_BAND = 600
+MOST_AREA_BANDS = 24
+
+PROFILE_COLUMNS = {
+    "volume": "bigint",
+    "_profile": profiles.PROFILE_TYPE,
+    "_floors": profiles.SLABS_TYPE,
+    "_boxes": "binary",
+    "_any_turn": "binary",
+}
+
+_AREA_BITS = "log2(_floors[0].area / 2)"
+_MEASURES = (
+    "count(*) AS count",
+    f"coalesce(avg({_AREA_BITS}), 0D) AS area_bits",
+    f"coalesce(stddev_pop({_AREA_BITS}), 0D) AS area_spread",
+)
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """Solid shapes made ready for the join. Keep one to use the same shapes in several joins."""
+    """Solid shapes made ready for the join. Keep one to use the same shapes in several joins.
+
+    Attributes:
+        area_bits, area_spread: Where on the scale of doublings their floor areas usually lie.
+    """
 
     rows: DataFrame
     count: int
+    area_bits: float
+    area_spread: float
 
     @classmethod
     def of(cls, shapes: "DataFrame | Profiles") -> "Profiles":
@@ -42,38 +69,99 @@ class Profiles:
             return shapes
         measured = shapes.where("volume > 0").selectExpr(
             "* EXCEPT (boxes)",
-            f"{profile('boxes', 'volume')} AS _profile",
+            f"{profiles.profile('boxes', 'volume')} AS _profile",
+            f"{profiles.slabs('boxes', 'z')} AS _floors",
             f"{packed('boxes')} AS _boxes",
             f"{packed(f'array_min({poses("boxes")})')} AS _any_turn",
         )
-        return cls(*counted(measured))
+        return cls._computed(measured)
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> "Profiles":
+        """Shapes that already have the ``PROFILE_COLUMNS``, read in place."""
+        return cls(rows, *rows.agg(*exprs(*_MEASURES)).first())
 
     def subset(self, choose: Callable[[DataFrame], DataFrame]) -> "Profiles":
         """The shapes that a filter or a join on ``rows`` leaves, with any columns it adds."""
-        return Profiles(*counted(choose(self.rows)))
+        return self._computed(choose(self.rows))
+
+    def union(self, other: "Profiles") -> "Profiles":
+        """These shapes and different ones."""
+        larger = max(self, other, key=lambda side: side.count)
+        rows = self.rows.unionByName(other.rows)
+        return replace(larger, rows=rows, count=self.count + other.count)
 
     def labels(self, within: Sequence[str] = ()) -> list[str]:
         """The caller's own columns, which the join hands back with a suffix."""
         return [name for name in self.rows.columns if name[0] != "_" and name not in within]
 
+    @classmethod
+    def _computed(cls, rows: DataFrame) -> "Profiles":
+        rows, totals = observed(rows, *_MEASURES)
+        return cls(materialize(rows), **totals.get)
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """Pairs of shapes on their way from the join to the search.
+
+    Attributes:
+        pairs: Rows with the profiles ``a`` and ``b``. One stands for all turned twins of its B.
+    """
+
+    pairs: DataFrame
+    rule: MatchRule
+    _carried: list[str]
+    _columns: list[str]
+
+    def where(self, condition: str) -> "Candidates":
+        """Those that pass a test."""
+        return replace(self, pairs=self.pairs.where(condition))
+
+    def with_column(self, name: str, value: str) -> "Candidates":
+        """The same with one more column, which is computed after the join and handed back."""
+        pairs = self.pairs.selectExpr("*", once(value, name))
+        return Candidates(pairs, self.rule, [*self._carried, name], [*self._columns, name])
+
+    def hopeful(self) -> "Candidates":
+        """Those whose profiles leave room for passing the rule."""
+        differ = "a.volume != b.volume" if self.rule.exclude == "equal_volume" else "true"
+        return self.where(f"{differ} AND {could_overlap('a', 'b', self._needed)}")
+
+    def listed(self) -> DataFrame:
+        """One row per pair, unsearched."""
+        return self.pairs.selectExpr("*", "explode(twins) AS twin").selectExpr(*self._columns)
+
+    def searched(self, target: str) -> DataFrame:
+        """The pairs whose best ``overlap_mm3`` reaches the target."""
+        found = search_packed(self.pairs, self._carried, self.rule, target=target)
+        return found.selectExpr("*", "explode(twins) AS twin").selectExpr(
+            *self._columns, "overlap_mm3"
+        )
+
+    def similar(self) -> DataFrame:
+        """The pairs that pass the threshold, with ``overlap_mm3`` and ``similarity``."""
+        found = self.searched(self._needed).where(exceeds(self.rule.threshold))
+        return found.selectExpr("*", f"{similarity()} AS similarity")
+
+    @property
+    def _needed(self) -> str:
+        return overlap_needed(self.rule.threshold, "a.volume", "b.volume")
+
 
 def similar_shapes(
     shapes: DataFrame | Profiles,
     others: DataFrame | Profiles | None = None,
     rule: MatchRule = DEFAULT_RULE,
     within: Sequence[str] = (),
-    margin: float = 0,
 ) -> DataFrame:
     """Every ordered pair (A from ``shapes``, B from ``others``) that passes the rule.
 
     ``others`` defaults to ``shapes``, and a shape is then also paired with itself. Only shapes that
     agree on the columns ``within`` are compared. All other columns but the boxes come back with the
-    suffix ``_a`` or ``_b``, next to ``overlap_mm3`` and ``similarity``. With a ``margin``, pairs
-    that pass by less than that may be missed.
+    suffix ``_a`` or ``_b``, next to ``overlap_mm3`` and ``similarity``.
     """
-    candidates = _similar_candidates(shapes, others, rule, within, margin)
-    found = candidates.searched(rule, overlap_needed(rule.threshold, "a.volume", "b.volume"))
-    return found.where(exceeds(rule.threshold)).selectExpr("*", f"{similarity()} AS similarity")
+    return meetings(shapes, others, rule, within).hopeful().similar()
 
 
 def candidate_pairs(
@@ -82,7 +170,24 @@ def candidate_pairs(
     rule: MatchRule = DEFAULT_RULE,
 ) -> DataFrame:
     """The pairs that ``similar_shapes`` has to search: a superset of those that pass."""
-    return _similar_candidates(shapes, others, rule).listed()
+    return meetings(shapes, others, rule).hopeful().listed()
+
+
+def meetings(
+    shapes: DataFrame | Profiles,
+    others: DataFrame | Profiles | None = None,
+    rule: MatchRule = DEFAULT_RULE,
+    within: Sequence[str] = (),
+) -> Candidates:
+    """The pairs that the join's keys bring together, before their profiles are compared."""
+    left = Profiles.of(shapes)
+    right = left if others is None else Profiles.of(others)
+    keys = [_Key(_volume_band, *(profiles.match_range(side, rule.threshold) for side in "ab"))]
+    n_bands = min(min(left.count, right.count) // SHAPES_PER_AREA_BAND, MOST_AREA_BANDS)
+    if n_bands > 1 and rule.threshold > 0:
+        ranges = (profiles.area_range(side, "_floors", rule.threshold) for side in "ab")
+        keys.append(_Key(_area_bands(left, n_bands), *ranges))
+    return _join(left, right, rule, keys, within)
 
 
 def covering_shapes(
@@ -90,95 +195,87 @@ def covering_shapes(
 ) -> DataFrame:
     """Like ``similar_shapes``, but by ``coverage``: the overlap over the draft's volume alone."""
     target = overlap_needed(rule.threshold, "a.volume", "a.volume")
-    candidates = _Candidates(
-        Profiles.of(drafts),
-        Profiles.of(shapes),
-        rule,
-        ranges=cover_ranges("a", "b", rule.threshold),
-        condition=could_overlap("a", "b", target),
-    )
-    found = candidates.searched(rule, target).where(exceeds(rule.threshold, volume_b="volume_a"))
-    return found.selectExpr("*", "overlap_mm3 / volume_a AS coverage")
-
-
-class _Candidates:
-    """Pairs whose volume ranges intersect and whose profiles, ``a`` and ``b``, pass a test."""
-
-    def __init__(
-        self,
-        left: Profiles,
-        right: Profiles,
-        rule: MatchRule,
-        ranges: Sequence[tuple[str, str]],
-        condition: str,
-        within: Sequence[str] = (),
-    ):
-        self._carried = [*within, "own", "twins"]
-        self._columns = [
-            *within,
-            *(f"own.{name} AS {name}_a" for name in left.labels(within)),
-            *(f"twin.{name} AS {name}_b" for name in right.labels(within)),
-        ]
-        own, twin = (f"struct({', '.join(side.labels(within))})" for side in (left, right))
-        fixed = left.rows.selectExpr(
-            *within, "_boxes AS fixed", f"{never_null('_profile')} AS a", f"{own} AS own"
-        ).selectExpr("*", _meeting_places(*ranges[0], is_left=True))
-        # Distinct shapes have at most four twins, so the collected lists stay tiny.
-        twins = f"sort_array(collect_list({twin})) AS twins"
-        pose = "_any_turn" if len(rule.turns) == 4 else "_boxes"
-        moving = (
-            right.rows.groupBy(*within, *exprs(f"{pose} AS moving"))
-            .agg(*exprs(f"{never_null('min(_profile)')} AS b", twins))
-            .selectExpr("*", _meeting_places(*ranges[1], is_left=False))
-        )
-        if within:
-            pairs = TiledJoin(fixed, moving, [*within, "place"]).rows()
+    key = _Key(_volume_band, *profiles.cover_ranges("a", "b", rule.threshold))
+    candidates = _join(Profiles.of(drafts), Profiles.of(shapes), rule, [key])
+    found = candidates.where(could_overlap("a", "b", target)).searched(target)
+    covering = found.where(exceeds(rule.threshold, volume_b="volume_a"))
+    return covering.selectExpr("*", "overlap_mm3 / volume_a AS coverage")
+
+
+class _Key(NamedTuple):
+    """A scale cut into bands, and the range on it of either side's shapes."""
+
+    band: Callable[[str], str]
+    left: tuple[str, str]
+    right: tuple[str, str]
+
+    def places(self, is_left: bool) -> str:
+        """An array of join keys, under exactly one of which two intersecting ranges meet.
+
+        They meet in the band where the later range opens. Each band has a place for the openings of
+        either side; ranges that open in the same band meet at the right side's place.
+        """
+        least, most = self.left if is_left else self.right
+        ends = f"array({self.band(f'{least} * (1 - 1E-9)')}, {self.band(f'{most} * (1 + 1E-9)')})"
+        if is_left:
+            own, visited = "2 * ends[0]", "sequence(2 * ends[0] + 1, 2 * ends[1] + 1, 2)"
         else:
-            sizes = left.count, right.count
-            pairs = grid_join(fixed, moving, ["place"], sizes, deal_by=("fixed", "moving"))
-        self._pairs = pairs.where(condition)
+            own = "2 * ends[0] + 1"
+            visited = "array_remove(sequence(2 * ends[0], 2 * ends[1], 2), 2 * ends[0])"
+        return let("ends", ends, f"array_append({visited}, {own})")
 
-    def listed(self) -> DataFrame:
-        return self._pairs.selectExpr("*", "explode(twins) AS twin").selectExpr(*self._columns)
 
-    def searched(self, rule: MatchRule, target: str) -> DataFrame:
-        found = search_packed(self._pairs, self._carried, rule, target=target)
-        return found.selectExpr("*", "explode(twins) AS twin").selectExpr(
-            *self._columns, "overlap_mm3"
-        )
+def _volume_band(volume: str) -> str:
+    return f"int({VOLUME_BANDS_PER_DOUBLING} * {_bits(volume)})"
 
 
-def _similar_candidates(
-    shapes: DataFrame | Profiles,
-    others: DataFrame | Profiles | None,
-    rule: MatchRule,
-    within: Sequence[str] = (),
-    margin: float = 0,
-) -> _Candidates:
-    left = Profiles.of(shapes)
-    right = left if others is None else Profiles.of(others)
-    threshold = rule.threshold + margin
-    condition = could_overlap("a", "b", overlap_needed(threshold, "a.volume", "b.volume"))
-    if rule.exclude == "equal_volume":
-        condition = f"a.volume != b.volume AND {condition}"
-    ranges = [match_range(side, threshold) for side in ("a", "b")]
-    return _Candidates(left, right, rule, ranges, condition, within)
+def _area_bands(shapes: Profiles, count: int) -> Callable[[str], str]:
+    """Equal bands across the usual areas; the outermost two take in all the others."""
+    width = max(5 * shapes.area_spread / count, 0.25)
 
+    def band(area: str) -> str:
+        position = f"({_bits(area)} - {shapes.area_bits}D) / {width}D + {count / 2}"
+        return f"int(least(greatest({position}, 0), {count - 1}))"
 
-def _meeting_places(least: str, most: str, is_left: bool) -> str:
-    """A select item of join keys, under exactly one of which two intersecting ranges meet.
+    return band
 
-    They meet in the band where the later range opens. Each band has a place for the openings of
-    either side; ranges that open in the same band meet at the right side's place.
-    """
 
-    def band(volume: str) -> str:
-        return f"int({BANDS_PER_DOUBLING} * least(log2(greatest({volume}, 1)), 63))"
+def _bits(size: str) -> str:
+    return f"least(log2(greatest({size}, 1)), 63)"
+
 
-    first, last = band(f"{least} * (1 - 1E-9)"), band(f"{most} * (1 + 1E-9)")
-    if is_left:
-        own, visited = f"2 * {first}", f"sequence(2 * {first} + 1, 2 * {last} + 1, 2)"
+def _join(
+    left: Profiles, right: Profiles, rule: MatchRule, keys: list[_Key], within: Sequence[str] = ()
+) -> Candidates:
+    """The pairs whose ranges reach into a common band on every key."""
+    own, twin = (f"struct({', '.join(side.labels(within))})" for side in (left, right))
+    fixed = left.rows.selectExpr(
+        *within, "_boxes AS fixed", f"{never_null('_profile')} AS a", "_floors", f"{own} AS own"
+    )
+    pose = "_any_turn" if len(rule.turns) == 4 else "_boxes"
+    # Distinct shapes have at most four twins, so the collected lists stay tiny.
+    moving = right.rows.groupBy(*within, *exprs(f"{pose} AS moving")).agg(
+        *exprs(
+            f"{never_null('min(_profile)')} AS b",
+            "first(_floors) AS _floors",
+            f"sort_array(collect_list({twin})) AS twins",
+        )
+    )
+    places = [f"place_{number}" for number in range(len(keys))]
+    for key, place in zip(keys, places):
+        fixed = fixed.selectExpr("*", once(key.places(is_left=True), f"_{place}"))
+        moving = moving.selectExpr("*", once(key.places(is_left=False), f"_{place}"))
+    for place in places:
+        spread = f"* EXCEPT (_{place})", f"explode(_{place}) AS {place}"
+        fixed, moving = fixed.selectExpr(*spread), moving.selectExpr(*spread)
+    fixed, moving = fixed.drop("_floors"), moving.drop("_floors")
+    if within:
+        pairs = TiledJoin(fixed, moving, [*within, *places]).rows()
     else:
-        own = f"2 * {first} + 1"
-        visited = f"array_remove(sequence(2 * {first}, 2 * {last}, 2), 2 * {first})"
-    return f"explode(array_append({visited}, {own})) AS place"
+        pairs = grid_join(fixed, moving, places, (left.count, right.count), ("fixed", "moving"))
+    columns = [
+        *within,
+        *(f"own.{name} AS {name}_a" for name in left.labels(within)),
+        *(f"twin.{name} AS {name}_b" for name in right.labels(within)),
+    ]
+    return Candidates(pairs, rule, [*within, "own", "twins"], columns)

@@ -63,11 +63,9 @@ def model_weights(graph: ShapeGraph) -> DataFrame:
     return lookup(graph.members, shape_weights(graph.links), ["shape"])
 
 
-def similar_shape_pairs(
-    models: DataFrame, rule: MatchRule = DEFAULT_RULE, margin: float = 0
-) -> DataFrame:
+def similar_shape_pairs(models: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Pairs of similar shapes by id, with the number of pairs of models that each stands for."""
-    return similar_shapes(collection_shapes(models), rule=rule, margin=margin).selectExpr(
+    return similar_shapes(collection_shapes(models), rule=rule).selectExpr(
         "shape_id_a AS shape_a",
         "shape_id_b AS shape_b",
         "overlap_mm3",

@@ -63,3 +63,8 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return PlainData(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return PlainData(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

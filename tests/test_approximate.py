@@ -5,11 +5,12 @@ from collections import Counter
 
 import pytest
 
-from boxmine.operators import estimates
-from boxmine.operators.weights import ShapeGraph
+from boxmine.operators import estimates, matching
+from boxmine.operators.weights import ShapeGraph, similar_shape_pairs
 from boxmine.queries import geometry, mining, pairs
+from boxmine.sources.datasets import read_table
 from tests.support import plain_geometry as geo
-from tests.support.builders import frame, root
+from tests.support.builders import frame, root, write_dataset
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import geometry as expected_geometry
 from tests.support.expected import mining as expected_mining
@@ -35,28 +36,72 @@ def test_hill_climbing_comes_close_to_the_best_placement(spark, data):
     assert sum(map(all, outcomes)) >= 0.95 * sum(similar for similar, _ in outcomes)
 
 
-def test_approximate_pairs_are_true_and_miss_only_a_few_close_calls(spark, data):
-    similar = expected_mining.similar_shape_pairs(data)
-    exact = {(a, b): score for a, b, _, score, _ in similar if a != b}
-    found = rows_of(mining.approx_similar_shape_pairs(spark, data.folder))
+def assert_enough_pairs(found, exact):
     reported = {row[:2] for row in found}
     assert_same_rows(found, [(*pair, exact[pair]) for pair in reported])
-    assert len(reported) >= 0.9 * len(exact)
-    assert all(exact[pair] <= 0.82 for pair in exact.keys() - reported)
+    close = {pair for pair, score in exact.items() if score > 0.95}
+    assert len(reported) >= 0.9 * len(exact) and len(reported & close) >= 0.95 * len(close)
+
+
+def test_approximate_pairs_are_true_and_miss_only_a_few(spark, data):
+    similar = expected_mining.similar_shape_pairs(data)
+    exact = {(a, b): score for a, b, _, score, _ in similar if a != b}
+    assert_enough_pairs(rows_of(mining.approx_similar_shape_pairs(spark, data.folder)), exact)
+
 
+@pytest.mark.parametrize(("name", "most_searched"), [("medium_data", 1), ("large_data", 0.8)])
+def test_a_large_pilot_saves_searches_and_keeps_the_recall(request, spark, name, most_searched):
+    models = read_table(spark, request.getfixturevalue(name).folder, "models")
+    exact = rows_of(similar_shape_pairs(models).where("shape_a != shape_b"))
+    found = rows_of(estimates.approx_similar_shape_pairs(models))
+    assert_enough_pairs(found, {(a, b): score for a, b, _, score, _ in exact})
+    n_after_pilot = estimates.pilot_search(models)[1].listed().count()
+    n_candidates = matching.candidate_pairs(ShapeGraph(models).shapes).count()
+    assert n_after_pilot / n_candidates <= most_searched - 0.9 / estimates.PILOT_THINNING
 
-def test_weights_of_a_small_collection_are_exact(spark, data):
+
+@pytest.mark.parametrize(
+    "heights", [[2000, 3000, 4500], [int(1000 * 1.005**n) for n in range(600)]], ids=["few", "many"]
+)
+def test_approximate_pairs_keep_close_calls_where_those_are_many(spark, heights):
+    """Columns on one footprint score the root of the ratio of their heights."""
+    columns = frame(spark, "models", [(str(h), root(1, (0, 0, 0, 400, 400, h))) for h in heights])
+    exact = rows_of(similar_shape_pairs(columns).where("shape_a != shape_b"))
+    assert len(exact) >= 0.99 * sum(0.64 < a / b < 1 for a in heights for b in heights) * 2
+    found = rows_of(estimates.approx_similar_shape_pairs(columns))
+    assert_enough_pairs(found, {(a, b): score for a, b, _, score, _ in exact})
+
+
+def test_weights_too_small_to_be_sampled_are_exact(spark, data):
     expected = [(i, data.stored.key[i], weight) for i, weight in data.stored.weights().items()]
     assert_same_rows(rows_of(mining.approx_model_weights(spark, data.folder)), expected)
 
 
+def test_weights_of_a_large_family_of_frames_are_sampled_within_their_bounds(spark, tmp_path):
+    rng = random.Random(7)
+
+    def portal():
+        span, height = rng.randrange(3000, 3800, 200), rng.randrange(2500, 4000, 10)
+        posts = [(x, 0, 0, x + 400, 400, height) for x in (0, span)]
+        return root(1, *posts, (0, 0, height, span + 400, 400, height + 500))
+
+    frames = [copy for _ in range(400) for copy in [portal()] * rng.choice([1, 1, 2, 3, 40])]
+    folder = write_dataset(tmp_path, models=[(f"m{n}", one) for n, one in enumerate(frames)])
+    true = dict(rows_of(mining.model_weights(spark, folder)))
+    found = dict(rows_of(mining.approx_model_weights(spark, folder).drop("key_value")))
+    assert sum(found[i] != true[i] for i in true) > len(true) / 2, "most should be estimates"
+    close = sum(found[i] == pytest.approx(true[i], rel=0.1, abs=2) for i in true)
+    assert close >= 0.95 * len(found)
+    assert sum(found.values()) == pytest.approx(sum(true.values()), rel=0.1)
+
+
 def test_sampled_weights_are_within_a_tenth(spark):
     """Columns on one footprint match if their heights are in a ratio above 0.64."""
     heights = list(range(3000, 4200))
     heights += random.Random(5).choices(range(3000, 9000, 150), k=12000)
     columns = [(f"m{n}", root(1, (0, 0, 0, 400, 400, height))) for n, height in enumerate(heights)]
     graph = ShapeGraph(frame(spark, "models", columns))
-    found = dict(rows_of(estimates.approx_model_weights(graph, first_sample=100).drop("key_value")))
+    found = dict(rows_of(estimates.approx_model_weights(graph).drop("key_value")))
     counts = Counter(heights)
     true = {
         own: sum(n for h, n in counts.items() if 25 * min(own, h) > 16 * max(own, h)) - 1

@@ -2,18 +2,22 @@
 
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import product
 from math import isqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxmine import MatchRule
 from boxmine.functions.scores import exceeds
-from boxmine.operators import matching, pairs
+from boxmine.functions.sweep import Goal
+from boxmine.operators import comparisons, matching, pairs
 from boxmine.operators.weights import ShapeGraph, model_weights
+from boxmine.sources.datasets import read_table
 from tests.support import plain_geometry as geo
 from tests.support.builders import frame, root
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_data import PlainCollection
 
 CUBE = (0, 0, 0, 1000, 1000, 1000)
@@ -109,7 +113,11 @@ def test_scoring_every_row_of_the_grid_gives_the_searched_result(requests_and_mo
     ("threshold", "turns"),
     [*((t, geo.ALL_TURNS) for t in (0, 0.3, 0.8, 0.99, 1.5)), (0.6, (0, 2)), (0.6, (1,))],
 )
-def test_the_join_loses_no_pair_at_any_threshold(spark, heaps, threshold, turns):
+@pytest.mark.parametrize("per_band", [1000, 2], ids=["by volume", "by volume and area"])
+def test_the_join_loses_no_pair_at_any_threshold(
+    spark, monkeypatch, heaps, threshold, turns, per_band
+):
+    monkeypatch.setattr(matching, "SHAPES_PER_AREA_BAND", per_band)
     graph = ShapeGraph(frame(spark, "models", heaps.roots.items()), MatchRule(threshold, turns))
     found = rows_of(graph.links.select("shape_id_a", "shape_id_b", "overlap_mm3"))
     links = heaps.links(threshold, turns)
@@ -118,6 +126,58 @@ def test_the_join_loses_no_pair_at_any_threshold(spark, heaps, threshold, turns)
     assert sorted(found) == sorted((ids[a], ids[b], overlap) for (a, b), overlap in links.items())
 
 
+def test_few_varied_shapes_meet_and_the_area_key_loses_no_match(spark, monkeypatch):
+    rng = random.Random(6)
+
+    def bracket():
+        """A plate and a post of any proportions, which sometimes cut into each other."""
+        x, y = (200 * int(2 ** rng.uniform(0, 6)) for _ in "xy")
+        z = int(rng.uniform(1, 8) * 1e9 / (x * y))
+        return root(1, (0, 0, 0, x, y, z), (0, 0, z - rng.choice([0, 0, z // 20]), 200, 200, 2 * z))
+
+    models = frame(spark, "models", [(f"m{n}", bracket()) for n in range(1500)])
+    shapes = matching.Profiles.of(ShapeGraph(models).shapes)
+
+    def share_meeting_and_matches(per_band):
+        monkeypatch.setattr(matching, "SHAPES_PER_AREA_BAND", per_band)
+        met = matching.meetings(shapes)
+        matches = met.hopeful().similar().select("shape_id_a", "shape_id_b")
+        return met.listed().count() / shapes.count**2, sorted(rows_of(matches))
+
+    (one_key, expected), (two_keys, found) = map(share_meeting_and_matches, (10_000, 60))
+    assert found == expected
+    assert one_key > 1 / 3 and two_keys < one_key / 4
+
+
+@pytest.mark.parametrize(
+    "compare",
+    [
+        pairs.best_placements,
+        partial(pairs.best_placements, goal=Goal.GOOD),
+        pairs.matching_placements,
+        pairs.similar_pairs,
+        pairs.pair_similarity_gridless,
+    ],
+    ids=["best", "good", "all", "both ways", "gridless"],
+)
+def test_pairs_split_between_tasks_give_the_same_rows(spark, monkeypatch, awkward_data, compare):
+    inputs = [read_table(spark, awkward_data.folder, name) for name in ("pair_requests", "models")]
+    expected = rows_of(compare(*inputs))
+    monkeypatch.setattr(comparisons, "BOX_PAIRS_PER_TASK", 0.4)
+    assert_same_rows(rows_of(compare(*inputs)), expected)
+
+
+def test_a_pair_of_whole_floors_is_searched_by_several_tasks(spark):
+    """The floor is the same in every turn, so the least one has to win the tie."""
+    corners = product(range(0, 15_000, 1000), repeat=2)
+    floor = root(1, *((x, y, 0, x + 400, y + 400, 3000) for x, y in corners))
+    inputs = frame(spark, "pair_requests", [(1, "a", "a")]), frame(spark, "models", [("a", floor)])
+    assert rows_of(pairs.best_placements(*inputs))[0][3:7] == (0, 14_400, 14_400, 3000)
+    paired = comparisons.Comparisons.of(*inputs)
+    found = paired.search(paired.shape_pairs(), ["id_a"], MatchRule(), Goal.ALL, "volume_a * 0.8")
+    assert found.select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_candidates_hold_every_match_once_and_few_other_pairs(spark, small_data):
     graph = ShapeGraph(frame(spark, "models", small_data.stored.roots.items()))
     found = rows_of(matching.candidate_pairs(graph.shapes).select("shape_id_a", "shape_id_b"))
