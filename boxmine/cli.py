@@ -15,6 +15,7 @@ from boxmine.plans.refresh import Recommender
 from boxmine.queries.catalog import catalog
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.session import get_session
+from boxmine.sources.commits import CommitLog
 from boxmine.sources.documents import model_scan, read_message_files
 from boxmine.sources.list_store import ListSink, ListStore
 from boxmine.sources.redis_lists import RedisLists
@@ -48,7 +49,8 @@ def _mine(arguments: Arguments) -> None:
 def _watch(arguments: Arguments) -> None:
     """Mine and publish again whenever trigger messages arrive."""
     if arguments.kafka:
-        records = kafka_records(_spark(), arguments.kafka, arguments.topic)
+        options = dict(arguments.kafka_option)
+        records = kafka_records(_spark(), arguments.kafka, arguments.topic, **options)
     else:
         records = _spark().readStream.schema(schema.TOPIC_RECORDS).parquet(arguments.records)
     triggered_refresh(
@@ -64,7 +66,8 @@ def _watch(arguments: Arguments) -> None:
 
 def _refresh(arguments: Arguments) -> None:
     """Take a folder of JSON messages into stored weights and lists, and report the changes."""
-    recommender = Recommender(_spark(), arguments.state, arguments.rule)
+    lists = _sink(arguments) if arguments.destination else None
+    recommender = Recommender(_spark(), arguments.state, arguments.rule, lists)
     recommender.load(_models(arguments))
     _deliver(recommender.refresh(read_message_files(_spark(), arguments.messages)), arguments)
 
@@ -75,6 +78,12 @@ def _compact(arguments: Arguments) -> None:
     print(f"kept {kept.count()} entries")
 
 
+def _superseded(arguments: Arguments) -> None:
+    """List the folders of a table that only old versions use, for a retention job to delete."""
+    for folder in CommitLog(_spark(), arguments.table).superseded():
+        print(folder)
+
+
 def _sql(arguments: Arguments) -> None:
     """Run SQL against a view of the collection."""
     _deliver(model_sql(_models(arguments), arguments.text, arguments.view), arguments)
@@ -97,8 +106,7 @@ def _spark() -> SparkSession:
 
 
 def _models(arguments: Arguments) -> DataFrame:
-    options = dict(option.split("=", 1) for option in arguments.option)
-    return model_scan(_spark(), arguments.format, arguments.source, **options)
+    return model_scan(_spark(), arguments.format, arguments.source, **dict(arguments.option))
 
 
 def _sink(arguments: Arguments) -> ListSink:
@@ -114,11 +122,21 @@ def _deliver(result: DataFrame, arguments: Arguments) -> None:
         result.show(truncate=40)
 
 
+def _add_settings(parser: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    def setting(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(
+        flag, type=setting, action="append", default=[], metavar="KEY=VALUE", help=purpose
+    )
+
+
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", help="path of the model collection, unless it is a database")
     source.add_argument("--format", default="parquet", help="parquet, json, mongodb, ...")
-    source.add_argument("--option", action="append", default=[], help="reader option, KEY=VALUE")
+    _add_settings(source, "--option", "an option of the reader")
 
     rule = argparse.ArgumentParser(add_help=False)
     rule.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold)
@@ -153,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     triggers = watch.add_mutually_exclusive_group(required=True)
     triggers.add_argument("--kafka", help="bootstrap servers")
     triggers.add_argument("--records", help="folder into which broker records arrive as Parquet")
+    _add_settings(watch, "--kafka-option", "an option of the Kafka source, such as kafka.group.id")
     watch.add_argument("--topic", default=TRIGGER_TOPIC)
     watch.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     watch.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
@@ -160,11 +179,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, source, rule, output)
     refresh.add_argument("--messages", required=True, help="folder of JSON messages")
     refresh.add_argument("--state", required=True, help="folder for collection, weights and lists")
+    refresh.add_argument("--destination", help="another folder or a redis:// URL for the lists")
 
     compact = command("compact", _compact)
     compact.add_argument("--store", required=True)
     compact.add_argument("--quarantine", required=True)
 
+    superseded = command("superseded", _superseded)
+    superseded.add_argument("table", help="a folder with the subfolders commits and data")
+
     sql = command("sql", _sql, source, output)
     sql.add_argument("text")
     sql.add_argument("--view", default="models")

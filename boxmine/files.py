@@ -30,6 +30,10 @@ class Folder:
         """Create an empty file in it; the file must not exist yet."""
         self._system.create(self._path.suffix(f"/{name}"), False).close()
 
+    def make(self) -> None:
+        """Create it, unless it exists."""
+        self._system.mkdirs(self._path)
+
     def remove(self) -> None:
         """Delete it with its contents. Only for folders that this run has made."""
         self._system.delete(self._path, True)

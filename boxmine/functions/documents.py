@@ -37,8 +37,9 @@ def is_json_object(text: str) -> str:
 
 
 def unwrapped_id(variant: str) -> str:
-    """The value inside ``{"$oid": ...}``, which is how exports wrap ids, or the value itself."""
-    return f"""coalesce(try_variant_get({variant}, '$["$oid"]', 'variant'), {variant})"""
+    """The string inside ``{"$oid": ...}``, which is how exports wrap ids, or the value itself."""
+    inner = f"""try_variant_get({variant}, '$["$oid"]', 'variant')"""
+    return f"IF(schema_of_variant({inner}) = 'STRING', {inner}, {variant})"
 
 
 def parse_document(text: str) -> str:

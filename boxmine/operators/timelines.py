@@ -3,33 +3,46 @@
 A *span* is ``key_text, first_at, last_at, n_messages``: some consecutive messages of one sender.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from boxmine.functions.sql import exprs
 from boxmine.operators.joins import lookup
 
 _MICROS = 1_000_000
+_DAY_SECONDS = 86_400
+
+
+def day_of(moment: str) -> str:
+    """The number of the UTC day."""
+    return f"int({_slot(moment, _DAY_SECONDS)})"
+
+
+def days_between(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Each ``day`` that lies between two moments of some row."""
+    return rows.selectExpr(f"explode(sequence({day_of(first)}, {day_of(last)})) AS day").distinct()
 
 
 def time_slots(messages: DataFrame, seconds: int) -> DataFrame:
-    """Fold ``key_text, sent_at`` into one span per sender and slot of the clock."""
+    """Fold ``key_text, sent_at`` into one span per sender, ``day`` and slot of the clock."""
     span = exprs("min(sent_at) AS first_at", "max(sent_at) AS last_at", "count(*) AS n_messages")
-    slots = messages.groupBy("key_text", *exprs(f"{_slot('sent_at', seconds)} AS slot"))
-    return slots.agg(*span).drop("slot")
+    when = exprs(f"{day_of('sent_at')} AS day", f"{_slot('sent_at', seconds)} AS slot")
+    return messages.groupBy("key_text", *when).agg(*span).drop("slot")
 
 
-def merge_bursts(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join each sender's spans that are at most the gap apart.
+def merge_bursts(spans: DataFrame, gap_seconds: int, within: Sequence[str]) -> DataFrame:
+    """Join the spans that agree on the columns ``within`` and are at most the gap apart.
 
     Given slots as long as the gap, a sender has at most one row per slot, whatever it sends.
     """
-    in_order = "PARTITION BY key_text ORDER BY first_at, last_at"
+    in_order = f"PARTITION BY {', '.join(within)} ORDER BY first_at, last_at"
     ended = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     pause = f"unix_micros(first_at) - unix_micros({ended})"
     return (
         spans.selectExpr("*", f"{pause} > {gap_seconds * _MICROS} AS after_pause")
         .selectExpr("*", f"count_if(after_pause) OVER ({in_order}) AS burst")
-        .groupBy("key_text", "burst")
+        .groupBy(*within, "burst")
         .agg(
             *exprs(
                 "min(first_at) AS first_at",
@@ -41,6 +54,14 @@ def merge_bursts(spans: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def join_across_midnight(daily_bursts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Whole bursts from those of single days. Only a day's first and last can continue."""
+    opens = f"{day_of(f'first_at - INTERVAL {gap_seconds} SECONDS')} < day"
+    closes = f"{day_of(f'last_at + INTERVAL {gap_seconds} SECONDS')} > day"
+    joined = merge_bursts(daily_bursts.where(f"{opens} OR {closes}"), gap_seconds, ["key_text"])
+    return joined.unionByName(daily_bursts.where(f"NOT ({opens} OR {closes})").drop("day"))
+
+
 def followed_within(events: DataFrame, slots: DataFrame, seconds: int, name: str) -> DataFrame:
     """Flag each ``key_text, sent_at`` that a message of that sender follows in 0 to ``seconds``.
 

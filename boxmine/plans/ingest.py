@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxmine import schema
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.feed import IS_ACCEPTED, latest_versions, newer_versions, parse_messages
+from boxmine.session import TABLE_BUCKETS, limit
 from boxmine.sources.tables import Table
 
 QUARANTINE = f"{schema.FEED}, status string"
@@ -45,7 +46,9 @@ class Collection:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.documents = Table(spark, f"{path}/documents", f"{VERSIONS}, action string", ["_id"])
+        columns = f"{VERSIONS}, action string"
+        bucket = f"pmod(hash(_id), {limit(spark, TABLE_BUCKETS)})"
+        self.documents = Table(spark, f"{path}/documents", columns, ["_id"], bucket)
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE, ["message_id"])
 
     def load(self, models: DataFrame) -> None:
@@ -59,7 +62,8 @@ class Collection:
         self.quarantine.upsert(messages.where(f"NOT {IS_ACCEPTED}").dropDuplicates(["message_id"]))
         accepted = messages.where(IS_ACCEPTED).select("_id", "RootNode", "message_id", "sent_at")
         action = "IF(stored.action IN ('kept', 'replaced'), 'replaced', 'inserted') AS action"
-        changed = newer_versions(latest_versions(accepted), self.documents.read().drop("RootNode"))
+        stored = self.documents.read_keys(accepted.select("_id").distinct()).drop("RootNode")
+        changed = newer_versions(latest_versions(accepted), stored)
         self.documents.upsert(changed.selectExpr("* EXCEPT (stored)", action))
 
 

@@ -5,6 +5,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from boxmine.operators.checkpoints import stage
 from boxmine.operators.recommendations import recommendation_lists
 from boxmine.operators.weights import ShapeGraph, model_weights
 from boxmine.rules import DEFAULT_RULE, MatchRule
@@ -22,11 +23,14 @@ def mine(
     """Mine a collection, publish one list per key, and return the number of distinct models.
 
     ``replace`` leaves the same lists however often it runs. ``append`` keeps history: every
-    completed run pushes its entries onto the heads of the lists. The source is read twice, for
-    geometry and for payloads, so pass a snapshot if it may change in between.
+    completed run pushes its entries onto the heads of the lists. Geometry and payloads are read
+    separately, so a source that is not a fixed list of files is copied first: weights and payloads
+    then belong to the same version of each model.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+    if not source.inputFiles():
+        source = stage(source)
     graph = ShapeGraph(source, rule)
     log.info("mining %d distinct models", graph.n_models)
     lists = recommendation_lists(model_weights(graph), source, graph.n_models)

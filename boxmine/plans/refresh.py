@@ -2,120 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxmine.files import Folder
-from boxmine.functions.boxes import BOXES_TYPE
-from boxmine.operators.checkpoints import counted, materialize
-from boxmine.operators.collection import KEY_VALUE
-from boxmine.operators.feed import latest_versions, newer_versions
-from boxmine.operators.joins import Dimension, lookup
-from boxmine.operators.matching import Profiles, similar_shapes
+from boxmine.operators.checkpoints import counted
+from boxmine.operators.joins import Dimension
 from boxmine.operators.recommendations import recommendation_lists
-from boxmine.operators.shapes import with_shape, with_volume
-from boxmine.operators.weights import shape_weights
 from boxmine.plans.ingest import Collection, merge_feed
+from boxmine.plans.weight_index import WeightIndex, shaped_versions
 from boxmine.rules import DEFAULT_RULE, MatchRule
-from boxmine.sources.list_store import ListStore
-from boxmine.sources.tables import Table
-
-_MEMBER = "key_value, shape, message_id, sent_at"
-_WEIGHTS = (
-    "_id string, key_value int, shape binary, message_id bigint, sent_at timestamp, weight bigint"
-)
-# A row is a shape with its boxes, or a link to a partner: one table commits both at once.
-_GRAPH = f"shape binary, boxes {BOXES_TYPE}, partner binary"
-
-
-def shaped_versions(versions: DataFrame) -> DataFrame:
-    """Reduce ``_id, RootNode, message_id, sent_at`` to what weights depend on."""
-    return with_shape(versions, "_id", KEY_VALUE, "message_id", "sent_at")
-
-
-class WeightIndex:
-    """Every model's weight, and the comparisons made so far, which are never made twice.
-
-    Stored comparisons hold for one rule only, so opening an index with another is an error.
-
-    Attributes:
-        weights: ``_id, key_value, weight`` for every model, with its shape and version.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, rule: MatchRule = DEFAULT_RULE):
-        self.rule = rule
-        _bind_to_rule(Folder(spark, f"{path}/rule"), rule)
-        self.weights = Table(spark, f"{path}/weights", _WEIGHTS, key=["_id"])
-        self._graph = Table(spark, f"{path}/graph", _GRAPH)
-
-    def apply(self, versions: DataFrame) -> None:
-        """Take new versions of models into the stored weights."""
-        self.weights.upsert(self.changes(versions))
-
-    def changes(self, versions: DataFrame) -> DataFrame:
-        """The rows of ``weights`` that new versions would change, without storing them yet.
-
-        ``versions`` come from ``shaped_versions``; those that are not newer than the stored one
-        are ignored. The result adds ``old_key`` and ``old_weight``, both null for a new model.
-        """
-        stored = self.weights.read()
-        revised = materialize(newer_versions(latest_versions(versions), stored).drop("stored"))
-        self._compare_new_shapes(revised)
-        members = materialize(
-            stored.selectExpr("_id", f"struct({_MEMBER}) AS old", "weight AS old_weight")
-            .join(revised.selectExpr("_id", f"struct({_MEMBER}) AS new"), "_id", "full")
-            .selectExpr("*", "coalesce(new, old) AS current")
-            .selectExpr(
-                "_id",
-                "current.*",
-                "old.key_value AS old_key",
-                "old_weight",
-                "new IS NULL AS is_kept",
-            )
-        )
-        links = self._graph.read().where("partner IS NOT NULL").select("shape", "partner")
-        counts = members.groupBy("shape").count().toDF("shape_b", "n_models_b")
-        weights = shape_weights(links.toDF("shape_a", "shape_b").join(counts, "shape_b"))
-        return (
-            lookup(members, weights, ["shape"], "left")
-            .fillna(0, ["weight"])
-            .where("NOT is_kept OR weight != old_weight")
-            .drop("is_kept")
-        )
-
-    def _compare_new_shapes(self, revised: DataFrame) -> None:
-        known = self._graph.read().where("partner IS NULL").select("shape", "boxes")
-        unseen = revised.select("shape", "boxes").dropDuplicates(["shape"])
-        unseen, n_unseen = counted(unseen.join(known, "shape", "anti"))
-        if not n_unseen:
-            return
-        new = Profiles.of(with_volume(unseen))
-        links = similar_shapes(new, rule=self.rule)
-        if self._graph.exists():
-            old = Profiles.of(with_volume(known))
-            links = links.union(similar_shapes(new, old, self.rule))
-            links = links.union(similar_shapes(old, new, self.rule))
-        links = links.selectExpr("shape_a AS shape", "shape_b AS partner")
-        self._graph.append(unseen.unionByName(links, allowMissingColumns=True))
+from boxmine.sources.list_store import ListSink, ListStore
 
 
 class Recommender:
-    """A collection, its weights and its published lists under one path, updated batch by batch.
+    """A collection, its weights and its published lists, updated batch by batch.
 
-    Weights are stored last in every update. A run that stops early therefore finds the same
-    changes when it is repeated, and completes them.
+    All three are kept under ``path``, unless ``lists`` names another place for the lists. Weights
+    are stored last in every update. A run that stops early therefore finds the same changes when it
+    is repeated, and completes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rule: MatchRule = DEFAULT_RULE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: MatchRule = DEFAULT_RULE,
+        lists: ListSink | None = None,
+    ):
         self.collection = Collection(spark, f"{path}/collection")
         self.index = WeightIndex(spark, f"{path}/index", rule)
-        self.lists = ListStore(spark, f"{path}/lists")
+        self.lists = lists or ListStore(spark, f"{path}/lists")
 
     def load(self, models: DataFrame) -> None:
         """Mine the initial collection, unless that has been done."""
         self.collection.load(models)
-        if not self.index.weights.exists():
-            versions = shaped_versions(self.collection.documents.read())
-            weights, n_models = counted(self.index.changes(versions))
-            self.lists.replace(self._lists_of(weights, n_models))
-            self.index.weights.replace(weights)
+        if not self.index.exists():
+            documents = self.collection.documents.read()
+            update = self.index.prepare(shaped_versions(documents))
+            weights = update.models.withColumnRenamed("_id", "model_id")
+            self.lists.replace(recommendation_lists(weights, documents, update.n_models))
+            self.index.commit(update)
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Merge a batch of messages, republish the lists it affects, and report changed weights.
@@ -123,13 +46,13 @@ class Recommender:
         The report has ``model_id, key_value, in_feed, old_weight, new_weight``.
         """
         accepted = merge_feed(feed, self.collection)
-        changes, n_changes = counted(self.index.changes(shaped_versions(accepted)))
-        if n_changes:
-            self._republish(changes)
-            self.index.weights.upsert(changes)
+        update = self.index.prepare(shaped_versions(accepted))
+        if update.n_models:
+            self._republish(update.models)
+            self.index.commit(update)
         named = accepted.selectExpr("_id", "true AS in_feed").distinct()
         return (
-            changes.where("weight IS DISTINCT FROM old_weight")
+            update.models.where("weight IS DISTINCT FROM old_weight")
             .join(named, "_id", "left")
             .selectExpr(
                 "_id AS model_id",
@@ -143,22 +66,11 @@ class Recommender:
     def _republish(self, changes: DataFrame) -> None:
         keys = changes.selectExpr("explode(array(key_value, old_key)) AS key_value")
         keys = Dimension(keys.dropna().distinct(), ["key_value"])
-        unchanged = self.index.weights.read().join(changes, "_id", "anti")
-        weights = unchanged.union(changes.select(unchanged.columns))
+        unchanged = keys.attach(self.index.weights(), "semi").join(changes, "_id", "anti")
+        members = unchanged.union(changes.select(unchanged.columns))
+        listed, n_listed = counted(members.where("weight > 0 AND key_value IS NOT NULL"))
+        documents = self.collection.documents.read_keys(listed.select("_id"))
         self.lists.update(
-            self._lists_of(*counted(keys.attach(weights, "semi"))),
+            recommendation_lists(listed.withColumnRenamed("_id", "model_id"), documents, n_listed),
             keys.table.selectExpr("string(key_value) AS list_key"),
         )
-
-    def _lists_of(self, weights: DataFrame, n_models: int) -> DataFrame:
-        weights = weights.withColumnRenamed("_id", "model_id")
-        return recommendation_lists(weights, self.collection.documents.read(), n_models)
-
-
-def _bind_to_rule(folder: Folder, rule: MatchRule) -> None:
-    settings = (float(rule.threshold), *sorted(rule.turns), rule.exclude, *rule.steps)
-    name, recorded = "-".join(map(str, settings)), folder.names()
-    if not recorded:
-        folder.touch(name)
-    elif recorded != [name]:
-        raise ValueError(f"the index was built with the rule {recorded[0]}, not {name}")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxmine.operators.checkpoints import scratch_path
 from boxmine.operators.collection import KEY_VALUE, VOLUME_MM3
 from boxmine.plans.ingest import Collection
-from boxmine.plans.refresh import WeightIndex
+from boxmine.plans.weight_index import WeightIndex
 from boxmine.sources.datasets import read_table, stream_table
 from boxmine.sources.list_store import ListStore
 from boxmine.sources.topics import topic_stream
@@ -33,7 +33,7 @@ def stream_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trigger_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's rapid triggers collapsed into bursts."""
-    bursts = triggers.burst_table(spark, scratch_path(spark, "bursts"))
+    bursts = triggers.Bursts(spark, scratch_path(spark, "bursts"))
     records = stream_table(spark, data_dir, "topic_messages")
     triggers.track_bursts(records, bursts, _checkpoint(spark)).awaitTermination()
     return bursts.read()
@@ -48,7 +48,7 @@ def stream_untriggered_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
         waiting,
         _checkpoint(spark),
     ).awaitTermination()
-    return waiting.read()
+    return waiting.read().drop("day")
 
 
 def stream_model_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def stream_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         index,
         _checkpoint(spark),
     ).awaitTermination()
-    weighted = index.weights.read().where("weight > 0")
+    weighted = index.weights().where("weight > 0")
     return weighted.selectExpr("_id AS model_id", "key_value", "weight")
 
 

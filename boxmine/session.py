@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.boxmine.broadcastBytes"
 ROWS_PER_TASK = "spark.boxmine.rowsPerTask"
+TABLE_BUCKETS = "spark.boxmine.tableBuckets"
 
-_LIMITS = {BROADCAST_BYTES: 48 * 2**20, ROWS_PER_TASK: 100_000}
+_LIMITS = {BROADCAST_BYTES: 48 * 2**20, ROWS_PER_TASK: 100_000, TABLE_BUCKETS: 8}
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +17,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One mining run generates more classes than the default holds, and streams repeat them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every message id, which would fill the heap of the default store.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -41,7 +47,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def limit(spark: SparkSession, name: str) -> int:
-    """The session's value for ``BROADCAST_BYTES`` or ``ROWS_PER_TASK``."""
+    """The session's value for ``BROADCAST_BYTES``, ``ROWS_PER_TASK`` or ``TABLE_BUCKETS``."""
     return int(spark.conf.get(name, str(_LIMITS[name])))
 
 

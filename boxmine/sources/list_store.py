@@ -4,8 +4,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxmine.functions.sql import exprs
 from boxmine.functions.text import is_owned
-from boxmine.operators.checkpoints import stage
 from boxmine.operators.joins import lookup
 from boxmine.operators.lists import in_list_order
 from boxmine.sources.tables import Table
@@ -15,6 +15,9 @@ LIST_ENTRIES = (
     "payload string"
 )
 
+_FIELDS = dict(map(str.split, LIST_ENTRIES.split(",")))
+_OWNED = 1
+
 
 class ListSink(Protocol):
     """Somewhere to publish ``lists``: rows of ``list_key, list_index, payload`` and more."""
@@ -25,48 +28,58 @@ class ListSink(Protocol):
     def prepend(self, lists: DataFrame) -> None:
         """Put these entries before those that the lists already hold."""
 
+    def update(self, lists: DataFrame, keys: DataFrame) -> None:
+        """Rewrite only the lists named in ``keys``; those without rows in ``lists`` disappear."""
+
 
 class ListStore:
     """Keyed lists with one row per entry, so that even the longest list is spread over tasks.
 
     ``list_index`` is 0 at the head. Mined entries have a ``model_id`` and ``weight``; entries taken
-    over from an earlier store have their ``entry_no`` instead. Every change is atomic.
+    over from an earlier store have their ``entry_no`` instead. Every change is atomic and writes
+    only its own entries: they are stored with their index within one push, and the job's lists lie
+    in another partition than those of other applications.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, LIST_ENTRIES, key=["list_key"])
+        schema, partition = f"{LIST_ENTRIES}, push_no bigint", f"int({is_owned('list_key')})"
+        self._table = Table(spark, path, schema, ["list_key"], partition, rebalance=False)
 
     def read(self) -> DataFrame:
         """All entries of all lists."""
-        return self._table.read()
+        entries = self._table.read()
+        kinds = {commit.kind for pieces in self._table.log.live().values() for commit in pieces}
+        if not kinds <= {"replace", "overwrite"}:
+            entries = lookup(entries, _pushed_since(entries), ["list_key", "push_no"]).selectExpr(
+                "* EXCEPT (list_index)", "list_index + n_ahead AS list_index"
+            )
+        return entries.select(*_FIELDS)
 
     def take_over(self, entries: DataFrame) -> None:
         """Start from an earlier store's ``entry_no, list_key, payload``, unless already started."""
         if not self._table.exists():
-            self._table.replace(self._completed(in_list_order(entries)))
+            self._table.replace(_completed(in_list_order(entries)))
 
     def replace(self, lists: DataFrame) -> None:
         """Make these the job's only lists, leaving other applications' lists alone."""
-        foreign = self.read().where(f"NOT {is_owned('list_key')}")
-        self._table.replace(self._completed(lists).unionByName(foreign))
+        self._table.replace_partition(_OWNED, _completed(lists))
 
     def prepend(self, lists: DataFrame) -> None:
         """Put these entries before those that the lists already hold."""
-        lists = stage(self._completed(lists))
-        pushed_back = lookup(self.read(), lists.groupBy("list_key").count(), ["list_key"], "left")
-        pushed_back = pushed_back.selectExpr(
-            "* EXCEPT (list_index, count)", "list_index + coalesce(count, 0) AS list_index"
-        )
-        self._table.replace(lists.unionByName(pushed_back))
+        self._table.append(_completed(lists, push_no=len(self._table.log.commits())))
 
     def update(self, lists: DataFrame, keys: DataFrame) -> None:
         """Rewrite only the lists named in ``keys``; those without rows in ``lists`` disappear."""
-        self._table.upsert(self._completed(lists), removed=keys)
+        self._table.upsert(_completed(lists), removed=keys)
 
-    def _completed(self, lists: DataFrame) -> DataFrame:
-        return lists.selectExpr(
-            *(
-                name if name in lists.columns else f"CAST(NULL AS {kind}) AS {name}"
-                for name, kind in map(str.split, LIST_ENTRIES.split(","))
-            )
-        ).sortWithinPartitions("list_key", "list_index")
+
+def _completed(lists: DataFrame, push_no: int = 0) -> DataFrame:
+    absent = (f"{_FIELDS[name]}(NULL) AS {name}" for name in _FIELDS if name not in lists.columns)
+    return lists.selectExpr("*", *absent, f"{push_no}L AS push_no")
+
+
+def _pushed_since(entries: DataFrame) -> DataFrame:
+    """For each list and push, ``n_ahead``: the number of entries that later pushes brought."""
+    sizes = entries.groupBy("list_key", "push_no").agg(*exprs("count(*) AS n_entries"))
+    so_far = "sum(n_entries) OVER (PARTITION BY list_key ORDER BY push_no DESC)"
+    return sizes.selectExpr("list_key", "push_no", f"{so_far} - n_entries AS n_ahead")

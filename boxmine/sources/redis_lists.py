@@ -9,31 +9,24 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
+from boxmine.functions.sql import exprs
 from boxmine.functions.text import OWNED_KEY
 from boxmine.operators.checkpoints import stage
 
-ROWS_PER_ROUND_TRIP = 500
+# No command, transaction or round trip handles more entries or keys than this.
+CHUNK = 500
 
 # What a run stages expires by itself, so a run that stops leaves nothing behind for good.
 STAGING_SECONDS = 24 * 3600
 
-# Builds the list KEYS[2] from the positions in KEYS[1], whose payloads are under ARGV[1]. The
-# server runs a script atomically, and a retried task finds no positions left and changes nothing.
-PUBLISH_SCRIPT = """
-local positions = redis.call('SORT', KEYS[1], 'DESC')
-if #positions > 0 and ARGV[2] == 'replace' then redis.call('UNLINK', KEYS[2]) end
-for _, position in ipairs(positions) do
-    redis.call('LPUSH', KEYS[2], redis.call('GETDEL', ARGV[1] .. position))
-end
-redis.call('UNLINK', KEYS[1])
-"""
-
 
 class RedisLists:
     """A ``ListSink`` whose lists are Redis lists of JSON payloads.
 
-    All tasks upload entries in parallel, whichever list they belong to. The server then assembles
-    each list in one step, so clients never see one half written.
+    All tasks upload chunks in parallel, whichever list they belong to. The server then moves the
+    entries into place a chunk at a time, so a long list never blocks it. A list that replaces
+    another is built under a temporary key and renamed, so clients never see it half written. Each
+    entry can be moved only once, which makes retried tasks harmless.
 
     Args:
         connect: Returns a ``redis.Redis`` client. It is called in every task.
@@ -53,49 +46,77 @@ class RedisLists:
 
     def replace(self, lists: DataFrame) -> None:
         """Make these the job's only lists, leaving other applications' keys alone."""
-        published = self._publish(lists, "replace")
+        published, _ = self._publish(lists, replaces=True)
         with self._connect() as client:
-            numbered = client.scan_iter(match="[-0-9]*", count=ROWS_PER_ROUND_TRIP, _type="list")
+            numbered = client.scan_iter(match="[-0-9]*", count=CHUNK, _type="list")
             owned = (key for key in numbered if re.fullmatch(OWNED_KEY, key))
-            for keys in batched(owned, ROWS_PER_ROUND_TRIP):
+            for keys in batched(owned, CHUNK):
                 is_current = client.smismember(published, keys)
                 if outdated := [key for key, current in zip(keys, is_current) if not current]:
                     client.unlink(*outdated)
 
     def prepend(self, lists: DataFrame) -> None:
         """Put these entries before those that the lists already hold."""
-        self._publish(lists, "prepend")
+        self._publish(lists, replaces=False)
 
-    def _publish(self, lists: DataFrame, mode: str) -> str:
-        """Upload and assemble the lists; returns the name of a set that holds their keys."""
-        run = f"boxmine:{uuid.uuid4().hex}"
+    def update(self, lists: DataFrame, keys: DataFrame) -> None:
+        """Rewrite only the lists named in ``keys``; those without rows in ``lists`` disappear."""
+        _, lengths = self._publish(lists, replaces=True)
+        emptied = keys.join(lengths, "list_key", "anti")
+        self._for_each(emptied, lambda client, row: client.unlink(row.list_key))
 
-        def upload(pipe: Any, entry: Row) -> None:
-            positions = f"{run}:{entry.list_key}"
-            pipe.set(f"{positions}:{entry.list_index}", entry.payload, ex=STAGING_SECONDS)
-            pipe.sadd(positions, entry.list_index)
-            pipe.expire(positions, STAGING_SECONDS)
+    def _publish(self, lists: DataFrame, replaces: bool) -> tuple[str, DataFrame]:
+        """Returns the name of a set with the keys that were replaced, and the lists' lengths."""
+        run = f"boxmine:{uuid.uuid4().hex}"
 
-        def assemble(pipe: Any, row: Row) -> None:
-            positions = f"{run}:{row.list_key}"
-            pipe.eval(PUBLISH_SCRIPT, 2, positions, row.list_key, f"{positions}:", mode)
+        def upload(client: Any, chunk: Row) -> None:
+            key = f"{run}:{chunk.chunk_no}:{chunk.list_key}"
+            pipe = client.pipeline(transaction=True)
+            pipe.unlink(key)
+            pipe.rpush(key, *chunk.payloads)
+            pipe.expire(key, STAGING_SECONDS)
+            pipe.execute()
+
+        def assemble(client: Any, row: Row) -> None:
+            if client.sismember(run, row.list_key):
+                return
+            target = f"{run}:whole:{row.list_key}" if replaces else row.list_key
+            for first in reversed(range(0, row.length, CHUNK)):
+                pipe = client.pipeline(transaction=True)
+                for _ in range(min(CHUNK, row.length - first)):
+                    pipe.lmove(f"{run}:{first // CHUNK}:{row.list_key}", target, "RIGHT", "LEFT")
+                if replaces:
+                    pipe.expire(target, STAGING_SECONDS)
+                pipe.execute()
+            if replaces:
+                swap_in(client, target, row)
+
+        def swap_in(client: Any, built: str, row: Row) -> None:
+            if client.llen(built) != row.length:
+                raise RuntimeError(f"the server has lost entries of the list {row.list_key}")
+            pipe = client.pipeline(transaction=True)
+            pipe.rename(built, row.list_key)
+            pipe.persist(row.list_key)
             pipe.sadd(run, row.list_key)
             pipe.expire(run, STAGING_SECONDS)
-
-        lists = stage(lists.select("list_key", "list_index", "payload"))
-        self._send(lists, upload)
-        self._send(lists.select("list_key").distinct(), assemble)
-        return run
-
-    def _send(self, rows: DataFrame, queue: Callable[[Any, Row], None]) -> None:
+            pipe.execute()
+
+        chunks = stage(
+            lists.groupBy("list_key", *exprs(f"list_index DIV {CHUNK} AS chunk_no")).agg(
+                *exprs("sort_array(collect_list(struct(list_index, payload))).payload AS payloads")
+            )
+        )
+        lengths = chunks.groupBy("list_key").agg(*exprs("sum(size(payloads)) AS length"))
+        self._for_each(chunks, upload)
+        self._for_each(lengths, assemble)
+        return run, lengths
+
+    def _for_each(self, rows: DataFrame, send: Callable[[Any, Row], None]) -> None:
         connect = self._connect
 
-        def send(partition: Iterable[Row]) -> None:
+        def send_all(partition: Iterable[Row]) -> None:
             with connect() as client:
-                for some in batched(partition, ROWS_PER_ROUND_TRIP):
-                    pipe = client.pipeline(transaction=False)
-                    for row in some:
-                        queue(pipe, row)
-                    pipe.execute()
+                for row in partition:
+                    send(client, row)
 
-        rows.foreachPartition(send)
+        rows.foreachPartition(send_all)

@@ -1,112 +1,165 @@
 """Parquet tables that jobs can change without readers ever seeing half a change."""
 
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boxmine.files import Folder
 from boxmine.functions.sql import exprs
+from boxmine.operators.checkpoints import observed
+from boxmine.operators.joins import Dimension
+from boxmine.sources.commits import PARTITION, Commit, CommitLog, Pieces
 
-# Reading joins all upserts since the last full write, so they are folded in after this many.
-UPSERTS_BEFORE_REWRITE = 12
-
-
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    folder: str
-    label: str
+# Reading combines all pieces of a partition, so beyond this many the newer ones are folded.
+MOST_PIECES = 12
 
 
 class Table:
     """A table under ``path``, for one writer at a time.
 
-    Each change is written to a new folder under ``data/`` and takes effect when an empty marker
-    file appears under ``commits/``. Nothing is overwritten or deleted, so a job that stops leaves
-    the table as it was. A change that carries a ``label`` is applied at most once, which makes a
-    replayed streaming batch harmless.
+    Nothing is overwritten or deleted, so a job that stops leaves the table as it was. A change that
+    carries a ``label`` is applied at most once, which makes a replayed streaming batch harmless.
+
+    Args:
+        partition: An integer expression of key columns, fixed for the table's life. A change writes
+            only the partitions of its rows, and ``read_keys`` opens only those of its keys.
+        rebalance: Whether rows are gathered by partition before they are written. Without it, each
+            task writes a file per partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
-        self.spark, self.path, self.key = spark, str(path).rstrip("/"), list(key)
-        self.schema = StructType.fromDDL(schema)
-        self._log = Folder(spark, f"{self.path}/commits")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        partition: str | None = None,
+        rebalance: bool = True,
+    ):
+        self.spark, self.schema, self.key = spark, StructType.fromDDL(schema), list(key)
+        self.log, self._partition, self._rebalance = CommitLog(spark, path), partition, rebalance
+        self._layout = f"{zlib.crc32(str(partition).encode()):08x}"
+        if any(commit.layout != self._layout for commit in self.log.commits()):
+            raise ValueError(f"{path} was not written with the partitions {partition}")
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._commits())
+        return bool(self.log.commits())
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as of now. Later changes do not affect the returned frame."""
-        live = self._live()
-        upserts = [commit for commit in live if commit.kind == "upsert"]
-        if not upserts:
-            return self._load(live).drop("_removed")
-        base = self._load([commit for commit in live if commit.kind != "upsert"])
-        changes = reduce(
-            DataFrame.union,
-            (self._load([c]).selectExpr("*", f"{c.number}L AS _commit") for c in upserts),
-        )
-        newest = changes.groupBy(self.key).agg(*exprs("max(_commit) AS _commit"))
-        if len(upserts) > 1:
-            changes = changes.join(newest, [*self.key, "_commit"], "semi")
-        current = changes.where("_removed IS NULL").select(self.schema.names)
-        return current.union(base.join(newest, self.key, "anti").select(self.schema.names))
+        return self._current(partitions, lambda rows: rows)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of the distinct ``keys``, which decide the partition."""
+        if not self.exists():
+            return self.read()
+        keys, totals = observed(keys, f"collect_set({self._partition or 0}) AS parts")
+        wanted = Dimension(keys, keys.columns)
+        return self._current(set(totals.get["parts"]), lambda rows: wanted.attach(rows, "semi"))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
         self._commit("replace", rows.to(self.schema), label)
 
+    def replace_partition(self, partition: int, rows: DataFrame) -> None:
+        """Make those ``rows`` that belong in a partition its whole content."""
+        own = rows.to(self.schema).where(f"{self._partition} = {partition}")
+        self._commit("overwrite", own, since="", covers=[partition])
+
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows`` to a table without a key."""
-        if self.key:
-            raise ValueError("a table with a key is changed by upsert or replace")
+        """Add ``rows`` to those that are stored, whatever their keys."""
         self._commit("append", rows.to(self.schema), label)
+        self._fold()
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, label: str = "") -> None:
         """Swap all stored rows of the keys in ``rows`` or ``removed`` for ``rows``."""
         if not self.exists():
             self.replace(rows, label)
             return
-        rows = rows.to(self.schema)
+        rows = rows.to(self.schema).selectExpr("*", "false AS _removed")
         if removed is not None:
             tombstones = removed.selectExpr(*self.key, "true AS _removed")
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
         self._commit("upsert", rows, label)
-        if len(self._live()) > UPSERTS_BEFORE_REWRITE:
-            self.replace(self.read())
-
-    def superseded(self) -> list[str]:
-        """Folders that the current rows no longer use, for a retention job to expire."""
-        live = self._live()
-        return [self._data(commit.folder) for commit in self._commits() if commit not in live]
-
-    def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
-        commits = self._commits()
+        self._fold()
+
+    def _current(self, partitions: Collection[int] | None, narrow: Callable) -> DataFrame:
+        live = self.log.live()
+        pieces = {part: live[part] for part in live if partitions is None or part in partitions}
+        return self._merged(pieces, narrow).where("_removed IS NOT TRUE").select(self.schema.names)
+
+    def _merged(self, pieces: Pieces, narrow: Callable = lambda rows: rows) -> DataFrame:
+        """The pieces' rows that no later upsert swapped out. Those of upserts have ``_removed``."""
+        paths = defaultdict(list)
+        for part, commits in pieces.items():
+            for commit in commits:
+                paths[commit].append(self.log.folder(commit, part))
+        schema = StructType(list(self.schema)).add("_removed", "boolean").add("_commit", "long")
+
+        def load(commits: Sequence[Commit]) -> DataFrame:
+            folders = [folder for commit in commits for folder in paths[commit]]
+            rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+            return narrow(rows) if folders else rows.limit(0)
+
+        upserts = [commit for commit in paths if commit.kind == "upsert"]
+        if not upserts:
+            return load(list(paths))
+        later = upserts + [c for c in paths if c.kind == "append" and c > min(upserts)]
+        changes = load(later)
+        swaps = changes.where("_removed IS NOT NULL")
+        newest = swaps.groupBy(self.key).agg(*exprs("max(_commit) AS _newest"))
+        if len(later) > 1:
+            dated = changes.join(newest, self.key, "left")
+            changes = dated.where("(_commit < _newest) IS NOT TRUE")
+        base = load([commit for commit in paths if commit not in later])
+        return changes.select(schema.names).unionByName(base.join(newest, self.key, "anti"))
+
+    def _fold(self) -> None:
+        """Merge crowded partitions' newer pieces, from the first that the later ones outweigh.
+
+        So a large piece is written again only once as many bytes have followed it.
+        """
+        runs = defaultdict(dict)
+        for part, commits in self.log.live().items():
+            if len(commits) > MOST_PIECES:
+                sizes = [Folder(self.spark, self.log.folder(c, part)).usage()[1] for c in commits]
+                first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2)
+                runs[commits[first].number if first else ""][part] = commits[first:]
+        for since, pieces in runs.items():
+            rows, kinds = self._merged(pieces), {c.kind for run in pieces.values() for c in run}
+            kind = "upsert" if "upsert" in kinds else "append"
+            if not since:
+                rows, kind = rows.where("_removed IS NOT TRUE").drop("_removed"), "fold"
+            self._commit(kind, rows, since=since, covers=pieces)
+
+    def _commit(
+        self,
+        kind: str,
+        rows: DataFrame,
+        label: str = "",
+        since: str | None = None,
+        covers: Collection[int] = (),
+    ) -> None:
+        """Write and commit. The partitions in ``covers`` count as written even without rows."""
+        commits = self.log.commits()
         if label and any(commit.label == label for commit in commits):
             return
-        commit = _Commit(f"{len(commits):010d}", kind, uuid.uuid4().hex, label)
-        rows.write.parquet(self._data(commit.folder))
-        if self._commits() != commits:
-            raise RuntimeError(f"another job changed {self.path} while this one was writing")
-        self._log.touch("_".join(commit))
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("_", 3)) for name in self._log.names()]
-
-    def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        rewrites = [i for i, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(rewrites, default=0) :]
-
-    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("_removed", "boolean"))
-        rows = reader.parquet(*(self._data(commit.folder) for commit in commits))
-        return rows if commits else rows.limit(0)
-
-    def _data(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
+        number = f"{len(commits):010d}"
+        since = number if since is None else since
+        commit = Commit(number, since, kind, self._layout, uuid.uuid4().hex, label)
+        rows = rows.drop("_commit").selectExpr("*", f"{number}L AS _commit")
+        if self._partition:
+            rows = rows.selectExpr("*", f"int({self._partition}) AS {PARTITION}")
+            rows = rows.hint("rebalance", PARTITION) if self._rebalance else rows
+            writer = rows.sortWithinPartitions(PARTITION, *self.key).write.partitionBy(PARTITION)
+            writer.parquet(self.log.folder(commit))
+        else:
+            rows.write.parquet(self.log.folder(commit, 0))
+        for part in covers:
+            Folder(self.spark, self.log.folder(commit, part)).make()
+        self.log.add(commit)

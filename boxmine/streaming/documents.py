@@ -9,7 +9,7 @@ from boxmine.operators.feed import IS_ACCEPTED, accepted_documents, parse_messag
 from boxmine.operators.probes import probe_matches
 from boxmine.operators.shapes import with_shape
 from boxmine.plans.ingest import Collection, as_first_versions, screened
-from boxmine.plans.refresh import WeightIndex, shaped_versions
+from boxmine.plans.weight_index import WeightIndex, shaped_versions
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.sources.tables import Table
 from boxmine.streaming.batches import for_each_batch
@@ -48,7 +48,7 @@ def track_weights(
     def update(versions: DataFrame, _label: str) -> None:
         index.apply(versions)
 
-    if not index.weights.exists():
+    if not index.exists():
         index.apply(shaped_versions(as_first_versions(models)))
     accepted = screened(feed).where(IS_ACCEPTED)
     return for_each_batch(shaped_versions(accepted), update, checkpoint, interval)

@@ -7,7 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.feed import accepted_documents
-from boxmine.operators.timelines import followed_within, merge_bursts, time_slots
+from boxmine.operators.timelines import (
+    day_of,
+    days_between,
+    followed_within,
+    join_across_midnight,
+    merge_bursts,
+    time_slots,
+)
 from boxmine.plans.mining import mine
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.sources.list_store import ListSink
@@ -15,7 +22,7 @@ from boxmine.sources.tables import Table
 from boxmine.sources.topics import TRIGGER_TOPIC, decoded_messages, topic_stream
 from boxmine.streaming.batches import for_each_batch, start
 
-_SPANS = "key_text string, first_at timestamp, last_at timestamp, n_messages bigint"
+_SPANS = "key_text string, day int, first_at timestamp, last_at timestamp, n_messages bigint"
 
 
 def deliver_topic(
@@ -48,34 +55,44 @@ def triggered_refresh(
     return for_each_batch(triggers, refresh, checkpoint, interval)
 
 
-def burst_table(spark: SparkSession, path: str) -> Table:
-    """The table that ``track_bursts`` maintains."""
-    return Table(spark, path, _SPANS, key=["key_text"])
+class Bursts:
+    """Each sender's runs of messages without a pause longer than the gap, open ones included.
+
+    They are stored cut at midnight, so a batch reads and writes only its own senders' days.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 300):
+        self._daily = Table(spark, path, _SPANS, ["key_text", "day"], partition="day")
+        self._gap = gap_seconds
+
+    def read(self) -> DataFrame:
+        """``key_text, first_at, last_at, n_messages`` for each whole burst."""
+        return join_across_midnight(self._daily.read(), self._gap)
+
+    def extend(self, messages: DataFrame, label: str = "") -> None:
+        """Count in new messages, given as ``key_text, sent_at``; a late one can join two bursts."""
+        key = self._daily.key
+        slots = time_slots(messages, self._gap)
+        spans = self._daily.read_keys(slots.select(key).distinct()).unionByName(slots)
+        self._daily.upsert(merge_bursts(spans, self._gap, key), label=label)
 
 
 def track_bursts(
     records: DataFrame,
-    bursts: Table,
+    bursts: Bursts,
     checkpoint: str,
     topic: str = TRIGGER_TOPIC,
-    gap_seconds: int = 300,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each sender's bursts of triggers, open ones included; late messages can join two."""
-
-    def extend(messages: DataFrame, label: str) -> None:
-        slots = time_slots(messages, gap_seconds)
-        stored = bursts.read().join(slots.select("key_text").distinct(), "key_text", "semi")
-        bursts.upsert(merge_bursts(stored.unionByName(slots), gap_seconds), label=label)
-
+    """Keep each sender's bursts of triggers."""
     keyed = topic_stream(records, topic).where("key_text IS NOT NULL").select("key_text", "sent_at")
-    return for_each_batch(keyed, extend, checkpoint, interval)
+    return for_each_batch(keyed, bursts.extend, checkpoint, interval)
 
 
 def untriggered_table(spark: SparkSession, path: str) -> Table:
-    """The table that ``track_untriggered`` maintains."""
-    columns = "message_id bigint, model_id string, sender string, sent_at timestamp"
-    return Table(spark, path, columns, key=["message_id"])
+    """The table that ``track_untriggered`` maintains, partitioned by the ``day`` of sending."""
+    columns = "message_id bigint, model_id string, sender string, sent_at timestamp, day int"
+    return Table(spark, path, columns, ["message_id", "day"], partition="day")
 
 
 def track_untriggered(
@@ -90,19 +107,28 @@ def track_untriggered(
     """Keep the accepted uploads that their sender has not followed with a trigger in time.
 
     A stream-to-stream outer join would need watermarks and drop late rows. Here an upload is
-    listed at once and withdrawn when its trigger turns up, however late.
+    listed at once and withdrawn when its trigger turns up, however late. New uploads meet the
+    stored triggers of their own days only, and new triggers the waiting uploads of theirs.
     """
-    seen = Table(waiting.spark, f"{checkpoint}/triggers", _SPANS)
+    seen = Table(waiting.spark, f"{checkpoint}/triggers", _SPANS, partition="day")
+    window = f"INTERVAL {window_seconds} SECONDS"
 
     def reconcile(events: DataFrame, label: str) -> None:
-        seen.append(time_slots(events.where("message_id IS NULL"), window_seconds), label)
-        arrived = events.where("message_id IS NOT NULL").selectExpr("*", "true AS is_new")
-        listed = waiting.read().withColumnRenamed("sender", "key_text")
-        uploads = arrived.distinct().unionByName(listed.selectExpr("*", "false AS is_new"))
-        uploads = followed_within(uploads, seen.read(), window_seconds, "is_covered")
-        changes = stage(uploads.where("is_new != is_covered"))
-        additions = changes.where("is_new").withColumnRenamed("key_text", "sender")
-        waiting.upsert(additions, removed=changes.where("NOT is_new"), label=label)
+        slots = stage(time_slots(events.where("message_id IS NULL"), window_seconds))
+        seen.append(slots, label)
+
+        arrived = events.where("message_id IS NOT NULL").distinct()
+        nearby = seen.read_keys(days_between(arrived, "sent_at", f"sent_at + {window}"))
+        uncovered = (
+            followed_within(arrived, nearby, window_seconds, "is_covered")
+            .where("NOT is_covered")
+            .selectExpr("*", "key_text AS sender", f"{day_of('sent_at')} AS day")
+        )
+
+        days = days_between(slots, f"first_at - {window}", "last_at")
+        listed = waiting.read_keys(days).withColumnRenamed("sender", "key_text")
+        covered = followed_within(listed, slots, window_seconds, "is_covered").where("is_covered")
+        waiting.upsert(uncovered, removed=covered, label=label)
 
     uploads = accepted_documents(feed).selectExpr(
         "message_id", "model_id", "sender AS key_text", "sent_at"

@@ -43,6 +43,7 @@ DAMAGED_BODIES = {
         '{"RootNode": ""}',
         '{"_id": 5, "RootNode": {}}',
         '{"_id": {"$oid": 5}, "RootNode": {}}',
+        '{"_id": {"$oid": null}, "RootNode": {}}',
         '{"_id": {"oid": "a"}, "RootNode": {}}',
         '{"RootNode": {"KeyValue": 1.0}}',
         '{"RootNode": {"KeyValue": "1"}}',

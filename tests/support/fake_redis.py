@@ -1,6 +1,6 @@
 """A stand-in for a Redis client that keeps its keys in a file, which all Spark tasks share.
 
-It has the commands that the sink sends. The Lua script is imitated, not run.
+It has the commands that the sink sends, and notes the most entries that one round trip handled.
 """
 
 import fcntl
@@ -12,45 +12,73 @@ from pathlib import Path
 
 class FakeRedis(AbstractContextManager):
     def __init__(self, path):
-        self.path = Path(path)
+        self.path, self.n_handled, self.trips_until_failure = Path(path), 0, -1
+
+    @staticmethod
+    def start(path, keys):
+        Path(path).write_text(json.dumps([keys, {}, 0]))
 
     def __enter__(self):
         self.lock = self.path.with_suffix(".lock").open("w")
         fcntl.flock(self.lock, fcntl.LOCK_EX)
-        self.keys = json.loads(self.path.read_text())
+        self.keys, self.expiring, self.longest_trip = json.loads(self.path.read_text())
         return self
 
     def __exit__(self, *error):
-        self.path.write_text(json.dumps(self.keys))
+        self.path.write_text(json.dumps([self.keys, self.expiring, self.longest_trip]))
         self.lock.close()
 
     def pipeline(self, transaction):
         return self
 
     def execute(self):
-        """Commands have taken effect already."""
+        """Commands have taken effect already; only their answer can still get lost."""
+        self.longest_trip, self.n_handled = max(self.longest_trip, self.n_handled), 0
+        self.trips_until_failure -= 1
+        if self.trips_until_failure == 0:
+            raise ConnectionError
 
     def expire(self, key, seconds):
-        """Nothing lives long enough to expire."""
+        if key in self.keys:
+            self.expiring[key] = seconds
 
-    def set(self, key, value, ex):
-        self.keys[key] = value
+    def persist(self, key):
+        self.expiring.pop(key, None)
 
-    def sadd(self, key, member):
-        self.keys.setdefault(key, {})[str(member)] = True
+    def unlink(self, *keys):
+        for key in keys:
+            self.keys.pop(key, None)
+            self.persist(key)
 
-    def smismember(self, key, members):
-        return [member in self.keys.get(key, {}) for member in members]
+    def rename(self, old, new):
+        self.keys[new] = self.keys.pop(old)
+        if old in self.expiring:
+            self.expiring[new] = self.expiring.pop(old)
 
     def scan_iter(self, match, count, _type):
         lists = [key for key, value in self.keys.items() if isinstance(value, list)]
         return [key for key in lists if fnmatchcase(key, match)]
 
-    def unlink(self, *keys):
-        for key in keys:
-            del self.keys[key]
+    def sadd(self, key, member):
+        self.keys.setdefault(key, {})[member] = True
+
+    def sismember(self, key, member):
+        return member in self.keys.get(key, {})
+
+    def smismember(self, key, members):
+        return [self.sismember(key, member) for member in members]
+
+    def llen(self, key):
+        return len(self.keys.get(key, []))
+
+    def rpush(self, key, *values):
+        self.n_handled += len(values)
+        self.keys.setdefault(key, []).extend(values)
 
-    def eval(self, script, n_keys, positions, key, prefix, mode):
-        if staged := sorted(self.keys.pop(positions, {}), key=int):
-            old = self.keys.get(key, []) if mode == "prepend" else []
-            self.keys[key] = [self.keys.pop(prefix + position) for position in staged] + old
+    def lmove(self, source, target, take_from, put_at):
+        assert (take_from, put_at) == ("RIGHT", "LEFT")
+        self.n_handled += 1
+        if source in self.keys:
+            self.keys.setdefault(target, []).insert(0, self.keys[source].pop())
+            if not self.keys[source]:
+                self.unlink(source)

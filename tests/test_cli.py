@@ -2,6 +2,7 @@
 
 import pytest
 
+from boxmine import cli, schema
 from boxmine.cli import main
 from boxmine.sources.documents import write_message_files
 from boxmine.sources.list_store import ListStore
@@ -33,6 +34,8 @@ def test_mine_with_a_rule_and_compact(spark, tmp_path, run):
     assert output == "mined 3 models\n"
     assert weights_in(spark, tmp_path / "lists") == [("a", 1), ("b", 1), ("c", 2)]
     assert run("compact --store ~/lists --quarantine ~/unreadable") == "kept 2 entries\n"
+    (outdated,) = run("superseded ~/lists").split()
+    assert spark.read.parquet(outdated).count() == 3
 
 
 def test_a_senseless_rule_is_a_usage_error(run, capsys):
@@ -49,10 +52,29 @@ def test_watch_a_folder_of_records(spark, tmp_path, run):
     assert weights_in(spark, tmp_path / "lists") == [("a", 1), ("b", 1)]
 
 
+def test_watch_passes_options_to_kafka(spark, tmp_path, run, monkeypatch):
+    def subscribe(_spark, *subscription, **options):
+        calls.append((*subscription, options))
+        records = spark.readStream.schema(schema.TOPIC_RECORDS)
+        return records.parquet(str(tmp_path / "topic_messages.parquet"))
+
+    calls = []
+    monkeypatch.setattr(cli, "kafka_records", subscribe)
+    run(
+        "watch --source ~/models.parquet --destination ~/lists --checkpoint ~/progress"
+        " --kafka broker:9092 --kafka-option kafka.group.id=a=b"
+    )
+    assert calls == [("broker:9092", "order", {"kafka.group.id": "a=b"})]
+
+
 def test_refresh_reports_changed_weights(spark, tmp_path, run):
     feed = frame(spark, "model_feed", [message(1, body("c", root(2)))])
     write_message_files(feed, str(tmp_path / "spool"))
-    run("refresh --source ~/models.parquet --messages ~/spool --state ~/state --output ~/report")
+    run(
+        "refresh --source ~/models.parquet --messages ~/spool --state ~/state --output ~/report"
+        " --destination ~/lists"
+    )
+    assert weights_in(spark, tmp_path / "lists") == [("a", 1), ("b", 1)]
     assert sorted(rows_of(spark.read.parquet(str(tmp_path / "report")))) == [
         ("a", 1, False, 2, 1),
         ("b", 1, False, 2, 1),

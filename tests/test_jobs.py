@@ -3,16 +3,19 @@
 import pytest
 
 from boxmine import MatchRule
+from boxmine.operators.checkpoints import materialize
 from boxmine.plans import maintenance
 from boxmine.plans.ingest import Collection, import_documents, merge_feed
 from boxmine.plans.mining import mine
 from boxmine.plans.refresh import Recommender
+from boxmine.sources import tables
 from boxmine.sources.datasets import read_table
 from boxmine.sources.documents import model_scan, write_model_files
 from boxmine.sources.list_store import LIST_ENTRIES, ListStore
 from boxmine.sources.tables import Table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import collection, feed, publishing
+from tests.support.files import files_written, rows_in
 from tests.support.plain_data import grouped
 from tests.support.stops import stopping_at_commit
 
@@ -67,6 +70,48 @@ def test_every_appending_run_prepends_again(spark, tmp_path, source, awkward_dat
     assert_same_rows(rows_of(lists.read()), as_entries(awkward_data.stored.recommendations() * 2))
 
 
+def test_publishing_writes_only_its_own_entries(tmp_path, source, store, awkward_data):
+    for mode in ("append", "append", "replace"):
+        with files_written(tmp_path / "lists") as files:
+            mine(source("models"), store, mode=mode)
+        assert rows_in(files) == len(awkward_data.stored.recommendations())
+    assert_same_rows(rows_of(store.read()), publishing.publish_lists_replace(awkward_data))
+
+
+def test_pushes_keep_their_order_through_updates_and_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_PIECES", 2)
+    store = ListStore(spark, tmp_path)
+
+    def entries(run):
+        columns = "string(id % 2) AS list_key", "id DIV 2 AS list_index"
+        return spark.range(4).selectExpr(*columns, f"'{run}' || (id DIV 2) AS payload")
+
+    store.replace(entries("a"))
+    store.prepend(entries("b"))
+    store.update(entries("c").where("list_key = 1"), spark.sql("SELECT '1' AS list_key"))
+    store.prepend(entries("d"))
+    store.prepend(entries("e"))
+    expected = {"0": "e0 e1 d0 d1 b0 b1 a0 a1", "1": "e0 e1 d0 d1 c0 c1"}
+    assert sorted(rows_of(store.read().select("list_key", "list_index", "payload"))) == [
+        (key, *entry) for key, payloads in expected.items() for entry in enumerate(payloads.split())
+    ]
+    store.replace(entries("f").limit(0))
+    assert rows_of(store.read()) == []
+
+
+def test_a_live_source_is_read_once(spark, tmp_path, source):
+    models, n_read = source("models"), spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    live = materialize(models).mapInArrow(count_reads, models.schema)
+    mine(live, ListStore(spark, tmp_path))
+    assert n_read.value == models.count()
+
+
 def test_compacting_spares_other_lists_and_is_repeatable(spark, tmp_path, store, awkward_data):
     owned = {row[0]: row[3] for row in publishing.read_published_lists(awkward_data)}
     foreign = [row for row in rows_of(store.read()) if row[2] not in owned]
@@ -137,10 +182,10 @@ def test_refreshing_by_batches_equals_mining_afresh(spark, tmp_path, source, awk
     assert {row[1] for row in before} - {row[1] for row in after}, "a list should be emptied"
 
     recommender.refresh(source("model_feed").where("message_id % 2 = 1"))
-    with stopping_at_commit(5):
+    with stopping_at_commit(4):
         recommender.refresh(source("model_feed"))
     assert not recommender.refresh(source("model_feed")).isEmpty()
     assert recommender.refresh(source("model_feed")).isEmpty()
     assert_same_rows(rows_of(recommender.lists.read()), as_entries(after))
-    weights = recommender.index.weights.read().select("_id", "weight")
+    weights = recommender.index.weights().select("_id", "weight")
     assert_same_rows(rows_of(weights), awkward_data.merged.weights().items())

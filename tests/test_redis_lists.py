@@ -1,13 +1,17 @@
 """The commands that the Redis sink sends, played against a stand-in."""
 
-import json
+from contextlib import suppress
 from functools import partial
 
 import pytest
 from pyspark import cloudpickle
 
-from boxmine.sources.redis_lists import RedisLists
+from boxmine.plans.refresh import Recommender
+from boxmine.sources.redis_lists import CHUNK, RedisLists
 from tests.support import fake_redis
+from tests.support.awkward import CUBE
+from tests.support.builders import body, frame, message, root
+from tests.support.fake_redis import FakeRedis
 
 cloudpickle.register_pickle_by_value(fake_redis)
 
@@ -16,17 +20,37 @@ LONG_LIST = [f"entry {n}" for n in range(1200)]
 
 
 @pytest.fixture
-def publish(spark, tmp_path):
-    server = tmp_path / "keys.json"
-    server.write_text(json.dumps(BEFORE))
-    sink = RedisLists(partial(fake_redis.FakeRedis, server))
+def connect(tmp_path):
+    FakeRedis.start(tmp_path / "keys.json", BEFORE)
+    return partial(FakeRedis, tmp_path / "keys.json")
+
+
+def lasting_keys(connect):
+    with connect() as server:
+        assert server.longest_trip <= CHUNK
+        return {key: value for key, value in server.keys.items() if key not in server.expiring}
+
+
+class RetriedLists(RedisLists):
+    """Every row is sent by a task that breaks off, by its retry, and by a late duplicate."""
+
+    def _for_each(self, rows, send):
+        def thrice(client, row):
+            for client.trips_until_failure in (1, -1, -1):
+                with suppress(ConnectionError):
+                    send(client, row)
+
+        super()._for_each(rows, thrice)
+
+
+@pytest.fixture(params=[RedisLists, RetriedLists])
+def publish(request, spark, connect):
     entries = [("1", n, text) for n, text in enumerate(LONG_LIST)] + [("2", 0, "only")]
     lists = spark.createDataFrame(entries, "list_key string, list_index long, payload string")
 
-    def run(action):
-        action(sink, lists.repartition(4))
-        keys = json.loads(server.read_text())
-        return {key: value for key, value in keys.items() if not key.startswith("boxmine:")}
+    def run(action, *more):
+        action(request.param(connect), lists.repartition(4), *more)
+        return lasting_keys(connect)
 
     return run
 
@@ -41,3 +65,17 @@ def test_replacing_removes_outdated_lists_and_spares_other_keys(publish):
 def test_prepending_keeps_history(publish):
     publish(RedisLists.prepend)
     assert publish(RedisLists.prepend) == BEFORE | {"1": LONG_LIST * 2 + ["old"], "2": ["only"] * 2}
+
+
+def test_updating_touches_only_the_named_lists(spark, publish):
+    keys = spark.createDataFrame([("1",), ("2",), ("3",)], "list_key string")
+    assert publish(RedisLists.update, keys) == BEFORE | {"1": LONG_LIST, "2": ["only"]}
+
+
+def test_a_refresh_moves_a_list_to_another_key(spark, tmp_path, connect):
+    recommender = Recommender(spark, tmp_path / "state", lists=RedisLists(connect))
+    recommender.load(frame(spark, "models", [("a", root(5, CUBE)), ("b", root(6, CUBE))]))
+    before = lasting_keys(connect)
+    recommender.refresh(frame(spark, "model_feed", [message(1, body("b", root(8, CUBE)))]))
+    before["8"] = before.pop("6")
+    assert lasting_keys(connect) == before

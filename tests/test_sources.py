@@ -15,6 +15,7 @@ from boxmine.sources.topics import decoded_messages, from_kafka_columns
 from tests.support.awkward import DAMAGED_BODIES
 from tests.support.builders import at, frame, message, root
 from tests.support.compare import rows_of
+from tests.support.files import files_written, rows_in
 
 
 @pytest.fixture
@@ -79,11 +80,38 @@ def test_upserts_swap_all_rows_of_a_key(table, rows):
 
 
 def test_many_upserts_are_folded_into_one_version(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(tables, "MOST_PIECES", 2)
     for size in range(3):
         table.upsert(rows(("shared", size), (f"own-{size}", size)))
     assert dict(rows_of(table.read())) == {"shared": 2, "own-0": 0, "own-1": 1, "own-2": 2}
-    assert len(table.superseded()) == 3
+    assert len(table.log.superseded()) == 3
+
+
+def test_appends_are_folded_too(spark, tmp_path, rows):
+    log = Table(spark, tmp_path, "name string, size bigint")
+    for size in range(15):
+        log.append(rows(("same", size)))
+    assert sorted(rows_of(log.read())) == [("same", size) for size in range(15)]
+    assert len(log.log.live()[0]) == 3
+
+
+def test_folds_spare_large_pieces_and_other_partitions(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_PIECES", 3)
+    table = Table(spark, tmp_path, "name string, size bigint", ["name"], "int(name) % 2")
+    table.replace(spark.range(20_000).selectExpr("string(id) AS name", "id AS size"))
+    with files_written(tmp_path) as files:
+        for n in range(0, 12, 2):
+            table.upsert(rows((str(n), -1)), removed=rows((str(100 + n), 0)))
+    assert {file.parent.name for file in files} == {"_part=0"} and rows_in(files) < 50
+    assert len(table.log.live()[0]) <= 3
+    expected = {str(n): n for n in range(20_000) if n not in range(100, 112, 2)}
+    assert dict(rows_of(table.read())) == expected | {str(n): -1 for n in range(0, 12, 2)}
+
+    odd = table.read_keys(rows(("7", 0), ("9", 0)).select("name"))
+    assert sorted(rows_of(odd)) == [("7", 7), ("9", 9)]
+    assert all("_part=1" in file for file in odd.inputFiles())
+    with pytest.raises(ValueError, match="partitions"):
+        Table(spark, tmp_path, "name string, size bigint", ["name"], "int(name) % 3")
 
 
 def test_a_labelled_change_is_applied_once(spark, tmp_path, rows):

@@ -3,7 +3,7 @@
 import pytest
 
 from boxmine.plans.ingest import Collection
-from boxmine.plans.refresh import WeightIndex
+from boxmine.plans.weight_index import WeightIndex
 from boxmine.sources.datasets import read_table, stream_table
 from boxmine.sources.list_store import ListStore
 from boxmine.streaming import documents, triggers
@@ -55,7 +55,7 @@ def test_topic_messages_are_delivered_once(spark, replay, awkward_data):
 
 
 def test_late_messages_join_bursts(spark, replay, awkward_data):
-    bursts = triggers.burst_table(spark, replay.output)
+    bursts = triggers.Bursts(spark, replay.output)
 
     def start():
         return triggers.track_bursts(replay.stream("topic_messages"), bursts, replay.checkpoint)
@@ -72,7 +72,8 @@ def test_triggers_cover_uploads_of_earlier_and_later_batches(spark, replay, awkw
         return triggers.track_untriggered(*inputs, waiting, replay.checkpoint)
 
     replay.run(start, stop_at_commit=2)
-    assert_same_rows(rows_of(waiting.read()), streams.stream_untriggered_uploads(awkward_data))
+    found = rows_of(waiting.read().drop("day"))
+    assert_same_rows(found, streams.stream_untriggered_uploads(awkward_data))
 
 
 def test_late_messages_correct_their_hour(spark, replay, awkward_data):
@@ -85,14 +86,9 @@ def test_late_messages_correct_their_hour(spark, replay, awkward_data):
     assert_same_rows(rows_of(hours.read()), streams.stream_hourly_intake(awkward_data))
 
 
-def test_a_running_stream_with_rocksdb_state_takes_in_new_files(spark, tmp_path, awkward_data):
-    session = spark.newSession()
-    session.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-    replay = Replay(session, tmp_path)
-    hours = documents.intake_table(session, replay.output)
+def test_a_running_stream_with_rocksdb_state_takes_in_new_files(spark, replay, awkward_data):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    hours = documents.intake_table(spark, replay.output)
     replay.arrive(0)
     feed = replay.stream("model_feed")
     query = documents.track_intake(feed, hours, replay.checkpoint, interval="1 second")
@@ -130,8 +126,8 @@ def test_revisions_withdraw_the_weight_of_their_predecessors(spark, replay, awkw
         feed = replay.stream("model_feed")
         return documents.track_weights(feed, models, index, replay.checkpoint)
 
-    replay.run(start, stop_at_commit=2)
-    weights = index.weights.read().select("_id", "weight")
+    replay.run(start)
+    weights = index.weights().select("_id", "weight")
     assert_same_rows(rows_of(weights), awkward_data.merged.weights().items())
 
 
