@@ -14,8 +14,9 @@ from boxmine.functions.boxes import (
     shared_volume,
     shifted,
     solids,
+    total_overlap,
 )
-from boxmine.functions.sql import exprs, suffixed
+from boxmine.functions.sql import exprs, once, suffixed
 from boxmine.operators.box_join import CELL, MOST_COMPARISONS, BoxJoin
 from boxmine.operators.checkpoints import materialize
 from boxmine.operators.geometry import AS_BOX, model_geometry
@@ -112,30 +113,54 @@ def nearest_foreign_component(boxes: DataFrame, radius_mm: int = 5000) -> DataFr
 
 
 def _site_clashes(trials: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per site and shift, how many other models one of its models hits, and by what volume."""
-    moving = (
-        trials.dropDuplicates(_TRIAL)
-        .selectExpr(*_TRIAL, "explode(boxes) AS box")
-        .selectExpr(*_TRIAL, f"{shifted('box', *_SHIFT)} AS box")
-    )
-    return (
-        BoxJoin(moving, sites.selectExpr("site", "n_models", "explode(boxes) AS box"))
-        .rows()
-        .where(overlaps("box_a", "box_b"))
-        .selectExpr(
-            *(f"{name}_a AS {name}" for name in _TRIAL),
-            "site_b",
-            "n_models_b - int(site_a = site_b) AS n_others",
-            f"{shared_volume('box_a', 'box_b')} AS shared",
+    """Per site and shift, how many other models one of its models hits, and by what volume.
+
+    Equal boxes are folded across sites before they meet, and their contacts are summed up inside
+    the join. Trials that hit the same boxes hit the same models, so only one of them lists its
+    contacts to count those: a whole heap of near copies is listed once, not once per move.
+    """
+    parts = materialize(sites.selectExpr("site", "n_models", "explode(boxes) AS box"))
+    trials = materialize(
+        trials.dropDuplicates(_TRIAL).selectExpr(
+            *_TRIAL, "boxes", f"transform(boxes, box -> {shifted('box', *_SHIFT)}) AS moved"
         )
-        .where("n_others > 0")
-        .groupBy(*_TRIAL, "site_b", "n_others")
-        .agg(*exprs("sum(shared) AS shared"))
+    )
+    moving = trials.selectExpr(*_TRIAL, "explode(moved) AS box")
+    obstacles = parts.groupBy("box").agg(*exprs("sum(n_models) AS n_models"))
+    hit_set = f"struct({', '.join(f'bit_xor(xxhash64({seed}, box_b))' for seed in range(2))})"
+    per_box = (
+        _clashes(moving.select("box").distinct(), obstacles)
+        .groupBy(*exprs("box_a AS box"))
+        .agg(*exprs(f"sum(n_models_b * {shared_volume('box_a', 'box_b')})", hit_set))
+        .toDF("box", "shared", "hit_set")
+    )
+    hit_sets = "sort_array(collect_set(hit_set))"
+    per_trial = materialize(
+        lookup(moving, per_box, ["box"])
         .groupBy(*_TRIAL)
-        .agg(*exprs("sum(n_others) AS n_others", "sum(n_others * shared) AS shared"))
+        .agg(*exprs("sum(shared) AS shared", f"{fingerprint(hit_sets)} AS hit_sets"))
+        .join(trials, _TRIAL)
+    )
+    examples = per_trial.dropDuplicates(["hit_sets"])
+    n_hit = (
+        _clashes(examples.selectExpr("hit_sets", "explode(moved) AS box"), parts)
+        .selectExpr("hit_sets_a AS hit_sets", "site_b", "n_models_b")
+        .distinct()
+        .groupBy("hit_sets")
+        .agg(*exprs("sum(n_models_b) AS n_hit"))
+    )
+    # So far, a model has also been hitting its own old place.
+    return (
+        lookup(per_trial, n_hit, ["hit_sets"])
+        .selectExpr("*", once(total_overlap("moved", "boxes"), "own"))
+        .selectExpr(*_TRIAL, "n_hit - int(own > 0) AS n_others", "shared - own AS shared")
     )
 
 
+def _clashes(left: DataFrame, right: DataFrame) -> DataFrame:
+    return BoxJoin(left, right).rows().where(overlaps("box_a", "box_b"))
+
+
 def _nearest_within(seekers: DataFrame, points: DataFrame, radius: int) -> DataFrame:
     """Each seeker's nearest point of another model; seekers with none in reach give no row."""
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxmine.operators import feed
+from boxmine.operators import backtest, feed
 from boxmine.operators.checkpoints import scratch_path
 from boxmine.operators.collection import KEY_VALUE, N_COMPONENTS, VOLUME_MM3
+from boxmine.operators.weights import ShapeGraph
 from boxmine.plans.ingest import Collection, import_documents, merge_feed
 from boxmine.plans.refresh import Recommender
 from boxmine.queries.publishing import published
@@ -51,6 +52,14 @@ def refresh_weights_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     return recommender.refresh(read_table(spark, data_dir, "model_feed"))
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far down its key's mined list the first look-alike of each new model stands."""
+    models = read_table(spark, data_dir, "models")
+    accepted = feed.accepted_documents(read_table(spark, data_dir, "model_feed"))
+    latest = feed.latest_versions(accepted.withColumnRenamed("model_id", "_id"))
+    return backtest.recommendation_backtest(ShapeGraph(models), latest.join(models, "_id", "anti"))
+
+
 def model_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's versions, and how each differs from the one before."""
     accepted = feed.accepted_documents(read_table(spark, data_dir, "model_feed"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boxmine.functions.boxes import CORNERS
-from boxmine.operators import components, geometry, moves, spatial, structures
+from boxmine.operators import components, geometry, kits, moves, spatial, structures
 from boxmine.sources.datasets import read_table
 
 _MOVED_BOX = ("move_id", "box_no", "model_id", *CORNERS)
@@ -85,6 +85,11 @@ def recurring_joints(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.recurring_joints(read_table(spark, data_dir, "models"))
 
 
+def frequent_component_kits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of component sizes that five or more models use together."""
+    return kits.frequent_component_kits(read_table(spark, data_dir, "models"))
+
+
 def box_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clashes between components of different models."""
     return spatial.box_overlap_join(_boxes(spark, data_dir))

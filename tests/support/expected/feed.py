@@ -27,6 +27,19 @@ def refresh_weights_incremental(data):
             yield i, data.merged.key[i], i in data.winners, old.get(i), new
 
 
+def recommendation_backtest(data):
+    lists = grouped(data.stored.recommendations(), lambda entry: int(entry[1]))
+    for model_id in data.fed.roots.keys() - data.stored.roots.keys():
+        key, drawn = data.fed.key[model_id], data.fed.shape[model_id]
+        offered = [(entry[0], data.stored.shape[entry[0]]) for entry in lists.get(key, [])]
+        hits = [
+            (rank, entry_id, geo.score(overlap, shape, drawn))
+            for rank, (entry_id, shape) in enumerate(offered, 1)
+            if (overlap := geo.passing_overlap(shape, drawn))
+        ]
+        yield model_id, key, len(offered), len(hits), *min(hits, default=[None] * 3)
+
+
 def model_revision_history(data):
     for model_id, versions in grouped(data.accepted, lambda message: message["model_id"]).items():
         neighbours = zip([None, *versions], versions, [*versions[1:], None])

@@ -118,6 +118,21 @@ def recurring_joints(data):
             yield *pattern, len(set(uses)), len(uses)
 
 
+def frequent_component_kits(data):
+    def sizes_in(model_id):
+        edges = map(geo.edges, data.stored.boxes[model_id])
+        return frozenset((max(x, y), min(x, y), z) for x, y, z in edges if x * y * z)
+
+    users, closed = grouped(data.stored.ids, sizes_in), set()
+    for sizes in users:
+        closed |= {sizes & other for other in closed} | {sizes}
+    for kit in closed:
+        holders = [i for sizes, ids in users.items() if kit <= sizes for i in ids]
+        if len(kit) > 1 and len(holders) >= 5:
+            named = [dict(zip(("long_mm", "short_mm", "height_mm"), size)) for size in sorted(kit)]
+            yield named, len(holders), min(holders)
+
+
 def box_overlap_join(data):
     scene = _Scene(data)
     for a in scene.rows:

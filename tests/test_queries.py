@@ -2,6 +2,7 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,10 @@ from boxmine.queries.catalog import catalog
 from tests.support.compare import assert_same_rows, rows_of
 
 QUERIES = catalog()
+COLUMNS = dict(
+    line.split(": ", 1)
+    for line in (Path(__file__).parent / "support" / "columns.txt").read_text().splitlines()
+)
 
 # These have no single right answer; test_approximate.py and test_learning.py check their promises.
 INEXACT = {
@@ -35,7 +40,8 @@ def results(request):
     """The selected queries, run a few at a time: on inputs this small they mostly wait."""
 
     def run(name, session, data):
-        return rows_of(QUERIES[name](session, data.folder))
+        result = QUERIES[name](session, data.folder)
+        return ", ".join(map(" ".join, result.dtypes)), rows_of(result)
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in selected]
@@ -56,4 +62,12 @@ def test_query_matches_brute_force(request, results, name, session, data):
     brute_force = getattr(importlib.import_module(f"tests.support.expected.{theme}"), name)
     expected = list(brute_force(request.getfixturevalue(data)))
     assert expected or data != "awkward_data", "the edge cases should exercise every query"
-    assert_same_rows(results[name, session, data].result(), expected)
+    columns, rows = results[name, session, data].result()
+    assert columns == COLUMNS[name]
+    assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("name", sorted(INEXACT))
+@pytest.mark.parametrize(("session", "data"), [("spark", "empty_data")])
+def test_inexact_query_has_its_columns(results, name, session, data):
+    assert results[name, session, data].result()[0] == COLUMNS[name]

@@ -1,14 +1,14 @@
 """Skewed inputs give whole results, and their work is shared between tasks."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from boxmine.files import Folder
-from boxmine.operators import box_join, graphs, keys, spatial, structures
+from boxmine.operators import box_join, graphs, keys, kits, pairs, spatial, structures
 from boxmine.operators.checkpoints import materialize, shared_folder, stage, staging_scope
 from boxmine.operators.geometry import model_boxes
 from boxmine.operators.joins import Dimension, TiledJoin, grid_join
@@ -58,6 +58,22 @@ def test_a_large_table_is_not_broadcast_and_a_hot_key_is_split(cramped, hot_key)
     assert largest_share(joined) < 0.2
 
 
+def test_requests_are_read_twice_at_most_without_broadcasts(cramped, awkward_data):
+    """Once for the models they name, and once for the joins with those."""
+    requests, models = (
+        read_table(cramped, awkward_data.folder, name) for name in ("pair_requests", "models")
+    )
+    n_read = cramped.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    assert rows_of(pairs.pair_similarity(requests.mapInArrow(count_reads, requests.schema), models))
+    assert n_read.value == 2 * requests.count()
+
+
 def test_running_totals_of_a_large_group_are_split_and_exact(cramped):
     rows = skewed(cramped, 3000, "a")
     totals = total_before(rows, ["key"], ["a DESC"], "a", "total")
@@ -139,6 +155,37 @@ def test_heaps_are_connected_without_listing_their_contacts(spark, tmp_path, mon
     assert_same_rows(rows_of(found), geometry.connected_structures(data))
 
 
+def test_moves_within_a_heap_of_near_copies(spark):
+    """Each model pairs one of 150 slabs with one of 150 posts: a billion contacts if listed."""
+    n = 150
+    slabs = [(0, 0, 0, 2000 + i, 2000, 100) for i in range(n)]
+    posts = [(0, 0, 100, 100, 100, 1000 + i) for i in range(n)]
+    heap = [(str(i), root(1, *parts)) for i, parts in enumerate(product(slabs, posts))]
+    models = frame(spark, "models", heap)
+    shift = ("0L AS dx", "1000L AS dy", "0L AS dz")
+    moves = models.selectExpr("bigint(_id) AS move_id", "_id AS model_id", *shift)
+    in_common = [sum(min(i, j) for j in range(n)) * n - i for i in range(n)]
+    expected = []
+    for move, (slab, post) in enumerate(product(in_common, repeat=2)):
+        others = n * n - 1
+        flat, upright = (2000 * others + slab) * 200_000, (900 * others + post) * 10_000
+        expected.append((move, str(move), others, flat + upright, others, flat // 2))
+    assert sorted(rows_of(spatial.move_clash_check(moves, models))) == expected
+
+
+def test_kits_of_fifty_sizes_are_found_without_their_subsets(spark, tmp_path):
+    rng = random.Random(3)
+    parts = [(0, 0, 0, 100, 200, 100 + size) for size in range(60)]
+    holdings = [parts[10:]] * 5 + [parts[12:]] * 2
+    holdings += [rng.sample(parts[:12], rng.randint(1, 8)) for _ in range(120)]
+    shared_by_all = (0, 0, 0, 200, 100, 105.5)
+    models = [(f"m{n}", root(1, shared_by_all, *held)) for n, held in enumerate(holdings)]
+    data = PlainData(write_dataset(tmp_path, models=models))
+    found = rows_of(kits.frequent_component_kits(read_table(spark, data.folder, "models")))
+    assert max(len(sizes) for sizes, *_ in found) == 51
+    assert_same_rows(found, geometry.frequent_component_kits(data))
+
+
 def test_clashes_between_boxes_of_all_sizes_in_the_finest_cells(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(box_join, "MOST_COMPARISONS", 0)
     rng = random.Random(9)
