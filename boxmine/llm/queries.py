@@ -106,8 +106,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot after a uniform shuffle, with its size and checksum."""
-    digests = _documents(spark, data_dir).selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 16L AS size", "crc32(text) AS text_crc32"
+    texts = _documents(spark, data_dir).selectExpr("doc_id", "coalesce(text, '') AS text")
+    digests = texts.selectExpr(
+        "doc_id", "octet_length(text) + 16L AS size", "crc32(text) AS text_crc32"
     )
     return shuffle_into_shards(stage(digests), N_SHARDS).selectExpr(
         *digests.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxmine.functions.sql import exprs, let, struct_of
+from boxmine.operators.checkpoints import observed, stage
 from boxmine.session import task_count
 
 # The matrix has at most one cell for this many rows.
@@ -27,20 +28,17 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     Shard sizes are at most one apart, the larger ones first, and slots count from 0 without gaps.
     Every arrangement is equally likely. It is decided by the rows' contents and the seed, not by
     their order or partitioning. Nulls are values like any other, and each of several equal rows
-    gets a place of its own. ``rows`` is read three times and must not change meanwhile.
+    gets a place of its own. ``rows`` is read more than once and must not change meanwhile.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    n_rows = rows.count()
-    n_blocks = 2 ** (max(math.isqrt(n_rows // ROWS_PER_CELL), 1).bit_length() - 1)
-    layout = Targets(n_rows, n_shards, n_blocks)
+    blocks = Blocks(rows)
+    layout = Targets(blocks.n_rows, n_shards, blocks.count)
+    matrix = communication_matrix(blocks.sizes, blocks.count, layout, seed)
 
-    blocks = rows.select(F.struct("*").alias("row"), _identity(rows).alias("identity")).selectExpr(
-        "*", f"int(pmod(identity.major, {n_blocks})) AS block"
-    )
-    matrix = communication_matrix(blocks.groupBy("block").count(), n_blocks, layout, seed)
     # Numbering the rows first gives equal ones different lots.
-    permuted = blocks.selectExpr("row", "block", _rank("block", "identity", "row_no")).selectExpr(
+    numbered = blocks.rows.selectExpr("row", "block", _rank("block", "identity", "row_no"))
+    permuted = numbered.selectExpr(
         "row", "block", _rank("block", f"xxhash64({seed}L, 'send', block, row_no), row_no", "turn")
     )
     sent = _with_target(permuted.join(matrix.hint("merge"), "block"), layout.depth)
@@ -62,6 +60,44 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+class Blocks:
+    """The input dealt to blocks by content; more equal rows than fill a block go to several.
+
+    Attributes:
+        count: The number of blocks, a power of two.
+        rows: ``block, identity`` and the whole ``row``.
+        sizes: Rows of ``block, count`` that add up to each block's size.
+    """
+
+    def __init__(self, rows: DataFrame):
+        rows = rows.select(F.struct("*").alias("row"), _identity(rows).alias("identity"))
+        copies, totals = observed(
+            rows.groupBy("identity").count(),
+            "coalesce(sum(count), 0) AS n_rows",
+            "coalesce(max(count), 0) AS most",
+        )
+        copies, self.n_rows = stage(copies), totals.get["n_rows"]
+        self.count = 2 ** (max(math.isqrt(self.n_rows // ROWS_PER_CELL), 1).bit_length() - 1)
+
+        full = max(self.n_rows // self.count, 1)
+        home = f"int(pmod(identity.major, {self.count}))"
+        shares = copies.selectExpr("*", f"posexplode(sequence(0, count - 1, {full})) AS (i, dealt)")
+        shares = shares.selectExpr(
+            "identity",
+            f"({home} + i) % {self.count} AS block",
+            f"least(count - dealt, {full}) AS count",
+        )
+        self.sizes, self.rows = shares.drop("identity"), rows.selectExpr("*", f"{home} AS block")
+        if totals.get["most"] > full:
+            # There are at most as many crowds as blocks.
+            crowds = F.broadcast(copies.where(f"count > {full}"))
+            examples = rows.join(crowds, "identity", "semi").dropDuplicates(["identity"])
+            spread = examples.join(shares, "identity").repartition("block")
+            repeated = spread.selectExpr("* EXCEPT (count)", "explode(sequence(1, count)) AS copy")
+            others = self.rows.join(crowds, "identity", "anti")
+            self.rows = others.unionByName(repeated.drop("copy"))
+
+
 class Targets:
     """Shards cut into equally many stretches, padded with empty ones to ``2 ** depth`` targets."""
 

@@ -83,6 +83,13 @@ def test_odd_rows_and_a_crowd_of_equal_ones_are_spread(spark):
     assert min(sum(row.doc_id == 1 and row.shard == n for row in found) for n in range(4)) > 30
 
 
+def test_a_third_of_equal_rows_does_not_fill_one_block(spark):
+    blocks = sharding.Blocks(spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS id"))
+    sizes = dict(blocks.rows.groupBy("block").count().collect())
+    assert sizes == dict(blocks.sizes.groupBy("block").sum("count").collect())
+    assert max(sizes.values()) < 2 * 30_000 / blocks.count
+
+
 def test_shards_are_written_in_order(spark, tmp_path):
     sharding.write_shards(shuffle_into_shards(spark.range(50), 3), str(tmp_path / "shards"))
     first = spark.read.parquet(str(tmp_path / "shards" / "shard=0"))
