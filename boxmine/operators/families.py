@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import materialize, observed, stage
-from boxmine.operators.graphs import connected_components, suppressed_nodes
+from boxmine.operators.graphs import connected_components, local_stars, suppressed_nodes
 from boxmine.operators.joins import Dimension, fits_broadcast, lookup
 from boxmine.operators.weights import ShapeGraph, shape_weights
 
@@ -25,13 +25,13 @@ _BASE = "X''"
 
 def assembly_families(graph: ShapeGraph) -> DataFrame:
     """Group models that chains of similarity connect; the least model names each family."""
-    links = materialize(graph.links.select("shape_a", "shape_b", "shape_id_a", "shape_id_b"))
-    linked = links.selectExpr(
-        "stack(2, shape_a, shape_id_a, shape_b, shape_id_b) AS (shape, node)"
-    ).distinct()
-    labels = linked.join(
-        connected_components(links.select("shape_id_a", "shape_id_b")), "node", "left"
-    ).selectExpr("shape", "coalesce(component, node) AS family_id")
+    forest = materialize(local_stars(graph.links.select("shape_id_a", "shape_id_b")))
+    labels = (
+        graph.shapes.selectExpr("shape", "shape_id AS node")
+        .join(forest, "node", "semi")
+        .join(connected_components(forest), "node", "left")
+        .selectExpr("shape", "coalesce(component, node) AS family_id")
+    )
     return _hand_to_members(graph, labels, "family_id", "family_size")
 
 

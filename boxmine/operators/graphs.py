@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is ever gathered in one place, and long chains shrink geometrically because each
     task sees whole neighbourhoods.
     """
-    stars, n_spokes = stage_counted(_local_stars(edges.toDF("node", "other")))
+    both_ways = edges.toDF("a", "b").where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
+    stars, n_spokes = stage_counted(local_stars(both_ways.hint("rebalance", "a")))
     labels, n_nodes = stage_counted(stars.groupBy("node").agg(*exprs("min(other) AS component")))
     if n_spokes == n_nodes:
         return labels
@@ -59,8 +61,11 @@ def suppressed_nodes(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, dropped).toDF("node")
 
 
-def _local_stars(edges: DataFrame) -> DataFrame:
-    """Link each node to the least node it reaches within a bounded share of the edges."""
+def local_stars(edges: DataFrame) -> DataFrame:
+    """Link each ``node`` to the least ``other`` it reaches within a bounded share of the edges.
+
+    The result connects the same nodes, often with far fewer edges, and needs no shuffle.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while share := list(islice(batches, BATCHES_PER_SHARE)):
@@ -70,8 +75,4 @@ def _local_stars(edges: DataFrame) -> DataFrame:
             root = forests.merge_links(np.arange(len(nodes)), a, b)
             yield pa.record_batch([nodes, nodes.take(root)], names=["node", "other"])
 
-    both_ways = edges.where("node != other").selectExpr(
-        "stack(2, node, other, other, node) AS (node, other)"
-    )
-    # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
-    return both_ways.hint("rebalance", "node").mapInArrow(merge, both_ways.schema)
+    return edges.mapInArrow(merge, edges.toDF("node", "other").schema)

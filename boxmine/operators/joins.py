@@ -2,6 +2,7 @@
 
 import copy
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,7 +137,8 @@ class TiledJoin:
             grids = F.broadcast(grids)
 
         def deal(rows: DataFrame, **lines: str) -> DataFrame:
-            keyed = rows.selectExpr("*", self._key_hash, "xxhash64(*) AS _lot")
+            hashable = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+            keyed = rows.selectExpr("*", self._key_hash, f"xxhash64({', '.join(hashable)}) AS _lot")
             with_grid = keyed.join(grids, "_key", "left")
             return with_grid.selectExpr(*rows.columns, *_dealt("_lot", **lines))
 
