@@ -6,25 +6,24 @@ the Jensen-Shannon distance, which runs from 0 to 1.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from boxmine.functions.sql import exprs, let
-from boxmine.llm.texts import BLANKS, WORD, WORDS
+from boxmine.llm.texts import BLANKS, WORDS
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.joins import lookup
 from boxmine.operators.ranking import top_per_group
 
-# Each is removed before the next is counted, so the frequent come first. A last bin holds the rest.
+# A character belongs to the first class that has it. Two more bins hold the rest and the blanks.
 CHARACTER_CLASSES = {
-    "lower": r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    "blank": BLANKS,
+    "lower": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "upper": r"\p{Lu}\p{Lt}",
     "symbol": r"#*$%&|<>",
     "punctuation": r"\p{P}",
     "digit": r"\p{N}",
 }
-WINDOW_WORDS = 3
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -108,27 +107,20 @@ def text_counts(texts: DataFrame) -> DataFrame:
     - ``n_dup_lines``, the lines with a word that equal an earlier line;
     - ``n_repeat_words``, the words in windows of three that occur more than once.
     """
-    rests, thinned = ["text"], texts
-    for name, members in CHARACTER_CLASSES.items():
-        removed = f"regexp_replace({rests[-1]}, r'[{members}]+', '')"
-        rests.append(f"after_{name}")
-        thinned = thinned.selectExpr("*", f"{removed} AS {rests[-1]}")
-    lengths = f"array({', '.join(f'bigint(length({rest}))' for rest in rests)})"
-    losses = "transform(lengths, (n, i) -> n - coalesce(get(lengths, i + 1), 0))"
-    parts = thinned.selectExpr(
+    has_word = r"btrim(line, ' \t\u000B\u000C\r') != ''"
+    parts = texts.selectExpr(
+        "*", f"{WORDS} AS words", rf"filter(split(text, '\n'), line -> {has_word}) AS lines"
+    ).selectExpr("*", "bigint(length(concat_ws('', words))) AS word_chars")
+    return _with_repeated_windows(_with_char_bins(parts)).selectExpr(
         *texts.columns,
-        f"{WORDS} AS words",
-        rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}') AS lines",
-        f"{let('lengths', lengths, losses)} AS char_bins",
-    )
-    bin_of = list(CHARACTER_CLASSES).index
-    return parts.selectExpr(
-        "* EXCEPT (lines)",
+        "words",
+        "char_bins",
         "bigint(size(words)) AS n_words",
-        f"{_total('char_bins')} - char_bins[{bin_of('blank')}] AS word_chars",
-        f"char_bins[{bin_of('symbol')}] AS n_symbols",
+        "word_chars",
+        f"char_bins[{list(CHARACTER_CLASSES).index('symbol')}] AS n_symbols",
         "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-        f"bigint({_repeated_words()}) AS n_repeat_words",
+        """bigint(size(array_distinct(flatten(transform(repeated, at -> sequence(at, at + 2))))))
+           AS n_repeat_words""",
     )
 
 
@@ -153,40 +145,54 @@ def _chance(counts: str) -> str:
     return f"try_divide(size({counts}) - 1, 8 * ln(2) * {_total(counts)})"
 
 
-def _repeated_words() -> str:
-    """Sorting brings equal windows together, so a long text costs no more than its sort.
+def _with_char_bins(texts: DataFrame) -> DataFrame:
+    """Count each class by removing it. Runs of a to z and blanks go first, and leave little."""
+    thinned = texts.selectExpr("*", f"regexp_replace(text, r'[a-z{BLANKS}]+', '') AS left_0")
+    lengths = ["word_chars"]
+    for step, members in enumerate(CHARACTER_CLASSES.values(), 1):
+        removed = f"regexp_replace(left_{step - 1}, r'[{members}]+', '')"
+        thinned = thinned.selectExpr("*", f"{removed} AS left_{step}")
+        lengths.append(f"length(left_{step})")
+    bins = [*map(" - ".join, pairwise(lengths)), lengths[-1], "length(text) - word_chars"]
+    return thinned.selectExpr(*texts.columns, f"array({', '.join(bins)}) AS char_bins")
 
-    A first sort of numbers, each a hash above a position, leaves few windows to compare as words.
-    """
-    window = ", ".join(f"words[at + {offset}]" for offset in range(WINDOW_WORDS))
-    hashed = f"""sort_array(transform(sequence(0, size(words) - {WINDOW_WORDS}),
-                                      at -> shiftleft(xxhash64({window}), 32) | at))"""
-    suspects = let("hashed", hashed, _like_a_neighbour("hashed", "shiftright({}, 32)"))
-    spelled = f"""sort_array(transform(transform({suspects}, entry -> int(entry & {2**32 - 1})),
-                                       at -> struct(concat_ws(' ', {window}) AS spelling, at)))"""
-    repeated = let("spelled", spelled, _like_a_neighbour("spelled", "{}.spelling"))
-    covered = f"flatten(transform({repeated}, r -> sequence(r.at, r.at + {WINDOW_WORDS - 1})))"
-    return f"if(size(words) > {WINDOW_WORDS}, size(array_distinct({covered})), 0)"
 
+def _with_repeated_windows(texts: DataFrame) -> DataFrame:
+    """Add ``repeated``: where in ``words`` the windows start that occur more than once.
 
-def _like_a_neighbour(entries: str, key: str) -> str:
-    before, after = (key.format(f"get({entries}, i + {step})") for step in (-1, 1))
-    own = key.format("entry")
-    return f"filter({entries}, (entry, i) -> {own} = {before} OR {own} = {after})"
+    Sorting brings equal windows together, so a long text costs no more than its sort. A first sort
+    of plain numbers, each a hash above a position, leaves few windows to be compared as words.
+    """
+    hashed = """transform(slice(words, 3, size(words)), (third, at) ->
+        shiftleft(xxhash64(words[at], words[at + 1], third), 32) | at)"""
+    same_hash = "shiftright(get(hashed, i) ^ get(hashed, i + 1), 32) = 0"
+    suspects = f"""array_distinct(flatten(transform(
+        filter(sequence(0, size(hashed)), i -> {same_hash}),
+        i -> array(hashed[i], hashed[i + 1]))))"""
+    spelled = f"""transform(transform({suspects}, entry -> int(entry & {2**32 - 1})),
+        at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS spelling, at))"""
+    neighbours = "get(spelled, i - 1).spelling, get(spelled, i + 1).spelling"
+    return (
+        texts.selectExpr("*", f"sort_array({hashed}) AS hashed")
+        .selectExpr("*", f"sort_array({spelled}) AS spelled")
+        .selectExpr("*", f"filter(spelled, (w, i) -> w.spelling IN ({neighbours})).at AS repeated")
+    )
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """``language, common``: the words that the most documents of the language contain."""
+    """``language, common, longest``: the words that the most documents of a language contain."""
     words = texts.selectExpr("language", f"explode(array_distinct({WORDS})) AS word")
     spread = words.groupBy("language.lang", "word").count()
     top = top_per_group(spread, ["lang"], ["count DESC", "word"], count, "place")
     common = top.groupBy("lang").agg(*exprs("sort_array(collect_list(struct(place, word))) AS top"))
-    return common.selectExpr("struct(lang) AS language", "top.word AS common")
+    longest = "array_max(transform(top.word, word -> octet_length(word))) AS longest"
+    return common.selectExpr("struct(lang) AS language", "top.word AS common", longest)
 
 
 def _word_bins(count: int) -> str:
     """How often each common word occurs, and then how many other words there are."""
-    places = "array_remove(transform(words, word -> array_position(common, word)), 0L)"
+    short = "filter(words, word -> octet_length(word) <= longest)"
+    places = f"array_remove(transform({short}, word -> array_position(common, word)), 0L)"
     bins = f"transform(sequence(1L, {count}L), k -> size(places) - size(array_remove(places, k)))"
     return let("places", places, f"array_append({bins}, size(words) - size(places))")
 
@@ -198,7 +204,7 @@ def _references(profiles: DataFrame, rules: Rules) -> DataFrame:
         sums = ", ".join(f"sum({unit}_bins[{i}])" for i in range(n_bins))
         return f"array({sums}) AS {unit}_reference"
 
-    sums = summed("char", len(CHARACTER_CLASSES) + 1), summed("word", rules.common_words + 1)
+    sums = summed("char", len(CHARACTER_CLASSES) + 2), summed("word", rules.common_words + 1)
     pooled = (
         profiles.where("NOT base_failed")
         .select("language", "text_hash", "char_bins", "word_bins")
