@@ -24,6 +24,7 @@ CHARACTER_CLASSES = {
     "punctuation": r"\p{P}",
     "digit": r"\p{N}",
 }
+SHARE_STEPS = 10_000
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -58,8 +59,8 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     repetitive), ``kept``, ``char_distance`` and ``word_distance``. A document is kept unless it
     fails the base rules or a distance is too great.
 
-    A language's common words are those in the most documents, ties by spelling. Its reference pools
-    all its distinct texts that pass the base rules. A null language is a language of its own, and a
+    A language's common words are those in the most documents, ties by spelling. Its reference comes
+    from all its distinct texts that pass the base rules. A null language is one of its own, and a
     null text is empty. Distances are null for a text without words or a language without a
     reference. Repeated rows are returned repeated.
     """
@@ -137,7 +138,7 @@ def _total(counts: str) -> str:
 
 
 def _shares(counts: str) -> str:
-    return let("total", _total(counts), f"transform({counts}, n -> n / total)")
+    return let("total", _total(counts), f"transform({counts}, n -> try_divide(n, total))")
 
 
 def _chance(counts: str) -> str:
@@ -198,18 +199,28 @@ def _word_bins(count: int) -> str:
 
 
 def _references(profiles: DataFrame, rules: Rules) -> DataFrame:
-    """``language, char_reference, word_reference``: the summed histograms."""
+    """``language, char_reference, word_reference``, in which every text has an equal say.
 
-    def summed(unit: str, n_bins: int) -> str:
-        sums = ", ".join(f"sum({unit}_bins[{i}])" for i in range(n_bins))
-        return f"array({sums}) AS {unit}_reference"
+    Character classes take their median share, which junk cannot move. Words take their mean share,
+    as most are absent from a short text. Shares are whole steps, which bounds a median's state.
+    """
+
+    def per_bin(aggregate: str, unit: str, n_bins: int) -> str:
+        shares = (f"int({SHARE_STEPS}D * {unit}_bins[{i}] / n_{unit}s)" for i in range(n_bins))
+        return f"array({', '.join(f'bigint({aggregate}({share}))' for share in shares)})"
 
-    sums = summed("char", len(CHARACTER_CLASSES) + 2), summed("word", rules.common_words + 1)
-    pooled = (
-        profiles.where("NOT base_failed")
-        .select("language", "text_hash", "char_bins", "word_bins")
+    return (
+        profiles.where("NOT base_failed AND n_words > 0")
+        .select("language", "text_hash", "n_words", "char_bins", "word_bins")
         .distinct()
+        .selectExpr("*", f"{_total('char_bins')} AS n_chars")
         .groupBy("language")
-        .agg(*exprs(*sums))
+        .agg(
+            *exprs(
+                f"{per_bin('median', 'char', len(CHARACTER_CLASSES) + 2)} AS char_reference",
+                f"{per_bin('sum', 'word', rules.common_words + 1)} AS word_reference",
+                "sum(n_words) AS n_reference_words",
+            )
+        )
+        .where(f"n_reference_words >= {rules.min_reference_words}")
     )
-    return pooled.where(f"{_total('word_reference')} >= {max(rules.min_reference_words, 1)}")

@@ -89,7 +89,7 @@ def test_each_leaf_gives_the_prefix_of_its_epochs(request, session):
             expected += [(doc_id, leaf[0], epoch)] * (wanted > 0 and n_tokens > 0)
             wanted -= n_tokens
     assert {epoch for *_, epoch in expected} == {0, 1, 2}
-    mixed = mix_sources(docs.repartition(5), RECIPE).where("text != ''")
+    mixed = mix_sources(with_clashing_columns(docs).repartition(5), RECIPE).where("text != ''")
     assert unordered(mixed.select("doc_id", "domain", "epoch").collect()) == unordered(expected)
 
 

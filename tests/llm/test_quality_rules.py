@@ -5,6 +5,7 @@ import random
 import re
 import unicodedata
 from collections import Counter
+from statistics import median
 
 import pytest
 
@@ -46,22 +47,30 @@ def js_distance(a, b):
     return math.sqrt(sum(x * math.log2(2 * x / sum(pq)) / 2 for pq in shares for x in pq if x))
 
 
+def typical(histograms, combine):
+    def over_all(key):
+        return int(combine([10_000 * counts[key] // counts.total() for counts in histograms]))
+
+    return Counter({key: over_all(key) for key in set().union(*histograms)})
+
+
 def plain_rows(rows, rules):
     for lang in {row[2] for row in rows}:
         own = [(doc_id, text or "") for doc_id, text, other, _ in rows if other == lang]
         spread = Counter(word for _, text in own for word in set(words_of(text)))
         common = sorted(spread, key=lambda word: (-spread[word], word))[: rules.common_words]
 
-        def histograms(texts):
-            words = (word for text in texts for word in words_of(text))
-            binned = Counter(word if word in common else None for word in words)
-            return Counter(map(char_class, "".join(texts))), binned
+        def histograms(text):
+            binned = Counter(word if word in common else None for word in words_of(text))
+            return Counter(map(char_class, text)), binned
 
-        reference = histograms({text for _, text in own if not plain_counts(text)[-1]})
+        sound = list(map(histograms, {text for _, text in own if not plain_counts(text)[-1]}))
+        reference = typical([h[0] for h in sound], median), typical([h[1] for h in sound], sum)
+        is_known = sum(words.total() for _, words in sound) >= rules.min_reference_words
         for doc_id, text in own:
             distances = [None, None]
-            if words_of(text) and reference[1].total() >= rules.min_reference_words:
-                distances = map(js_distance, histograms([text]), reference)
+            if words_of(text) and is_known:
+                distances = map(js_distance, histograms(text), reference)
             yield doc_id, *plain_counts(text), *distances
 
 
@@ -79,7 +88,7 @@ def test_counts_and_distances(request, session):
     assert_same_rows(rows_of(judged.drop("kept")), plain_rows(rows, Rules()))
 
 
-def test_strays_go_and_clean_text_stays_even_beside_a_crowd_of_junk_copies(spark, capsys):
+def test_strays_go_and_clean_text_stays_even_if_most_words_are_junk(spark, capsys):
     rng = random.Random(5)
     clean = clean_rows(150, n_words=300) + clean_rows(60, n_words=50, seed=1, first_id=200)
     # Made-up damage: markup, shouting, a table of numbers and a wrong language.
@@ -89,7 +98,8 @@ def test_strays_go_and_clean_text_stays_even_beside_a_crowd_of_junk_copies(spark
         prose(rng, "en", 300).upper(),
         " ".join(str(rng.random()) for _ in range(300)),
         prose(rng, "de", 300),
-        *[markup] * 30,
+        prose(rng, "en", 40_000).replace(" ", "### "),
+        *(f"{markup} {n % 20}" for n in range(30)),
     ]
     rows = clean + [(500 + n, text, "en", None) for n, text in enumerate(junk)]
     judged = apply_quality_rules(documents(spark, rows + [(999, "Too short.", "en", None)]))
