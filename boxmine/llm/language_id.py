@@ -145,15 +145,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, size: int) -> tuple[DataFrame, tuple[str, ...]]:
-    """``lang, lot, text`` for each language's texts with the least hashes, and the languages."""
+    """``lang, lot, text`` for each language's texts with the least hashes, and the languages.
+
+    The hashes are counted on a logarithmic scale of a few thousand steps, and never sorted.
+    """
     usable = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
-        "lang", "xxhash64(text) AS lot", "text"
+        "lang", "shiftrightunsigned(xxhash64(text), 1) AS lot", "text"
+    )
+    step = "int(64 * log2(lot + 1D))"
+    counts = usable.select("lang", "lot").distinct().groupBy("lang", *exprs(f"{step} AS step"))
+    bounds, n_languages = stage_counted(
+        counts.count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY lang ORDER BY step) AS n_drawn")
+        .where(f"n_drawn <= {size}")
+        .groupBy("lang")
+        .agg(*exprs("max(step) AS last"))
     )
-    drawn = top_per_group(usable.select("lang", "lot").distinct(), ["lang"], ["lot"], size, "turn")
-    bounds, n_languages = stage_counted(drawn.groupBy("lang").agg(*exprs("max(lot) AS last_lot")))
     if n_languages > MAX_LANGUAGES:
         raise ValueError(f"lang has {n_languages} values; at most {MAX_LANGUAGES} can be learned")
-    sample = usable.join(F.broadcast(bounds), "lang").where("lot <= last_lot").drop("last_lot")
+    sample = usable.join(F.broadcast(bounds), "lang").where(f"{step} <= last").drop("last")
     languages = tuple(sorted(bounds.toArrow()["lang"].to_pylist()))
     return stage(sample.distinct()), languages
 
