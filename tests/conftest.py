@@ -16,10 +16,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tiny inputs finish before the optimising compiler or large buffers would pay off.
+            # Tiny inputs finish before large buffers would pay off.
             "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn512m"
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn512m"
             ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
