@@ -18,6 +18,7 @@ from boxmine.functions.sql import exprs
 from boxmine.llm.texts import (
     byte_grams,
     check_gram_order,
+    in_slices,
     map_texts,
     row_key,
     select_rows,
@@ -76,7 +77,7 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
     """``gram, n``: how often each n-gram occurs in all the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             joined = b"".join(_framed(text, order) for text in text_bytes(batch))
             # A window that ends in a start mark reaches from one text into the next.
             tallies = [

@@ -1,9 +1,11 @@
 """What the operators share: words, byte n-grams, and finding a document's row again."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,7 +19,9 @@ WORDS = f"regexp_extract_all(coalesce(text, ''), r'{WORD}', 0)"
 
 # An n-gram is one 64-bit integer: its bytes, after a set bit that tells its length.
 MAX_GRAM_BYTES = 7
-GRAMS_AT_ONCE = 2**21
+GRAMS_AT_ONCE = 2**20
+
+TEXT_BYTES_AT_ONCE = 2**22
 
 
 def byte_grams(data: bytes, width: int) -> Iterator[np.ndarray]:
@@ -40,6 +44,16 @@ def text_bytes(batch: pa.RecordBatch) -> list[bytes]:
     return [text or b"" for text in batch["text"].cast(pa.large_binary()).to_pylist()]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut by the size of their texts, so that working copies of these stay small."""
+    for batch in batches:
+        ends = pc.binary_length(batch["text"]).fill_null(0).to_numpy().cumsum()
+        starts = np.flatnonzero(np.diff(ends // TEXT_BYTES_AT_ONCE, prepend=-1))
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield batch[start:stop]
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame, describe: Callable[[list[bytes]], Sequence[Sequence]], columns: str
 ) -> DataFrame:
@@ -51,7 +65,7 @@ def map_texts(
     fields = [pa.field(field.name, to_arrow_type(field.dataType)) for field in added]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             result = batch.drop_columns("text")
             for field, values in zip(fields, describe(text_bytes(batch)), strict=True):
                 result = result.append_column(field, pa.array(values, field.type))
