@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from boxmine.functions.sql import exprs
-from boxmine.llm.texts import map_texts, row_key, select_rows, text_bytes
+from boxmine.llm.texts import broadcast_with_code, map_texts, row_key, select_rows, text_bytes
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.joins import lookup
 from boxmine.operators.ranking import total_before
@@ -157,7 +157,7 @@ def drop_contaminated(
 
 def _scan(texts: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
     index = ItemIndex(dict(zip(items["item_no"].to_pylist(), text_bytes(items))), tolerance)
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast_with_code(texts.sparkSession, index)
     found = map_texts(
         texts,
         lambda batch: [list(shared.value.matches(batch))],

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxmine.functions.sql import exprs
-from boxmine.llm.texts import byte_grams, check_gram_order, map_texts, text_bytes
+from boxmine.llm.texts import (
+    broadcast_with_code,
+    byte_grams,
+    check_gram_order,
+    map_texts,
+    text_bytes,
+)
 from boxmine.operators.checkpoints import stage, stage_counted
 from boxmine.operators.ranking import top_per_group
 from boxmine.session import task_count
@@ -130,7 +136,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_with_code(docs.sparkSession, model)
 
     def predict(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         scores = shared.value.scores(texts).round(9)
@@ -180,7 +186,7 @@ def _normal_equations(
 ) -> np.ndarray:
     """``K'K`` beside ``K'Y``, for the sample's kernels ``K`` and its one-hot languages ``Y``."""
     spark = sample.sparkSession
-    shared = spark.sparkContext.broadcast(landmarks)
+    shared = broadcast_with_code(spark, landmarks)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

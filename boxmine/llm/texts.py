@@ -1,12 +1,14 @@
 """What the operators share: words, byte n-grams, and finding a document's row again."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -74,6 +76,16 @@ def map_texts(
     return rows.mapInArrow(apply, StructType(rows.drop("text").schema.fields + added))
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, which a plain broadcast only names."""
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def row_key(*columns: str) -> str:
     """An expression that identifies a row by these columns, also if some are null.
 
