@@ -61,7 +61,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: str = f"size({WORDS})")
     the texts are not sorted or shuffled.
 
     A null language or source is the empty one. Documents of no or null tokens cost nothing and are
-    selected like any other. Repeated rows each count, and are selected together.
+    selected like any other, unless their leaf has no tokens at all and so no quota. Repeated rows
+    each count, and are selected together.
     """
     placed = docs.select(
         F.struct("*").alias("doc"),

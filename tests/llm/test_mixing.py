@@ -93,7 +93,7 @@ def test_each_leaf_gives_the_prefix_of_its_epochs(request, session):
     assert unordered(mixed.select("doc_id", "domain", "epoch").collect()) == unordered(expected)
 
 
-def test_odd_rows_all_come_back_when_the_budget_covers_them(spark, capsys):
+def test_odd_rows_with_words_come_back_when_the_budget_covers_them(spark, capsys):
     docs = with_clashing_columns(documents(spark, odd_rows())).selectExpr("*", "'old' AS epoch")
     mixed = mix_sources(docs, Recipe(share=2, max_epochs=2))
     assert mixed.columns == [*docs.columns, "domain"]
