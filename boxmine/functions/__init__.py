@@ -1,6 +1,6 @@
 """Row-level building blocks.
 
-Apart from ``sweep``, these functions take and return Spark SQL expressions as text, for use in
-``selectExpr``, ``where`` and ``spark.sql``. A geometric expression has hundreds of nodes; as text
-it reaches the JVM in one call rather than in a dozen calls per node.
+Apart from ``sweep`` and ``forests``, these functions take and return Spark SQL expressions as text,
+for use in ``selectExpr``, ``where`` and ``spark.sql``. A geometric expression has hundreds of
+nodes; as text it reaches the JVM in one call rather than in a dozen calls per node.
 """
