@@ -6,9 +6,11 @@ bytes are tallied, and only pairs that reach the minimum have their bits compare
 
 A list for one positional byte would hold a 256th of the corpus. So the index stores these lists
 already intersected, for just enough sets of four positions that no qualifying pair is missed.
+Lists that are still crowded, as among many near copies, are narrowed likewise by single bits.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -21,7 +23,7 @@ from boxmine.functions.sql import exprs
 from boxmine.llm.texts import map_texts, row_key, select_rows
 from boxmine.operators.checkpoints import stage, stage_counted
 from boxmine.operators.graphs import connected_components
-from boxmine.operators.joins import lookup
+from boxmine.operators.joins import Dimension, lookup
 from boxmine.session import task_count
 
 HASH_SEED = 42
@@ -30,6 +32,9 @@ POSITIONS_PER_LIST = 4
 SHINGLES_AT_ONCE = 2**15
 LINKS_AT_ONCE = 2**20
 
+# A list holds all fingerprints that have these bits under this mask.
+_LIST = ["mask", "bits"]
+
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     """The SimHash of a UTF-8 text, as a signed 64-bit integer.
@@ -89,40 +94,44 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 3, tile_side: int = 512
+    fingerprints: DataFrame, max_distance: int = 3, longest_list: int = 1024
 ) -> DataFrame:
     """Edges ``a, b`` that connect distinct fingerprints just as all links between them would.
 
-    Index lists of more than ``tile_side`` entries are cut into tiles for many tasks to share. Each
-    task returns a spanning forest of the links it finds, so a crowd of near copies gives about as
-    many edges as it has members.
+    Each task returns a spanning forest of the links it finds, so a crowd of near copies gives about
+    as many edges as it has members.
     """
-    if not 0 <= max_distance < N_BYTES:
-        raise ValueError(f"max_distance must be from 0 to {N_BYTES - 1}, not {max_distance}")
-    masks = ", ".join(f"{_mask(chosen)}L" for chosen in index_positions(N_BYTES - max_distance))
-    postings = fingerprints.selectExpr("fingerprint", f"explode(array({masks})) AS positions")
-    postings = postings.selectExpr("*", "fingerprint & positions AS bytes")
-    key = ["positions", "bytes"]
-    shared = postings.groupBy(*key).count().where("count > 1")
-    sides = shared.selectExpr(*key, f"ceil(count / {tile_side}) AS n_sides")
-    tiles = (
-        lookup(postings, sides, key)
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(fingerprint), n_sides) AS own",
-            "explode(sequence(0, n_sides - 1)) AS other",
-        )
-        .selectExpr(*key, "fingerprint", "sort_array(array(own, other)) AS tile")
-        .repartition(task_count(fingerprints.sparkSession), *key, "tile")
-        .groupBy(*key, "tile")
-        .agg(*exprs("collect_list(fingerprint) AS members"))
-    )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch(_forest(batch["members"], max_distance), names=["a", "b"])
 
-    return tiles.select("members").mapInArrow(link, "a long, b long")
+    return index_lists(fingerprints, max_distance, longest_list).mapInArrow(link, "a long, b long")
+
+
+def index_lists(fingerprints: DataFrame, max_distance: int, longest_list: int) -> DataFrame:
+    """Arrays of ``members`` such that any two fingerprints within the distance share one.
+
+    None is longer than ``longest_list``, or ``2 ** max_distance`` if that is more. The bits that
+    vary in a longer list are dealt to one part more than may differ, so a linked pair agrees in a
+    whole part, and the list is split by each part in turn. Every such pass settles a fixed share of
+    the varying bits, so the number of passes has a bound that no crowd can raise.
+    """
+    if not 0 <= max_distance < N_BYTES:
+        raise ValueError(f"max_distance must be from 0 to {N_BYTES - 1}, not {max_distance}")
+    masks = ", ".join(f"{_mask(chosen)}L" for chosen in index_positions(N_BYTES - max_distance))
+    postings, settled = _postings(fingerprints, f"array({masks})"), []
+    while not (crowded := _crowded_lists(postings, max_distance + 1, longest_list)).is_empty:
+        settled.append(crowded.attach(postings, "anti"))
+        postings = stage(_postings(crowded.attach(postings), "finer_masks").distinct())
+    return (
+        reduce(DataFrame.unionByName, settled, postings)
+        .repartition(task_count(fingerprints.sparkSession), *_LIST)
+        .groupBy(*_LIST)
+        .agg(*exprs("collect_set(fingerprint) AS members"))
+        .where("size(members) > 1")
+        .select("members")
+    )
 
 
 def index_positions(min_shared: int) -> list[tuple[int, ...]]:
@@ -140,6 +149,24 @@ def _mask(positions: tuple[int, ...]) -> int:
     return int.from_bytes([255 * (at in positions) for at in range(N_BYTES)], signed=True)
 
 
+def _postings(fingerprints: DataFrame, masks: str) -> DataFrame:
+    masked = fingerprints.selectExpr("fingerprint", f"explode({masks}) AS mask")
+    return masked.selectExpr("*", "fingerprint & mask AS bits")
+
+
+def _crowded_lists(postings: DataFrame, n_parts: int, longest_list: int) -> Dimension:
+    """The lists to split, with ``finer_masks``: their constant bits and one part of the others."""
+    lists = postings.groupBy(*_LIST).agg(
+        *exprs("count(*) AS n_members", "bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    )
+    places = "filter(sequence(0, 63), place -> getbit(varying, place) = 1)"
+    finer_masks = f"""transform(sequence(0, {n_parts - 1}), part -> aggregate(
+        filter({places}, (place, i) -> i % {n_parts} = part),
+        ~varying, (so_far, place) -> so_far | shiftleft(1L, place))) AS finer_masks"""
+    crowded = lists.where(f"n_members > {longest_list} AND bit_count(varying) >= {n_parts}")
+    return Dimension(crowded.selectExpr(*_LIST, finer_masks), _LIST)
+
+
 def _forest(lists: pa.ListArray, max_distance: int) -> list[np.ndarray]:
     """Both ends of the edges of a spanning forest for the links within each list."""
     members, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()

@@ -65,8 +65,8 @@ def test_every_qualifying_pair_shares_an_index_list(distance):
         assert any(set(positions) <= set(shared) for positions in lists)
 
 
-@pytest.mark.parametrize(("distance", "tile_side"), [(3, 512), (3, 16), (1, 16), (5, 64)])
-def test_edges_connect_a_crowd_like_all_its_links_but_are_fewer(spark, distance, tile_side):
+@pytest.mark.parametrize(("distance", "longest_list"), [(3, 512), (3, 16), (1, 16), (5, 64)])
+def test_edges_connect_a_crowd_like_all_its_links_but_are_fewer(spark, distance, longest_list):
     rng = random.Random(distance)
     centres = [rng.getrandbits(64)] * 40 + [rng.getrandbits(64) for _ in range(30)]
     prints = {
@@ -75,11 +75,25 @@ def test_edges_connect_a_crowd_like_all_its_links_but_are_fewer(spark, distance,
         for _ in range(700)
     }
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
-    edges = simhash.link_fingerprints(table, distance, tile_side).collect()
+    edges = simhash.link_fingerprints(table, distance, longest_list).collect()
     assert groups_of(prints, edges) == plain_groups(prints, distance)
     assert len(edges) < len(prints) * 4 * spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize(("session", "longest_list"), [("spark", 1), ("cramped", 200)])
+def test_crowded_lists_are_split_without_parting_a_pair(request, session, longest_list):
+    rng = random.Random(4)
+    unsteady = [1 << bit for bit in rng.sample(range(63), 10)] + [-(2**63)]
+    prints = {sum(bit for bit in unsteady if rng.random() < 0.4) ^ 12345 for _ in range(500)}
+    rows = [(value,) for value in prints] + [(min(prints),)] * 300
+    table = request.getfixturevalue(session).createDataFrame(rows, "fingerprint long")
+    lists = [sorted(row.members) for row in simhash.index_lists(table, 3, longest_list).collect()]
+    assert max(map(len, lists)) <= max(longest_list, 2**3) < len(prints)
+    met = {pair for members in lists for pair in combinations(members, 2)}
+    pairs = combinations(sorted(prints), 2)
+    assert {(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= 3} <= met
+
+
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_documents_get_the_least_id_they_reach(request, session):
     rows = corpus()
