@@ -20,6 +20,7 @@ from boxmine.llm.texts import (
     check_gram_order,
     in_slices,
     map_texts,
+    repeated_bytes,
     row_key,
     select_rows,
     text_bytes,
@@ -93,17 +94,30 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
     return per_batch.groupBy("gram").agg(*exprs("sum(n) AS n"))
 
 
+def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
+    """The rows with the greatest ``n``, no more than ``at_most``; near ties stay or go together.
+
+    The cut is read from a histogram of about a thousand logarithmic steps. A sort with a limit
+    would send ``at_most`` rows from every partition through one task.
+    """
+    step = "int(16 * log2(n))"
+    histogram = counts.groupBy(*exprs(f"{step} AS step")).count().toArrow()
+    steps, sizes = (column.to_numpy() for column in histogram.sort_by([("step", "descending")]))
+    return counts.where(f"{step} > {steps[sizes.cumsum() > at_most].max(initial=-1)}")
+
+
 def document_perplexity(docs: DataFrame, model: NgramModel, hot_grams: int = 2**19) -> DataFrame:
-    """``doc_id, text_hash, lang, n_bytes, perplexity`` for each row of ``docs``.
+    """``doc_id, text_hash, lang, n_bytes, n_repeated, perplexity`` for each row of ``docs``.
 
     The perplexity is per byte of the whole text, its end included, and null for a null or empty
     text. Every distinct n-gram of the corpus is priced once, by joins with the model's shards, and
     documents are joined with the prices of their n-grams. The ``hot_grams`` most frequent ones
     would crowd their shards, so their prices are broadcast instead; results do not depend on it.
+    ``n_repeated`` counts the bytes in passages that the text itself repeats.
     """
     order = model.order
     prices = stage(_prices(stage(count_grams(docs, order)), model))
-    hot = prices.orderBy(F.desc("n"), "gram").limit(hot_grams).select("gram", "cost").toArrow()
+    hot = most_frequent(prices, hot_grams).select("gram", "cost").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         (pd.Index(hot["gram"].to_numpy()), hot["cost"].to_numpy())
     )
@@ -119,13 +133,13 @@ def document_perplexity(docs: DataFrame, model: NgramModel, hot_grams: int = 2**
                 cold.append(grams[found < 0])
             hot_costs.append(cost)
             cold_grams.append(np.concatenate(cold))
-        return list(map(len, texts)), hot_costs, cold_grams
+        return list(map(len, texts)), list(map(repeated_bytes, texts)), hot_costs, cold_grams
 
     scanned = stage(
         map_texts(
             docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "lang", "text"),
             price_hot_grams,
-            "n_bytes long, hot_cost long, cold_grams array<long>",
+            "n_bytes long, n_repeated long, hot_cost long, cold_grams array<long>",
         ).withColumn("row_no", F.monotonically_increasing_id())
     )
     cold_costs = (
@@ -140,6 +154,7 @@ def document_perplexity(docs: DataFrame, model: NgramModel, hot_grams: int = 2**
         "text_hash",
         "lang",
         "n_bytes",
+        "n_repeated",
         f"if(n_bytes > 0, pow(2, {bits}), NULL) AS perplexity",
     )
 
@@ -150,6 +165,7 @@ def classify_quality(
     quantile: float = 0.5,
     tolerance: float = 1.5,
     free_bits: float = 256,
+    passage_bytes: int = 256,
 ) -> DataFrame:
     """``document_perplexity`` with ``cutoff``, ``bucket`` and ``kept``.
 
@@ -158,6 +174,10 @@ def classify_quality(
     also forgives ``free_bits`` per document, lest one name or number condemn a short text.
     ``bucket`` is the third of its language that it falls in: ``head``, ``middle`` or ``tail``.
 
+    An ordinary word said over and over has an ordinary perplexity. So a text is also rejected if it
+    stutters: its repeats fill three quarters of it and reach ``passage_bytes``, while the rest
+    stays below that length. 0 leaves the verdict to the perplexity alone.
+
     Quantiles are taken over all distinct texts, to a thousandth of a bit, so copies do not move
     them. A null language is a language of its own. Null and empty texts are rejected, and equal
     rows get equal verdicts.
@@ -177,7 +197,9 @@ def classify_quality(
                 WHEN bits <= levels[2] THEN 'middle'
                 WHEN bits > levels[2] THEN 'tail' END AS bucket""",
     )
-    return judged.selectExpr("*", "coalesce(perplexity <= cutoff, false) AS kept")
+    stutters = f"""4 * n_repeated >= 3 * n_bytes AND n_repeated >= {passage_bytes}
+                   AND n_bytes - n_repeated < {passage_bytes}"""
+    return judged.selectExpr("*", f"(perplexity <= cutoff AND NOT ({stutters})) IS TRUE AS kept")
 
 
 def drop_low_quality(docs: DataFrame, model: NgramModel, **thresholds: float) -> DataFrame:

@@ -25,6 +25,9 @@ GRAMS_AT_ONCE = 2**20
 
 TEXT_BYTES_AT_ONCE = 2**22
 
+REPEAT_REACH = 2**20
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def byte_grams(data: bytes, width: int) -> Iterator[np.ndarray]:
     """Every run of ``width`` bytes as an n-gram, in arrays of bounded length."""
@@ -35,6 +38,23 @@ def byte_grams(data: bytes, width: int) -> Iterator[np.ndarray]:
         yield grams.view(np.int64) | (1 << 8 * width)
 
 
+def repeated_bytes(text: bytes) -> int:
+    """How many bytes lie in a run of 16 that occurs twice in the same mebibyte of the text."""
+    n_repeated = 0
+    for start in range(0, len(text) - 16, REPEAT_REACH):
+        n_halves = min(len(text) - start, REPEAT_REACH) - 7
+        halves = np.ndarray(n_halves, "<u8", text, start, strides=(1,)) * _GOLDEN_RATIO
+        halves ^= halves >> 32
+        hashes = ((halves[:-8] * _GOLDEN_RATIO + halves[8:]) * _GOLDEN_RATIO).view(np.int64)
+        # With each run's position in the low bits of its hash, one sort finds the equal ones.
+        runs = np.sort(hashes & -REPEAT_REACH | np.arange(len(hashes)))
+        twins = np.flatnonzero((runs[:-1] ^ runs[1:]) & -REPEAT_REACH == 0)
+        if len(twins):
+            places = np.sort(runs[np.concatenate([twins, twins + 1])] % REPEAT_REACH)
+            n_repeated += 16 + int(np.minimum(np.diff(places), 16).sum())
+    return n_repeated
+
+
 def check_gram_order(order: int) -> None:
     """Refuse n-grams that do not fit an integer."""
     if not 1 <= order <= MAX_GRAM_BYTES:
