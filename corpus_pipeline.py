@@ -3,8 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
 works on all that the stage before it kept. All but the last return the columns they were given.
 The operators' docstrings say what becomes of nulls, ties and repeated rows; no rows give no rows.
+
+Run it as ``spark-submit corpus_pipeline.py --data FOLDER --destination FOLDER``.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +18,12 @@ from boxmine.llm.decontamination import drop_contaminated
 from boxmine.llm.mixing import mix_sources
 from boxmine.llm.perplexity import drop_low_quality
 from boxmine.llm.queries import N_SHARDS, RECIPE, read_corpus_table, trusted_text_model
-from boxmine.llm.sharding import shuffle_into_shards
+from boxmine.llm.sharding import shuffle_into_shards, write_shards
 from boxmine.llm.simhash import drop_near_duplicates
-from boxmine.operators.checkpoints import stage
+from boxmine.operators.checkpoints import stage_counted
+from boxmine.session import get_session
+
+log = logging.getLogger("corpus_pipeline")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +64,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each written under ``spark.checkpoint.dir`` and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        docs, n_rows = stage_counted(apply(spark, docs, sf_dir))
+        log.info("%s returned %d rows", name, n_rows)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder of input tables into training shards, logging what each stage returns."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--destination", required=True, help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    write_shards(run(get_session(), args.data), args.destination)
+
+
+if __name__ == "__main__":
+    main()
