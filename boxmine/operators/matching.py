@@ -190,6 +190,18 @@ def meetings(
     return _join(left, right, rule, keys, within)
 
 
+def within_reach(stored: DataFrame, shapes: Profiles, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
+    """The rows with ``PROFILE_COLUMNS`` that share a band of volume with one of the shapes.
+
+    No other row can match one of them, as A or as B. There are only a few hundred bands, so this is
+    a plain filter, which keeps most of a large store out of the join with a small batch.
+    """
+    ends = _end_bands(_volume_band, *profiles.match_range("_profile", rule.threshold))
+    bands = shapes.rows.selectExpr(f"explode(sequence({ends})) AS band")
+    reached = bands.agg(*exprs("collect_set(band)")).first()[0]
+    return stored.where(f"arrays_overlap(sequence({ends}), array({', '.join(map(str, reached))}))")
+
+
 def covering_shapes(
     drafts: DataFrame | Profiles, shapes: DataFrame | Profiles, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -215,8 +227,7 @@ class _Key(NamedTuple):
         They meet in the band where the later range opens. Each band has a place for the openings of
         either side; ranges that open in the same band meet at the right side's place.
         """
-        least, most = self.left if is_left else self.right
-        ends = f"array({self.band(f'{least} * (1 - 1E-9)')}, {self.band(f'{most} * (1 + 1E-9)')})"
+        ends = f"array({_end_bands(self.band, *(self.left if is_left else self.right))})"
         if is_left:
             own, visited = "2 * ends[0]", "sequence(2 * ends[0] + 1, 2 * ends[1] + 1, 2)"
         else:
@@ -225,6 +236,11 @@ class _Key(NamedTuple):
         return let("ends", ends, f"array_append({visited}, {own})")
 
 
+def _end_bands(band: Callable[[str], str], least: str, most: str) -> str:
+    """The first and the last band of a range, which is widened against rounding."""
+    return f"{band(f'{least} * (1 - 1E-9)')}, {band(f'{most} * (1 + 1E-9)')}"
+
+
 def _volume_band(volume: str) -> str:
     return f"int({VOLUME_BANDS_PER_DOUBLING} * {_bits(volume)})"
 

@@ -2,8 +2,8 @@
 
 A batch becomes a change in the number of models per shape. Only the links into those shapes are
 followed, and only the models of shapes whose weight moved are written again. New shapes are
-compared with the stored profiles of the living ones. A shape that loses its last model is
-forgotten; links from it are cleared away when they are next followed.
+compared with the stored profiles of the living ones of like volume. A shape that loses its last
+model is forgotten; links from it are cleared away when they are next followed.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from boxmine.operators.checkpoints import counted, materialize
 from boxmine.operators.collection import KEY_VALUE
 from boxmine.operators.feed import latest_versions, newer_versions
 from boxmine.operators.joins import Dimension
-from boxmine.operators.matching import PROFILE_COLUMNS, Profiles, similar_shapes
+from boxmine.operators.matching import PROFILE_COLUMNS, Profiles, similar_shapes, within_reach
 from boxmine.operators.shapes import with_shape, with_volume
 from boxmine.operators.weights import PARTNERS
 from boxmine.rules import DEFAULT_RULE, MatchRule
@@ -167,7 +167,7 @@ class WeightIndex:
         searches = [(new, new)] if new.count else []
         if new.count and self.exists():
             living = self._all(_PROFILE).selectExpr("owner AS shape", *PROFILE_COLUMNS)
-            old = Profiles.stored(living)
+            old = Profiles.stored(within_reach(living, new, self.rule))
             searches = [(new, old.union(new)), (old, new)]
         for fixed, moving in searches:
             found = similar_shapes(fixed, moving, self.rule)

@@ -59,7 +59,7 @@ def test_one_new_model_touches_only_its_living_neighbours(revise, tmp_path, monk
     monkeypatch.setattr(Profiles, "__init__", note_profiles)
     with files_written(tmp_path) as files:
         revise(new=column(1100))
-    assert made == [1, 10, 11], "one shape is measured, and meets the ten living ones and itself"
+    assert made == [1, 1, 2], "one shape is measured, and meets itself and one of ten living ones"
     written = [row for file in files for row in pq.read_table(file).to_pylist()]
     members = {row["other"] for row in written if row["key_value"] is not None}
     assert members == {b"new", b"m0", b"m10", b"m20"}
