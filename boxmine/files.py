@@ -16,6 +16,10 @@ class Folder:
         self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme and host, as readers other than Spark need it."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of its entries; none if it does not exist."""
         entries = self._system.exists(self._path) and self._system.listStatus(self._path)

@@ -38,7 +38,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (made := _staged.get(None)) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -53,9 +56,21 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """The staged frame, for a large table that nothing needs after the block."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, "stage")
+    try:
+        frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        Folder(spark, path).remove()
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``stage`` makes inside the block, lest a stream pile them up."""
+    """Remove what ``stage`` and ``materialize`` make in the block, lest a long job pile it up."""
     token = _staged.set(made := [])
     try:
         yield
