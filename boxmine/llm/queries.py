@@ -1,18 +1,26 @@
 """The corpus operators with production settings, each a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations`` as Parquet.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``conversations`` and ``embeddings`` as
+Parquet.
 """
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxmine.functions.sql import exprs
 from boxmine.llm.chat import rotate_perspectives
+from boxmine.llm.clustering import cluster_vectors
 from boxmine.llm.decontamination import find_leaks
+from boxmine.llm.jaccard import similar_groups
 from boxmine.llm.language_id import identify_languages, train_language_model
 from boxmine.llm.mixing import Recipe, mix_sources
 from boxmine.llm.perplexity import NgramModel, classify_quality, train_model
 from boxmine.llm.pii import find_personal_data
 from boxmine.llm.quality_rules import apply_quality_rules
+from boxmine.llm.quantization import quantize_vectors
 from boxmine.llm.sharding import shuffle_into_shards
 from boxmine.llm.simhash import near_duplicate_groups
 from boxmine.llm.texts import WORDS, row_key, select_rows
@@ -137,5 +145,45 @@ def quality_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(_documents(spark, data_dir))
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 8-byte code, its error and its label's, and a digest of the codebooks."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    found = quantize_vectors(embeddings, 8, n_entries=16, n_passes=6, scale=4096, keep=["label"])
+    codes = found.codes.selectExpr("*", "struct(label) AS kind")
+    per_label = codes.groupBy("kind").agg(*exprs("try_sum(error) AS label_error"))
+    return lookup(codes, per_label, ["kind"]).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{_sha256(found.codebooks)}' AS codebooks_sha256",
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 5-word shingles, and the least id among those it resembles."""
+    return similar_groups(_documents(spark, data_dir), threshold=0.8, shingle_words=5)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16, its squared distance from it, and the sums of those."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    found = cluster_vectors(embeddings, 64, n_clusters=16, n_passes=3, scale=64, seed=1)
+    digests = F.lit(list(map(_sha256, found.centroids))).cast("array<string>")
+    clusters = (
+        found.members.groupBy("cluster")
+        .agg(*exprs("try_sum(distance) AS cluster_inertia"))
+        .selectExpr("*", "try_sum(cluster_inertia) OVER () AS inertia")
+        .withColumn("centroid_sha256", digests[F.col("cluster")])
+    )
+    return lookup(found.members, clusters, ["cluster"]).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def _sha256(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel())).encode()).hexdigest()
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

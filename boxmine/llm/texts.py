@@ -121,7 +121,11 @@ def select_rows(docs: DataFrame, key: str, keys: DataFrame, how: str) -> DataFra
     The documents keep all their columns, whatever these are called. They are not shuffled if the
     keys prove few enough to broadcast.
     """
-    measured = Dimension(keys.toDF("key"), ["key"])
-    table = F.broadcast(measured.table) if measured.is_small else measured.table
     packed = docs.selectExpr("struct(*) AS doc", f"{key} AS key")
-    return packed.join(table, "key", how).select("doc.*")
+    return packed.join(measured(keys.toDF("key")), "key", how).select("doc.*")
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """The table, computed once, and marked for broadcast if it proved small enough."""
+    stored = Dimension(table, table.columns)
+    return F.broadcast(stored.table) if stored.is_small else stored.table
