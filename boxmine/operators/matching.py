@@ -74,16 +74,17 @@ class Profiles:
             f"{packed('boxes')} AS _boxes",
             f"{packed(f'array_min({poses("boxes")})')} AS _any_turn",
         )
-        return cls._computed(measured)
+        return cls.stored(measured)
 
     @classmethod
     def stored(cls, rows: DataFrame) -> "Profiles":
-        """Shapes that already have the ``PROFILE_COLUMNS``, read in place."""
-        return cls(rows, *rows.agg(*exprs(*_MEASURES)).first())
+        """Shapes that already have the ``PROFILE_COLUMNS``."""
+        rows, totals = observed(rows, *_MEASURES)
+        return cls(materialize(rows), **totals.get)
 
     def subset(self, choose: Callable[[DataFrame], DataFrame]) -> "Profiles":
         """The shapes that a filter or a join on ``rows`` leaves, with any columns it adds."""
-        return self._computed(choose(self.rows))
+        return self.stored(choose(self.rows))
 
     def union(self, other: "Profiles") -> "Profiles":
         """These shapes and different ones."""
@@ -95,11 +96,6 @@ class Profiles:
         """The caller's own columns, which the join hands back with a suffix."""
         return [name for name in self.rows.columns if name[0] != "_" and name not in within]
 
-    @classmethod
-    def _computed(cls, rows: DataFrame) -> "Profiles":
-        rows, totals = observed(rows, *_MEASURES)
-        return cls(materialize(rows), **totals.get)
-
 
 @dataclass(frozen=True)
 class Candidates:

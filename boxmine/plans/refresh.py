@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxmine.operators.checkpoints import counted
-from boxmine.operators.joins import Dimension
+from boxmine.operators.checkpoints import counted, materialize
 from boxmine.operators.recommendations import recommendation_lists
 from boxmine.plans.ingest import Collection, merge_feed
 from boxmine.plans.weight_index import WeightIndex, shaped_versions
@@ -36,8 +35,8 @@ class Recommender:
         if not self.index.exists():
             documents = self.collection.documents.read()
             update = self.index.prepare(shaped_versions(documents))
-            weights = update.models.withColumnRenamed("_id", "model_id")
-            self.lists.replace(recommendation_lists(weights, documents, update.n_models))
+            weights = update.tallies.attach(update.revised).withColumnRenamed("_id", "model_id")
+            self.lists.replace(recommendation_lists(weights, documents, update.n_revised))
             self.index.commit(update)
 
     def refresh(self, feed: DataFrame) -> DataFrame:
@@ -47,12 +46,13 @@ class Recommender:
         """
         accepted = merge_feed(feed, self.collection)
         update = self.index.prepare(shaped_versions(accepted))
-        if update.n_models:
-            self._republish(update.models)
+        changes = materialize(self.index.changed_models(update))
+        if update.n_revised:
+            self._republish(changes)
             self.index.commit(update)
         named = accepted.selectExpr("_id", "true AS in_feed").distinct()
         return (
-            update.models.where("weight IS DISTINCT FROM old_weight")
+            changes.where("weight IS DISTINCT FROM old_weight")
             .join(named, "_id", "left")
             .selectExpr(
                 "_id AS model_id",
@@ -65,12 +65,12 @@ class Recommender:
 
     def _republish(self, changes: DataFrame) -> None:
         keys = changes.selectExpr("explode(array(key_value, old_key)) AS key_value")
-        keys = Dimension(keys.dropna().distinct(), ["key_value"])
-        unchanged = keys.attach(self.index.weights(), "semi").join(changes, "_id", "anti")
+        keys = materialize(keys.dropna().distinct())
+        unchanged = self.index.weights_under(keys).join(changes, "_id", "anti")
         members = unchanged.union(changes.select(unchanged.columns))
         listed, n_listed = counted(members.where("weight > 0 AND key_value IS NOT NULL"))
         documents = self.collection.documents.read_keys(listed.select("_id"))
         self.lists.update(
             recommendation_lists(listed.withColumnRenamed("_id", "model_id"), documents, n_listed),
-            keys.table.selectExpr("string(key_value) AS list_key"),
+            keys.selectExpr("string(key_value) AS list_key"),
         )

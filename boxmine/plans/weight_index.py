@@ -1,58 +1,27 @@
 """Every model's weight, kept current at a cost that follows the change and not the collection.
 
-A batch becomes a change in the number of models per shape. Only the links into those shapes are
-followed, and only the models of shapes whose weight moved are written again. New shapes are
-compared with the stored profiles of the living ones of like volume. A shape that loses its last
-model is forgotten; links from it are cleared away when they are next followed.
+A weight is stored once per shape, and joined to the models on reading. A batch becomes a change in
+the number of models per shape, and only the links into those shapes are followed. So it writes rows
+for its own models and for the shapes next to theirs, however many look-alikes these have. New
+shapes are compared with the stored profiles of the living ones of like volume. A shape that loses
+its last model is forgotten; links from it are cleared away when they are next followed.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxmine.files import Folder
 from boxmine.functions.sql import exprs
-from boxmine.operators.checkpoints import counted, materialize
+from boxmine.operators.checkpoints import counted, materialize, observed
 from boxmine.operators.collection import KEY_VALUE
 from boxmine.operators.feed import latest_versions, newer_versions
-from boxmine.operators.joins import Dimension
-from boxmine.operators.matching import PROFILE_COLUMNS, Profiles, similar_shapes, within_reach
+from boxmine.operators.joins import Dimension, lookup
+from boxmine.operators.matching import Profiles, similar_shapes, within_reach
 from boxmine.operators.shapes import with_shape, with_volume
 from boxmine.operators.weights import PARTNERS
+from boxmine.plans.index_rows import LINK, LISTING, MEMBER, MODEL, PROFILE, TALLY, IndexRows
 from boxmine.rules import DEFAULT_RULE, MatchRule
-from boxmine.session import TABLE_BUCKETS, limit
-from boxmine.sources.tables import Table
-
-
-class _Kind(NamedTuple):
-    """A kind of row. All kinds share one table, so that a batch takes effect in one commit.
-
-    Rows are found by ``owner``, and told apart by ``other``.
-    """
-
-    number: int
-    owner: str
-    other: str = "''"
-
-    def stored(self, rows: DataFrame, *values: str) -> DataFrame:
-        owner, other = f"binary({self.owner}) AS owner", f"binary({self.other}) AS other"
-        return rows.selectExpr(f"{self.number} AS kind", owner, other, *values)
-
-
-_VERSION = _Kind(0, "_id")
-_MEMBER = _Kind(1, "shape", "_id")
-_TALLY = _Kind(2, "shape")
-_PROFILE = _Kind(3, "shape")
-_LINK = _Kind(4, "shape_b", "shape_a")
-
-_COLUMNS = (
-    "kind int, owner binary, other binary, shape binary, message_id bigint, sent_at timestamp, "
-    "key_value int, n_models bigint, weight bigint, "
-) + ", ".join(map(" ".join, PROFILE_COLUMNS.items()))
-
-_union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
 def shaped_versions(versions: DataFrame) -> DataFrame:
@@ -65,150 +34,177 @@ class WeightUpdate:
     """What a batch would change.
 
     Attributes:
-        models: ``_id, key_value, weight`` of those that are revised or get another weight, with
-            ``old_key`` and ``old_weight``, which are null for a new model.
+        revised: ``_id, key_value, shape`` of the new and revised models, with ``old_key`` and
+            ``old_shape``, which are null for a new one.
+        tallies: ``shape, n_models, weight, old_weight`` of the shapes that these models have or
+            had, and of all others whose weight changes.
     """
 
-    models: DataFrame
-    n_models: int
-    written: DataFrame
-    removed: DataFrame
+    revised: DataFrame
+    n_revised: int
+    tallies: Dimension
+    written: list[DataFrame]
+    removed: list[DataFrame]
 
 
 class WeightIndex:
     """The weights under ``path``. They hold for one rule only, so opening with another fails."""
 
     def __init__(self, spark: SparkSession, path: str, rule: MatchRule = DEFAULT_RULE):
-        self.rule, self._n_buckets = rule, limit(spark, TABLE_BUCKETS)
         _bind_to_rule(Folder(spark, f"{path}/rule"), rule)
-        partition = f"kind * {self._n_buckets} + pmod(xxhash64(owner), {self._n_buckets})"
-        self._table = Table(spark, path, _COLUMNS, ["kind", "owner", "other"], partition)
+        self.rule, self._rows = rule, IndexRows(spark, path)
 
     def exists(self) -> bool:
         """Whether a first batch has been taken in."""
-        return self._table.exists()
+        return self._rows.exists()
 
     def weights(self) -> DataFrame:
         """``_id, key_value, weight`` for every model."""
-        return self._all(_MEMBER).selectExpr("string(other) AS _id", "key_value", "weight")
+        return _weighed(self._rows.read(MODEL), self._rows.read(TALLY))
+
+    def weights_of(self, ids: DataFrame) -> DataFrame:
+        """``weights`` of the models in a one-column table, without reading the others."""
+        found = self._rows.read(MODEL, self._rows.owners(ids))
+        return self._few_weighed(found.join(ids.toDF("_id"), "_id", "semi"))
+
+    def weights_under(self, keys: DataFrame) -> DataFrame:
+        """``weights`` of the models with the keys in a one-column table, likewise."""
+        keys = keys.toDF("key_value")
+        found = self._rows.read(LISTING, self._rows.owners(keys.selectExpr(LISTING.owner)))
+        return self._few_weighed(found.join(keys, "key_value", "semi"))
 
     def apply(self, versions: DataFrame) -> None:
         """Take new versions of models into the stored weights."""
         self.commit(self.prepare(versions))
 
     def commit(self, update: WeightUpdate) -> None:
-        """Store the update that was prepared last."""
-        self._table.upsert(update.written, update.removed)
+        """Store the update that was prepared last. A replayed batch writes nothing."""
+        if update.n_revised or not self.exists():
+            self._rows.write(update.written, update.removed)
 
     def prepare(self, versions: DataFrame) -> WeightUpdate:
         """Work out what ``shaped_versions`` change; those not newer than the stored are ignored."""
-        revised = self._revisions(versions)
-        come_and_go = "stack(2, shape, 1, boxes, old_shape, -1, NULL) AS (shape, n, boxes)"
-        deltas = materialize(
-            revised.selectExpr(come_and_go)
-            .where("shape IS NOT NULL")
-            .groupBy("shape")
-            .agg(*exprs("sum(n) AS delta", "first(boxes, true) AS boxes"))
-        )
-        known = self._owned_by(_PROFILE, deltas.select("shape")).selectExpr("owner AS shape")
-        unseen = deltas.where("delta > 0").join(known, "shape", "anti").drop("delta")
-        new = Profiles.of(with_volume(unseen))
-        links = self._links_into(deltas.where("delta != 0").select("shape"), new)
+        revised, n_revised = counted(self._revisions(versions))
+        moves = revised.selectExpr(
+            "stack(2, shape, 1, boxes, old_shape, -1, NULL) AS (shape, n, boxes)"
+        ).where("shape IS NOT NULL")
+        touched = self._rows.owners(moves.select("shape"))
+        deltas, new = _deltas(moves, self._rows.read(TALLY, touched))
+        links = self._rows.read(LINK, touched).selectExpr("*", "false AS is_new")
+        links = materialize(links.union(self._links_of(new)) if new else links)
 
         counts = self._counts(deltas, links)
         links = counts.attach(counts.attach(links, suffix="_b"), "left", "_a").selectExpr(
-            "*",
+            "shape_a",
+            "shape_b",
+            "is_new",
             "is_new OR (n_models_a > delta_a) IS TRUE AS is_current",
             "(n_models_a > 0 AND n_models_b > 0) IS TRUE AS both_live",
+            f"IF(is_new, {PARTNERS}, delta_b) AS gain",
         )
-        gains = (
-            links.where("is_current")
-            .groupBy(*exprs("shape_a AS shape"))
-            .agg(*exprs(f"sum(IF(is_new, {PARTNERS}, delta_b)) AS gain"))
-        )
-        tallies = Dimension(
-            counts.table.join(gains, "shape", "left")
-            .where("is_touched OR gain != 0")
-            .selectExpr("shape", "n_models", "weight + coalesce(gain, 0) AS weight"),
-            ["shape"],
-        )
-        models, n_models = counted(self._changed_models(revised, tallies))
+        links = materialize(links)
+        tallies = _tallies(counts.table, links)
 
-        living, dead = tallies.table.where("n_models > 0"), tallies.table.where("n_models = 0")
-        moved = revised.where("old_shape != shape").selectExpr("_id", "old_shape AS shape")
+        dead = tallies.table.where("n_models = 0")
+        reshaped = revised.where("old_shape != shape").selectExpr("_id", "old_shape AS shape")
+        rekeyed = revised.where("old_key IS NOT NULL AND old_key IS DISTINCT FROM key_value")
         written = [
-            _VERSION.stored(revised, "shape", "message_id", "sent_at"),
-            _MEMBER.stored(models, "key_value", "weight"),
-            _TALLY.stored(living, "n_models", "weight"),
-            _PROFILE.stored(new.rows, *PROFILE_COLUMNS),
-            _LINK.stored(links.where("is_new AND both_live")),
+            MODEL.whole(revised),
+            MEMBER.whole(revised),
+            LISTING.whole(revised.where("key_value IS NOT NULL")),
+            TALLY.whole(tallies.table.where("n_models > 0")),
         ]
+        if new:
+            written += [PROFILE.whole(new.rows), LINK.whole(links.where("is_new AND both_live"))]
         removed = [
-            _MEMBER.stored(moved),
-            _TALLY.stored(dead),
-            _PROFILE.stored(dead),
-            _LINK.stored(links.where("NOT is_new AND NOT (is_current AND both_live)")),
+            MEMBER.keys(reshaped),
+            LISTING.keys(rekeyed.selectExpr("_id", "old_key AS key_value")),
+            TALLY.keys(dead),
+            PROFILE.keys(dead),
+            LINK.keys(links.where("NOT is_new AND NOT (is_current AND both_live)")),
         ]
-        return WeightUpdate(models, n_models, _union(written), _union(removed))
+        return WeightUpdate(revised.drop("boxes"), n_revised, tallies, written, removed)
+
+    def changed_models(self, update: WeightUpdate) -> DataFrame:
+        """The models that an update, not yet committed, revises or gives another weight.
+
+        They have ``_id, key_value, weight``, and ``old_key, old_weight`` unless they are new.
+        """
+        reweighed = update.tallies.table.where("weight != old_weight").select("shape")
+        members = self._rows.read(MEMBER, self._rows.owners(reweighed))
+        others = update.tallies.attach(members.join(update.revised, "_id", "anti"))
+        revised = update.tallies.attach(update.revised.withColumnRenamed("old_shape", "shape_was"))
+        shown = "_id", "key_value", "weight"
+        return (
+            update.tallies.attach(revised, "left", "_was")
+            .selectExpr(*shown, "old_key", "old_weight_was AS old_weight")
+            .union(others.where("weight != old_weight").select(*shown, "key_value", "old_weight"))
+        )
+
+    def _few_weighed(self, models: DataFrame) -> DataFrame:
+        models = materialize(models)
+        return _weighed(models, self._rows.read(TALLY, self._rows.owners(models.select("shape"))))
 
     def _revisions(self, versions: DataFrame) -> DataFrame:
-        """Each model's newest version if it supersedes the stored one, with ``old_shape``."""
-        latest = materialize(latest_versions(versions))
-        stored = self._owned_by(_VERSION, latest.select("_id")).selectExpr(
-            "string(owner) AS _id", "shape", "message_id", "sent_at"
+        """Each model's newest version if it supersedes the stored one, with what that one had."""
+        stored = self._rows.read(MODEL, self._rows.owners(versions.select("_id")))
+        return newer_versions(latest_versions(versions), stored).selectExpr(
+            "* EXCEPT (stored)", "stored.shape AS old_shape", "stored.key_value AS old_key"
         )
-        newer = newer_versions(latest, stored)
-        return materialize(newer.selectExpr("* EXCEPT (stored)", "stored.shape AS old_shape"))
-
-    def _links_into(self, shapes: DataFrame, new: Profiles) -> DataFrame:
-        """``shape_a, shape_b, is_new``: stored links into ``shapes``, and all of ``new`` shapes."""
-        stored = self._owned_by(_LINK, shapes)
-        links = stored.selectExpr("other AS shape_a", "owner AS shape_b", "false AS is_new")
-        searches = [(new, new)] if new.count else []
-        if new.count and self.exists():
-            living = self._all(_PROFILE).selectExpr("owner AS shape", *PROFILE_COLUMNS)
-            old = Profiles.stored(within_reach(living, new, self.rule))
-            searches = [(new, old.union(new)), (old, new)]
-        for fixed, moving in searches:
-            found = similar_shapes(fixed, moving, self.rule)
-            links = links.union(found.selectExpr("shape_a", "shape_b", "true"))
-        return materialize(links)
+
+    def _links_of(self, new: Profiles) -> DataFrame:
+        """``shape_a, shape_b, is_new`` for all links from and to shapes that are not stored."""
+        if self.exists():
+            old = Profiles.stored(within_reach(self._rows.read(PROFILE), new, self.rule))
+            outward = similar_shapes(new, old.union(new), self.rule)
+            found = outward.unionByName(similar_shapes(old, new, self.rule))
+        else:
+            found = similar_shapes(new, rule=self.rule)
+        return found.selectExpr("shape_a", "shape_b", "true AS is_new")
 
     def _counts(self, deltas: DataFrame, links: DataFrame) -> Dimension:
         """For each shape involved, its ``n_models`` after the batch and its ``weight`` before."""
         ends = links.selectExpr("explode(array(shape_a, shape_b))")
-        involved = deltas.select("shape").union(ends).distinct()
-        stored = self._owned_by(_TALLY, involved).selectExpr("owner AS shape", "n_models", "weight")
-        counts = stored.join(deltas.drop("boxes"), "shape", "full").selectExpr(
-            "shape",
-            "delta IS NOT NULL AS is_touched",
-            "coalesce(delta, 0) AS delta",
-            "coalesce(n_models, 0) + coalesce(delta, 0) AS n_models",
-            "coalesce(weight, 0) AS weight",
-        )
-        return Dimension(counts, ["shape"])
-
-    def _changed_models(self, revised: DataFrame, tallies: Dimension) -> DataFrame:
-        stored = self._owned_by(_MEMBER, tallies.table.select("shape")).selectExpr(
-            "string(other) AS _id",
-            "struct(key_value, owner AS shape) AS old",
-            "weight AS old_weight",
+        stored = self._rows.read(TALLY, self._rows.owners(deltas.select("shape").union(ends)))
+        counts = stored.unionByName(deltas, allowMissingColumns=True).groupBy("shape")
+        totals = exprs(
+            "count(delta) > 0 AS is_touched",
+            "coalesce(sum(delta), 0) AS delta",
+            "sum(coalesce(n_models, delta)) AS n_models",
+            "sum(weight) AS weight",
         )
-        members = (
-            stored.join(revised.selectExpr("_id", "struct(key_value, shape) AS new"), "_id", "full")
-            .selectExpr("*", "coalesce(new, old) AS current")
-            .selectExpr("_id", "current.*", "old.key_value AS old_key", "old_weight", "new")
+        return Dimension(counts.agg(*totals), ["shape"])
+
+
+def _deltas(moves: DataFrame, known: DataFrame) -> tuple[DataFrame, Profiles | None]:
+    """``shape, delta`` of the shapes that gain or lose models, and the solid ones not ``known``."""
+    summed = moves.groupBy("shape").agg(*exprs("sum(n) AS delta", "first(boxes, true) AS boxes"))
+    is_unseen = "n_models IS NULL AND volume > 0"
+    shapes, totals = observed(
+        with_volume(summed.join(known, "shape", "left")), f"count_if({is_unseen}) AS n_unseen"
+    )
+    shapes = materialize(shapes)
+    unseen = shapes.where(is_unseen).select("shape", "boxes", "volume")
+    return shapes.select("shape", "delta"), Profiles.of(unseen) if totals.get["n_unseen"] else None
+
+
+def _tallies(counts: DataFrame, links: DataFrame) -> Dimension:
+    gains = links.where("is_current").selectExpr("shape_a AS shape", "gain")
+    summed = counts.unionByName(gains, allowMissingColumns=True).groupBy("shape")
+    tallies = summed.agg(
+        *exprs(
+            "any(is_touched) OR sum(gain) != 0 AS is_changed",
+            "max(n_models) AS n_models",
+            "sum(coalesce(weight, gain, 0)) AS weight",
+            "max(weight) AS old_weight",
         )
-        changed = tallies.attach(members).where("new IS NOT NULL OR weight != old_weight")
-        return changed.drop("new", "n_models")
+    )
+    return Dimension(tallies.where("is_changed").drop("is_changed"), ["shape"])
 
-    def _all(self, kind: _Kind) -> DataFrame:
-        first = kind.number * self._n_buckets
-        return self._table.read(range(first, first + self._n_buckets))
 
-    def _owned_by(self, kind: _Kind, owners: DataFrame) -> DataFrame:
-        keys = owners.toDF("owner").selectExpr(f"{kind.number} AS kind", "binary(owner) AS owner")
-        return self._table.read_keys(keys)
+def _weighed(models: DataFrame, tallies: DataFrame) -> DataFrame:
+    narrow = models.select("_id", "key_value", "shape")
+    return lookup(narrow, tallies.drop("n_models"), ["shape"]).drop("shape")
 
 
 def _bind_to_rule(folder: Folder, rule: MatchRule) -> None:

@@ -29,6 +29,8 @@ class Table:
             only the partitions of its rows, and ``read_keys`` opens only those of its keys.
         rebalance: Whether rows are gathered by partition before they are written. Without it, each
             task writes a file per partition.
+        page_rows: The most rows in a Parquet page. A partition's files are sorted by key, so a
+            filter on keys decodes about one page for each.
     """
 
     def __init__(
@@ -39,9 +41,11 @@ class Table:
         key: Sequence[str] = (),
         partition: str | None = None,
         rebalance: bool = True,
+        page_rows: int = 20_000,
     ):
         self.spark, self.schema, self.key = spark, StructType.fromDDL(schema), list(key)
         self.log, self._partition, self._rebalance = CommitLog(spark, path), partition, rebalance
+        self._write_options = {"parquet.page.row.count.limit": page_rows}
         self._layout = f"{zlib.crc32(str(partition).encode()):08x}"
         if any(commit.layout != self._layout for commit in self.log.commits()):
             raise ValueError(f"{path} was not written with the partitions {partition}")
@@ -157,7 +161,7 @@ class Table:
             rows = rows.selectExpr("*", f"int({self._partition}) AS {PARTITION}")
             rows = rows.hint("rebalance", PARTITION) if self._rebalance else rows
             writer = rows.sortWithinPartitions(PARTITION, *self.key).write.partitionBy(PARTITION)
-            writer.parquet(self.log.folder(commit))
+            writer.options(**self._write_options).parquet(self.log.folder(commit))
         else:
             rows.write.parquet(self.log.folder(commit, 0))
         for part in covers:

@@ -1,4 +1,4 @@
-"""Seeing what a job writes."""
+"""Seeing what a job reads and writes."""
 
 from contextlib import contextmanager
 from pathlib import Path
@@ -16,3 +16,10 @@ def files_written(folder):
 
 def rows_in(files):
     return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def rows_decoded(scan):
+    """How many rows the Parquet reader hands to a plan that only filters and projects."""
+    scan.collect()
+    reader = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return reader.metrics().get("numOutputRows").get().value()

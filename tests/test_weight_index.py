@@ -4,11 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from boxmine.operators.matching import Profiles
+from boxmine.plans import index_rows
 from boxmine.plans.weight_index import WeightIndex, shaped_versions
 from boxmine.sources import tables
 from tests.support.builders import frame, root
 from tests.support.compare import rows_of
-from tests.support.files import files_written
+from tests.support.files import files_written, rows_decoded, rows_in
 from tests.support.plain_data import PlainCollection
 
 
@@ -61,6 +62,45 @@ def test_one_new_model_touches_only_its_living_neighbours(revise, tmp_path, monk
         revise(new=column(1100))
     assert made == [1, 1, 2], "one shape is measured, and meets itself and one of ten living ones"
     written = [row for file in files for row in pq.read_table(file).to_pylist()]
-    members = {row["other"] for row in written if row["key_value"] is not None}
-    assert members == {b"new", b"m0", b"m10", b"m20"}
-    assert len(written) == 11, "also a version, two tallies, a profile and three links"
+    assert {row["other"] for row in written if row["kind"] == index_rows.MEMBER.number} == {b"new"}
+    assert len(written) == 9, "three rows for the model, two tallies, a profile and three links"
+
+
+def test_a_small_batch_of_common_shapes_reads_and_writes_little(spark, tmp_path, monkeypatch):
+    def versions(ids):
+        shapes = frame(spark, "models", [(str(n), column(1000 + 100 * n, n)) for n in range(20)])
+        copies = spark.range(*ids).selectExpr("id", "string(id % 20) AS _id").join(shapes, "_id")
+        stamps = f"{ids[2]}L AS message_id", "timestamp_seconds(0) AS sent_at"
+        return shaped_versions(copies.selectExpr("md5(string(id)) AS _id", "RootNode", *stamps))
+
+    index, reads, read = WeightIndex(spark, tmp_path), [], index_rows.IndexRows.read
+
+    def note_read(*arguments):
+        reads.append(read(*arguments))
+        return reads[-1]
+
+    with files_written(tmp_path) as stored:
+        index.apply(versions((0, 20_000, 1)))
+    monkeypatch.setattr(index_rows.IndexRows, "read", note_read)
+    batch = versions((10_000, 30_000, 501))
+    with files_written(tmp_path) as files:
+        index.apply(batch)
+    assert rows_in(files) == 3 * 40 + 20, "each model's three rows, and one weight per shape"
+    assert 40 < sum(map(rows_decoded, reads)) < rows_in(stored) / 15
+    with files_written(tmp_path) as files:
+        index.apply(batch)
+    assert not files
+
+
+@pytest.mark.parametrize("most_filtered", [0, 100])
+def test_weights_are_found_by_id_and_by_current_key(
+    spark, revise, tmp_path, monkeypatch, most_filtered
+):
+    monkeypatch.setattr(index_rows, "MOST_FILTERED_OWNERS", most_filtered)
+    revise(a=column(1000), b=column(1000, key=2), c=column(1100, key=2), d=column(9000, key=None))
+    revise(b=column(1000, key=3), c=column(9000, key=2), a=column(1000, key=None))
+    index = WeightIndex(spark, tmp_path)
+    by_key = index.weights_under(spark.createDataFrame([1, 2, 2, None], "int"))
+    assert rows_of(by_key) == [("c", 2, 1)]
+    by_id = index.weights_of(spark.createDataFrame(["a", "b", "unknown", None], "string"))
+    assert sorted(rows_of(by_id)) == [("a", None, 1), ("b", 3, 1)]
