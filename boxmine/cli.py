@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxmine import schema
 from boxmine.operators.collection import model_sql
-from boxmine.plans.maintenance import compact_lists
+from boxmine.plans.maintenance import compact_lists, harmonise_names
 from boxmine.plans.mining import mine
 from boxmine.plans.refresh import Recommender
+from boxmine.plans.weight_index import WeightIndex
 from boxmine.queries.catalog import catalog
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.session import get_session
@@ -72,6 +73,23 @@ def _refresh(arguments: Arguments) -> None:
     _deliver(recommender.refresh(read_message_files(_spark(), arguments.messages)), arguments)
 
 
+def _weights(arguments: Arguments) -> None:
+    """Read stored weights: all of them, or only those of some models or keys."""
+    index = WeightIndex(_spark(), arguments.index, arguments.rule)
+    if arguments.model:
+        found = index.weights_of(_spark().createDataFrame(arguments.model, "string"))
+    elif arguments.key:
+        found = index.weights_under(_spark().createDataFrame(arguments.key, "int"))
+    else:
+        found = index.weights()
+    _deliver(found, arguments)
+
+
+def _harmonise(arguments: Arguments) -> None:
+    """Write a collection anew with the component names that most copies use, and report on them."""
+    _deliver(harmonise_names(_models(arguments), arguments.destination), arguments)
+
+
 def _compact(arguments: Arguments) -> None:
     """Clear repeated and unreadable entries out of a Parquet list store."""
     kept = compact_lists(ListStore(_spark(), arguments.store), arguments.quarantine)
@@ -181,6 +199,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--state", required=True, help="folder for collection, weights and lists")
     refresh.add_argument("--destination", help="another folder or a redis:// URL for the lists")
 
+    weights = command("weights", _weights, rule, output)
+    weights.add_argument("--index", required=True, help="the folder 'index' of a refresh's state")
+    wanted = weights.add_mutually_exclusive_group()
+    wanted.add_argument("--model", nargs="+", help="ids of models")
+    wanted.add_argument("--key", type=int, nargs="+", help="keys of lists")
+
+    harmonise = command("harmonise", _harmonise, source, output)
+    harmonise.add_argument("--destination", required=True, help="a new folder for the collection")
+
     compact = command("compact", _compact)
     compact.add_argument("--store", required=True)
     compact.add_argument("--quarantine", required=True)

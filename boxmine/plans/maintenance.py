@@ -6,6 +6,7 @@ from boxmine import schema
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.collection import model_distinct, unusable_models, validate_models
 from boxmine.operators.lists import compact_entries, parse_entries
+from boxmine.operators.names import count_name_votes, name_changes, renamed_models
 from boxmine.sources.list_store import LIST_ENTRIES, ListStore
 from boxmine.sources.tables import Table
 
@@ -25,6 +26,16 @@ def quarantine_unusable(models: DataFrame, path: str) -> DataFrame:
     return validate_models(models)
 
 
+def harmonise_names(models: DataFrame, path: str) -> DataFrame:
+    """Write the collection to a new folder with the names that most copies use; report each box.
+
+    Harmonising the written collection again changes nothing.
+    """
+    votes = count_name_votes(models)
+    renamed_models(models, votes).write.parquet(str(path))
+    return name_changes(models, votes)
+
+
 def compact_lists(store: ListStore, quarantine_path: str) -> DataFrame:
     """Rewrite the job's lists with one entry per assembly, and return those with ``n_merged``.
 

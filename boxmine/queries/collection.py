@@ -64,6 +64,12 @@ def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.quarantine_unusable(models, scratch_path(spark, "quarantine"))
 
 
+def harmonise_component_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each component the name that most copies of its assembly use, and report the changes."""
+    models = read_table(spark, data_dir, "models")
+    return maintenance.harmonise_names(models, scratch_path(spark, "harmonised"))
+
+
 def export_models_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the collection to JSON files, and describe the documents read back from them."""
     path = scratch_path(spark, "export")

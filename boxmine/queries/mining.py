@@ -10,6 +10,7 @@ from boxmine.operators import (
     probes,
     recommendations,
     shapes,
+    subassemblies,
     weights,
 )
 from boxmine.operators.weights import ShapeGraph
@@ -30,6 +31,11 @@ def congruent_model_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.congruent_model_groups(read_table(spark, data_dir, "models"))
 
 
+def subassembly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which assemblies recur whole inside larger ones, how often, and whether directly."""
+    return subassemblies.subassembly_usage(read_table(spark, data_dir, "models"))
+
+
 def approx_distinct_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different shapes under each key."""
     return shapes.approx_distinct_shapes(read_table(spark, data_dir, "models"))

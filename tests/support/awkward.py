@@ -88,6 +88,9 @@ def special_models():
         "off-grid-part": root(5, (0, 0, 0, 300, 200, 100)),
         "thin": root(6, (0, 0, 0, 50, 50, 2000), (850, 650, 0, 900, 700, 2000)),
         "thin-twin": root(6, (9000, 0, 0, 9050, 50, 2000), (9850, 650, 0, 9900, 700, 2000)),
+        "thin-row": root(
+            6, *((850 * n, 650 * n, 7000, 850 * n + 50, 650 * n + 50, 9000) for n in range(3))
+        ),
         "speck": root(None, (0,) * 6, (90, 90, 3, 95, 95, 5), (400, 400, 20) * 2),
         "site-slab": root(7, (-20000, -9000, -20, 20000, 9000, 10)),
         "far": root(2**31 - 1, (2**31 - 1001, 0, 0, 2**31 - 1, 1000, 1000)),

@@ -62,3 +62,18 @@ def validate_models(data):
             sum(any(int(c[axis]) > int(c[axis + 3]) for axis in range(3)) for c in usable),
             sum(0 in geo.edges(box) for box in geo.boxes(root)),
         )
+
+
+def harmonise_component_names(data):
+    models, boxes = data.stored, []
+    for model_id, root in models.roots.items():
+        for box_no, box in geo.numbered_boxes(root).items():
+            place = geo.shift([box], [-low for low in geo.hull(models.boxes[model_id])[:3]])
+            name = geo.field(geo.components(root)[box_no], "Name", "name")
+            boxes.append(((models.shape[model_id], place), model_id, box_no, name))
+    for counterparts in grouped(boxes, lambda box: box[0]).values():
+        votes = Counter(name for *_, name in counterparts if name)
+        for _, model_id, box_no, name in counterparts:
+            new = next((other for other, n in votes.items() if 2 * n > votes.total()), name)
+            action = "kept" if new == name else "renamed" if name else "filled"
+            yield model_id, box_no, name, new, votes.total(), action

@@ -24,6 +24,31 @@ def congruent_model_groups(data):
             yield model_id, ids[0], min(group), len(group), turn
 
 
+def subassembly_usage(data):
+    sizes = {group_id: size for _, _, group_id, size, _ in congruent_model_groups(data)}
+    solid = {i: {box for box in data.stored.boxes[i] if geo.volume([box])} for i in sizes}
+
+    def fits(part, whole):
+        turned = (geo.turn(part, turn) for turn in geo.ALL_TURNS)
+        placements = (
+            frozenset(geo.shift(pose, np.subtract(target[:3], pose[0][:3]).tolist()))
+            for pose in turned
+            for target in whole
+            if geo.edges(target) == geo.edges(pose[0])
+        )
+        return len({placed for placed in placements if placed <= whole})
+
+    uses = {
+        (part, whole): n
+        for part in solid
+        for whole in solid
+        if 2 <= len(solid[part]) < len(solid[whole]) and (n := fits(solid[part], solid[whole]))
+    }
+    for (part, whole), n in uses.items():
+        direct = not any((part, via) in uses and (via, whole) in uses for via in solid)
+        yield part, whole, sizes[part], sizes[whole], n, direct
+
+
 def candidate_pair_counts(data):
     volumes = {i: geo.volume(boxes) for i, boxes in data.stored.boxes.items()}
     counts = Counter(volumes.values())

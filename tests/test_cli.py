@@ -80,6 +80,15 @@ def test_refresh_reports_changed_weights(spark, tmp_path, run):
         ("b", 1, False, 2, 1),
         ("c", 2, True, 2, 0),
     ]
+    for wanted, expected in {"": "abc", "--key 1": "ab", "--model c b": "bc"}.items():
+        run(f"weights --index ~/state/index --output ~/{expected} {wanted}")
+        found = sorted(rows_of(spark.read.parquet(str(tmp_path / expected))))
+        assert found == [(i, 2, 0) if i == "c" else (i, 1, 1) for i in expected]
+
+
+def test_harmonise_writes_the_collection_anew(spark, tmp_path, run):
+    assert run("harmonise --source ~/models.parquet --destination ~/clean").count("kept") == 3
+    assert spark.read.parquet(str(tmp_path / "clean")).count() == 3
 
 
 def test_sql_query_and_list(run):
