@@ -40,10 +40,17 @@ def materialize(frame: DataFrame) -> DataFrame:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
     stored = frame.checkpoint()
     if (made := _staged.get(None)) is not None:
-        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        made.append(_checkpoint_path(stored))
     return stored
 
 
+def advance(state: DataFrame, following: DataFrame) -> DataFrame:
+    """Materialize a loop's next state, and remove the files of the materialized one before it."""
+    following = materialize(following)
+    Folder(state.sparkSession, _checkpoint_path(state)).remove()
+    return following
+
+
 def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``materialize``, but through a Parquet table, which another session may read.
 
@@ -80,6 +87,21 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
+def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table under ``path``, which is computed only if no earlier run has finished it.
+
+    Every attempt writes a folder of its own, and a marker names the one that is complete.
+    Whatever ``compute`` stages on the way is removed.
+    """
+    finished = Folder(spark, f"{path}/finished")
+    if not finished.names():
+        attempt = uuid.uuid4().hex
+        with staging_scope(spark):
+            compute().write.parquet(f"{path}/{attempt}")
+        finished.touch(attempt)
+    return spark.read.parquet(f"{path}/{finished.names()[0]}")
+
+
 def observed(frame: DataFrame, *totals: str) -> tuple[DataFrame, Observation]:
     """The frame, and named aggregates that become available once it has been computed."""
     observation = Observation()
@@ -99,6 +121,10 @@ def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return counted(frame, stage)
 
 
+def _checkpoint_path(frame: DataFrame) -> str:
+    return frame._jdf.logicalPlan().rdd().getCheckpointFile().get()
+
+
 @cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="boxmine-")
