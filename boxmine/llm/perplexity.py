@@ -20,7 +20,6 @@ from boxmine.llm.texts import (
     check_gram_order,
     in_slices,
     map_texts,
-    repeated_bytes,
     row_key,
     select_rows,
     text_bytes,
@@ -107,13 +106,13 @@ def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
 
 
 def document_perplexity(docs: DataFrame, model: NgramModel, hot_grams: int = 2**19) -> DataFrame:
-    """``doc_id, text_hash, lang, n_bytes, n_repeated, perplexity`` for each row of ``docs``.
+    """``doc_id, text_hash, lang, n_bytes, perplexity`` for each row of ``docs``.
 
-    The perplexity is per byte of the whole text, its end included, and null for a null or empty
-    text. Every distinct n-gram of the corpus is priced once, by joins with the model's shards, and
-    documents are joined with the prices of their n-grams. The ``hot_grams`` most frequent ones
-    would crowd their shards, so their prices are broadcast instead; results do not depend on it.
-    ``n_repeated`` counts the bytes in passages that the text itself repeats.
+    The perplexity is per byte of the whole text, and null for a null or empty text. That a text
+    ends is not priced, as this surprise alone would condemn a short one. Every distinct n-gram of
+    the corpus is priced once, by joins with the model's shards, and documents are joined with the
+    prices of their distinct n-grams. The ``hot_grams`` most frequent ones would crowd their shards,
+    so their prices are broadcast instead; results do not depend on it.
     """
     order = model.order
     prices = stage(_prices(stage(count_grams(docs, order)), model))
@@ -122,61 +121,50 @@ def document_perplexity(docs: DataFrame, model: NgramModel, hot_grams: int = 2**
         (pd.Index(hot["gram"].to_numpy()), hot["cost"].to_numpy())
     )
 
-    def price_hot_grams(texts: list[bytes]) -> tuple[list, ...]:
+    def price_hot_grams(texts: list[bytes]) -> list[tuple]:
         index, costs = shared.value
-        hot_costs, cold_grams = [], []
+        priced = []
         for text in texts:
             cost, cold = 0, [np.empty(0, np.int64)]
-            for grams in byte_grams(_framed(text, order), order):
+            for grams in byte_grams(_framed(text, order).removesuffix(TEXT_END), order):
                 found = index.get_indexer(grams)
                 cost += costs[found[found >= 0]].sum()
                 cold.append(grams[found < 0])
-            hot_costs.append(cost)
-            cold_grams.append(np.concatenate(cold))
-        return list(map(len, texts)), list(map(repeated_bytes, texts)), hot_costs, cold_grams
+            priced.append((len(text), cost, *np.unique_counts(np.concatenate(cold))))
+        return list(zip(*priced))
 
     scanned = stage(
         map_texts(
             docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "lang", "text"),
             price_hot_grams,
-            "n_bytes long, n_repeated long, hot_cost long, cold_grams array<long>",
+            "n_bytes long, hot_cost long, cold_grams array<long>, cold_counts array<long>",
         ).withColumn("row_no", F.monotonically_increasing_id())
     )
     cold_costs = (
-        scanned.selectExpr("row_no", "explode(cold_grams) AS gram")
-        .join(prices, "gram")
+        scanned.selectExpr("row_no", "inline(arrays_zip(cold_grams, cold_counts)) AS (gram, n)")
+        .join(prices.drop("n"), "gram")
         .groupBy("row_no")
-        .agg(*exprs("sum(cost) AS cold_cost"))
+        .agg(*exprs("sum(n * cost) AS cold_cost"))
     )
-    bits = f"(hot_cost + coalesce(cold_cost, 0)) / {COST_PER_BIT}D / (n_bytes + 1)"
+    bits = f"(hot_cost + coalesce(cold_cost, 0)) / {COST_PER_BIT}D / n_bytes"
     return scanned.join(cold_costs, "row_no", "left").selectExpr(
         "doc_id",
         "text_hash",
         "lang",
         "n_bytes",
-        "n_repeated",
         f"if(n_bytes > 0, pow(2, {bits}), NULL) AS perplexity",
     )
 
 
 def classify_quality(
-    docs: DataFrame,
-    model: NgramModel,
-    quantile: float = 0.5,
-    tolerance: float = 1.5,
-    free_bits: float = 256,
-    passage_bytes: int = 256,
+    docs: DataFrame, model: NgramModel, quantile: float = 0.5, tolerance: float = 1.5
 ) -> DataFrame:
     """``document_perplexity`` with ``cutoff``, ``bucket`` and ``kept``.
 
     A document is kept if its perplexity is at most ``tolerance`` times the ``quantile`` of its
-    language; a bare quantile would reject a fixed share of even the cleanest corpus. The cutoff
-    also forgives ``free_bits`` per document, lest one name or number condemn a short text.
-    ``bucket`` is the third of its language that it falls in: ``head``, ``middle`` or ``tail``.
-
-    An ordinary word said over and over has an ordinary perplexity. So a text is also rejected if it
-    stutters: its repeats fill three quarters of it and reach ``passage_bytes``, while the rest
-    stays below that length. 0 leaves the verdict to the perplexity alone.
+    language; a bare quantile would reject a fixed share of even the cleanest corpus. ``bucket`` is
+    the third of its language that it falls in: ``head``, ``middle`` or ``tail``. An ordinary word
+    said over and over has an ordinary perplexity; ``quality_rules`` finds such texts.
 
     Quantiles are taken over all distinct texts, to a thousandth of a bit, so copies do not move
     them. A null language is a language of its own. Null and empty texts are rejected, and equal
@@ -192,14 +180,12 @@ def classify_quality(
     )
     judged = lookup(keyed, levels, ["language"]).selectExpr(
         *scored.columns,
-        f"{tolerance}D * pow(2, levels[0] + {free_bits}D / (n_bytes + 1)) AS cutoff",
+        f"{tolerance}D * pow(2, levels[0]) AS cutoff",
         """CASE WHEN bits <= levels[1] THEN 'head'
                 WHEN bits <= levels[2] THEN 'middle'
                 WHEN bits > levels[2] THEN 'tail' END AS bucket""",
     )
-    stutters = f"""4 * n_repeated >= 3 * n_bytes AND n_repeated >= {passage_bytes}
-                   AND n_bytes - n_repeated < {passage_bytes}"""
-    return judged.selectExpr("*", f"(perplexity <= cutoff AND NOT ({stutters})) IS TRUE AS kept")
+    return judged.selectExpr("*", "(perplexity <= cutoff) IS TRUE AS kept")
 
 
 def drop_low_quality(docs: DataFrame, model: NgramModel, **thresholds: float) -> DataFrame:

@@ -1,12 +1,15 @@
 """What the operators share: words, byte n-grams, and finding a document's row again."""
 
 import pickle
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +28,6 @@ GRAMS_AT_ONCE = 2**20
 
 TEXT_BYTES_AT_ONCE = 2**22
 
-REPEAT_REACH = 2**20
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
 
 def byte_grams(data: bytes, width: int) -> Iterator[np.ndarray]:
     """Every run of ``width`` bytes as an n-gram, in arrays of bounded length."""
@@ -38,23 +38,6 @@ def byte_grams(data: bytes, width: int) -> Iterator[np.ndarray]:
         yield grams.view(np.int64) | (1 << 8 * width)
 
 
-def repeated_bytes(text: bytes) -> int:
-    """How many bytes lie in a run of 16 that occurs twice in the same mebibyte of the text."""
-    n_repeated = 0
-    for start in range(0, len(text) - 16, REPEAT_REACH):
-        n_halves = min(len(text) - start, REPEAT_REACH) - 7
-        halves = np.ndarray(n_halves, "<u8", text, start, strides=(1,)) * _GOLDEN_RATIO
-        halves ^= halves >> 32
-        hashes = ((halves[:-8] * _GOLDEN_RATIO + halves[8:]) * _GOLDEN_RATIO).view(np.int64)
-        # With each run's position in the low bits of its hash, one sort finds the equal ones.
-        runs = np.sort(hashes & -REPEAT_REACH | np.arange(len(hashes)))
-        twins = np.flatnonzero((runs[:-1] ^ runs[1:]) & -REPEAT_REACH == 0)
-        if len(twins):
-            places = np.sort(runs[np.concatenate([twins, twins + 1])] % REPEAT_REACH)
-            n_repeated += 16 + int(np.minimum(np.diff(places), 16).sum())
-    return n_repeated
-
-
 def check_gram_order(order: int) -> None:
     """Refuse n-grams that do not fit an integer."""
     if not 1 <= order <= MAX_GRAM_BYTES:
@@ -66,11 +49,11 @@ def text_bytes(batch: pa.RecordBatch) -> list[bytes]:
     return [text or b"" for text in batch["text"].cast(pa.large_binary()).to_pylist()]
 
 
-def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], size: int = 0) -> Iterator[pa.RecordBatch]:
     """The batches cut by the size of their texts, so that working copies of these stay small."""
     for batch in batches:
         ends = pc.binary_length(batch["text"]).fill_null(0).to_numpy().cumsum()
-        starts = np.flatnonzero(np.diff(ends // TEXT_BYTES_AT_ONCE, prepend=-1))
+        starts = np.flatnonzero(np.diff(ends // (size or TEXT_BYTES_AT_ONCE), prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch[start:stop]
         pa.default_memory_pool().release_unused()
@@ -106,6 +89,11 @@ def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path with a scheme, as Spark writes it, and the path within it."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="/:@"))
+
+
 def row_key(*columns: str) -> str:
     """An expression that identifies a row by these columns, also if some are null.
 

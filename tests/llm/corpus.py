@@ -67,3 +67,12 @@ def with_clashing_columns(docs):
 
 def unordered(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+def table_rows(data, name, *columns):
+    """Some columns of a table of a generated data set, as tuples."""
+    return [tuple(row[column] for column in columns) for row in data.table(name)]
+
+
+def document_rows(data):
+    return table_rows(data, "documents", "doc_id", "text", "lang", "source")
