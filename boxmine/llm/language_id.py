@@ -27,10 +27,10 @@ from boxmine.session import task_count
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2048
-LANDMARK_CHARS = 2000
 
 # A presence matrix has a row per text and a column per n-gram of these texts.
 BLOCK_TEXTS, BLOCK_GRAMS = 64, 2**18
+GRAMS_PER_PRODUCT = 2**14
 
 _HAS_LETTER = r"coalesce(text RLIKE r'\p{L}', false)"
 
@@ -75,10 +75,12 @@ class Landmarks:
         """The kernel of each text with each landmark."""
         products = []
         for presence, grams in _presence_blocks(texts, self.order):
-            bits = _rows_for(grams, self.grams, self._bits)
-            known = bits.any(axis=1)
-            held = np.unpackbits(bits[known], axis=1, count=len(self._scale))
-            shared = np.sign(presence[:, known], dtype=np.float32) @ held.astype(np.float32)
+            shared = np.zeros((len(presence), len(self._scale)))
+            for start in range(0, len(grams), GRAMS_PER_PRODUCT):
+                some = slice(start, start + GRAMS_PER_PRODUCT)
+                bits = _rows_for(grams[some], self.grams, self._bits)
+                held = np.unpackbits(bits, axis=1, count=len(self._scale)).astype(np.float32)
+                shared += np.sign(presence[:, some], dtype=np.float32) @ held
             products.append(shared * presence.max(axis=1, keepdims=True) * self._scale)
         return np.concatenate(products)
 
@@ -111,18 +113,19 @@ def train_language_model(
 
     It learns from at most ``texts_per_language`` distinct whole texts of each language, chosen by
     their hash. Rows with a null language or without a letter are not used; with no other rows, the
-    model knows no language. Landmarks are passages of those texts, from each language in turn.
+    model knows no language. Landmarks are whole texts among those, from each language in turn.
     """
     check_gram_order(order)
     sample, languages = _sample(labelled, texts_per_language)
     if not languages:
         return LanguageModel((), order, np.empty(0, np.int64), np.empty((0, 0)))
-    passages = _landmark_passages(sample, n_landmarks)
-    landmarks = Landmarks(passages, order)
+    in_turns = top_per_group(sample, ["lang"], ["lot"], n_landmarks, "turn")
+    chosen = text_bytes(in_turns.orderBy("turn", "lang").limit(n_landmarks).toArrow())
+    landmarks = Landmarks(chosen, order)
     gram_matrix, targets = np.hsplit(
-        _normal_equations(sample, landmarks, languages, len(passages)), [len(passages)]
+        _normal_equations(sample, landmarks, languages, len(chosen)), [len(chosen)]
     )
-    penalised = gram_matrix + ridge * landmarks.kernel(passages)
+    penalised = gram_matrix + ridge * landmarks.kernel(chosen)
     coefficients = np.linalg.lstsq(penalised, targets, rcond=1e-12)[0]
     return LanguageModel(languages, order, landmarks.grams, landmarks.weights(coefficients))
 
@@ -174,13 +177,6 @@ def _sample(labelled: DataFrame, size: int) -> tuple[DataFrame, tuple[str, ...]]
     return stage(sample.distinct()), languages
 
 
-def _landmark_passages(sample: DataFrame, count: int) -> list[bytes]:
-    start = f"int(1 + pmod(lot, greatest(length(text) - {LANDMARK_CHARS}, 0) + 1))"
-    passages = sample.selectExpr("lang", "lot", f"substr(text, {start}, {LANDMARK_CHARS}) AS text")
-    in_turns = top_per_group(passages, ["lang"], ["lot"], count, "turn")
-    return text_bytes(in_turns.orderBy("turn", "lang").limit(count).toArrow())
-
-
 def _normal_equations(
     sample: DataFrame, landmarks: Landmarks, languages: tuple[str, ...], n_landmarks: int
 ) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import xxhash
 
 from boxmine.llm import language_id
 from boxmine.llm.language_id import Landmarks, identify_languages, train_language_model
@@ -29,6 +30,7 @@ def model(spark):
 @pytest.mark.parametrize("order", [1, 4, 7])
 def test_the_kernel_counts_shared_substrings(monkeypatch, order):
     monkeypatch.setattr(language_id, "BLOCK_GRAMS", 900)
+    monkeypatch.setattr(language_id, "GRAMS_PER_PRODUCT", 70)
     texts = [row[1] for row in clean_rows(70, LANGS, 15)] + ["", "É", "\x00"]
     landmarks = Landmarks([text.encode() for text in texts[:11]], order)
     found = landmarks.kernel([text.encode() for text in texts])
@@ -45,6 +47,31 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     assert trained.scores([text.encode() for text in unseen]) == pytest.approx(expected, abs=1e-5)
 
 
+def test_with_fewer_landmarks_it_is_ridge_regression_on_nystrom_features(spark):
+    seen, unseen = clean_rows(60, LANGS, 12), [row[1] for row in clean_rows(12, LANGS, 5, seed=2)]
+    trained = train_language_model(documents(spark, seen), order=3, n_landmarks=12, ridge=0.5)
+    drawn = sorted(seen, key=lambda row: xxhash.xxh64_intdigest(row[1].encode(), 42))
+    landmarks = [text for lang in LANGS for text in [r[1] for r in drawn if r[2] == lang][:3]]
+    values, vectors = np.linalg.eigh(plain_kernel(landmarks, landmarks, 3))
+
+    def features(texts):
+        return plain_kernel(texts, landmarks, 3) @ vectors / np.sqrt(values)
+
+    known = features([row[1] for row in seen])
+    targets = np.equal.outer([row[2] for row in seen], trained.languages)
+    weights = np.linalg.solve(known.T @ known + 0.5 * np.eye(12), known.T @ targets)
+    found = trained.scores([text.encode() for text in unseen])
+    assert found == pytest.approx(features(unseen) @ weights, abs=1e-5)
+
+
+def test_prose_after_a_long_table_of_digits_is_learned_and_recognised(spark):
+    table = " ".join(str(n % 100) for n in range(20_000))
+    rows = [(i, f"{table} {text}", *rest) for i, text, *rest in clean_rows(90, n_words=60)]
+    trained = train_language_model(documents(spark, rows[:60]), n_landmarks=12)
+    found = identify_languages(documents(spark, rows[60:]), trained).collect()
+    assert [row[:2] for row in found] == [(row[0], row[2]) for row in rows[60:]]
+
+
 def test_held_out_texts_are_recognised_also_when_short_or_shouted(spark, model):
     rows = clean_rows(80, LANGS, 60, seed=1) + clean_rows(80, LANGS, 4, seed=2, first_id=100)
     rows += [(200 + i, text.upper(), *rest) for i, text, *rest in rows[:20]]
