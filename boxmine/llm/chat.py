@@ -11,25 +11,25 @@ one trained on. Everyone else appears as a named user::
 
 from pyspark.sql import DataFrame
 
-from boxmine.functions.sql import exprs
-from boxmine.operators.joins import Dimension, TiledJoin
+from boxmine.functions.sql import exprs, let
+from boxmine.operators.joins import lookup
 from boxmine.operators.ranking import total_in_ranges
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 
-_TURNS = "sort_array(collect_set(said)) AS turns"
-
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", turns_per_part: int = 512
+    turns: DataFrame, speaker: str = "role", turns_per_part: int | None = None
 ) -> DataFrame:
     """Render the rows ``conv_id, turn, <speaker>, text`` from each participant's point of view.
 
     Returns ``conv_id, participant, part, n_turns, text, loss_spans``. The spans are the ranges of
     code points to train on, end exclusive: the participant's words and the marks that end them.
-    Longer dialogues than ``turns_per_part`` come in several parts, numbered from 0, whose texts
-    add up to the whole; so no dialogue has to fit one task.
+    Each participant gets one row with the whole dialogue, however long, as part 0.
+
+    For endless channels, ``turns_per_part`` cuts dialogues into parts that different tasks render.
+    Each part opens with the system turns before it, and has a row for those who speak in it.
 
     ``system`` turns stay such. Turns of a null speaker are those of the user ``unknown``. Neither
     is a participant, so a dialogue with nobody else gives no row. Turns are ordered by number,
@@ -42,31 +42,29 @@ def rotate_perspectives(
         f"""struct(turn IS NULL AS unnumbered, turn, string(`{speaker}`) AS speaker,
                    coalesce(text, '') AS text) AS said""",
     )
-    sizes = rows.groupBy("dialogue").count()
-    lengthy = Dimension(sizes.where(f"count > {turns_per_part}").drop("count"), ["dialogue"])
-    if lengthy.is_empty:
-        return _render(_whole_views(rows))
-    in_parts = _split_views(lengthy.attach(rows, "semi"), turns_per_part)
-    return _render(_whole_views(lengthy.attach(rows, "anti")).unionByName(in_parts))
-
-
-def _whole_views(rows: DataFrame) -> DataFrame:
-    """``dialogue, part, turns, participant`` for dialogues that fit one part, in one shuffle."""
-    participants = f"filter(array_distinct(turns.speaker), name -> name != '{SYSTEM}')"
-    dialogues = rows.groupBy("dialogue").agg(*exprs(_TURNS))
-    return dialogues.selectExpr("*", "0L AS part", f"explode({participants}) AS participant")
+    if turns_per_part is None:
+        return _render(rows.selectExpr("*", "0L AS part"))
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    return _render(_in_parts(rows, turns_per_part))
 
 
-def _split_views(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """The same for dialogues of any length."""
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``, with each system turn also in all later parts."""
     numbered = total_in_ranges(rows.distinct(), ["dialogue"], ["said"], "1L", "position")
-    parts = numbered.groupBy("dialogue", *exprs(f"position div {turns_per_part} AS part"))
-    speakers = numbered.selectExpr("dialogue", "said.speaker AS participant")
-    participants = speakers.where(f"participant != '{SYSTEM}'").distinct()
-    return TiledJoin(parts.agg(*exprs(_TURNS)), participants, ["dialogue"]).rows()
+    placed = numbered.selectExpr("dialogue", "said", f"position div {turns_per_part} AS own")
+    ends = placed.groupBy("dialogue").agg(*exprs("max(own) AS last"))
+    parts = f"sequence(own, if(said.speaker = '{SYSTEM}', last, own))"
+    return lookup(placed, ends, ["dialogue"]).selectExpr(*rows.columns, f"explode({parts}) AS part")
 
 
-def _render(views: DataFrame) -> DataFrame:
+def _render(rows: DataFrame) -> DataFrame:
+    participants = f"filter(array_distinct(turns.speaker), name -> name != '{SYSTEM}')"
+    views = (
+        rows.groupBy("dialogue", "part")
+        .agg(*exprs("sort_array(collect_set(said)) AS turns"))
+        .selectExpr("*", f"explode({participants}) AS participant")
+    )
     name = rf"regexp_replace({_defused(f"coalesce(t.speaker, '{UNKNOWN_SPEAKER}')")}, r'\R', ' ')"
     role = f"""CASE t.speaker WHEN participant THEN 'assistant' WHEN '{SYSTEM}' THEN '{SYSTEM}'
                ELSE 'user name=' || {name} END"""
@@ -74,27 +72,26 @@ def _render(views: DataFrame) -> DataFrame:
         '{TURN_START}' || {role} || '\n' AS header,
         {_defused("t.text")} || '{TURN_END}' AS body,
         t.speaker <=> participant AS trained)) AS messages"""
-    spans = """aggregate(
-        transform(messages, m -> struct(length(m.header) AS header, length(m.body) AS body,
-                                        m.trained AS trained)),
-        struct(0 AS written, CAST(array() AS array<struct<start: int, end: int>>) AS spans),
-        (so_far, m) -> struct(
-            so_far.written + m.header + m.body + 1 AS written,
-            if(m.trained,
-               array_append(so_far.spans, struct(so_far.written + m.header AS start,
-                                                 so_far.written + m.header + m.body AS end)),
-               so_far.spans) AS spans),
-        done -> done.spans) AS loss_spans"""
+    ends = _running_totals("transform(messages, m -> length(m.header) + length(m.body) + 1)")
+    span = "struct(ends[i] - 1 - length(m.body) AS start, ends[i] - 1 AS end)"
+    spans = f"array_compact(transform(messages, (m, i) -> if(m.trained, {span}, NULL)))"
     return views.selectExpr("dialogue.conv_id", "participant", "part", messages).selectExpr(
         "conv_id",
         "participant",
         "part",
         "size(messages) AS n_turns",
         r"array_join(transform(messages, m -> m.header || m.body || '\n'), '') AS text",
-        spans,
+        f"{let('ends', ends, spans)} AS loss_spans",
     )
 
 
+def _running_totals(numbers: str) -> str:
+    """Sums over ever doubling reaches, as growing an array number by number takes square time."""
+    doublings = "sequence(0, int(log2(size(numbers))))"
+    wider = "transform(sums, (own, at) -> own + coalesce(get(sums, at - shiftleft(1, k)), 0))"
+    return let("numbers", numbers, f"aggregate({doublings}, numbers, (sums, k) -> {wider})")
+
+
 def _defused(text: str) -> str:
     for mark in (TURN_START, TURN_END):
         text = f"replace({text}, '{mark}', '{mark[0]} {mark[1:]}')"

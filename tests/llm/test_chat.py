@@ -2,17 +2,23 @@
 
 import random
 from collections import defaultdict
+from itertools import batched
 
 import pytest
 
+from boxmine.llm import queries
 from boxmine.llm.chat import rotate_perspectives
+from tests.llm.corpus import table_rows
 
 COLUMNS = "conv_id long, turn long, role string, text string"
 
 
 def rendered(spark, rows, **settings):
     turns = spark.createDataFrame(rows, COLUMNS).selectExpr("*", "1 AS part", "2 AS participant")
-    found = rotate_perspectives(turns, **settings).collect()
+    return views_in(rotate_perspectives(turns, **settings).collect())
+
+
+def views_in(found):
     views = {
         (row.conv_id, row.participant, row.part): (
             row.text,
@@ -24,20 +30,21 @@ def rendered(spark, rows, **settings):
     return views
 
 
-def plainly_rendered(rows, turns_per_part):
+def plainly_rendered(rows, turns_per_part=None):
     dialogues, views = defaultdict(list), {}
-    for conv_id, *said in sorted(set(rows)):
+    for conv_id, _, *said in sorted(set(rows)):
         dialogues[conv_id].append(said)
     for conv_id, turns in dialogues.items():
-        for own in {speaker for _, speaker, _ in turns} - {"system"}:
-            for position, (_, speaker, words) in enumerate(turns):
-                role = {own: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
-                key = conv_id, own, position // turns_per_part
-                text, trained = views.get(key, ("", []))
-                views[key] = (
-                    f"{text}<|im_start|>{role}\n{words}<|im_end|>\n",
-                    trained + [f"{words}<|im_end|>"] * (speaker == own),
-                )
+        prompts = []
+        for part, own_turns in enumerate(batched(turns, turns_per_part or len(turns))):
+            for own in {speaker for speaker, _ in own_turns} - {"system"}:
+                roles, text = {own: "assistant", "system": "system"}, ""
+                for speaker, words in [*prompts, *own_turns]:
+                    role = roles.get(speaker, f"user name={speaker}")
+                    text += f"<|im_start|>{role}\n{words}<|im_end|>\n"
+                trained = [f"{words}<|im_end|>" for speaker, words in own_turns if speaker == own]
+                views[conv_id, own, part] = text, trained
+            prompts += [said for said in own_turns if said[0] == "system"]
     return views
 
 
@@ -56,7 +63,7 @@ def test_each_participant_is_the_assistant_once(spark):
     }
 
 
-@pytest.mark.parametrize(("session", "turns_per_part"), [("spark", 512), ("cramped", 7)])
+@pytest.mark.parametrize(("session", "turns_per_part"), [("spark", None), ("cramped", 7)])
 def test_many_speakers_ties_repeats_and_one_endless_dialogue(request, session, turns_per_part):
     rng = random.Random(4)
     speakers = ["system", "user", "assistant", "ada", "bo"]
@@ -69,6 +76,20 @@ def test_many_speakers_ties_repeats_and_one_endless_dialogue(request, session, t
     assert found == plainly_rendered(rows, turns_per_part)
 
 
+@pytest.mark.parametrize("n_turns", [1100, 2**15])
+def test_a_long_dialogue_gives_one_whole_row_per_participant(spark, n_turns):
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "cy", "I must go.")]
+    rows += [(1, n, ("ada", "bo")[n % 2], f"Point {n}.") for n in range(2, n_turns)]
+    found = rendered(spark, rows)
+    assert len(found) == 3 and found == plainly_rendered(rows)
+
+
+def test_the_query_over_generated_conversations(spark, medium_data):
+    rows = table_rows(medium_data, "conversations", "conv_id", "turn", "role", "text")
+    found = queries.chat_perspectives(spark, medium_data.folder).collect()
+    assert views_in(found) == plainly_rendered(rows)
+
+
 def test_nulls_and_a_very_long_turn(spark):
     essay = "word " * 200_000
     rows = [
