@@ -2,27 +2,47 @@
 
 An item cut into one piece more than it may have errors keeps at least one piece intact. So the
 corpus is searched for exact pieces, and only their surroundings are compared with the item, by
-Myers' bit-parallel edit distance (1999). A hit is checked against ever longer runs of pieces
-(Navarro and Baeza-Yates, 1999), which dismisses chance hits after a few characters.
+Myers' bit-parallel edit distance. A hit is checked against ever longer runs of pieces (Navarro and
+Baeza-Yates, 1999), which dismisses chance hits after a few characters. Hits in a prompt that many
+items share are first sieved for all those items together.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache
+from urllib.parse import unquote
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-
-from boxmine.functions.sql import exprs
-from boxmine.llm.texts import broadcast_with_code, map_texts, row_key, select_rows, text_bytes
-from boxmine.operators.checkpoints import stage
+from pyspark.sql import functions as F
+
+from boxmine.llm.edit_distance import Sieve, least_distance
+from boxmine.llm.texts import (
+    broadcast_with_code,
+    file_system,
+    in_slices,
+    row_key,
+    select_rows,
+    text_bytes,
+)
+from boxmine.operators.checkpoints import observed, stage
 from boxmine.operators.joins import lookup
-from boxmine.operators.ranking import total_before
 
 REMEMBERED_COMPARISONS = 4096
 
+# A piece is common if it occurs in the items more often than this.
+RARE_OCCURRENCES = 8
+LEAST_SIEVED, SIEVED_AT_ONCE = 128, 2**17
+
+# Where the benchmark is read in blocks, a task holds this many times a block's bytes of documents.
+TEXT_PER_BLOCK = 16
+
+_ITEM_OVERHEAD_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -30,15 +50,13 @@ class Tolerance:
 
     Attributes:
         error_rate: Insertions, deletions and substitutions allowed per character of the item.
-        min_chars: Shorter items, such as "yes", occur everywhere by chance and match nothing.
     """
 
     error_rate: float = 0.08
-    min_chars: int = 20
 
     def __post_init__(self):
-        if not 0 <= self.error_rate < 1 or self.min_chars < 1:
-            raise ValueError("error_rate must be from 0 to below 1, and min_chars at least 1")
+        if not 0 <= self.error_rate < 1:
+            raise ValueError("error_rate must be from 0 to below 1")
 
 
 def normalize(text: bytes) -> str:
@@ -46,70 +64,85 @@ def normalize(text: bytes) -> str:
     return " ".join(text.decode(errors="replace").lower().split())
 
 
-def least_distance(pattern: str, text: str) -> int:
-    """The least edit distance between the pattern and any passage of the text."""
-    places = defaultdict(int)
-    for position, char in enumerate(pattern):
-        places[char] |= 1 << position
-    ones, last = (1 << len(pattern)) - 1, 1 << len(pattern) >> 1
-    rises, falls = ones, 0
-    least = distance = len(pattern)
-    for char in text:
-        equal = places[char] | falls
-        unchanged = (((equal & rises) + rises) ^ rises) | equal
-        grows, shrinks = falls | ~(unchanged | rises), rises & unchanged
-        if grows & last:
-            distance += 1
-        elif shrinks & last:
-            distance -= 1
-            least = min(least, distance)
-        rises = (shrinks << 1 | ~(unchanged | grows << 1)) & ones
-        falls = grows << 1 & unchanged & ones
-    return least
-
-
 class ItemIndex:
     """The pieces of some benchmark items, ready to be searched for."""
 
     def __init__(self, items: dict[int, bytes], tolerance: Tolerance):
-        self._items, owners = {}, defaultdict(list)
+        self._numbers, self._cuts, owners = defaultdict(list), [], defaultdict(list)
         for number, item in zip(items, map(normalize, items.values())):
-            if len(item) >= tolerance.min_chars:
-                n_pieces = int(len(item) * tolerance.error_rate) + 1
-                cuts = [len(item) * piece // n_pieces for piece in range(n_pieces + 1)]
-                self._items[number] = item, cuts
-                for piece in range(n_pieces):
-                    owners[item[cuts[piece] : cuts[piece + 1]]].append((number, piece))
-        self._pieces = ahocorasick.Automaton()
-        for piece, found_in in owners.items():
-            self._pieces.add_word(piece, found_in)
+            self._numbers[item].append(number)
+        self._items = list(filter(None, self._numbers))
+        for at, item in enumerate(self._items):
+            n_pieces = int(len(item) * tolerance.error_rate) + 1
+            cuts = [len(item) * piece // n_pieces for piece in range(n_pieces + 1)]
+            self._cuts.append(cuts)
+            for piece in range(n_pieces):
+                owners[item[cuts[piece] : cuts[piece + 1]]].append((at, piece, cuts[piece + 1]))
+        self._pieces = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for piece_no, piece in enumerate(owners):
+            self._pieces.add_word(piece, piece_no)
         self._pieces.make_automaton()
-
-    def matches(self, texts: list[bytes]) -> Iterator[list[tuple[int, int]]]:
-        """For each text, the numbers of the items in it, with their least edit distances."""
+        self._owners = list(owners.values())
+        seen = Counter(piece_no for item in self._items for _, piece_no in self._pieces.iter(item))
+        common = (piece_no for piece_no, n in seen.items() if n > RARE_OCCURRENCES)
+        self._crowds = {piece_no: np.array(self._owners[piece_no]) for piece_no in common}
+
+    def matches(self, texts: Iterable[str]) -> Iterator[tuple[int, int, int, int]]:
+        """For each item in a normalized text: the text's position, and the item's number, length
+        and least edit distance.
+        """
         compare = lru_cache(REMEMBERED_COMPARISONS)(least_distance)
-        for text in map(normalize, texts):
-            best = {}
-            for last, owners in self._pieces.iter(text) if self._items else ():
-                for number, piece in owners:
-                    if best.get(number) != 0:
-                        distance = self._verify(text, last + 1, number, piece, compare)
-                        if distance is not None:
-                            best[number] = min(distance, best.get(number, distance))
-            yield list(best.items())
-
-    def _verify(self, text: str, end: int, number: int, piece: int, compare) -> int | None:
-        """The item's distance around a piece that ends at ``end``, if it is within the budget.
+        for position, text in enumerate(texts if self._items else ()):
+            best, tried = {}, set()
+            for at, piece, origin in self._hits(text):
+                if best.get(at) != 0:
+                    distance = self._verify(text, at, piece, origin, tried, compare)
+                    if distance is not None:
+                        best[at] = min(distance, best.get(at, distance))
+            for at, distance in best.items():
+                for number in self._numbers[self._items[at]]:
+                    yield position, number, len(self._items[at]), distance
+
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve(self._items, [len(cuts) - 2 for cuts in self._cuts])
+
+    def _hits(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Items, a piece of each that is in the text, and where the item would then start."""
+        crowded = []
+        for last, piece_no in self._pieces.iter(text):
+            if piece_no in self._crowds:
+                crowded.append((last + 1, self._crowds[piece_no]))
+            else:
+                for at, piece, end in self._owners[piece_no]:
+                    yield at, piece, last + 1 - end
+        for run in _runs(crowded, lambda hit: len(hit[1]), SIEVED_AT_ONCE):
+            hits = np.concatenate([owners * (1, 1, -1) + (0, 0, end) for end, owners in run])
+            yield from (self._sieved(text, hits) if len(hits) >= LEAST_SIEVED else hits).tolist()
+
+    def _sieved(self, text: str, hits: np.ndarray) -> np.ndarray:
+        places, back = np.unique(hits[:, 2] * len(self._items) + hits[:, 0], return_inverse=True)
+        origins, items = np.divmod(places, len(self._items))
+        return hits[self._sieve.hopeful(text, items, origins)[back]]
+
+    def _verify(
+        self, text: str, at: int, piece: int, origin: int, tried: set, compare: Callable
+    ) -> int | None:
+        """The item's distance around an intact piece, if it is within the budget and not yet known.
 
         Of a run of pieces with fewer errors than pieces, one half is such a run too. So around
         some intact piece of a match, all aligned runs of 2, 4, 8, ... pieces pass this test.
         """
-        item, cuts = self._items[number]
-        n_pieces, origin = len(cuts) - 1, end - cuts[piece + 1]
-        width, distance = 1, 0
+        item, cuts = self._items[at], self._cuts[at]
+        n_pieces, width, distance = len(cuts) - 1, 1, 0
+        if len(tried) > REMEMBERED_COMPARISONS:
+            tried.clear()
         while width < n_pieces:
             width *= 2
             first = piece - piece % width
+            if (at, origin, first, width) in tried:
+                return None
+            tried.add((at, origin, first, width))
             stop = min(first + width, n_pieces)
             budget = stop - first - 1
             passage = text[max(origin + cuts[first] - budget, 0) : origin + cuts[stop] + budget]
@@ -125,44 +158,94 @@ def find_leaks(
     tolerance: Tolerance = Tolerance(),
     block_bytes: int = 2**22,
 ) -> DataFrame:
-    """``doc_id, text_hash, item_id, distance`` for each document and benchmark item within it.
+    """``doc_id, text_hash, item_id, item_chars, distance`` for each document and item within it.
+
+    ``benchmark`` has ``item_id`` and ``text``, and every item with a word is searched for, however
+    short. The corpus is scanned once and never shuffled. A benchmark of up to ``block_bytes`` is
+    broadcast; a larger one stays in the shared folder, where tasks read it a block at a time.
 
-    ``benchmark`` has ``item_id`` and ``text``. It is broadcast in blocks of ``block_bytes`` and one
-    item at most, and the corpus is scanned once per block, without a shuffle. Null texts match
-    nothing. Repeated items count once, and repeated documents are returned repeated.
+    Null and blank texts match nothing, and so does an empty table. Repeated items count once, and
+    repeated documents are returned repeated.
     """
-    items = benchmark.where("text != ''").selectExpr("0 AS suite", "item_id", "text").distinct()
-    # The bytes before an item number it and assign its block.
-    numbered = stage(
-        total_before(items, ["suite"], ["text", "item_id"], "octet_length(text)", "item_no")
+    distinct = benchmark.where("text != ''").select("item_id", "text").distinct()
+    items, totals = observed(
+        distinct.withColumn("item_no", F.monotonically_increasing_id()),
+        f"coalesce(sum(octet_length(text) + {_ITEM_OVERHEAD_BYTES}), 0) AS n_bytes",
     )
-    last_item = numbered.agg(*exprs("coalesce(max(item_no), 0)")).first()[0]
-    texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-    leaks = [
-        _scan(texts, numbered.where(f"item_no div {block_bytes} = {block}").toArrow(), tolerance)
-        for block in range(last_item // block_bytes + 1)
-    ]
-    item_ids = numbered.select("item_no", "item_id")
-    named = lookup(reduce(DataFrame.union, leaks), item_ids, ["item_no"])
-    return named.select("doc_id", "text_hash", "item_id", "distance")
+    items, texts = stage(items), docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
+    if totals.get["n_bytes"] <= block_bytes:
+        shared = broadcast_with_code(docs.sparkSession, _index_of(items.toArrow(), tolerance))
+        leaks = _scan(texts, lambda: [shared.value], 0)
+        shared.destroy()
+    else:
+        files = list(map(unquote, items.inputFiles()))
+        leaks = _scan(
+            texts,
+            lambda: (_index_of(block, tolerance) for block in _read_blocks(files, block_bytes)),
+            TEXT_PER_BLOCK * block_bytes,
+        )
+    named = lookup(leaks, items.select("item_no", "item_id"), ["item_no"])
+    return named.select("doc_id", "text_hash", "item_id", "item_chars", "distance")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    removes: str = "true",
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    keys = find_leaks(docs, benchmark, tolerance).selectExpr(row_key("doc_id", "text_hash"))
-    return select_rows(docs, row_key("doc_id", "text"), keys.distinct(), "anti")
-
-
-def _scan(texts: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
-    index = ItemIndex(dict(zip(items["item_no"].to_pylist(), text_bytes(items))), tolerance)
-    shared = broadcast_with_code(texts.sparkSession, index)
-    found = map_texts(
-        texts,
-        lambda batch: [list(shared.value.matches(batch))],
-        "matches array<struct<item_no: long, distance: int>>",
-    )
-    leaks = stage(found.selectExpr("doc_id", "text_hash", "inline(matches)"))
-    shared.destroy()
-    return leaks
+    """The rows without a leak, with all their columns.
+
+    ``removes`` is a condition on the columns of ``find_leaks``, for benchmarks with items such as
+    "yes" that occur everywhere by chance: ``item_chars >= 20``, say.
+    """
+    leaks = find_leaks(docs, benchmark, tolerance).where(removes)
+    keys = leaks.selectExpr(row_key("doc_id", "text_hash")).distinct()
+    return select_rows(docs, row_key("doc_id", "text"), keys, "anti")
+
+
+def _index_of(items: pa.Table, tolerance: Tolerance) -> ItemIndex:
+    return ItemIndex(dict(zip(items["item_no"].to_pylist(), text_bytes(items))), tolerance)
+
+
+def _read_blocks(files: list[str], block_bytes: int) -> Iterator[pa.Table]:
+    def batches() -> Iterator[pa.RecordBatch]:
+        for system, path in map(file_system, files):
+            with pq.ParquetFile(path, filesystem=system) as file:
+                yield from file.iter_batches(1024, columns=["item_no", "text"], use_threads=False)
+
+    slices = in_slices(batches(), block_bytes)
+    return map(pa.Table.from_batches, _runs(slices, lambda batch: batch.nbytes, block_bytes))
+
+
+def _scan(texts: DataFrame, indexes: Callable[[], Iterable[ItemIndex]], n_held: int) -> DataFrame:
+    """Search ``n_held`` bytes of the texts at a time with each of the indexes."""
+    columns = {"item_no": pa.int64(), "item_chars": pa.int32(), "distance": pa.int32()}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _runs(in_slices(batches), lambda batch: batch.nbytes, n_held):
+            plain = [normalize(text) for batch in held for text in text_bytes(batch)]
+            rows = pa.Table.from_batches(held).drop_columns("text")
+            for index in indexes():
+                if found := list(index.matches(plain)):
+                    positions, *values = zip(*found)
+                    leaks = rows.take(list(positions))
+                    for (name, kind), column in zip(columns.items(), values):
+                        leaks = leaks.append_column(name, pa.array(column, kind))
+                    yield from leaks.to_batches()
+
+    schema = f"{texts.drop('text').schema.toDDL()}, item_no long, item_chars int, distance int"
+    return stage(texts.mapInArrow(search, schema))
+
+
+def _runs(things: Iterable, size: Callable, most: int) -> Iterator[list]:
+    """Consecutive things whose sizes add up to no more than ``most``, or a single larger one."""
+    run, total = [], 0
+    for thing in things:
+        if run and total + size(thing) > most:
+            yield run
+            run, total = [], 0
+        run.append(thing)
+        total += size(thing)
+    if run:
+        yield run

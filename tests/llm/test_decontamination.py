@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from boxmine.llm import decontamination
 from boxmine.llm.decontamination import ItemIndex, Tolerance, drop_contaminated, find_leaks
+from boxmine.llm.edit_distance import Sieve, least_distance
 from tests.llm.corpus import (
     clean_rows,
     documents,
@@ -20,6 +21,9 @@ from tests.llm.corpus import (
 
 ITEMS = "item_id long, text string"
 
+# Made up for the tests.
+PROMPT = "the following is a multiple choice question about high school biology. give one letter."
+
 
 def plain_distance(pattern, text):
     steps, chars = np.arange(len(text) + 1), np.array(list(map(ord, text)), int)
@@ -32,12 +36,16 @@ def plain_distance(pattern, text):
 
 def plain_match(item, text, tolerance):
     item, text = (" ".join((either or "").lower().split()) for either in (item, text))
-    if len(item) < tolerance.min_chars:
+    if not item:
         return None
     distance = plain_distance(item, text)
     return distance if distance <= int(len(item) * tolerance.error_rate) else None
 
 
+def distances(index, text):
+    return {number: distance for _, number, _, distance in index.matches([text])}
+
+
 def edited(rng, text, n_edits):
     """Made-up damage: random insertions, deletions and substitutions."""
     for _ in range(n_edits):
@@ -48,15 +56,53 @@ def edited(rng, text, n_edits):
 
 @given(st.text("ab😀", max_size=90), st.text("abc😀", max_size=60))
 def test_bit_parallel_distance(pattern, text):
-    assert decontamination.least_distance(pattern, text) == plain_distance(pattern, text)
+    assert least_distance(pattern, text) == plain_distance(pattern, text)
 
 
 @settings(max_examples=1000, deadline=None)
 @given(st.text("ab", min_size=1, max_size=30), st.text("ab", max_size=60), st.floats(0, 0.6))
 def test_pieces_lose_no_match_and_find_its_least_distance(item, text, error_rate):
-    tolerance = Tolerance(error_rate, min_chars=1)
-    (found,) = ItemIndex({0: item.encode()}, tolerance).matches([text.encode()])
-    assert dict(found).get(0) == plain_match(item, text, tolerance)
+    tolerance = Tolerance(error_rate)
+    found = distances(ItemIndex({0: item.encode()}, tolerance), text)
+    assert found.get(0) == plain_match(item, text, tolerance)
+
+
+@given(st.lists(st.text("ab😀", min_size=1, max_size=64), min_size=1), st.integers(0, 30), st.data())
+def test_the_sieve_is_exact_for_single_chunks(patterns, budget, data):
+    text = f"c{data.draw(st.text('ab😀', max_size=60))}c"
+    numbers, sieve = np.arange(len(patterns)), Sieve(patterns, [budget] * len(patterns))
+    expected = [plain_distance(pattern, text) <= budget for pattern in patterns]
+    assert sieve.hopeful(text, numbers, 0 * numbers).tolist() == expected
+
+
+def test_items_with_a_shared_prompt_are_found_when_only_the_prompt_is_intact():
+    rng = random.Random(8)
+    questions = [prose(rng, "en", rng.randint(1, 30)).lower() for _ in range(150)]
+    items = [f"{PROMPT} {question} answer:" for question in questions]
+    index, n_found = ItemIndex(dict(enumerate(map(str.encode, items))), Tolerance()), 0
+    for number in range(30):
+        question = edited(rng, f" {questions[number]} answer: ", len(items[number]) // 11)
+        text = " ".join(f"{PROMPT[number % 3 :]}{question}{PROMPT[: 3 * number]}".split())
+        expected = {n: plain_match(item, text, Tolerance()) for n, item in enumerate(items)}
+        assert distances(index, text) == {n: d for n, d in expected.items() if d is not None}
+        n_found += expected[number] is not None
+    assert 5 < n_found < 30
+
+
+@pytest.mark.parametrize("n_items", [100, 2000])
+def test_a_shared_prompt_is_not_verified_for_each_of_its_items(monkeypatch, n_items):
+    rng, compared = random.Random(9), []
+    items = [f"{PROMPT} {prose(rng, 'en', 20).lower()}" for _ in range(n_items)]
+    text = " ".join([*(f"{PROMPT} {prose(rng, 'en', 50).lower()}" for _ in range(5)), items[7]])
+
+    def note(pattern, passage):
+        compared.append(pattern)
+        return least_distance(pattern, passage)
+
+    monkeypatch.setattr(decontamination, "least_distance", note)
+    index = ItemIndex(dict(enumerate(map(str.encode, items))), Tolerance())
+    assert distances(index, text) == {7: 0}
+    assert sum(len(pattern) > 50 for pattern in compared) < 30
 
 
 @pytest.mark.parametrize(("session", "block_bytes"), [("spark", 2**22), ("cramped", 500)])
@@ -75,10 +121,24 @@ def test_edited_items_are_found_up_to_their_budget(request, session, block_bytes
         for item_id, item in set(items)
         if (distance := plain_match(item, text, Tolerance())) is not None
     ]
-    assert 20 < len({row[0] for row in expected}) < 55
+    assert 20 < len({row[0] for row in expected if row[1] != 9}) < 55
     benchmark = spark.createDataFrame(items, ITEMS)
-    leaks = find_leaks(documents(spark, rows), benchmark, block_bytes=block_bytes)
-    assert unordered(leaks.drop("text_hash").collect()) == unordered(expected)
+    docs, n_read = documents(spark, rows), spark.sparkContext.accumulator(0)
+    counting = docs.mapInArrow(lambda some: (n_read.add(len(b)) or b for b in some), docs.schema)
+    leaks = find_leaks(counting, benchmark, block_bytes=block_bytes)
+    assert unordered(leaks.drop("text_hash", "item_chars").collect()) == unordered(expected)
+    assert n_read.value == len(rows), "the corpus is scanned once"
+
+
+def test_short_items_are_found_and_the_caller_says_which_remove_a_document(spark):
+    question = "下列哪一种气体在空气中所占体积最大？"
+    items = spark.createDataFrame([(1, question), (2, "Yes"), (3, " \n")], ITEMS)
+    docs = documents(spark, [(1, f"一、{question}", "zh", None), (2, "Oh yes.", "en", None)])
+    leaks = find_leaks(docs, items).drop("text_hash")
+    assert unordered(leaks.collect()) == [(1, 1, 18, 0), (2, 2, 3, 0)]
+    assert drop_contaminated(docs, items).collect() == []
+    kept = drop_contaminated(docs, items, removes="item_chars > 3")
+    assert [row.doc_id for row in kept.collect()] == [2]
 
 
 def test_only_rows_with_an_item_go_whatever_their_ids(spark):

@@ -3,13 +3,9 @@
 import pickle
 import subprocess
 import sys
-from collections import Counter
 from types import SimpleNamespace
-from unittest.mock import patch
 
 import pyarrow as pa
-from hypothesis import given
-from hypothesis import strategies as st
 
 from boxmine.llm import texts
 from boxmine.llm.decontamination import ItemIndex, Tolerance
@@ -24,28 +20,12 @@ def test_slices_keep_every_row_and_exceed_their_size_by_one_text_at_most(monkeyp
     assert all(sum(len(text or "") for text in part[1:]) < 10 for part in slices)
 
 
-def plain_repeated_bytes(text):
-    runs = [text[at : at + 16] for at in range(len(text) - 15)]
-    seen = Counter(runs)
-    return len({at + k for at, run in enumerate(runs) if seen[run] > 1 for k in range(16)})
-
-
-@given(
-    st.lists(st.sampled_from([b"a", b"\x00" * 9, b"\xe1", b"abcdefghijk"])).map(b"".join),
-    st.sampled_from([64, 2**20]),
-)
-def test_repeated_bytes_are_counted_within_their_reach(text, reach):
-    stretches = (text[at : at + reach] for at in range(0, len(text), reach))
-    with patch.object(texts, "REPEAT_REACH", reach):
-        assert texts.repeated_bytes(text) == sum(map(plain_repeated_bytes, stretches))
-
-
 def test_a_broadcast_model_works_where_this_package_is_not_installed(tmp_path):
     session = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=pickle.dumps))
-    parcel = texts.broadcast_with_code(session, ItemIndex({7: b"abc"}, Tolerance(min_chars=1)))
+    parcel = texts.broadcast_with_code(session, ItemIndex({7: b"abc"}, Tolerance()))
     program = (
         "import pickle, sys; sys.modules['boxmine'] = None;"
-        "print(*pickle.load(sys.stdin.buffer).matches([b'x abc']))"
+        "print(*pickle.load(sys.stdin.buffer).matches(['x abc']))"
     )
     output = subprocess.check_output([sys.executable, "-c", program], input=parcel, cwd=tmp_path)
-    assert output == b"[(7, 0)]\n"
+    assert output == b"(0, 7, 3, 0)\n"
