@@ -4,6 +4,7 @@ A token budget flows down a tree of domains, languages and sources. Where a bran
 text, its siblings make up for it; only what they cannot cover goes to other branches.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -11,12 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxmine.functions.sql import exprs
-from boxmine.llm.texts import WORDS
-from boxmine.operators.checkpoints import stage
+from boxmine.llm.texts import WORDS, select_rows
+from boxmine.operators.checkpoints import stage, stage_counted
 from boxmine.operators.joins import Dimension, lookup
+from boxmine.operators.ranking import number_rows
 
 LEVELS = ("domain", "lang", "source")
 
+# Rows that agree in these columns are told apart by their number among each other.
+_IDENTITY = f"struct(doc_id, {', '.join(LEVELS)})"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -46,6 +51,11 @@ class Recipe:
         if self.max_epochs < 1:
             raise ValueError("max_epochs must be at least 1")
 
+    @classmethod
+    def from_json(cls, text: str) -> "Recipe":
+        """The recipe in a JSON object whose members are some of the attributes."""
+        return cls(**json.loads(text))
+
     @property
     def weights(self) -> dict[str, Mapping[str, float]]:
         """The listed weights of each level."""
@@ -57,24 +67,30 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: str = f"size({WORDS})")
 
     Each leaf of the tree reads its documents in a new seeded order in every epoch, and stops with
     the document that reaches its quota. ``tokens`` is an expression for a document's length, by
-    default in words. The result depends on the rows and the recipe, not on their partitioning, and
-    the texts are not sorted or shuffled.
+    default in words. The selection depends only on ids, leaves, lengths and the recipe, so a table
+    of these alone gives the manifest of the mix. Texts with a unique id are not sorted or shuffled.
 
     A null language or source is the empty one. Documents of no or null tokens cost nothing and are
-    selected like any other, unless their leaf has no tokens at all and so no quota. Repeated rows
-    each count, and are selected together.
+    selected like any other, unless their leaf has no tokens at all and so no quota. Repeated rows,
+    and rows that share an id or have none, each count and each get a place of their own in the
+    order. No rows give no rows.
     """
     placed = docs.select(
         F.struct("*").alias("doc"),
+        "doc_id",
         _mapped("coalesce(source, '')", recipe.domains, "other").alias("domain"),
         *exprs(
             "coalesce(lang, '') AS lang",
             "coalesce(source, '') AS source",
-            f"xxhash64({'doc_id, text' if 'text' in docs.columns else 'doc_id'}) AS identity",
             f"greatest(bigint({tokens}), 0) AS n_tokens",
+            "0L AS copy_no",
         ),
     )
     sizes = stage(placed.drop("doc"))
+    identities = sizes.groupBy(*exprs(f"{_IDENTITY} AS identity")).count()
+    repeated, n_repeated = stage_counted(identities.where("count > 1").drop("count"))
+    if n_repeated:
+        placed, sizes = _number_copies(placed, repeated), stage(_number_copies(sizes, repeated))
     leaves = sizes.groupBy(*LEVELS).agg(*exprs("count(*) AS n_docs", "sum(n_tokens) AS n_tokens"))
     plan = Dimension(
         allocate_budget(stage(leaves), recipe)
@@ -84,7 +100,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: str = f"size({WORDS})")
         ),
         LEVELS,
     )
-    lot = f"xxhash64({recipe.seed}L, whole_epochs, identity)"
+    lot = f"xxhash64({recipe.seed}L, whole_epochs, doc_id, copy_no)"
     last_lots = _prefix_ends(plan.attach(sizes).selectExpr("*", f"{lot} AS lot"))
     cuts = plan.table.join(last_lots, list(LEVELS), "left")
     n_uses = f"int(whole_epochs + if({lot} <= last_lot, 1, 0))"
@@ -158,6 +174,21 @@ def _share_out(children: DataFrame, parent: Sequence[str], name: str) -> DataFra
     )
 
 
+def _number_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Set ``copy_no`` for the rows of the ``repeated`` identities, from the shortest on."""
+    copies, n_copies = stage_counted(
+        select_rows(rows, _IDENTITY, repeated, "semi").selectExpr(
+            "* EXCEPT (copy_no)",
+            f"{_IDENTITY} AS identity",
+            "xxhash64(string(struct(*))) AS content",
+            "monotonically_increasing_id() AS row_no",
+        )
+    )
+    order = ["n_tokens", "content", "row_no"]
+    numbered = number_rows(copies, ["identity"], order, "copy_no", n_copies)
+    return select_rows(rows, _IDENTITY, repeated, "anti").union(numbered.select(rows.columns))
+
+
 def _prefix_ends(docs: DataFrame) -> DataFrame:
     """``last_lot`` per leaf: the ``lot`` at which the running ``n_tokens`` reach ``rest``.
 

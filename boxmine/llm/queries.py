@@ -5,6 +5,7 @@ Parquet.
 """
 
 import hashlib
+from importlib.resources import files
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -29,20 +30,7 @@ from boxmine.operators.joins import lookup
 
 N_SHARDS = 40
 
-RECIPE = Recipe(
-    domains={
-        **{f"src{n}": "web" for n in range(10)},
-        **{f"src{n}": "news" for n in range(10, 15)},
-        **{f"src{n}": "books" for n in range(15, 18)},
-        **{f"src{n}": "science" for n in range(18, 20)},
-    },
-    domain_weights={"web": 50, "news": 20, "books": 15, "science": 15, "other": 5},
-    lang_weights={"en": 55, "de": 15, "fr": 15, "es": 15},
-    source_weights={"src0": 4},
-    share=0.7,
-    max_epochs=2,
-    seed=1,
-)
+RECIPE = Recipe.from_json(files(__package__).joinpath("example_recipe.json").read_text())
 
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 _COUNTED_KINDS = ("email", "ip", "card", "phone")
@@ -54,8 +42,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def trusted_text_model(spark: SparkSession, data_dir: str) -> NgramModel:
-    """The n-gram model of all documents whose label says that they are of good quality."""
-    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    """The n-gram model of all documents that are labelled as of good quality, and not as toxic."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    is_harmless = "toxic IS DISTINCT FROM 1" if "toxic" in labels.columns else "true"
+    good = labels.where(f"quality = 1 AND {is_harmless}").select("doc_id")
     return train_model(select_rows(_documents(spark, data_dir), "doc_id", good, "semi"))
 
 

@@ -1,14 +1,16 @@
 """Quotas against exact fractions, and selections against reading each leaf in its seeded order."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from fractions import Fraction
 
 import pytest
+import xxhash
 
+from boxmine.llm import queries
 from boxmine.llm.mixing import Recipe, allocate_budget, mix_sources
-from tests.llm.corpus import documents, odd_rows, unordered, with_clashing_columns
+from tests.llm.corpus import document_rows, documents, odd_rows, unordered, with_clashing_columns
 
 LEAVES = "domain string, lang string, source string, n_tokens long"
 RECIPE = Recipe(
@@ -45,6 +47,35 @@ def plain_quotas(leaves, recipe, budget, path=()):
     return {leaf: quota for branch in below for leaf, quota in branch.items()}
 
 
+def plain_mix(docs, recipe):
+    """``doc_id, domain, epoch`` from reading each leaf in its seeded orders up to its quota."""
+    leaves, sizes, copies = defaultdict(list), Counter(), Counter()
+    rows = [(len((row.text or "").encode().split()), *row) for row in docs.collect()]
+    for n_tokens, doc_id, _, lang, source in sorted(rows, key=lambda row: row[0]):
+        leaf = recipe.domains.get(source, "other"), lang or "", source or ""
+        for epoch in range(recipe.max_epochs):
+            lot = spark_hash(recipe.seed, epoch, doc_id, copies[leaf, doc_id])
+            leaves[leaf].append((epoch, lot, doc_id, n_tokens))
+        copies[leaf, doc_id] += 1
+        sizes[leaf] += n_tokens
+    uses = []
+    for leaf, quota in quotas(docs.sparkSession, sizes, recipe).items():
+        n_read = 0
+        for epoch, _, doc_id, n_tokens in sorted(leaves[leaf]):
+            if n_read < quota or 0 < (epoch + 1) * sizes[leaf] <= quota:
+                uses.append((doc_id, leaf[0], epoch))
+            n_read += n_tokens
+    return unordered(uses)
+
+
+def spark_hash(*numbers):
+    state = 42
+    for number in numbers:
+        if number is not None:
+            state = xxhash.xxh64_intdigest(number.to_bytes(8, "little", signed=True), state)
+    return state - (state >> 63 << 64)
+
+
 def test_a_shortage_goes_to_siblings_before_it_leaves_the_branch(spark):
     leaves = {
         ("web", "en", "small"): 50,
@@ -76,31 +107,32 @@ def test_each_leaf_gives_the_prefix_of_its_epochs(request, session):
         (n, "w " * rng.randrange(60), rng.choice(["en", "de", "xx", None]), rng.choice("aaaaaabcd"))
         for n in range(1500)
     ]
+    rows += rows[:1] * 200 + [(n % 3 or None, *rest) for n, *rest in rows[:90]]
     docs = documents(spark, rows)
-    lots = (f"xxhash64(5L, {epoch}L, xxhash64(doc_id, text))" for epoch in range(3))
-    leaves = defaultdict(list)
-    for doc_id, text, lang, source, *drawn in docs.selectExpr("*", *lots).collect():
-        leaf = RECIPE.domains.get(source, "other"), lang or "", source
-        leaves[leaf] += [(epoch, lot, doc_id, len(text) // 2) for epoch, lot in enumerate(drawn)]
-    sizes = {leaf: sum(use[3] for use in uses) // 3 for leaf, uses in leaves.items()}
-    expected = []
-    for leaf, wanted in quotas(spark, sizes, RECIPE).items():
-        for epoch, _, doc_id, n_tokens in sorted(leaves[leaf]):
-            expected += [(doc_id, leaf[0], epoch)] * (wanted > 0 and n_tokens > 0)
-            wanted -= n_tokens
+    expected = plain_mix(docs, RECIPE)
     assert {epoch for *_, epoch in expected} == {0, 1, 2}
-    mixed = mix_sources(with_clashing_columns(docs).repartition(5), RECIPE).where("text != ''")
-    assert unordered(mixed.select("doc_id", "domain", "epoch").collect()) == unordered(expected)
+    mixed = mix_sources(with_clashing_columns(docs).repartition(5), RECIPE)
+    assert unordered(mixed.select("doc_id", "domain", "epoch").collect()) == expected
+
+
+def test_the_query_over_a_generated_corpus(spark, medium_data):
+    expected = plain_mix(documents(spark, document_rows(medium_data)), queries.RECIPE)
+    manifest = queries.source_mix(spark, medium_data.folder)
+    assert unordered(manifest.select("doc_id", "domain", "epoch").collect()) == expected
+
+
+def test_a_crowd_of_equal_rows_keeps_the_budget(spark):
+    rows = [(max(n, 899), "w " * 110, "en", "a") for n in range(1000)]
+    assert mix_sources(documents(spark, rows), Recipe(tokens=11_000)).count() == 100
 
 
-def test_odd_rows_with_words_come_back_when_the_budget_covers_them(spark, capsys):
+def test_odd_rows_come_back_when_the_budget_covers_their_leaf(spark, capsys):
     docs = with_clashing_columns(documents(spark, odd_rows())).selectExpr("*", "'old' AS epoch")
     mixed = mix_sources(docs, Recipe(share=2, max_epochs=2))
     assert mixed.columns == [*docs.columns, "domain"]
-    expected = [(*row, epoch) for row in odd_rows() if any(row) for epoch in (0, 1)]
-    assert unordered((*row[:4], row.epoch) for row in mixed.collect() if row.text) == unordered(
-        row for row in expected if row[1] and row[1].strip()
-    )
+    with_words = {row[2:] for row in odd_rows() if (row[1] or "").strip()}
+    expected = [(*row, epoch) for row in odd_rows() if row[2:] in with_words for epoch in (0, 1)]
+    assert unordered((*row[:4], row.epoch) for row in mixed.collect()) == unordered(expected)
     mixed.explain()
     assert "Python" not in capsys.readouterr().out
 
