@@ -3,6 +3,10 @@
 A document has two histograms: its characters by class, and its words over the commonest words of
 its language, with one bin for all others. Each is compared with the language's own histogram by
 the Jensen-Shannon distance, which runs from 0 to 1.
+
+The vocabulary is never shuffled. Words are first counted in some thousand hash buckets, and only
+those of the fullest buckets are counted singly. No word outnumbers its bucket, which shows whether
+a common one could have been missed; such a language is then read again with enough buckets.
 """
 
 from dataclasses import dataclass
@@ -10,10 +14,10 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from boxmine.functions.sql import exprs, let
-from boxmine.llm.texts import BLANKS, WORDS
+from boxmine.functions.sql import exprs, let, once
+from boxmine.llm.texts import BLANKS, WORD, WORDS
 from boxmine.operators.checkpoints import stage
-from boxmine.operators.joins import lookup
+from boxmine.operators.joins import Dimension, lookup
 from boxmine.operators.ranking import top_per_group
 
 # A character belongs to the first class that has it. Two more bins hold the rest and the blanks.
@@ -26,7 +30,11 @@ CHARACTER_CLASSES = {
 }
 SHARE_STEPS = 10_000
 
+WORD_BUCKETS = 2**14
+BUCKETS_PER_COMMON_WORD = 2
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_BUCKET = f"hash(word) & {WORD_BUCKETS - 1}"
 
 
 @dataclass(frozen=True)
@@ -59,23 +67,16 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     repetitive), ``kept``, ``char_distance`` and ``word_distance``. A document is kept unless it
     fails the base rules or a distance is too great.
 
-    A language's common words are those in the most documents, ties by spelling. Its reference comes
-    from all its distinct texts that pass the base rules. A null language is one of its own, and a
-    null text is empty. Distances are null for a text without words or a language without a
-    reference. Repeated rows are returned repeated.
+    A language's reference comes from all its distinct texts that pass the base rules, so copies and
+    failing texts do not move it. Its common words are those in the most of these texts, ties by
+    spelling. A null language is one of its own, and a null text is empty. Distances are null for a
+    text without words or a language without a reference. Repeated rows are returned repeated,
+    and no rows give no rows.
     """
     texts = docs.selectExpr("doc_id", "struct(lang) AS language", "coalesce(text, '') AS text")
-    texts = lookup(texts, _common_words(texts, rules.common_words), ["language"], "left")
     profiles = stage(
-        text_counts(texts).selectExpr(
-            "doc_id",
-            "language",
-            "xxhash64(text) AS text_hash",
-            *_COUNTS,
-            f"""n_words < {rules.min_words}
-                OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed""",
-            "char_bins",
-            f"{_word_bins(rules.common_words)} AS word_bins",
+        _with_common_words(texts, rules).selectExpr(
+            "* EXCEPT (frequent, common)", f"{_word_bins(rules.common_words)} AS word_bins"
         )
     )
     compared = lookup(profiles, _references(profiles, rules), ["language"], "left").selectExpr(
@@ -180,22 +181,79 @@ def _with_repeated_windows(texts: DataFrame) -> DataFrame:
     )
 
 
-def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """``language, common, longest``: the words that the most documents of a language contain."""
-    words = texts.selectExpr("language", f"explode(array_distinct({WORDS})) AS word")
-    spread = words.groupBy("language.lang", "word").count()
-    top = top_per_group(spread, ["lang"], ["count DESC", "word"], count, "place")
-    common = top.groupBy("lang").agg(*exprs("sort_array(collect_list(struct(place, word))) AS top"))
-    longest = "array_max(transform(top.word, word -> octet_length(word))) AS longest"
-    return common.selectExpr("struct(lang) AS language", "top.word AS common", longest)
+def _with_common_words(texts: DataFrame, rules: Rules) -> DataFrame:
+    """The ``_profiles`` of the texts, each with the ``common`` words of its language."""
+    buckets = stage(_bucket_counts(texts, rules))
+    is_heavy = f"place <= {BUCKETS_PER_COMMON_WORD * rules.common_words}"
+    profiles = stage(_profiles(texts, buckets.where(is_heavy), rules))
+    common = _common_words(profiles, rules.common_words)
+    needed = common.attach(buckets).where("count >= least_count")
+    unsure = Dimension(needed.where(f"NOT {is_heavy}").select("language").distinct(), ["language"])
+    if not unsure.is_empty:
+        again = stage(_profiles(unsure.attach(texts, "semi"), needed, rules))
+        profiles = unsure.attach(profiles, "anti").unionByName(again)
+        common = _common_words(profiles, rules.common_words)
+    return common.select("language", "common").attach(profiles, "left")
+
+
+def _bucket_counts(texts: DataFrame, rules: Rules) -> DataFrame:
+    """``language, bucket, count, place`` over all texts that are long enough, copies included."""
+    return (
+        texts.selectExpr("language.lang", once(WORDS, "words"))
+        .where(f"size(words) >= {rules.min_words}")
+        .selectExpr("lang", "explode(array_distinct(words)) AS word")
+        .groupBy("lang", *exprs(f"{_BUCKET} AS bucket"))
+        .count()
+        .selectExpr(
+            "struct(lang) AS language",
+            "bucket",
+            "count",
+            "row_number() OVER (PARTITION BY lang ORDER BY count DESC, bucket) AS place",
+        )
+    )
+
+
+def _profiles(texts: DataFrame, buckets: DataFrame, rules: Rules) -> DataFrame:
+    """Counts, base verdict, and ``frequent``: the words in the buckets, each between two blanks."""
+    chosen = buckets.groupBy("language").agg(*exprs("collect_set(bucket) AS chosen"))
+    flags = f"transform(sequence(0, {WORD_BUCKETS - 1}), k -> array_contains(chosen, k)) AS flags"
+    flagged = lookup(texts, chosen.selectExpr("language", flags), ["language"], "left")
+    return text_counts(flagged).selectExpr(
+        "doc_id",
+        "language",
+        "xxhash64(text) AS text_hash",
+        *_COUNTS,
+        f"""n_words < {rules.min_words}
+            OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed""",
+        "char_bins",
+        f"' ' || concat_ws('  ', filter(words, word -> flags[{_BUCKET}])) || ' ' AS frequent",
+    )
+
+
+def _common_words(profiles: DataFrame, count: int) -> Dimension:
+    """``language, common, least_count``; the last is 0 if there are fewer words than wanted."""
+    words = f"explode(array_distinct(regexp_extract_all(frequent, r'{WORD}', 0))) AS word"
+    spread = _reference_texts(profiles, "frequent").selectExpr("language.lang", words)
+    counts = spread.groupBy("lang", "word").count()
+    top = top_per_group(counts, ["lang"], ["count DESC", "word"], count, "place")
+    totals = exprs(
+        "sort_array(collect_list(struct(place, word))).word AS common",
+        f"if(count(*) < {count}, 0, min(count)) AS least_count",
+    )
+    return Dimension(top.groupBy(*exprs("struct(lang) AS language")).agg(*totals), ["language"])
 
 
 def _word_bins(count: int) -> str:
     """How often each common word occurs, and then how many other words there are."""
-    short = "filter(words, word -> octet_length(word) <= longest)"
-    places = f"array_remove(transform({short}, word -> array_position(common, word)), 0L)"
-    bins = f"transform(sequence(1L, {count}L), k -> size(places) - size(array_remove(places, k)))"
-    return let("places", places, f"array_append({bins}, size(words) - size(places))")
+    removed = "octet_length(frequent) - octet_length(replace(frequent, ' ' || word || ' '))"
+    found = f"transform(common, word -> int(({removed}) div (octet_length(word) + 2)))"
+    bins = f"slice(concat(coalesce({found}, array()), array_repeat(0, {count})), 1, {count})"
+    return let("bins", bins, f"array_append(bins, int(n_words - {_total('bins')}))")
+
+
+def _reference_texts(profiles: DataFrame, *columns: str) -> DataFrame:
+    passing = profiles.where("NOT base_failed AND n_words > 0")
+    return passing.select("language", "text_hash", "n_words", *columns).distinct()
 
 
 def _references(profiles: DataFrame, rules: Rules) -> DataFrame:
@@ -210,9 +268,7 @@ def _references(profiles: DataFrame, rules: Rules) -> DataFrame:
         return f"array({', '.join(f'bigint({aggregate}({share}))' for share in shares)})"
 
     return (
-        profiles.where("NOT base_failed AND n_words > 0")
-        .select("language", "text_hash", "n_words", "char_bins", "word_bins")
-        .distinct()
+        _reference_texts(profiles, "char_bins", "word_bins")
         .selectExpr("*", f"{_total('char_bins')} AS n_chars")
         .groupBy("language")
         .agg(

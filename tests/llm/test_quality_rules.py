@@ -9,8 +9,16 @@ from statistics import median
 
 import pytest
 
+from boxmine.llm import queries
 from boxmine.llm.quality_rules import Rules, apply_quality_rules
-from tests.llm.corpus import clean_rows, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    clean_rows,
+    document_rows,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -57,21 +65,28 @@ def typical(histograms, combine):
 def plain_rows(rows, rules):
     for lang in {row[2] for row in rows}:
         own = [(doc_id, text or "") for doc_id, text, other, _ in rows if other == lang]
-        spread = Counter(word for _, text in own for word in set(words_of(text)))
+        passing = {text for _, text in own if not plain_counts(text)[-1]}
+        spread = Counter(word for text in passing for word in set(words_of(text)))
         common = sorted(spread, key=lambda word: (-spread[word], word))[: rules.common_words]
 
         def histograms(text):
             binned = Counter(word if word in common else None for word in words_of(text))
             return Counter(map(char_class, text)), binned
 
-        sound = list(map(histograms, {text for _, text in own if not plain_counts(text)[-1]}))
+        sound = list(map(histograms, passing))
         reference = typical([h[0] for h in sound], median), typical([h[1] for h in sound], sum)
         is_known = sum(words.total() for _, words in sound) >= rules.min_reference_words
         for doc_id, text in own:
-            distances = [None, None]
+            counts, distances, strays = plain_counts(text), [None, None], False
             if words_of(text) and is_known:
-                distances = map(js_distance, histograms(text), reference)
-            yield doc_id, *plain_counts(text), *distances
+                distances = list(map(js_distance, histograms(text), reference))
+                limits = rules.max_char_distance, rules.max_word_distance
+                by_chance = 6 / len(text), rules.common_words / counts[0]
+                strays = any(
+                    distance**2 > most**2 + rules.chance_margin * chance / (8 * math.log(2))
+                    for distance, most, chance in zip(distances, limits, by_chance)
+                )
+            yield doc_id, *counts, not (counts[-1] or strays), *distances
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
@@ -85,7 +100,24 @@ def test_counts_and_distances(request, session):
     rows += [(200 + n, "la " * n, "fr", None) for n in range(6)]
     docs = with_clashing_columns(documents(request.getfixturevalue(session), rows))
     judged = apply_quality_rules(docs.selectExpr("*", "1 AS words", "2 AS n_words"))
-    assert_same_rows(rows_of(judged.drop("kept")), plain_rows(rows, Rules()))
+    assert_same_rows(rows_of(judged), plain_rows(rows, Rules()))
+
+
+def test_the_query_over_a_generated_corpus(spark, medium_data):
+    found = rows_of(queries.quality_by_rules(spark, medium_data.folder))
+    assert_same_rows(found, plain_rows(document_rows(medium_data), Rules()))
+    assert {row[6:8] for row in found} == {(True, False), (False, False), (False, True)}
+
+
+@pytest.mark.parametrize(("n_copies", "n_entries"), [(0, 0), (250, 26), (5000, 90)])
+def test_copies_of_a_menu_do_not_hide_a_wrong_language(spark, n_copies, n_entries):
+    # Made-up damage: German that is labelled English, and a site's menu on many pages.
+    rows = clean_rows(200, ["en"]) + clean_rows(20, ["de"], first_id=200)
+    menu = " ".join(f"entry{chr(97 + n % 26) * (1 + n // 26)}" for n in range(n_entries))
+    rows = [(*row[:2], "en", None) for row in rows + [(300 + n, menu) for n in range(n_copies)]]
+    found = rows_of(apply_quality_rules(documents(spark, rows)))
+    assert_same_rows(found, plain_rows(rows, Rules()))
+    assert {row[0] for row in found if row[7]} == set(range(200))
 
 
 def test_strays_go_and_clean_text_stays_even_if_most_words_are_junk(spark, capsys):
