@@ -4,15 +4,15 @@ Such a file is a run of little-endian token ids, with an end-of-document id afte
 Files of any size are read in blocks, by as many tasks as there are blocks.
 """
 
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boxmine.files import Folder
+from boxmine.llm.texts import file_system
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.joins import lookup
 from boxmine.session import task_count
@@ -32,9 +32,10 @@ def document_token_counts(
     and ``n_tokens`` leaves the separator out, so two separators in a row enclose a document of no
     tokens. Tokens after a file's last separator are a document that is not ``terminated``. Bytes
     too few for a last id are ignored. A file listed twice counts once; empty files and rows with a
-    null give nothing.
+    null give nothing. A path without a scheme is on the session's default file system.
     """
-    ranges = _blocks(files, token_bytes, block_tokens)
+    located = files.withColumn("path", _with_scheme(files.sparkSession))
+    ranges = _blocks(located, token_bytes, block_tokens)
     blocks = stage(_find_separators(ranges, separator, token_bytes))
 
     # The prefix scan sees two numbers per block: some ten thousand rows for a file of 100 GB.
@@ -61,11 +62,12 @@ def document_token_counts(
     )
 
 
-def file_system(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Spark writes it, and the path within that system."""
-    if path.startswith("/"):
-        return FileSystem.from_uri(path)
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+def _with_scheme(spark: SparkSession) -> Column:
+    """The column ``path`` as Spark resolves it; to Arrow, a bare path would be a local one."""
+    root, working = (Folder(spark, path).uri().removesuffix("/") for path in "/.")
+    path = F.col("path")
+    start = F.when(path.rlike(r"^[\w+.-]+:/"), "").when(path.startswith("/"), root)
+    return F.concat(start.otherwise(f"{working}/"), path)
 
 
 def _blocks(files: DataFrame, token_bytes: int, block_tokens: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Documents written to flat token files are found again, wherever the blocks are cut."""
 
+import os
 import random
 
 import numpy as np
@@ -57,6 +58,17 @@ def test_null_and_repeated_files_and_extra_columns(spark, tmp_path):
     assert by_file_name(document_token_counts(listing, SEPARATOR, block_tokens=16)) == expected
 
 
+def test_bare_paths_mean_what_they_mean_to_spark(spark, tmp_path):
+    write_files(tmp_path, 2)
+    bare = f"{tmp_path}/mixed.bin"
+    (listed,) = list_token_files(spark, bare).collect()
+    working = spark._jvm.System.getProperty("user.dir")
+    spellings = listed.path, bare, os.path.relpath(bare, working)
+    files = spark.createDataFrame([(path, listed.length) for path in spellings], ["path", "length"])
+    found = document_token_counts(files, SEPARATOR).groupBy("path").count().collect()
+    assert dict(found) == {listed.path: 9, f"file:{working}/{spellings[2]}": 9}
+
+
 def test_no_files(spark):
     files = spark.createDataFrame([], "path string, length long")
     assert document_token_counts(files, SEPARATOR).collect() == []
