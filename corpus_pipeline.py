@@ -1,54 +1,83 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
-works on all that the stage before it kept. All but the last return the columns they were given.
-The operators' docstrings say what becomes of nulls, ties and repeated rows; no rows give no rows.
+works on all that the stage before it kept. All but the last return the columns they were given,
+whatever their names. Every stage reads texts whole, however long, and gives no rows for no rows.
 
-Run it as ``spark-submit corpus_pipeline.py --data FOLDER --destination FOLDER``.
+Run it as ``spark-submit corpus_pipeline.py --data FOLDER --destination FOLDER``. With ``--work``,
+a run that was stopped continues after its last finished stage.
 """
 
 import argparse
+import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxmine.files import Folder
 from boxmine.llm.decontamination import drop_contaminated
-from boxmine.llm.mixing import mix_sources
+from boxmine.llm.mixing import Recipe, mix_sources
 from boxmine.llm.perplexity import drop_low_quality
 from boxmine.llm.queries import N_SHARDS, RECIPE, read_corpus_table, trusted_text_model
 from boxmine.llm.sharding import shuffle_into_shards, write_shards
 from boxmine.llm.simhash import drop_near_duplicates
-from boxmine.operators.checkpoints import stage_counted
+from boxmine.operators.checkpoints import scratch_path, staging_scope, write_once
 from boxmine.session import get_session
 
 log = logging.getLogger("corpus_pipeline")
 
+INPUTS = ("documents", "labels", "benchmark")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the trusted ones finds too surprising, and empty ones."""
+    """Drop the documents that a model of the trusted ones finds too surprising for their language.
+
+    Null and empty texts go, and a null language is one of its own. A perplexity right at the cutoff
+    stays. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs, trusted_text_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null ids come last, and among equal ids the hash of the text decides. Of repeated rows one
+    stays. Null texts and those without words form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, even slightly edited."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+def decontaminate(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, removes: str = "true"
+) -> DataFrame:
+    """Drop the documents that contain a benchmark item, even slightly edited.
+
+    ``removes`` says which leaks count, by default all. Null or blank texts and items match nothing.
+    Repeated rows stay or go together; rows that share an id, or have none, go by their own text.
+    """
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), removes=removes)
+
 
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
+    """Select documents to the recipe's weights. One that is used twice is returned twice.
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select documents to the recipe's weights. One that is used twice is returned twice."""
+    A null language or source is the empty one, and a null text costs no tokens. Repeated rows and
+    rows with equal or null ids are each drawn by themselves, so they cannot break the budget.
+    """
     packed = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("original"))
-    return mix_sources(packed, RECIPE).select("original.*")
+    return mix_sources(packed, recipe).select("original.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of equal size, adding ``shard`` and ``slot``."""
+    """Shuffle the documents into shards of equal size.
+
+    ``shard`` and ``slot`` are added, or replace columns of those names. Nulls are values like any
+    other, and each of several equal rows gets a place of its own.
+    """
     return shuffle_into_shards(docs, N_SHARDS)
 
 
@@ -61,12 +90,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written under ``spark.checkpoint.dir`` and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs, n_rows = stage_counted(apply(spark, docs, sf_dir))
-        log.info("%s returned %d rows", name, n_rows)
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    work_dir: str | None = None,
+    stages: Sequence[tuple[str, Callable]] | None = None,
+    **settings: dict,
+) -> DataFrame:
+    """Apply the stages, by default all, to ``documents``. Each is written as Parquet and reread.
+
+    ``settings`` gives a stage, by its name, more arguments. A finished stage leaves nothing but its
+    result, under ``work_dir`` or else under ``spark.checkpoint.dir``. The result in ``work_dir`` is
+    reused as long as the inputs keep their place and size, and the stages so far their settings.
+    """
+    docs, history = read_corpus_table(spark, sf_dir, "documents"), []
+    if work_dir:
+        inputs = (Folder(spark, f"{sf_dir}/{name}.parquet") for name in INPUTS)
+        history += [(table.uri(), table.usage()) for table in inputs]
+    work_dir = work_dir or scratch_path(spark, "pipeline")
+    for name, apply in STAGES if stages is None else stages:
+        history.append((name, settings.get(name, {})))
+        path = f"{work_dir}/{name}-{hashlib.sha256(repr(history).encode()).hexdigest()[:12]}"
+        docs = write_once(spark, path, partial(apply, spark, docs, sf_dir, **history[-1][1]))
+        _log_rows(name, docs)
     return docs
 
 
@@ -75,10 +121,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
     parser.add_argument("--destination", required=True, help="a new folder for the shards")
+    parser.add_argument("--work", help="a shared folder for the stages' results, to resume from")
+    parser.add_argument("--recipe", type=Path, help="a JSON file with the weights of the mix")
+    parser.add_argument("--removes", default="true", help="leaks that count, as 'item_chars >= 20'")
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    write_shards(run(get_session(), args.data), args.destination)
+
+    recipe = Recipe.from_json(args.recipe.read_text()) if args.recipe else RECIPE
+    settings = {"decontamination": {"removes": args.removes}, "source_mixing": {"recipe": recipe}}
+    spark, (name, last) = get_session(), STAGES[-1]
+    docs = run(spark, args.data, args.work, STAGES[:-1], **settings)
+    with staging_scope(spark):
+        shards = last(spark, docs, args.data)
+        write_shards(shards, args.destination)
+    _log_rows(name, spark.read.schema(shards.schema).parquet(args.destination))
+
+
+def _log_rows(name: str, result: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s returned %d rows", name, result.count())
 
 
 if __name__ == "__main__":
