@@ -29,7 +29,7 @@ from boxmine.llm.vectors import (
     sum_over_blocks,
     unpack,
 )
-from boxmine.operators.checkpoints import materialize, stage
+from boxmine.operators.checkpoints import advance, materialize, stage
 
 _HEAP_ENTRY = np.dtype([("expiry", "f8"), ("member", "i4")])
 
@@ -140,7 +140,7 @@ def cluster_vectors(
         if len(n_compared) > n_passes or np.array_equal(moved, centroids):
             break
         centroids, drift = moved, drift + gap_loss(centroids, moved)
-        blocks = materialize(_follow(blocks, centroids, drift))
+        blocks = advance(blocks, _follow(blocks, centroids, drift))
 
     def describe(state: bytes) -> tuple[np.ndarray, np.ndarray]:
         block = HeapBlock.load(state)

@@ -4,7 +4,6 @@ Whole numbers make sums and distances exact, so no result depends on how rows ar
 """
 
 import io
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -18,18 +17,19 @@ from boxmine.functions.sql import exprs
 BLOCK_COMPONENTS = 2**20
 CELLS_AT_ONCE = 2**21
 
+# The squared distance of two vectors of up to this length fits 64 bits.
+LONGEST_VECTOR = 1.5e9
+
 
 def integer_vectors(rows: DataFrame, scale: int, dimensions: int, keep: Sequence[str]) -> DataFrame:
     """``vec_id``, the columns ``keep`` as the struct ``row``, and ``embedding`` as ``point``.
 
-    A component ``x`` becomes ``floor(scale * x)``. A vector is left out if it is null, has another
-    length, or holds a component that is null, not finite, or so large that a squared distance
-    could outgrow 64 bits.
+    A component ``x`` becomes ``floor(scale * x)``. A vector is left out if it is null, has other
+    dimensions, holds a null or non-finite component, or is scaled to beyond ``LONGEST_VECTOR``.
     """
-    largest = math.isqrt((2**63 - 1) // dimensions) // 2
+    length = "sqrt(aggregate(embedding, 0D, (so_far, x) -> so_far + double(x) * double(x)))"
     usable = rows.where(
-        f"size(embedding) = {dimensions} "
-        f"AND forall(embedding, x -> abs({scale}D * double(x)) <= {largest})"
+        f"size(embedding) = {dimensions} AND {scale} * {length} <= {LONGEST_VECTOR}D"
     )
     return usable.selectExpr(
         "vec_id",

@@ -5,14 +5,13 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from boxmine.llm import queries, texts
 from boxmine.llm.jaccard import ShingleIndex, shingle_set, similar_groups, similar_pairs
-from tests.llm.corpus import documents, odd_rows, unordered, with_clashing_columns
+from tests.llm.corpus import document_rows, documents, odd_rows, unordered, with_clashing_columns
 
 
 def plain_set(text, width=5):
@@ -121,10 +120,9 @@ def test_crowds_of_copies_and_a_common_passage_cost_few_comparisons(spark, monke
 
 
 def test_the_query_over_a_generated_corpus(spark, medium_data):
-    table = pq.read_table(f"{medium_data.folder}/documents.parquet", columns=["doc_id", "text"])
     found = queries.jaccard_groups(spark, medium_data.folder)
     assert found.dtypes == [(name, "bigint") for name in ("doc_id", "n_shingles", "component_id")]
-    expected = plain_groups([tuple(row.values()) for row in table.to_pylist()])
+    expected = plain_groups(document_rows(medium_data))
     assert unordered(found.collect()) == unordered(expected)
 
 
