@@ -64,20 +64,11 @@ LINK = Kind(4, "shape_b", "shape_a", (), ("other AS shape_a", "owner AS shape_b"
 LISTING = Kind(5, "string(key_value)", "_id", ("shape", "key_value"), ("string(other) AS _id",))
 
 
-class Owners:
-    """The values of a one-column table, as a filter if they are few enough and else as a join."""
+class Owners(NamedTuple):
+    """The hashes of some owners: as a ``table``, and as a list if they are ``few`` enough."""
 
-    def __init__(self, owners: DataFrame):
-        self._table = owners.toDF("owner").selectExpr(_slot("owner")).distinct()
-        first = self._table.orderBy("slot").limit(MOST_FILTERED_OWNERS + 1).toArrow()
-        self.slots = first["slot"].to_pylist() if len(first) <= MOST_FILTERED_OWNERS else None
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows that have the hash of one of the owners."""
-        if self.slots is None:
-            return rows.join(self._table, "slot", "semi")
-        lists = (", ".join(map(str, run)) for run in batched(self.slots, _LIST_LENGTH))
-        return rows.where(" OR ".join(f"slot IN ({slots})" for slots in lists) or "false")
+    table: DataFrame
+    few: list[int] | None
 
 
 class IndexRows:
@@ -98,15 +89,24 @@ class IndexRows:
 
     def read(self, kind: Kind, owners: Owners | None = None) -> DataFrame:
         """The rows of a kind as of now, or those of some owners and of any with an equal hash."""
-        buckets = range(self._n_buckets)
-        if owners and owners.slots is not None:
-            buckets = {slot // self._width for slot in owners.slots}
-        rows = self._table.read({kind.number * self._n_buckets + bucket for bucket in buckets})
-        return (owners.narrow(rows) if owners else rows).selectExpr(*kind.names, *kind.values)
-
-    def owners(self, values: DataFrame) -> Owners | None:
-        """The owners to ``read``; while nothing is stored, they need not be looked at."""
-        return Owners(values) if self.exists() else None
+        first = kind.number * self._n_buckets
+        if owners and owners.few is not None:
+            lists = (", ".join(map(str, run)) for run in batched(owners.few, _LIST_LENGTH))
+            wanted = " OR ".join(f"slot IN ({slots})" for slots in lists) or "false"
+            parts = {first + slot // self._width for slot in owners.few}
+            rows = self._table.read_few(parts, wanted)
+        else:
+            rows = self._table.read(range(first, first + self._n_buckets))
+            rows = rows.join(owners.table, "slot", "semi") if owners else rows
+        return rows.selectExpr(*kind.names, *kind.values)
+
+    def owners(self, values: DataFrame) -> Owners:
+        """The values of a one-column table, made ready for ``read``."""
+        slots = values.selectExpr(_slot(f"`{values.columns[0]}`")).distinct()
+        if not self.exists():
+            return Owners(slots, [])
+        listed = slots.orderBy("slot").limit(MOST_FILTERED_OWNERS + 1).toArrow()["slot"]
+        return Owners(slots, listed.to_pylist() if len(listed) <= MOST_FILTERED_OWNERS else None)
 
     def write(self, written: list[DataFrame], removed: list[DataFrame]) -> None:
         """Store ``Kind.whole`` rows and remove those of ``Kind.keys``, all at once."""

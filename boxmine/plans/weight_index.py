@@ -23,6 +23,8 @@ from boxmine.operators.weights import PARTNERS
 from boxmine.plans.index_rows import LINK, LISTING, MEMBER, MODEL, PROFILE, TALLY, IndexRows
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
+_LINK_ENDS = ("shape_a", "shape_b", "n_models_b")
+
 
 def shaped_versions(versions: DataFrame) -> DataFrame:
     """Reduce ``_id, RootNode, message_id, sent_at`` to what weights depend on."""
@@ -37,7 +39,7 @@ class WeightUpdate:
         revised: ``_id, key_value, shape`` of the new and revised models, with ``old_key`` and
             ``old_shape``, which are null for a new one.
         tallies: ``shape, n_models, weight, old_weight`` of the shapes that these models have or
-            had, and of all others whose weight changes.
+            had, and of those that link to them. A shape that was not stored has no old weight.
     """
 
     revised: DataFrame
@@ -90,22 +92,14 @@ class WeightIndex:
         ).where("shape IS NOT NULL")
         touched = self._rows.owners(moves.select("shape"))
         deltas, new = _deltas(moves, self._rows.read(TALLY, touched))
-        links = self._rows.read(LINK, touched).selectExpr("*", "false AS is_new")
-        links = materialize(links.union(self._links_of(new)) if new else links)
-
-        counts = self._counts(deltas, links)
-        links = counts.attach(counts.attach(links, suffix="_b"), "left", "_a").selectExpr(
-            "shape_a",
-            "shape_b",
-            "is_new",
-            "is_new OR (n_models_a > delta_a) IS TRUE AS is_current",
-            "(n_models_a > 0 AND n_models_b > 0) IS TRUE AS both_live",
-            f"IF(is_new, {PARTNERS}, delta_b) AS gain",
-        )
-        links = materialize(links)
-        tallies = _tallies(counts.table, links)
-
-        dead = tallies.table.where("n_models = 0")
+        stored = deltas.attach(self._rows.read(LINK, touched), suffix="_b")
+        links = stored.selectExpr(*_LINK_ENDS, "false AS is_new", "delta_b AS gain")
+        links = materialize(links.union(self._links_of(new, deltas)) if new else links)
+        tallies = self._tallies(deltas.table, links)
+        holds = "n_models_a > 0 AND n_models_b > 0 AND (is_new OR old_weight_a IS NOT NULL)"
+        links = tallies.attach(links, suffix="_a").selectExpr("*", f"{holds} AS holds")
+
+        dead = tallies.table.where("n_models = 0 AND old_weight IS NOT NULL")
         reshaped = revised.where("old_shape != shape").selectExpr("_id", "old_shape AS shape")
         rekeyed = revised.where("old_key IS NOT NULL AND old_key IS DISTINCT FROM key_value")
         written = [
@@ -115,13 +109,13 @@ class WeightIndex:
             TALLY.whole(tallies.table.where("n_models > 0")),
         ]
         if new:
-            written += [PROFILE.whole(new.rows), LINK.whole(links.where("is_new AND both_live"))]
+            written += [PROFILE.whole(new.rows), LINK.whole(links.where("is_new AND holds"))]
         removed = [
             MEMBER.keys(reshaped),
             LISTING.keys(rekeyed.selectExpr("_id", "old_key AS key_value")),
             TALLY.keys(dead),
             PROFILE.keys(dead),
-            LINK.keys(links.where("NOT is_new AND NOT (is_current AND both_live)")),
+            LINK.keys(links.where("NOT is_new AND NOT holds")),
         ]
         return WeightUpdate(revised.drop("boxes"), n_revised, tallies, written, removed)
 
@@ -152,54 +146,47 @@ class WeightIndex:
             "* EXCEPT (stored)", "stored.shape AS old_shape", "stored.key_value AS old_key"
         )
 
-    def _links_of(self, new: Profiles) -> DataFrame:
-        """``shape_a, shape_b, is_new`` for all links from and to shapes that are not stored."""
+    def _links_of(self, new: Profiles, deltas: Dimension) -> DataFrame:
+        """All links from and to shapes that are not stored, with the partners that each gives."""
         if self.exists():
-            old = Profiles.stored(within_reach(self._rows.read(PROFILE), new, self.rule))
+            near = within_reach(self._rows.read(PROFILE), new, self.rule)
+            counts = self._rows.read(TALLY).selectExpr("shape", "n_models AS n_stored")
+            changed = deltas.select("shape", "delta").attach(near.join(counts, "shape"), "left")
+            n_models = "n_stored + coalesce(delta, 0) AS n_models"
+            old = Profiles.stored(changed.selectExpr(*near.columns, n_models))
             outward = similar_shapes(new, old.union(new), self.rule)
             found = outward.unionByName(similar_shapes(old, new, self.rule))
         else:
             found = similar_shapes(new, rule=self.rule)
-        return found.selectExpr("shape_a", "shape_b", "true AS is_new")
+        return found.selectExpr(*_LINK_ENDS, "true AS is_new", f"{PARTNERS} AS gain")
 
-    def _counts(self, deltas: DataFrame, links: DataFrame) -> Dimension:
-        """For each shape involved, its ``n_models`` after the batch and its ``weight`` before."""
-        ends = links.selectExpr("explode(array(shape_a, shape_b))")
-        stored = self._rows.read(TALLY, self._rows.owners(deltas.select("shape").union(ends)))
-        counts = stored.unionByName(deltas, allowMissingColumns=True).groupBy("shape")
+    def _tallies(self, deltas: DataFrame, links: DataFrame) -> Dimension:
+        """Add up what is stored and what changes. Old links of a forgotten shape count nothing."""
+        gains = links.selectExpr("shape_a AS shape", "0L AS delta", "is_new", "gain")
+        changes = gains.unionByName(deltas.select("shape", "delta"), allowMissingColumns=True)
+        stored = self._rows.read(TALLY, self._rows.owners(changes.select("shape")))
         totals = exprs(
-            "count(delta) > 0 AS is_touched",
-            "coalesce(sum(delta), 0) AS delta",
             "sum(coalesce(n_models, delta)) AS n_models",
-            "sum(weight) AS weight",
+            "nvl2(max(weight), sum(coalesce(weight, gain)), sum(IF(is_new, gain, 0))) AS weight",
+            "max(weight) AS old_weight",
         )
-        return Dimension(counts.agg(*totals), ["shape"])
+        rows = changes.unionByName(stored, allowMissingColumns=True)
+        return Dimension(rows.groupBy("shape").agg(*totals), ["shape"])
 
 
-def _deltas(moves: DataFrame, known: DataFrame) -> tuple[DataFrame, Profiles | None]:
-    """``shape, delta`` of the shapes that gain or lose models, and the solid ones not ``known``."""
+def _deltas(moves: DataFrame, known: DataFrame) -> tuple[Dimension, Profiles | None]:
+    """``shape, delta, n_models`` after the batch, and the solid shapes that are not ``known``."""
     summed = moves.groupBy("shape").agg(*exprs("sum(n) AS delta", "first(boxes, true) AS boxes"))
-    is_unseen = "n_models IS NULL AND volume > 0"
-    shapes, totals = observed(
-        with_volume(summed.join(known, "shape", "left")), f"count_if({is_unseen}) AS n_unseen"
-    )
-    shapes = materialize(shapes)
-    unseen = shapes.where(is_unseen).select("shape", "boxes", "volume")
-    return shapes.select("shape", "delta"), Profiles.of(unseen) if totals.get["n_unseen"] else None
-
-
-def _tallies(counts: DataFrame, links: DataFrame) -> Dimension:
-    gains = links.where("is_current").selectExpr("shape_a AS shape", "gain")
-    summed = counts.unionByName(gains, allowMissingColumns=True).groupBy("shape")
-    tallies = summed.agg(
-        *exprs(
-            "any(is_touched) OR sum(gain) != 0 AS is_changed",
-            "max(n_models) AS n_models",
-            "sum(coalesce(weight, gain, 0)) AS weight",
-            "max(weight) AS old_weight",
-        )
+    shapes = summed.join(known, "shape", "left").selectExpr(
+        "shape",
+        "delta",
+        "coalesce(n_models, 0) + delta AS n_models",
+        "IF(n_models IS NULL, boxes, NULL) AS boxes",
     )
-    return Dimension(tallies.where("is_changed").drop("is_changed"), ["shape"])
+    shapes, totals = observed(with_volume(shapes), "count_if(volume > 0) AS n_unseen")
+    deltas = Dimension(shapes, ["shape"])
+    new = Profiles.of(deltas.table.drop("delta")) if totals.get["n_unseen"] else None
+    return deltas.select("shape", "delta", "n_models"), new
 
 
 def _weighed(models: DataFrame, tallies: DataFrame) -> DataFrame:

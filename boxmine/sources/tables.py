@@ -58,6 +58,17 @@ class Table:
         """The rows as of now. Later changes do not affect the returned frame."""
         return self._current(partitions, lambda rows: rows)
 
+    def read_few(self, partitions: Collection[int], condition: str) -> DataFrame:
+        """Like ``read`` with a condition on the key that few rows meet, in one scan and shuffle."""
+        live = self.log.live()
+        pieces = [(commit, part) for part in partitions for commit in live.get(part, [])]
+        rows = self._load([self.log.folder(*piece) for piece in pieces]).where(condition)
+        if any(commit.kind == "upsert" for commit, _ in pieces):
+            newest = f"max(nvl2(_removed, _commit, 0)) OVER (PARTITION BY {', '.join(self.key)})"
+            rows = rows.selectExpr("*", f"{newest} AS _newest")
+            rows = rows.where("_commit >= _newest AND _removed IS NOT TRUE")
+        return rows.drop("_removed", "_commit", "_newest")
+
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of the distinct ``keys``, which decide the partition."""
         if not self.exists():
@@ -103,12 +114,10 @@ class Table:
         for part, commits in pieces.items():
             for commit in commits:
                 paths[commit].append(self.log.folder(commit, part))
-        schema = StructType(list(self.schema)).add("_removed", "boolean").add("_commit", "long")
 
         def load(commits: Sequence[Commit]) -> DataFrame:
             folders = [folder for commit in commits for folder in paths[commit]]
-            rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-            return narrow(rows) if folders else rows.limit(0)
+            return narrow(self._load(folders)) if folders else self._load([])
 
         upserts = [commit for commit in paths if commit.kind == "upsert"]
         if not upserts:
@@ -121,7 +130,12 @@ class Table:
             dated = changes.join(newest, self.key, "left")
             changes = dated.where("(_commit < _newest) IS NOT TRUE")
         base = load([commit for commit in paths if commit not in later])
-        return changes.select(schema.names).unionByName(base.join(newest, self.key, "anti"))
+        return changes.select(base.columns).unionByName(base.join(newest, self.key, "anti"))
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_removed", "boolean").add("_commit", "long")
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return rows if folders else rows.limit(0)
 
     def _fold(self) -> None:
         """Merge crowded partitions' newer pieces, from the first that the later ones outweigh.
