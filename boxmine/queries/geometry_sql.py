@@ -1,14 +1,15 @@
 """What the geometry queries compute, stated independently as DuckDB SQL over the same tables."""
 
+_DOCUMENTS = "documents AS (SELECT DISTINCT ON (_id) _id AS model_id, RootNode FROM models)"
+
 _COMPONENTS = """
-documents AS (SELECT DISTINCT ON (_id) _id AS model_id, RootNode FROM models),
 components AS (
     SELECT model_id, RootNode.KeyValue AS key_value, unnest(RootNode.ChildNode) AS part,
            CAST(generate_subscripts(RootNode.ChildNode, 1) - 1 AS INTEGER) AS box_no
     FROM documents)"""
 
 # Common table expressions that the SQL of other modules builds on too.
-BOXES = f"""{_COMPONENTS},
+BOXES_OF_DOCUMENTS = f"""{_COMPONENTS},
 corners AS (
     SELECT model_id, key_value, box_no, part.Name.name AS name,
            [TRY_CAST(trunc(c) AS BIGINT)
@@ -31,6 +32,27 @@ bounds AS (
            max_x - min_x AS extent_x, max_y - min_y AS extent_y, max_z - min_z AS extent_z
     FROM boxes GROUP BY model_id)"""
 
+BOXES = f"{_DOCUMENTS}, {BOXES_OF_DOCUMENTS}"
+
+# Each box as a list of corners from its model's minimum corner, and each model's sorted boxes.
+SHAPES = """
+places AS (
+    SELECT model_id, box_no, name, volume,
+           [x0 - min_x, y0 - min_y, z0 - min_z, x1 - min_x, y1 - min_y, z1 - min_z] AS place
+    FROM boxes JOIN bounds USING (model_id)),
+shaped AS (SELECT model_id, list(place ORDER BY place) AS shape FROM places GROUP BY model_id),
+members AS (SELECT *, min(model_id) OVER (PARTITION BY shape) AS shape_id FROM shaped),
+turned AS (
+    SELECT model_id AS shape_id, box_no, volume, turn,
+           [place,
+            [extent_y - place[5], place[1], place[3], extent_y - place[2], place[4], place[6]],
+            [extent_x - place[4], extent_y - place[5], place[3],
+             extent_x - place[1], extent_y - place[2], place[6]],
+            [place[2], extent_x - place[4], place[3], place[5], extent_x - place[1], place[6]]
+           ][turn + 1] AS box
+    FROM places JOIN bounds USING (model_id), range(4) AS turns(turn)
+    WHERE model_id IN (SELECT shape_id FROM members))"""
+
 MODEL_BOXES = f"""WITH {BOXES}
 SELECT model_id, box_no, name, x0, y0, z0, x1, y1, z1 FROM boxes"""
 
@@ -73,7 +95,7 @@ SELECT move_id, box_no, model_id,
        px + greatest(d[1], d[3]) AS x1, py + greatest(d[2], d[4]) AS y1, z1
 FROM turned"""
 
-HASH_KEYS = f"""WITH {_COMPONENTS},
+HASH_KEYS = f"""WITH {_DOCUMENTS}, {_COMPONENTS},
 spelled AS (
     SELECT model_id, box_no, part.Name.name AS name,
            [(CAST('0x' || digits AS BIGINT) + 128) % 256 - 128

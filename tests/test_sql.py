@@ -3,14 +3,14 @@
 import duckdb
 import pytest
 
-from boxmine.queries import collection_sql, geometry_sql, pairs_sql
+from boxmine.queries import assemblies_sql, collection_sql, geometry_sql, pairs_sql, weights_sql
 from boxmine.queries.catalog import catalog
 from boxmine.sources.datasets import SCHEMAS
 from tests.support.compare import assert_same_rows, rows_of
 
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (collection_sql, geometry_sql, pairs_sql)
+    for module in (assemblies_sql, collection_sql, geometry_sql, pairs_sql, weights_sql)
     for name in catalog()
     if hasattr(module, name.upper())
 }
