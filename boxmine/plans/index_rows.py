@@ -1,29 +1,15 @@
-"""How the rows of the weight index are laid out, so that a batch finds its own without a scan.
-
-Rows are sorted by a hash of their owner, partitioned by ranges of that hash, and written in small
-Parquet pages. A filter on a batch's hashes then decodes about one page per owner.
-"""
+"""The kinds of rows that the weight index stores."""
 
 from functools import partial, reduce
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxmine.operators.matching import PROFILE_COLUMNS
-from boxmine.session import TABLE_BUCKETS, limit
-from boxmine.sources.tables import Table
-
-PAGE_ROWS = 64
-
-# More owners than this are joined with a scan of their kind, and not spelled out in a filter.
-MOST_FILTERED_OWNERS = 16_000
-
-# Of a longer IN list than this setting allows, Parquet uses only the least and the greatest value.
-_LIST_SETTING, _LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold", 500
+from boxmine.sources.lookups import LookupTable, Owners
 
 _COLUMNS = (
-    "kind int, slot bigint, owner binary, other binary, shape binary, message_id bigint, "
+    "kind int, owner binary, other binary, shape binary, message_id bigint, "
     "sent_at timestamp, key_value int, n_models bigint, weight bigint, "
 ) + ", ".join(map(" ".join, PROFILE_COLUMNS.items()))
 
@@ -47,71 +33,37 @@ class Kind(NamedTuple):
     def keys(self, rows: DataFrame, *more: str) -> DataFrame:
         """What identifies these rows in the table."""
         identity = f"binary({self.owner}) AS owner", f"binary({self.other}) AS other"
-        return rows.selectExpr(f"{self.number} AS kind", _slot(self.owner), *identity, *more)
+        return rows.selectExpr(f"{self.number} AS kind", *identity, *more)
 
     def whole(self, rows: DataFrame) -> DataFrame:
         """These rows as the table holds them."""
         return self.keys(rows, *self.values)
 
 
+# A model has three rows, by which it is found from its id, from its shape and from its key.
 MODEL = Kind(
     0, "_id", "''", ("shape", "key_value", "message_id", "sent_at"), ("string(owner) AS _id",)
 )
 MEMBER = Kind(1, "shape", "_id", ("key_value",), ("owner AS shape", "string(other) AS _id"))
-TALLY = Kind(2, "shape", "''", ("n_models", "weight"), ("owner AS shape",))
-PROFILE = Kind(3, "shape", "''", tuple(PROFILE_COLUMNS), ("owner AS shape",))
-LINK = Kind(4, "shape_b", "shape_a", (), ("other AS shape_a", "owner AS shape_b"))
-LISTING = Kind(5, "string(key_value)", "_id", ("shape", "key_value"), ("string(other) AS _id",))
+LISTING = Kind(2, "string(key_value)", "_id", ("shape", "key_value"), ("string(other) AS _id",))
 
-
-class Owners(NamedTuple):
-    """The hashes of some owners: as a ``table``, and as a list if they are ``few`` enough."""
-
-    table: DataFrame
-    few: list[int] | None
+# A shape has its counts, what the similarity join needs of it, and the links that lead into it.
+TALLY = Kind(3, "shape", "''", ("n_models", "weight"), ("owner AS shape",))
+PROFILE = Kind(4, "shape", "''", tuple(PROFILE_COLUMNS), ("owner AS shape",))
+LINK = Kind(5, "shape_b", "shape_a", (), ("other AS shape_a", "owner AS shape_b"))
 
 
 class IndexRows:
     """All kinds of rows in one table, so that a batch takes effect in one commit."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._n_buckets = limit(spark, TABLE_BUCKETS)
-        self._width = 2**62 // self._n_buckets + 1
-        key = ["kind", "slot", "owner", "other"]
-        partition = f"kind * {self._n_buckets} + slot div {self._width}"
-        self._table = Table(spark, path, _COLUMNS, key, partition, page_rows=PAGE_ROWS)
-        if spark.conf.get(_LIST_SETTING, None) is None:
-            spark.conf.set(_LIST_SETTING, _LIST_LENGTH)
-
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return self._table.exists()
+        self._table = LookupTable(spark, path, _COLUMNS, ["owner", "other", "kind"], "kind")
+        self.exists, self.owners = self._table.exists, self._table.owners
 
     def read(self, kind: Kind, owners: Owners | None = None) -> DataFrame:
-        """The rows of a kind as of now, or those of some owners and of any with an equal hash."""
-        first = kind.number * self._n_buckets
-        if owners and owners.few is not None:
-            lists = (", ".join(map(str, run)) for run in batched(owners.few, _LIST_LENGTH))
-            wanted = " OR ".join(f"slot IN ({slots})" for slots in lists) or "false"
-            parts = {first + slot // self._width for slot in owners.few}
-            rows = self._table.read_few(parts, wanted)
-        else:
-            rows = self._table.read(range(first, first + self._n_buckets))
-            rows = rows.join(owners.table, "slot", "semi") if owners else rows
-        return rows.selectExpr(*kind.names, *kind.values)
-
-    def owners(self, values: DataFrame) -> Owners:
-        """The values of a one-column table, made ready for ``read``."""
-        slots = values.selectExpr(_slot(f"`{values.columns[0]}`")).distinct()
-        if not self.exists():
-            return Owners(slots, [])
-        listed = slots.orderBy("slot").limit(MOST_FILTERED_OWNERS + 1).toArrow()["slot"]
-        return Owners(slots, listed.to_pylist() if len(listed) <= MOST_FILTERED_OWNERS else None)
+        """The rows of a kind, or those that ``LookupTable.read`` finds for some owners."""
+        return self._table.read(owners, kind.number).selectExpr(*kind.names, *kind.values)
 
     def write(self, written: list[DataFrame], removed: list[DataFrame]) -> None:
         """Store ``Kind.whole`` rows and remove those of ``Kind.keys``, all at once."""
         self._table.upsert(_union(written), _union(removed))
-
-
-def _slot(owner: str) -> str:
-    return f"shiftrightunsigned(xxhash64(binary({owner})), 2) AS slot"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxmine import schema
 from boxmine.operators.checkpoints import stage
 from boxmine.operators.feed import IS_ACCEPTED, latest_versions, newer_versions, parse_messages
-from boxmine.session import TABLE_BUCKETS, limit
+from boxmine.sources.lookups import LookupTable
 from boxmine.sources.tables import Table
 
 QUARANTINE = f"{schema.FEED}, status string"
@@ -47,22 +47,25 @@ class Collection:
 
     def __init__(self, spark: SparkSession, path: str):
         columns = f"{VERSIONS}, action string"
-        bucket = f"pmod(hash(_id), {limit(spark, TABLE_BUCKETS)})"
-        self.documents = Table(spark, f"{path}/documents", columns, ["_id"], bucket)
+        self.documents = LookupTable(spark, f"{path}/documents", columns, ["_id"])
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE, ["message_id"])
 
     def load(self, models: DataFrame) -> None:
         """Start from stored models, unless the collection has been started already."""
         if not self.documents.exists():
             first = as_first_versions(models.dropDuplicates(["_id"]))
-            self.documents.replace(first.selectExpr("*", "'kept' AS action"))
+            self.documents.upsert(first.selectExpr("*", "'kept' AS action"))
+
+    def find(self, ids: DataFrame) -> DataFrame:
+        """The documents with the ids in a one-column table, and rarely a few more."""
+        return self.documents.read(self.documents.owners(ids))
 
     def merge(self, messages: DataFrame) -> None:
         """Upsert staged, ``screened`` messages. Order, batching and repeats make no difference."""
         self.quarantine.upsert(messages.where(f"NOT {IS_ACCEPTED}").dropDuplicates(["message_id"]))
         accepted = messages.where(IS_ACCEPTED).select("_id", "RootNode", "message_id", "sent_at")
         action = "IF(stored.action IN ('kept', 'replaced'), 'replaced', 'inserted') AS action"
-        stored = self.documents.read_keys(accepted.select("_id").distinct()).drop("RootNode")
+        stored = self.find(accepted.select("_id")).drop("RootNode")
         changed = newer_versions(latest_versions(accepted), stored)
         self.documents.upsert(changed.selectExpr("* EXCEPT (stored)", action))
 

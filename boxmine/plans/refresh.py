@@ -64,12 +64,13 @@ class Recommender:
         )
 
     def _republish(self, changes: DataFrame) -> None:
-        keys = changes.selectExpr("explode(array(key_value, old_key)) AS key_value")
+        listed_under = "array(IF(weight > 0, key_value, NULL), IF(old_weight > 0, old_key, NULL))"
+        keys = changes.selectExpr(f"explode({listed_under}) AS key_value")
         keys = materialize(keys.dropna().distinct())
         unchanged = self.index.weights_under(keys).join(changes, "_id", "anti")
         members = unchanged.union(changes.select(unchanged.columns))
         listed, n_listed = counted(members.where("weight > 0 AND key_value IS NOT NULL"))
-        documents = self.collection.documents.read_keys(listed.select("_id"))
+        documents = self.collection.find(listed.select("_id"))
         self.lists.update(
             recommendation_lists(listed.withColumnRenamed("_id", "model_id"), documents, n_listed),
             keys.selectExpr("string(key_value) AS list_key"),

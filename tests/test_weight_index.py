@@ -5,9 +5,10 @@ import pytest
 
 from boxmine.operators.matching import Profiles
 from boxmine.plans import index_rows
+from boxmine.plans.refresh import Recommender
 from boxmine.plans.weight_index import WeightIndex, shaped_versions
-from boxmine.sources import tables
-from tests.support.builders import frame, root
+from boxmine.sources import lookups, tables
+from tests.support.builders import body, frame, message, root
 from tests.support.compare import rows_of
 from tests.support.files import files_written, rows_decoded, rows_in
 from tests.support.plain_data import PlainCollection
@@ -96,7 +97,7 @@ def test_a_small_batch_of_common_shapes_reads_and_writes_little(spark, tmp_path,
 def test_weights_are_found_by_id_and_by_current_key(
     spark, revise, tmp_path, monkeypatch, most_filtered
 ):
-    monkeypatch.setattr(index_rows, "MOST_FILTERED_OWNERS", most_filtered)
+    monkeypatch.setattr(lookups, "MOST_FILTERED_OWNERS", most_filtered)
     revise(a=column(1000), b=column(1000, key=2), c=column(1100, key=2), d=column(9000, key=None))
     revise(b=column(1000, key=3), c=column(9000, key=2), a=column(1000, key=None))
     index = WeightIndex(spark, tmp_path)
@@ -104,3 +105,24 @@ def test_weights_are_found_by_id_and_by_current_key(
     assert rows_of(by_key) == [("c", 2, 1)]
     by_id = index.weights_of(spark.createDataFrame(["a", "b", "unknown", None], "string"))
     assert sorted(rows_of(by_id)) == [("a", None, 1), ("b", 3, 1)]
+
+
+def test_a_refresh_reads_few_documents_and_rewrites_only_changed_lists(spark, tmp_path):
+    shapes = frame(spark, "models", [("0", column(1000, key=1)), ("1", column(9000, key=2))])
+    copies = spark.range(5000).selectExpr("id", "string(int(id < 2)) AS _id").join(shapes, "_id")
+    recommender = Recommender(spark, tmp_path)
+    recommender.load(copies.selectExpr("string(id) AS _id", "RootNode"))
+    wanted = recommender.collection.find(spark.createDataFrame(["0", "1"], "string"))
+    assert wanted.count() == 2 and rows_decoded(wanted) <= 2 * lookups.PAGE_ROWS
+
+    arrivals = {"alike": column(9000, key=2), "unlike": column(100, key=1)}
+    feed = [message(n, body(*arrival)) for n, arrival in enumerate(arrivals.items())]
+    with files_written(tmp_path / "lists") as files:
+        report = recommender.refresh(frame(spark, "model_feed", feed))
+    assert sorted(rows_of(report)) == [
+        ("0", 2, False, 1, 2),
+        ("1", 2, False, 1, 2),
+        ("alike", 2, True, None, 2),
+        ("unlike", 1, True, None, 0),
+    ]
+    assert rows_in(files) == 4, "the three entries of one list, and the mark that clears it"
