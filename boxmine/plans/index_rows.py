@@ -64,6 +64,6 @@ class IndexRows:
         """The rows of a kind, or those that ``LookupTable.read`` finds for some owners."""
         return self._table.read(owners, kind.number).selectExpr(*kind.names, *kind.values)
 
-    def write(self, written: list[DataFrame], removed: list[DataFrame]) -> None:
+    def write(self, written: list[DataFrame], removed: list[DataFrame], is_small: bool) -> None:
         """Store ``Kind.whole`` rows and remove those of ``Kind.keys``, all at once."""
-        self._table.upsert(_union(written), _union(removed))
+        self._table.upsert(_union(written), _union(removed), is_small)

@@ -22,6 +22,7 @@ from boxmine.operators.shapes import with_shape, with_volume
 from boxmine.operators.weights import PARTNERS
 from boxmine.plans.index_rows import LINK, LISTING, MEMBER, MODEL, PROFILE, TALLY, IndexRows
 from boxmine.rules import DEFAULT_RULE, MatchRule
+from boxmine.session import ROWS_PER_TASK, limit
 
 _LINK_ENDS = ("shape_a", "shape_b", "n_models_b")
 
@@ -82,7 +83,8 @@ class WeightIndex:
     def commit(self, update: WeightUpdate) -> None:
         """Store the update that was prepared last. A replayed batch writes nothing."""
         if update.n_revised or not self.exists():
-            self._rows.write(update.written, update.removed)
+            is_small = update.n_revised <= limit(update.revised.sparkSession, ROWS_PER_TASK)
+            self._rows.write(update.written, update.removed, is_small)
 
     def prepare(self, versions: DataFrame) -> WeightUpdate:
         """Work out what ``shaped_versions`` change; those not newer than the stored are ignored."""

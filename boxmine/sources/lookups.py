@@ -78,10 +78,12 @@ class LookupTable:
         rows = self._table.read(range(first, first + self._n_buckets))
         return (rows.join(owners.table, "_slot", "semi") if owners else rows).drop("_slot")
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Swap all stored rows of the keys in ``rows`` or ``removed`` for ``rows``, at once."""
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, is_small: bool = False
+    ) -> None:
+        """See ``Table.upsert``."""
         removed = None if removed is None else removed.selectExpr("*", self._slot)
-        self._table.upsert(rows.selectExpr("*", self._slot), removed)
+        self._table.upsert(rows.selectExpr("*", self._slot), removed, is_small=is_small)
 
 
 def _slot(owner: str) -> str:

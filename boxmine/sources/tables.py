@@ -12,6 +12,7 @@ from boxmine.files import Folder
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import observed
 from boxmine.operators.joins import Dimension
+from boxmine.session import task_count
 from boxmine.sources.commits import PARTITION, Commit, CommitLog, Pieces
 
 # Reading combines all pieces of a partition, so beyond this many the newer ones are folded.
@@ -91,16 +92,26 @@ class Table:
         self._commit("append", rows.to(self.schema), label)
         self._fold()
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, label: str = "") -> None:
-        """Swap all stored rows of the keys in ``rows`` or ``removed`` for ``rows``."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        label: str = "",
+        is_small: bool = False,
+    ) -> None:
+        """Swap all stored rows of the keys in ``rows`` or ``removed`` for ``rows``.
+
+        The partitions of a change that ``is_small`` are written side by side. Rebalancing would
+        leave all their files to one task.
+        """
         if not self.exists():
-            self.replace(rows, label)
+            self._commit("replace", rows.to(self.schema), label, is_small=is_small)
             return
         rows = rows.to(self.schema).selectExpr("*", "false AS _removed")
         if removed is not None:
             tombstones = removed.selectExpr(*self.key, "true AS _removed")
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._commit("upsert", rows, label)
+        self._commit("upsert", rows, label, is_small=is_small)
         self._fold()
 
     def _current(self, partitions: Collection[int] | None, narrow: Callable) -> DataFrame:
@@ -162,6 +173,7 @@ class Table:
         label: str = "",
         since: str | None = None,
         covers: Collection[int] = (),
+        is_small: bool = False,
     ) -> None:
         """Write and commit. The partitions in ``covers`` count as written even without rows."""
         commits = self.log.commits()
@@ -173,7 +185,10 @@ class Table:
         rows = rows.drop("_commit").selectExpr("*", f"{number}L AS _commit")
         if self._partition:
             rows = rows.selectExpr("*", f"int({self._partition}) AS {PARTITION}")
-            rows = rows.hint("rebalance", PARTITION) if self._rebalance else rows
+            if is_small:
+                rows = rows.repartition(task_count(self.spark), PARTITION)
+            elif self._rebalance:
+                rows = rows.hint("rebalance", PARTITION)
             writer = rows.sortWithinPartitions(PARTITION, *self.key).write.partitionBy(PARTITION)
             writer.options(**self._write_options).parquet(self.log.folder(commit))
         else:
