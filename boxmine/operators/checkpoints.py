@@ -44,11 +44,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def advance(state: DataFrame, following: DataFrame) -> DataFrame:
-    """Materialize a loop's next state, and remove the files of the materialized one before it."""
-    following = materialize(following)
-    Folder(state.sparkSession, _checkpoint_path(state)).remove()
-    return following
+class LoopState:
+    """The materialized ``frame`` of a loop, of which only the newest version is kept on disk."""
+
+    def __init__(self, first: DataFrame):
+        self.frame = materialize(first)
+        self._path = _checkpoint_path(self.frame)
+
+    def advance(self, following: DataFrame) -> None:
+        """Materialize the next version, and remove the one before it."""
+        self.frame = materialize(following)
+        Folder(following.sparkSession, self._path).remove()
+        self._path = _checkpoint_path(self.frame)
 
 
 def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
