@@ -29,7 +29,7 @@ from boxmine.llm.vectors import (
     sum_over_blocks,
     unpack,
 )
-from boxmine.operators.checkpoints import advance, materialize, stage
+from boxmine.operators.checkpoints import LoopState, stage
 
 _HEAP_ENTRY = np.dtype([("expiry", "f8"), ("member", "i4")])
 
@@ -131,22 +131,22 @@ def cluster_vectors(
         raise ValueError("dimensions, n_clusters and scale must be at least 1")
     vectors = integer_vectors(rows, scale, dimensions, keep)
     centroids = seeds = first_points(vectors, f"sha2('{seed}:' || vec_id, 256)", n_clusters)
-    blocks = materialize(into_blocks(vectors, lambda some: HeapBlock.assigned(some, seeds).save()))
+    blocks = LoopState(into_blocks(vectors, lambda some: HeapBlock.assigned(some, seeds).save()))
     drift, n_compared = np.zeros(len(seeds)), []
     while len(seeds):
-        sums = sum_over_blocks(blocks, _progress)
+        sums = sum_over_blocks(blocks.frame, _progress)
         n_compared.append(int(sums[-1]))
         moved = floored_means(sums[:-1], centroids)
         if len(n_compared) > n_passes or np.array_equal(moved, centroids):
             break
         centroids, drift = moved, drift + gap_loss(centroids, moved)
-        blocks = advance(blocks, _follow(blocks, centroids, drift))
+        blocks.advance(_follow(blocks.frame, centroids, drift))
 
     def describe(state: bytes) -> tuple[np.ndarray, np.ndarray]:
         block = HeapBlock.load(state)
         return block.clusters, squared_lengths(block.points - centroids[block.clusters])
 
-    members = stage(out_of_blocks(blocks, describe, "cluster int, distance long"))
+    members = stage(out_of_blocks(blocks.frame, describe, "cluster int, distance long"))
     return Clustering(centroids, members, tuple(n_compared))
 
 
