@@ -34,6 +34,7 @@ from boxmine.operators.joins import TiledJoin, lookup
 
 FRAGMENT_BITS = 3
 SKETCH_BITS = 9
+PAIRS_PER_LANE = 256
 
 # The leading stretch is this many times the share of its shingles that a set may hold alone.
 LEAD_FACTOR = Fraction(3, 2)
@@ -193,20 +194,27 @@ class ShingleIndex:
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs that pass, with ``n_shared`` and ``n_union`` summed over the fragments.
 
-        A set with very many partners is a skewed join key, which adaptive execution splits.
+        The partners of a crowd's centre are dealt to lanes, each with its own copy of that set.
         """
         pairs = stage(pairs.distinct())
+        n_lanes = f"ceil(count(*) / {PAIRS_PER_LANE}) AS n_lanes"
+        lanes = stage(pairs.groupBy("set_no_b").agg(*exprs(n_lanes)))
+        dealt = lookup(pairs, lanes, ["set_no_b"]).selectExpr(
+            *pairs.columns, "pmod(xxhash64(set_no_a), n_lanes) AS lane"
+        )
 
         def segments(end: str) -> DataFrame:
             return self._sets.selectExpr(
                 *suffixed(("set_no", "size"), end), f"posexplode(segments) AS (fragment, held{end})"
             )
 
-        needed = segments("_b").join(pairs, "set_no_b", "semi")
+        each_lane = F.expr("explode(sequence(0, n_lanes - 1))")
+        copies = segments("_b").join(lanes, "set_no_b").withColumn("lane", each_lane)
         return (
-            pairs.join(segments("_a"), "set_no_a")
+            stage(dealt)
+            .join(segments("_a"), "set_no_a")
             .hint("merge")
-            .join(needed, ["set_no_b", "fragment"])
+            .join(copies, ["set_no_b", "lane", "fragment"])
             .groupBy("set_no_a", "set_no_b", *exprs("size_a + size_b AS sizes"))
             .agg(*exprs("sum(size(array_intersect(held_a, held_b))) AS n_shared"))
             .where(self._suffices("n_shared", "sizes"))

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from boxmine.llm import queries, texts
+from boxmine.llm import jaccard, queries, texts
 from boxmine.llm.jaccard import ShingleIndex, shingle_set, similar_groups, similar_pairs
 from tests.llm.corpus import document_rows, documents, odd_rows, unordered, with_clashing_columns
 
@@ -75,6 +75,7 @@ def test_shingles_are_counted_once_each(text, width):
 )
 def test_groups_of_edited_texts_and_odd_rows(request, session, threshold, width, monkeypatch):
     monkeypatch.setattr(texts, "TEXT_BYTES_AT_ONCE", 5000)
+    monkeypatch.setattr(jaccard, "PAIRS_PER_LANE", 3)
     rng = random.Random(width)
     rows = variants(rng, 8, 25, (60, 300), 4) + odd_rows()
     rows += [(500 + n, *rest) for n, *rest in variants(rng, 30, 8, (1, 20), 2, vocabulary=40)]
