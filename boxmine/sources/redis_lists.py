@@ -19,14 +19,21 @@ CHUNK = 500
 # What a run stages expires by itself, so a run that stops leaves nothing behind for good.
 STAGING_SECONDS = 24 * 3600
 
+# Puts a staged chunk before a list in one atomic step. A chunk that is gone was moved already.
+MOVE_CHUNK = """
+local entries = redis.call('RPOP', KEYS[1], ARGV[1])
+if entries then redis.call('LPUSH', KEYS[2], unpack(entries)) end
+"""
+
 
 class RedisLists:
     """A ``ListSink`` whose lists are Redis lists of JSON payloads.
 
-    All tasks upload chunks in parallel, whichever list they belong to. The server then moves the
-    entries into place a chunk at a time, so a long list never blocks it. A list that replaces
-    another is built under a temporary key and renamed, so clients never see it half written. Each
-    entry can be moved only once, which makes retried tasks harmless.
+    All tasks upload chunks in parallel, whichever list they belong to. What is left to the task of
+    a list is one command per chunk, on which the server moves that chunk into place; so a long list
+    never blocks it. A list that replaces another is built under a temporary key and renamed, so
+    clients never see it half written. Each chunk can be moved only once, which makes retried tasks
+    harmless. The account needs the right to run ``EVAL``.
 
     Args:
         connect: Returns a ``redis.Redis`` client. It is called in every task.
@@ -83,8 +90,7 @@ class RedisLists:
             target = f"{run}:whole:{row.list_key}" if replaces else row.list_key
             for first in reversed(range(0, row.length, CHUNK)):
                 pipe = client.pipeline(transaction=True)
-                for _ in range(min(CHUNK, row.length - first)):
-                    pipe.lmove(f"{run}:{first // CHUNK}:{row.list_key}", target, "RIGHT", "LEFT")
+                pipe.eval(MOVE_CHUNK, 2, f"{run}:{first // CHUNK}:{row.list_key}", target, CHUNK)
                 if replaces:
                     pipe.expire(target, STAGING_SECONDS)
                 pipe.execute()

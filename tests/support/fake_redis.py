@@ -1,10 +1,12 @@
 """A stand-in for a Redis client that keeps its keys in a file, which all Spark tasks share.
 
-It has the commands that the sink sends, and notes the most entries that one round trip handled.
+It has the commands that the sink sends, notes the most entries that one round trip handled, and
+counts the moves. It runs no Lua: ``eval`` sends the two commands of the sink's script itself.
 """
 
 import fcntl
 import json
+import re
 from contextlib import AbstractContextManager
 from fnmatch import fnmatchcase
 from pathlib import Path
@@ -16,16 +18,18 @@ class FakeRedis(AbstractContextManager):
 
     @staticmethod
     def start(path, keys):
-        Path(path).write_text(json.dumps([keys, {}, 0]))
+        Path(path).write_text(json.dumps([keys, {}, 0, 0]))
 
     def __enter__(self):
         self.lock = self.path.with_suffix(".lock").open("w")
         fcntl.flock(self.lock, fcntl.LOCK_EX)
-        self.keys, self.expiring, self.longest_trip = json.loads(self.path.read_text())
+        state = json.loads(self.path.read_text())
+        self.keys, self.expiring, self.longest_trip, self.n_moves = state
         return self
 
     def __exit__(self, *error):
-        self.path.write_text(json.dumps([self.keys, self.expiring, self.longest_trip]))
+        state = [self.keys, self.expiring, self.longest_trip, self.n_moves]
+        self.path.write_text(json.dumps(state))
         self.lock.close()
 
     def pipeline(self, transaction):
@@ -75,10 +79,19 @@ class FakeRedis(AbstractContextManager):
         self.n_handled += len(values)
         self.keys.setdefault(key, []).extend(values)
 
-    def lmove(self, source, target, take_from, put_at):
-        assert (take_from, put_at) == ("RIGHT", "LEFT")
-        self.n_handled += 1
-        if source in self.keys:
-            self.keys.setdefault(target, []).insert(0, self.keys[source].pop())
-            if not self.keys[source]:
-                self.unlink(source)
+    def lpush(self, key, *values):
+        self.n_handled += len(values)
+        self.keys.setdefault(key, [])[:0] = reversed(values)
+
+    def rpop(self, key, count):
+        entries = self.keys.get(key, [])
+        popped = [entries.pop() for _ in entries[:count]]
+        if not entries:
+            self.unlink(key)
+        return popped or None
+
+    def eval(self, script, n_keys, source, target, count):
+        assert n_keys == 2 and re.findall(r"call\('(\w+)'", script) == ["RPOP", "LPUSH"]
+        self.n_moves += 1
+        if entries := self.rpop(source, count):
+            self.lpush(target, *entries)

@@ -72,6 +72,15 @@ def test_updating_touches_only_the_named_lists(spark, publish):
     assert publish(RedisLists.update, keys) == BEFORE | {"1": LONG_LIST, "2": ["only"]}
 
 
+def test_a_long_list_is_assembled_with_one_command_per_chunk(spark, connect):
+    entries = spark.range(20 * CHUNK + 1)
+    lists = entries.selectExpr("'1' AS list_key", "id AS list_index", "string(id) AS payload")
+    RedisLists(connect).replace(lists)
+    assert lasting_keys(connect)["1"] == [str(n) for n in range(20 * CHUNK + 1)]
+    with connect() as server:
+        assert server.n_moves == 21
+
+
 def test_a_refresh_moves_a_list_to_another_key(spark, tmp_path, connect):
     recommender = Recommender(spark, tmp_path / "state", lists=RedisLists(connect))
     recommender.load(frame(spark, "models", [("a", root(5, CUBE)), ("b", root(6, CUBE))]))
