@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxmine.functions import profiles
 from boxmine.functions.boxes import packed, poses
@@ -23,7 +24,7 @@ from boxmine.functions.profiles import could_overlap, never_null
 from boxmine.functions.scores import exceeds, similarity
 from boxmine.functions.sql import exprs, let, once
 from boxmine.operators.checkpoints import materialize, observed
-from boxmine.operators.joins import TiledJoin, grid_join
+from boxmine.operators.joins import TiledJoin, fits_broadcast, grid_join
 from boxmine.operators.search import overlap_needed, search_packed
 from boxmine.rules import DEFAULT_RULE, MatchRule
 
@@ -41,9 +42,14 @@ PROFILE_COLUMNS = {
     "_any_turn": "binary",
 }
 
+# A shape is broadcast once for each band of its range. At worst that is all of them, and one more.
+_MOST_COPIES = 63 * VOLUME_BANDS_PER_DOUBLING + 2
+_BYTES_BESIDE_BOXES = 512
+
 _AREA_BITS = "log2(_floors[0].area / 2)"
 _MEASURES = (
     "count(*) AS count",
+    "coalesce(sum(length(_boxes)), 0) AS box_bytes",
     f"coalesce(avg({_AREA_BITS}), 0D) AS area_bits",
     f"coalesce(stddev_pop({_AREA_BITS}), 0D) AS area_spread",
 )
@@ -54,11 +60,13 @@ class Profiles:
     """Solid shapes made ready for the join. Keep one to use the same shapes in several joins.
 
     Attributes:
+        box_bytes: The size of all their packed boxes.
         area_bits, area_spread: Where on the scale of doublings their floor areas usually lie.
     """
 
     rows: DataFrame
     count: int
+    box_bytes: int
     area_bits: float
     area_spread: float
 
@@ -87,10 +95,11 @@ class Profiles:
         return self.stored(choose(self.rows))
 
     def union(self, other: "Profiles") -> "Profiles":
-        """These shapes and different ones."""
+        """These shapes and different ones, which have at least the same columns."""
         larger = max(self, other, key=lambda side: side.count)
-        rows = self.rows.unionByName(other.rows)
-        return replace(larger, rows=rows, count=self.count + other.count)
+        rows = self.rows.union(other.rows.select(self.rows.columns))
+        box_bytes = self.box_bytes + other.box_bytes
+        return replace(larger, rows=rows, count=self.count + other.count, box_bytes=box_bytes)
 
     def labels(self, within: Sequence[str] = ()) -> list[str]:
         """The caller's own columns, which the join hands back with a suffix."""
@@ -160,6 +169,22 @@ def similar_shapes(
     return meetings(shapes, others, rule, within).hopeful().similar()
 
 
+def added_links(stored: DataFrame, new: Profiles, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
+    """``shape_a, shape_b`` of the similar pairs that a store gains with shapes it does not hold.
+
+    ``stored`` has ``shape`` and the ``PROFILE_COLUMNS``. If the new shapes are measured to fit a
+    broadcast, one scan finds the links in both directions, and no stored profile is shuffled or
+    written. Otherwise the stored shapes of like volume meet the new ones in tiles.
+    """
+    stored, ends = stored.select("shape", *PROFILE_COLUMNS), ["shape_a", "shape_b"]
+    n_bytes = new.box_bytes + new.count * _BYTES_BESIDE_BOXES
+    if fits_broadcast(stored.sparkSession, _MOST_COPIES * new.count, _MOST_COPIES * n_bytes):
+        return _scan_past(stored, new.rows.select(stored.columns), rule).similar().select(ends)
+    old = Profiles.stored(within_reach(stored, new, rule))
+    outward = similar_shapes(new, old.union(new), rule).select(ends)
+    return outward.union(similar_shapes(old, new, rule).select(ends))
+
+
 def candidate_pairs(
     shapes: DataFrame | Profiles,
     others: DataFrame | Profiles | None = None,
@@ -178,7 +203,7 @@ def meetings(
     """The pairs that the join's keys bring together, before their profiles are compared."""
     left = Profiles.of(shapes)
     right = left if others is None else Profiles.of(others)
-    keys = [_Key(_volume_band, *(profiles.match_range(side, rule.threshold) for side in "ab"))]
+    keys = [_volume_key(rule)]
     n_bands = min(min(left.count, right.count) // SHAPES_PER_AREA_BAND, MOST_AREA_BANDS)
     if n_bands > 1 and rule.threshold > 0:
         ranges = (profiles.area_range(side, "_floors", rule.threshold) for side in "ab")
@@ -237,6 +262,10 @@ def _end_bands(band: Callable[[str], str], least: str, most: str) -> str:
     return f"{band(f'{least} * (1 - 1E-9)')}, {band(f'{most} * (1 + 1E-9)')}"
 
 
+def _volume_key(rule: MatchRule) -> _Key:
+    return _Key(_volume_band, *(profiles.match_range(side, rule.threshold) for side in "ab"))
+
+
 def _volume_band(volume: str) -> str:
     return f"int({VOLUME_BANDS_PER_DOUBLING} * {_bits(volume)})"
 
@@ -256,6 +285,33 @@ def _bits(size: str) -> str:
     return f"least(log2(greatest({size}, 1)), 63)"
 
 
+def _scan_past(stored: DataFrame, few: DataFrame, rule: MatchRule) -> Candidates:
+    """The hopeful pairs among a few broadcast shapes, and between them and the stored ones.
+
+    The bounds hold whichever shape moves, so a stored shape is tested once and searched both ways.
+    """
+
+    def placed(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+        rows = rows.selectExpr(f"{never_null('_profile')} AS {side}", *columns)
+        rows = rows.selectExpr("*", once(_volume_key(rule).places(side == "a"), "places"))
+        return rows.selectExpr("* EXCEPT (places)", "explode(places) AS place")
+
+    scanned = stored.selectExpr("*", "2 AS n_ways").union(few.selectExpr("*", "1"))
+    fixed = placed(scanned, "a", "_boxes AS fixed", "struct(shape, volume) AS own", "n_ways")
+    moving = placed(few, "b", "_boxes AS moving", "struct(shape, volume) AS twin")
+    columns = _unpacked(["shape", "volume"], ["shape", "volume"])
+    met = Candidates(fixed.join(F.broadcast(moving), "place"), rule, ["own", "twins"], columns)
+    there = "struct(fixed, moving, a, b, own, twin)"
+    back = "struct(moving AS fixed, fixed AS moving, b AS a, a AS b, twin AS own, own AS twin)"
+    ways = met.hopeful().pairs.selectExpr(f"inline(slice(array({there}, {back}), 1, n_ways))")
+    return replace(met, pairs=ways.selectExpr("* EXCEPT (twin)", "array(twin) AS twins"))
+
+
+def _unpacked(own: Sequence[str], twin: Sequence[str]) -> list[str]:
+    """Select items for the labels of both sides, which travel through the join as two structs."""
+    return [*(f"own.{x} AS {x}_a" for x in own), *(f"twin.{x} AS {x}_b" for x in twin)]
+
+
 def _join(
     left: Profiles, right: Profiles, rule: MatchRule, keys: list[_Key], within: Sequence[str] = ()
 ) -> Candidates:
@@ -285,9 +341,5 @@ def _join(
         pairs = TiledJoin(fixed, moving, [*within, *places]).rows()
     else:
         pairs = grid_join(fixed, moving, places, (left.count, right.count), ("fixed", "moving"))
-    columns = [
-        *within,
-        *(f"own.{name} AS {name}_a" for name in left.labels(within)),
-        *(f"twin.{name} AS {name}_b" for name in right.labels(within)),
-    ]
+    columns = [*within, *_unpacked(left.labels(within), right.labels(within))]
     return Candidates(pairs, rule, [*within, "own", "twins"], columns)

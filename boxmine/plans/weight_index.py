@@ -3,8 +3,9 @@
 A weight is stored once per shape, and joined to the models on reading. A batch becomes a change in
 the number of models per shape, and only the links into those shapes are followed. So it writes rows
 for its own models and for the shapes next to theirs, however many look-alikes these have. New
-shapes are compared with the stored profiles of the living ones of like volume. A shape that loses
-its last model is forgotten; links from it are cleared away when they are next followed.
+shapes meet the living ones of like volume in one scan of the stored profiles, and only the counts
+of those that match are read. A shape that loses its last model is forgotten; links from it are
+cleared away when they are next followed.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from boxmine.operators.checkpoints import counted, materialize, observed
 from boxmine.operators.collection import KEY_VALUE
 from boxmine.operators.feed import latest_versions, newer_versions
 from boxmine.operators.joins import Dimension, lookup
-from boxmine.operators.matching import Profiles, similar_shapes, within_reach
+from boxmine.operators.matching import Profiles, added_links, similar_shapes
 from boxmine.operators.shapes import with_shape, with_volume
 from boxmine.operators.weights import PARTNERS
 from boxmine.plans.index_rows import LINK, LISTING, MEMBER, MODEL, PROFILE, TALLY, IndexRows
@@ -151,13 +152,15 @@ class WeightIndex:
     def _links_of(self, new: Profiles, deltas: Dimension) -> DataFrame:
         """All links from and to shapes that are not stored, with the partners that each gives."""
         if self.exists():
-            near = within_reach(self._rows.read(PROFILE), new, self.rule)
-            counts = self._rows.read(TALLY).selectExpr("shape", "n_models AS n_stored")
-            changed = deltas.select("shape", "delta").attach(near.join(counts, "shape"), "left")
-            n_models = "n_stored + coalesce(delta, 0) AS n_models"
-            old = Profiles.stored(changed.selectExpr(*near.columns, n_models))
-            outward = similar_shapes(new, old.union(new), self.rule)
-            found = outward.unionByName(similar_shapes(old, new, self.rule))
+            ends = materialize(added_links(self._rows.read(PROFILE), new, self.rule))
+            stored = self._rows.read(TALLY, self._rows.owners(ends.select("shape_b")))
+            counts = (
+                stored.selectExpr("shape AS shape_b", "n_models")
+                .union(deltas.table.select("shape", "delta"))
+                .groupBy("shape_b")
+                .agg(*exprs("sum(n_models) AS n_models_b"))
+            )
+            found = lookup(ends, counts, ["shape_b"])
         else:
             found = similar_shapes(new, rule=self.rule)
         return found.selectExpr(*_LINK_ENDS, "true AS is_new", f"{PARTNERS} AS gain")

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from boxmine.operators import matching
 from boxmine.operators.matching import Profiles
 from boxmine.plans import index_rows
 from boxmine.plans.refresh import Recommender
@@ -49,7 +50,11 @@ def test_shapes_die_return_and_trade_models_across_folds(revise, monkeypatch):
     revise(d=column(1000), e=column(2100))
 
 
-def test_one_new_model_touches_only_its_living_neighbours(revise, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("is_broadcast", "copied"), [(True, [1]), (False, [1, 1, 2])])
+def test_one_new_model_touches_only_its_living_neighbours(
+    revise, tmp_path, monkeypatch, is_broadcast, copied
+):
+    monkeypatch.setattr(matching, "fits_broadcast", lambda *sizes: is_broadcast)
     revise(**{f"m{n}": column(1000 * 2 ** (n % 10)) for n in range(30)}, gone=column(1200))
     revise(gone=root(1))
     made, create = [], Profiles.__init__
@@ -61,7 +66,7 @@ def test_one_new_model_touches_only_its_living_neighbours(revise, tmp_path, monk
     monkeypatch.setattr(Profiles, "__init__", note_profiles)
     with files_written(tmp_path) as files:
         revise(new=column(1100))
-    assert made == [1, 1, 2], "one shape is measured, and meets itself and one of ten living ones"
+    assert made == copied, "only tiles copy a stored shape: the one of ten that is of like volume"
     written = [row for file in files for row in pq.read_table(file).to_pylist()]
     assert {row["other"] for row in written if row["kind"] == index_rows.MEMBER.number} == {b"new"}
     assert len(written) == 9, "three rows for the model, two tallies, a profile and three links"
