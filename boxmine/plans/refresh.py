@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxmine.operators.checkpoints import counted, materialize
+from boxmine.operators.checkpoints import counted, materialize, stage
+from boxmine.operators.feed import IS_ACCEPTED
 from boxmine.operators.recommendations import recommendation_lists
-from boxmine.plans.ingest import Collection, merge_feed
+from boxmine.plans.ingest import Collection, screened
 from boxmine.plans.weight_index import WeightIndex, shaped_versions
 from boxmine.rules import DEFAULT_RULE, MatchRule
+from boxmine.session import alongside
 from boxmine.sources.list_store import ListSink, ListStore
 
 
@@ -44,9 +46,11 @@ class Recommender:
 
         The report has ``model_id, key_value, in_feed, old_weight, new_weight``.
         """
-        accepted = merge_feed(feed, self.collection)
-        update = self.index.prepare(shaped_versions(accepted))
-        changes = materialize(self.index.changed_models(update))
+        messages = stage(screened(feed))
+        accepted = messages.where(IS_ACCEPTED)
+        with alongside(feed.sparkSession, lambda: self.collection.merge(messages)):
+            update = self.index.prepare(shaped_versions(accepted))
+            changes = materialize(self.index.changed_models(update))
         if update.n_revised:
             self._republish(changes)
             self.index.commit(update)

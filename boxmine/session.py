@@ -1,7 +1,11 @@
 """A session for the command line and tests, and the settings the library reads from any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.boxmine.broadcastBytes"
@@ -55,3 +59,15 @@ def task_count(spark: SparkSession) -> int:
     """Partitions for CPU-bound stages, which adaptive execution would merge by their small size."""
     cores = spark.sparkContext.defaultParallelism
     return min(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), 4 * cores)
+
+
+@contextmanager
+def alongside(spark: SparkSession, step: Callable[[], None]) -> Iterator[None]:
+    """Run a step's Spark jobs next to those of the block, in the same job group and staging scope.
+
+    The block is left only once the step has ended, and fails if either of them does.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+        yield
+        running.result()
