@@ -32,6 +32,7 @@ from boxmine.llm.vectors import (
 from boxmine.operators.checkpoints import LoopState, stage
 
 _HEAP_ENTRY = np.dtype([("expiry", "f8"), ("member", "i4")])
+_MEMBER_COLUMNS = "cluster int, distance long"
 
 # Lets a gap expire early by more than the rounding of its square roots and sums.
 _SAFETY = 1 - 1e-12
@@ -146,10 +147,29 @@ def cluster_vectors(
         block = HeapBlock.load(state)
         return block.clusters, squared_lengths(block.points - centroids[block.clusters])
 
-    members = stage(out_of_blocks(blocks.frame, describe, "cluster int, distance long"))
+    members = stage(out_of_blocks(blocks.frame, describe, _MEMBER_COLUMNS))
     return Clustering(centroids, members, tuple(n_compared))
 
 
+def assign_vectors(
+    rows: DataFrame, centroids: np.ndarray, scale: int = 64, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``Clustering.members`` for further rows, by centroids that were found at this ``scale``.
+
+    It is one scan without a shuffle, and the centroids stay. Unusable vectors, ties, repeated rows
+    and other columns are treated as in ``cluster_vectors``. No centroids give no members.
+    """
+
+    def compare(points: np.ndarray) -> bytes:
+        runs = np.array_split(points, len(points) * len(centroids) // CELLS_AT_ONCE + 1)
+        clusters = np.concatenate([_two_nearest(run, centroids)[0] for run in runs])
+        return pack([clusters, squared_lengths(points - centroids[clusters])])
+
+    rows = rows if len(centroids) else rows.limit(0)
+    blocks = into_blocks(integer_vectors(rows, scale, centroids.shape[-1], keep), compare)
+    return out_of_blocks(blocks, lambda state: list(unpack(state)), _MEMBER_COLUMNS)
+
+
 def gap_loss(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """The most that a gap in each cluster shrinks: its centroid's move and the greatest other."""
     moves = np.sqrt(squared_lengths(after - before))

@@ -6,6 +6,7 @@ one entry can win is counted from cumulative sums, without a look at its points.
 totals are shuffled.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +14,7 @@ from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxmine.llm.vectors import (
@@ -37,13 +38,16 @@ LEAF_POINTS = 8
 # Widens every bound by more than the rounding of its square roots.
 _SAFETY = 1 + 1e-12
 
+_CODE_COLUMNS = "code binary, error long"
+_CODEBOOKS_TYPE = "array<array<array<double>>>"
+
 
 @dataclass(frozen=True)
 class Quantization:
     """Compressed vectors.
 
     Attributes:
-        codebooks: Whole numbers by part, entry and position. Divide by the scale to decode.
+        codebooks: Whole numbers by part, entry and position, on the scale of the vectors.
         codes: ``vec_id``, the kept columns, ``code`` with one byte per part, and ``error``, the
             squared distance of the scaled vector from what its code stands for.
     """
@@ -155,10 +159,38 @@ def quantize_vectors(
         for _ in range(n_passes):
             totals = sum_over_blocks(forests, partial(_totals, codebooks))
             codebooks = floored_means(totals, codebooks)
-    codes = out_of_blocks(forests, partial(_encode, codebooks), "code binary, error long")
+    codes = out_of_blocks(forests, partial(_encode, codebooks), _CODE_COLUMNS)
     return Quantization(codebooks, stage(codes))
 
 
+def encode_vectors(
+    rows: DataFrame, codebooks: np.ndarray, scale: int = 4096, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``Quantization.codes`` for further rows, by codebooks that were trained at this ``scale``.
+
+    It is one scan without a shuffle. Unusable vectors, ties, repeated rows and other columns are
+    treated as in ``quantize_vectors``. Codebooks without entries give no codes.
+    """
+    n_parts, n_entries, width = codebooks.shape
+    vectors = integer_vectors(rows if n_entries else rows.limit(0), scale, n_parts * width, keep)
+    forests = into_blocks(vectors, partial(_plant, n_parts))
+    return out_of_blocks(forests, partial(_encode, codebooks), _CODE_COLUMNS)
+
+
+def decode_vectors(codes: DataFrame, codebooks: np.ndarray, scale: int = 4096) -> DataFrame:
+    """Add or replace ``embedding``: what each ``code`` stands for, in the units of the input.
+
+    It is null for a code that is null, has another number of parts, or names a missing entry.
+    """
+    books = F.from_json(F.lit(json.dumps((codebooks / scale).tolist())), _CODEBOOKS_TYPE)
+
+    def entry(book: Column, part: Column) -> Column:
+        return F.get(book, F.conv(F.hex(F.substring("code", part + 1, 1)), 16, 10).cast("int"))
+
+    is_whole = F.length("code") == len(codebooks)
+    return codes.withColumn("embedding", F.when(is_whole, F.flatten(F.transform(books, entry))))
+
+
 def _usual_length(rows: DataFrame, n_parts: int) -> int:
     lengths = rows.selectExpr("size(embedding) AS n").where(f"n > 0 AND n % {n_parts} = 0")
     usual = lengths.groupBy("n").count().orderBy(F.desc("count"), "n").first()
