@@ -27,10 +27,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from boxmine.functions.scores import as_fraction
 from boxmine.functions.sql import exprs, suffixed
-from boxmine.llm.texts import map_texts, measured, select_rows
+from boxmine.llm.texts import map_texts, select_rows
 from boxmine.operators.checkpoints import stage, stage_counted, staged
 from boxmine.operators.graphs import connected_components
-from boxmine.operators.joins import TiledJoin, lookup
+from boxmine.operators.joins import Dimension, TiledJoin, lookup
 
 FRAGMENT_BITS = 3
 SKETCH_BITS = 9
@@ -62,7 +62,8 @@ class SimilarPairs:
     """All links, between classes of documents with equal sets. A class's id is its least doc_id.
 
     Attributes:
-        members: ``doc_id, n_shingles, class_id`` for each document.
+        members: ``doc_id, n_shingles, class_id`` for each document, and ``n_links``, the number of
+            other documents that it resembles, those of its own class included.
         links: ``class_a, class_b, n_shared, jaccard``, once per pair and with the lesser id first.
     """
 
@@ -78,12 +79,17 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     class unless it is alone in it. Repeated rows are returned repeated, and no rows give no rows.
     """
     index = ShingleIndex(docs, threshold, shingle_words)
-    classes = index.members.groupBy("set_no").agg(*exprs("min(doc_id) AS class_id"))
+    totals = exprs("min(doc_id) AS class_id", "count(*) AS n_rows")
+    classes = Dimension(index.members.groupBy("set_no").agg(*totals), ["set_no"])
     links = index.links(index.candidates(index.postings.selectExpr("*", "set_no AS component")))
-    for end in ("_a", "_b"):
-        links = lookup(links, classes.toDF(f"set_no{end}", f"class_id{end}"), [f"set_no{end}"])
+    links = stage(classes.attach_both(links))
+    ends = links.selectExpr("stack(2, set_no_a, n_rows_b, set_no_b, n_rows_a) AS (set_no, n)")
+    reached = ends.groupBy("set_no").agg(*exprs("sum(n) AS n_others"))
+    members = lookup(classes.attach(index.members), reached, ["set_no"], "left")
     return SimilarPairs(
-        lookup(index.members, classes, ["set_no"]).select("doc_id", "n_shingles", "class_id"),
+        members.selectExpr(
+            "doc_id", "n_shingles", "class_id", "n_rows - 1 + coalesce(n_others, 0) AS n_links"
+        ),
         links.withColumn("ids", F.sort_array(F.array("class_id_a", "class_id_b"))).selectExpr(
             "ids[0] AS class_a", "ids[1] AS class_b", "n_shared", "n_shared / n_union AS jaccard"
         ),
@@ -128,6 +134,20 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
 
+def distinct_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted``, each with every different ``text`` that has its ``text_hash``.
+
+    Copies fold within each task before any text is shuffled, so however many there are, they never
+    gather in one. If ``wanted`` proves small enough to broadcast, no other text is shuffled at all.
+    """
+    texts, wanted = texts.select("text_hash", "text"), Dimension(wanted, ["text_hash"])
+    if wanted.is_small:
+        return wanted.attach(texts).select(*wanted.table.columns, "text").distinct()
+    folded = texts.groupBy("text_hash").agg(*exprs("collect_set(text) AS texts"))
+    found = folded.join(wanted.table.hint("merge"), "text_hash")
+    return found.selectExpr(*wanted.table.columns, "explode(texts) AS text")
+
+
 class ShingleIndex:
     """The distinct shingle sets of a corpus that may resemble another, cut into fragments.
 
@@ -261,7 +281,7 @@ class ShingleIndex:
         Shingles are counted per block of sets, and each block is sent the totals of its own. So the
         commonest shingle has one row per block, not one per set.
         """
-        chosen = texts.drop("doc_id").join(measured(hopeful), "text_hash").distinct()
+        chosen = distinct_texts(texts, hopeful)
         describe, cut = partial(_whole_sets, self._shingle_words), partial(_cut, self._threshold)
         whole = map_texts(chosen, describe, "found binary, block long, shingles array<long>")
         with staged(whole.where("found = digest").select("set_no", "block", "shingles")) as sets:

@@ -10,7 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from boxmine.llm import jaccard, queries, texts
-from boxmine.llm.jaccard import ShingleIndex, shingle_set, similar_groups, similar_pairs
+from boxmine.llm.jaccard import (
+    ShingleIndex,
+    distinct_texts,
+    shingle_set,
+    similar_groups,
+    similar_pairs,
+)
 from tests.llm.corpus import document_rows, documents, odd_rows, unordered, with_clashing_columns
 
 
@@ -96,8 +102,14 @@ def test_every_link_is_listed_once_with_its_overlap(spark, threshold, width, voc
     assert threshold in {link[-1] for link in expected}
     found = similar_pairs(documents(spark, rows), threshold, width)
     assert unordered(found.links.collect()) == unordered(expected)
+    n_links = {shingles: len(ids) - 1 for shingles, ids in classes.items()}
+    for a, b in links:
+        n_links[a] += len(classes[b])
+        n_links[b] += len(classes[a])
     assert unordered(found.members.collect()) == unordered(
-        (doc_id, len(shingles), least(ids)) for shingles, ids in classes.items() for doc_id in ids
+        (doc_id, len(shingles), least(ids), n_links[shingles])
+        for shingles, ids in classes.items()
+        for doc_id in ids
     )
 
 
@@ -129,3 +141,14 @@ def test_the_query_over_a_generated_corpus(spark, medium_data):
 
 def test_no_rows(spark):
     assert similar_groups(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_copies_fold_before_texts_are_shuffled_and_equal_hashes_lose_none(request, session):
+    spark = request.getfixturevalue(session)
+    copies = spark.range(9000).selectExpr("id % 3 div 2 AS text_hash", "string(id % 3) AS text")
+    found = distinct_texts(copies, spark.sql("SELECT 0L AS text_hash, 7 AS set_no"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(0, 7, "0"), (0, 7, "1")]
+    before_first_shuffle = plan[: plan.index("Range (0, 9000")].rpartition("Exchange")[2]
+    assert "Aggregate" in before_first_shuffle
