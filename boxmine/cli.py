@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +11,18 @@ from boxmine import schema
 from boxmine.operators.collection import model_sql
 from boxmine.plans.maintenance import compact_lists, harmonise_names
 from boxmine.plans.mining import mine
-from boxmine.plans.refresh import Recommender
+from boxmine.plans.refresh import Recommender, SourceSync
 from boxmine.plans.weight_index import WeightIndex
 from boxmine.queries.catalog import catalog
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.session import get_session
 from boxmine.sources.commits import CommitLog
-from boxmine.sources.documents import model_scan, read_message_files
+from boxmine.sources.documents import model_scan, read_message_files, stream_message_files
 from boxmine.sources.list_store import ListSink, ListStore
 from boxmine.sources.redis_lists import RedisLists
 from boxmine.sources.topics import TRIGGER_TOPIC, kafka_records
-from boxmine.streaming.triggers import triggered_refresh
+from boxmine.streaming.documents import track_lists
+from boxmine.streaming.triggers import triggered_refresh, triggered_sync
 
 Arguments = argparse.Namespace
 
@@ -54,25 +55,42 @@ def _watch(arguments: Arguments) -> None:
         records = kafka_records(_spark(), arguments.kafka, arguments.topic, **options)
     else:
         records = _spark().readStream.schema(schema.TOPIC_RECORDS).parquet(arguments.records)
-    triggered_refresh(
+    if arguments.state:
+        job = partial(triggered_sync, follower=SourceSync(*_state(arguments)))
+    else:
+        job = partial(triggered_refresh, destination=_sink(arguments), rule=arguments.rule)
+    job(
         records,
         lambda: _models(arguments),
-        _sink(arguments),
-        arguments.checkpoint,
-        arguments.topic,
-        arguments.rule,
-        arguments.interval,
+        checkpoint=arguments.checkpoint,
+        topic=arguments.topic,
+        interval=arguments.interval,
     ).awaitTermination()
 
 
+def _sync(arguments: Arguments) -> None:
+    """Find what was added to, edited in or deleted from a collection, and republish only that."""
+    _deliver(SourceSync(*_state(arguments)).sync(_models(arguments)), arguments)
+
+
 def _refresh(arguments: Arguments) -> None:
     """Take a folder of JSON messages into stored weights and lists, and report the changes."""
-    lists = _sink(arguments) if arguments.destination else None
-    recommender = Recommender(_spark(), arguments.state, arguments.rule, lists)
+    recommender = Recommender(*_state(arguments))
     recommender.load(_models(arguments))
     _deliver(recommender.refresh(read_message_files(_spark(), arguments.messages)), arguments)
 
 
+def _follow(arguments: Arguments) -> None:
+    """Keep weights and lists current from the JSON messages that arrive in a folder."""
+    track_lists(
+        stream_message_files(_spark(), arguments.messages),
+        _models(arguments),
+        Recommender(*_state(arguments)),
+        arguments.checkpoint,
+        arguments.interval,
+    ).awaitTermination()
+
+
 def _weights(arguments: Arguments) -> None:
     """Read stored weights: all of them, or only those of some models or keys."""
     index = WeightIndex(_spark(), arguments.index, arguments.rule)
@@ -133,6 +151,11 @@ def _sink(arguments: Arguments) -> ListSink:
     return ListStore(_spark(), arguments.destination)
 
 
+def _state(arguments: Arguments) -> tuple[SparkSession, str, MatchRule, ListSink | None]:
+    lists = _sink(arguments) if arguments.destination else None
+    return _spark(), arguments.state, arguments.rule, lists
+
+
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -167,11 +190,19 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new Parquet folder for the result; default: a preview")
-    return source, rule, sink, output
+
+    state = argparse.ArgumentParser(add_help=False)
+    state.add_argument("--state", required=True, help="folder for what is kept between runs")
+    state.add_argument("--destination", help="another folder or a redis:// URL for the lists")
+
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    stream.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
+    return source, rule, sink, output, state, stream
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, rule, sink, output = _shared_options()
+    source, rule, sink, output, state, stream = _shared_options()
     parser = argparse.ArgumentParser(prog="boxmine", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -185,22 +216,23 @@ def _parser() -> argparse.ArgumentParser:
     mining = command("mine", _mine, source, rule, sink)
     mining.add_argument("--mode", choices=("replace", "append"), default="replace")
 
-    watch = command("watch", _watch, source, rule, sink)
+    watch = command("watch", _watch, source, rule, sink, stream)
     triggers = watch.add_mutually_exclusive_group(required=True)
     triggers.add_argument("--kafka", help="bootstrap servers")
     triggers.add_argument("--records", help="folder into which broker records arrive as Parquet")
     _add_settings(watch, "--kafka-option", "an option of the Kafka source, such as kafka.group.id")
     watch.add_argument("--topic", default=TRIGGER_TOPIC)
-    watch.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
-    watch.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
+    watch.add_argument("--state", help="folder for weights, so that only changes are mined")
+
+    command("sync", _sync, source, rule, state, output)
 
-    refresh = command("refresh", _refresh, source, rule, output)
-    refresh.add_argument("--messages", required=True, help="folder of JSON messages")
-    refresh.add_argument("--state", required=True, help="folder for collection, weights and lists")
-    refresh.add_argument("--destination", help="another folder or a redis:// URL for the lists")
+    refresh = command("refresh", _refresh, source, rule, state, output)
+    follow = command("follow", _follow, source, rule, state, stream)
+    for taker in (refresh, follow):
+        taker.add_argument("--messages", required=True, help="folder of JSON messages")
 
     weights = command("weights", _weights, rule, output)
-    weights.add_argument("--index", required=True, help="the folder 'index' of a refresh's state")
+    weights.add_argument("--index", required=True, help="the folder 'index' within a state")
     wanted = weights.add_mutually_exclusive_group()
     wanted.add_argument("--model", nargs="+", help="ids of models")
     wanted.add_argument("--key", type=int, nargs="+", help="keys of lists")

@@ -70,6 +70,11 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
+def snapshot(source: DataFrame) -> DataFrame:
+    """A source that reads the same every time: one that is no fixed list of files is staged."""
+    return source if source.inputFiles() else stage(source)
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """The staged frame, for a large table that nothing needs after the block."""

@@ -56,6 +56,10 @@ class Dimension:
         """Attach the table to both ends of pairs, with the suffixes ``_a`` and ``_b``."""
         return self.attach(self.attach(pairs, suffix="_a"), suffix="_b")
 
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows without a partner in the table, if that can be done without a shuffle."""
+        return self.select(*self.key).attach(rows, "semi") if self.is_small else rows
+
     def select(self, *columns: str) -> "Dimension":
         """The same table with only some columns, among them the key."""
         narrowed = copy.copy(self)

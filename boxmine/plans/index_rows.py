@@ -10,7 +10,7 @@ from boxmine.sources.lookups import LookupTable, Owners
 
 _COLUMNS = (
     "kind int, owner binary, other binary, shape binary, message_id bigint, "
-    "sent_at timestamp, key_value int, n_models bigint, weight bigint, "
+    "sent_at timestamp, digest bigint, key_value int, n_models bigint, weight bigint, "
 ) + ", ".join(map(" ".join, PROFILE_COLUMNS.items()))
 
 _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
@@ -41,9 +41,8 @@ class Kind(NamedTuple):
 
 
 # A model has three rows, by which it is found from its id, from its shape and from its key.
-MODEL = Kind(
-    0, "_id", "''", ("shape", "key_value", "message_id", "sent_at"), ("string(owner) AS _id",)
-)
+_VERSION = ("message_id", "sent_at", "digest")
+MODEL = Kind(0, "_id", "''", ("shape", "key_value", *_VERSION), ("string(owner) AS _id",))
 MEMBER = Kind(1, "shape", "_id", ("key_value",), ("owner AS shape", "string(other) AS _id"))
 LISTING = Kind(2, "string(key_value)", "_id", ("shape", "key_value"), ("string(other) AS _id",))
 

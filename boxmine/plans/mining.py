@@ -5,7 +5,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from boxmine.operators.checkpoints import stage
+from boxmine.operators.checkpoints import snapshot
 from boxmine.operators.recommendations import recommendation_lists
 from boxmine.operators.weights import ShapeGraph, model_weights
 from boxmine.rules import DEFAULT_RULE, MatchRule
@@ -29,8 +29,7 @@ def mine(
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    if not source.inputFiles():
-        source = stage(source)
+    source = snapshot(source)
     graph = ShapeGraph(source, rule)
     log.info("mining %d distinct models", graph.n_models)
     lists = recommendation_lists(model_weights(graph), source, graph.n_models)

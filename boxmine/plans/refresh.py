@@ -1,18 +1,56 @@
-"""Keeping weights and lists current without mining the whole collection again."""
+"""Keeping weights and lists current without mining the whole collection again.
+
+``Recommender`` owns a collection and learns of changes through messages. ``SourceSync`` follows one
+that is kept elsewhere, and finds the changes itself.
+"""
+
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxmine.operators.checkpoints import counted, materialize, stage
+from boxmine.operators.checkpoints import counted, materialize, snapshot, stage
 from boxmine.operators.feed import IS_ACCEPTED
+from boxmine.operators.joins import Dimension
 from boxmine.operators.recommendations import recommendation_lists
 from boxmine.plans.ingest import Collection, screened
-from boxmine.plans.weight_index import WeightIndex, shaped_versions
+from boxmine.plans.weight_index import WeightIndex, WeightUpdate, shaped_versions
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.session import alongside
 from boxmine.sources.list_store import ListSink, ListStore
+from boxmine.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
 
+class _Publisher:
+    """Weights and their lists under ``path``, unless ``lists`` names another place for those."""
+
+    def __init__(self, spark: SparkSession, path: str, rule: MatchRule, lists: ListSink | None):
+        self.index = WeightIndex(spark, f"{path}/index", rule)
+        self.lists = lists or ListStore(spark, f"{path}/lists")
 
-class Recommender:
+    def _start(self, update: WeightUpdate, documents: DataFrame) -> None:
+        """Publish and commit the update that fills an empty index."""
+        weights = update.tallies.attach(update.revised).withColumnRenamed("_id", "model_id")
+        self.lists.replace(recommendation_lists(weights, documents, update.n_revised))
+        self.index.commit(update)
+
+    def _republish(
+        self, keys: DataFrame, changes: DataFrame, find: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite some lists as the changes leave them; ``find`` gives the documents of ids."""
+        unchanged = self.index.weights_under(keys).join(changes, "_id", "anti")
+        members = unchanged.union(changes.select(unchanged.columns))
+        listed, n_listed = counted(members.where("weight > 0 AND key_value IS NOT NULL"))
+        documents = find(listed.select("_id"))
+        self.lists.update(
+            recommendation_lists(listed.withColumnRenamed("_id", "model_id"), documents, n_listed),
+            keys.selectExpr("string(key_value) AS list_key"),
+        )
+
+
+class Recommender(_Publisher):
     """A collection, its weights and its published lists, updated batch by batch.
 
     All three are kept under ``path``, unless ``lists`` names another place for the lists. Weights
@@ -27,19 +65,28 @@ class Recommender:
         rule: MatchRule = DEFAULT_RULE,
         lists: ListSink | None = None,
     ):
+        super().__init__(spark, path, rule, lists)
         self.collection = Collection(spark, f"{path}/collection")
-        self.index = WeightIndex(spark, f"{path}/index", rule)
-        self.lists = lists or ListStore(spark, f"{path}/lists")
+        if self.index.exists() and not self.collection.documents.exists():
+            raise ValueError(f"{path} follows a source, and cannot take messages")
 
     def load(self, models: DataFrame) -> None:
         """Mine the initial collection, unless that has been done."""
         self.collection.load(models)
         if not self.index.exists():
             documents = self.collection.documents.read()
-            update = self.index.prepare(shaped_versions(documents))
-            weights = update.tallies.attach(update.revised).withColumnRenamed("_id", "model_id")
-            self.lists.replace(recommendation_lists(weights, documents, update.n_revised))
+            self._start(self.index.prepare(shaped_versions(documents)), documents)
+
+    def merge(self, messages: DataFrame) -> DataFrame:
+        """Take in staged, ``screened`` messages, and return their ``changed_models``."""
+        with alongside(messages.sparkSession, lambda: self.collection.merge(messages)):
+            update = self.index.prepare(shaped_versions(messages.where(IS_ACCEPTED)))
+            changes = materialize(self.index.changed_models(update))
+        if update.n_revised:
+            keys = materialize(_affected_keys(changes).distinct())
+            self._republish(keys, changes, self.collection.find)
             self.index.commit(update)
+        return changes
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Merge a batch of messages, republish the lists it affects, and report changed weights.
@@ -47,16 +94,10 @@ class Recommender:
         The report has ``model_id, key_value, in_feed, old_weight, new_weight``.
         """
         messages = stage(screened(feed))
-        accepted = messages.where(IS_ACCEPTED)
-        with alongside(feed.sparkSession, lambda: self.collection.merge(messages)):
-            update = self.index.prepare(shaped_versions(accepted))
-            changes = materialize(self.index.changed_models(update))
-        if update.n_revised:
-            self._republish(changes)
-            self.index.commit(update)
-        named = accepted.selectExpr("_id", "true AS in_feed").distinct()
+        named = messages.where(IS_ACCEPTED).selectExpr("_id", "true AS in_feed").distinct()
         return (
-            changes.where("weight IS DISTINCT FROM old_weight")
+            self.merge(messages)
+            .where("weight IS DISTINCT FROM old_weight")
             .join(named, "_id", "left")
             .selectExpr(
                 "_id AS model_id",
@@ -67,15 +108,61 @@ class Recommender:
             )
         )
 
-    def _republish(self, changes: DataFrame) -> None:
-        listed_under = "array(IF(weight > 0, key_value, NULL), IF(old_weight > 0, old_key, NULL))"
-        keys = changes.selectExpr(f"explode({listed_under}) AS key_value")
-        keys = materialize(keys.dropna().distinct())
-        unchanged = self.index.weights_under(keys).join(changes, "_id", "anti")
-        members = unchanged.union(changes.select(unchanged.columns))
-        listed, n_listed = counted(members.where("weight > 0 AND key_value IS NOT NULL"))
-        documents = self.collection.find(listed.select("_id"))
-        self.lists.update(
-            recommendation_lists(listed.withColumnRenamed("_id", "model_id"), documents, n_listed),
-            keys.selectExpr("string(key_value) AS list_key"),
+
+class SourceSync(_Publisher):
+    """Weights and lists that follow a collection which others edit, such as one in a database.
+
+    No documents are kept. The source is scanned for digests, and only the models that were added,
+    edited or deleted are weighed. The keys of the lists that a run rewrites are noted until its
+    weights are stored. So after a stop, the next run puts them right even if the edits were undone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: MatchRule = DEFAULT_RULE,
+        lists: ListSink | None = None,
+    ):
+        super().__init__(spark, path, rule, lists)
+        self._unsettled = Table(spark, f"{path}/unsettled", "key_value int")
+        if Collection(spark, f"{path}/collection").documents.exists():
+            raise ValueError(f"{path} takes messages, and cannot follow a source")
+
+    def sync(self, models: DataFrame) -> DataFrame:
+        """Leave the lists that mining these models afresh would, and report changed weights.
+
+        The report has ``model_id, key_value, old_weight, new_weight``. A new model has no old
+        weight. A deleted one has no new weight, and the key that it had.
+        """
+        models = snapshot(models)
+        update = self.index.prepare_snapshot(models)
+        log.info("%d models were added, edited or deleted", update.n_revised)
+        changes = self.index.changed_models(update)
+        if self.index.exists():
+            changes = materialize(changes)
+            self._settle(update, changes, models)
+        else:
+            self._start(update, models)
+        return changes.where("weight IS DISTINCT FROM old_weight").selectExpr(
+            "_id AS model_id",
+            "nvl2(weight, key_value, old_key) AS key_value",
+            "old_weight",
+            "weight AS new_weight",
         )
+
+    def _settle(self, update: WeightUpdate, changes: DataFrame, models: DataFrame) -> None:
+        keys, n_keys = counted(_affected_keys(changes).union(self._unsettled.read()).distinct())
+        if not n_keys:
+            self.index.commit(update)
+            return
+        self._unsettled.replace(keys)
+        self._republish(keys, changes, lambda ids: Dimension(ids, ["_id"]).prefilter(models))
+        self.index.commit(update)
+        self._unsettled.replace(keys.limit(0))
+
+
+def _affected_keys(changes: DataFrame) -> DataFrame:
+    """``key_value`` of each list that a changed model enters, leaves or stays in."""
+    listed_under = "array(IF(weight > 0, key_value, NULL), IF(old_weight > 0, old_key, NULL))"
+    return changes.selectExpr(f"explode({listed_under}) AS key_value").dropna()

@@ -22,11 +22,15 @@ from boxmine.operators.matching import Profiles, added_links, similar_shapes
 from boxmine.operators.shapes import with_shape, with_volume
 from boxmine.operators.weights import PARTNERS
 from boxmine.plans.index_rows import LINK, LISTING, MEMBER, MODEL, PROFILE, TALLY, IndexRows
+from boxmine.plans.ingest import as_first_versions
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.session import ROWS_PER_TASK, limit
 
 _LINK_ENDS = ("shape_a", "shape_b", "n_models_b")
 
+# A hash of the struct itself would skip nulls, and so miss a value that moves to the next field.
+_DIGEST = "xxhash64(to_json(RootNode)) AS digest"
+
 
 def shaped_versions(versions: DataFrame) -> DataFrame:
     """Reduce ``_id, RootNode, message_id, sent_at`` to what weights depend on."""
@@ -38,8 +42,8 @@ class WeightUpdate:
     """What a batch would change.
 
     Attributes:
-        revised: ``_id, key_value, shape`` of the new and revised models, with ``old_key`` and
-            ``old_shape``, which are null for a new one.
+        revised: ``_id, key_value, shape, old_key, old_shape`` of the models that change. A new one
+            has no old shape, and one that is removed has no shape.
         tallies: ``shape, n_models, weight, old_weight`` of the shapes that these models have or
             had, and of those that link to them. A shape that was not stored has no old weight.
     """
@@ -89,7 +93,31 @@ class WeightIndex:
 
     def prepare(self, versions: DataFrame) -> WeightUpdate:
         """Work out what ``shaped_versions`` change; those not newer than the stored are ignored."""
-        revised, n_revised = counted(self._revisions(versions))
+        return self._update(self._revisions(versions))
+
+    def prepare_snapshot(self, models: DataFrame) -> WeightUpdate:
+        """Work out what leaves exactly these ``_id, RootNode``, whatever versions are stored."""
+        return self._update(self._differences(models))
+
+    def changed_models(self, update: WeightUpdate) -> DataFrame:
+        """The models that an update, not yet committed, revises, removes or gives another weight.
+
+        They have ``_id``, ``key_value, weight`` unless they are removed, and ``old_key,
+        old_weight`` unless they are new.
+        """
+        reweighed = update.tallies.table.where("weight != old_weight").select("shape")
+        members = self._rows.read(MEMBER, self._rows.owners(reweighed))
+        others = update.tallies.attach(members.join(update.revised, "_id", "anti"))
+        revised = update.revised.withColumnRenamed("old_shape", "shape_was")
+        shown = "_id", "key_value", "weight"
+        return (
+            update.tallies.attach(update.tallies.attach(revised, "left"), "left", "_was")
+            .selectExpr(*shown, "old_key", "old_weight_was AS old_weight")
+            .union(others.where("weight != old_weight").select(*shown, "key_value", "old_weight"))
+        )
+
+    def _update(self, revisions: DataFrame) -> WeightUpdate:
+        revised, n_revised = counted(revisions)
         moves = revised.selectExpr(
             "stack(2, shape, 1, boxes, old_shape, -1, NULL) AS (shape, n, boxes)"
         ).where("shape IS NOT NULL")
@@ -103,18 +131,20 @@ class WeightIndex:
         links = tallies.attach(links, suffix="_a").selectExpr("*", f"{holds} AS holds")
 
         dead = tallies.table.where("n_models = 0 AND old_weight IS NOT NULL")
-        reshaped = revised.where("old_shape != shape").selectExpr("_id", "old_shape AS shape")
+        present = revised.where("shape IS NOT NULL")
+        reshaped = revised.where("old_shape IS NOT NULL AND old_shape IS DISTINCT FROM shape")
         rekeyed = revised.where("old_key IS NOT NULL AND old_key IS DISTINCT FROM key_value")
         written = [
-            MODEL.whole(revised),
-            MEMBER.whole(revised),
-            LISTING.whole(revised.where("key_value IS NOT NULL")),
+            MODEL.whole(present),
+            MEMBER.whole(present),
+            LISTING.whole(present.where("key_value IS NOT NULL")),
             TALLY.whole(tallies.table.where("n_models > 0")),
         ]
         if new:
             written += [PROFILE.whole(new.rows), LINK.whole(links.where("is_new AND holds"))]
         removed = [
-            MEMBER.keys(reshaped),
+            MODEL.keys(revised.where("shape IS NULL")),
+            MEMBER.keys(reshaped.selectExpr("_id", "old_shape AS shape")),
             LISTING.keys(rekeyed.selectExpr("_id", "old_key AS key_value")),
             TALLY.keys(dead),
             PROFILE.keys(dead),
@@ -122,22 +152,6 @@ class WeightIndex:
         ]
         return WeightUpdate(revised.drop("boxes"), n_revised, tallies, written, removed)
 
-    def changed_models(self, update: WeightUpdate) -> DataFrame:
-        """The models that an update, not yet committed, revises or gives another weight.
-
-        They have ``_id, key_value, weight``, and ``old_key, old_weight`` unless they are new.
-        """
-        reweighed = update.tallies.table.where("weight != old_weight").select("shape")
-        members = self._rows.read(MEMBER, self._rows.owners(reweighed))
-        others = update.tallies.attach(members.join(update.revised, "_id", "anti"))
-        revised = update.tallies.attach(update.revised.withColumnRenamed("old_shape", "shape_was"))
-        shown = "_id", "key_value", "weight"
-        return (
-            update.tallies.attach(revised, "left", "_was")
-            .selectExpr(*shown, "old_key", "old_weight_was AS old_weight")
-            .union(others.where("weight != old_weight").select(*shown, "key_value", "old_weight"))
-        )
-
     def _few_weighed(self, models: DataFrame) -> DataFrame:
         models = materialize(models)
         return _weighed(models, self._rows.read(TALLY, self._rows.owners(models.select("shape"))))
@@ -146,8 +160,25 @@ class WeightIndex:
         """Each model's newest version if it supersedes the stored one, with what that one had."""
         stored = self._rows.read(MODEL, self._rows.owners(versions.select("_id")))
         return newer_versions(latest_versions(versions), stored).selectExpr(
-            "* EXCEPT (stored)", "stored.shape AS old_shape", "stored.key_value AS old_key"
+            "* EXCEPT (stored)",
+            "stored.shape AS old_shape",
+            "stored.key_value AS old_key",
+            "bigint(NULL) AS digest",
+        )
+
+    def _differences(self, models: DataFrame) -> DataFrame:
+        """Like ``_revisions``, for the models that are new, gone or stored with another digest.
+
+        Only ids and digests meet the stored rows; geometry is worked out for those that differ.
+        """
+        stored = self._rows.read(MODEL).selectExpr(
+            "_id", "shape AS old_shape", "key_value AS old_key", "digest AS old_digest"
         )
+        digests = models.selectExpr("_id", _DIGEST).dropDuplicates(["_id"])
+        unequal = digests.join(stored, "_id", "full").where("(digest = old_digest) IS NOT TRUE")
+        differing = Dimension(unequal.drop("old_digest"), ["_id"])
+        arrived = shaped_versions(as_first_versions(differing.prefilter(models)))
+        return differing.table.join(arrived.dropDuplicates(["_id"]), "_id", "left")
 
     def _links_of(self, new: Profiles, deltas: Dimension) -> DataFrame:
         """All links from and to shapes that are not stored, with the partners that each gives."""

@@ -7,7 +7,7 @@ from boxmine.operators.checkpoints import scratch_path
 from boxmine.operators.collection import KEY_VALUE, N_COMPONENTS, VOLUME_MM3
 from boxmine.operators.weights import ShapeGraph
 from boxmine.plans.ingest import Collection, import_documents, merge_feed
-from boxmine.plans.refresh import Recommender
+from boxmine.plans.refresh import Recommender, SourceSync
 from boxmine.queries.publishing import published
 from boxmine.sources.datasets import read_table
 from boxmine.sources.documents import read_message_files, write_message_files
@@ -52,6 +52,17 @@ def refresh_weights_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     return recommender.refresh(read_table(spark, data_dir, "model_feed"))
 
 
+def roll_back_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the collection with the feed merged in, go back to the stored models, and report."""
+    path, models = scratch_path(spark, "rollback"), read_table(spark, data_dir, "models")
+    collection = Collection(spark, f"{path}/source")
+    collection.load(models)
+    merge_feed(read_table(spark, data_dir, "model_feed"), collection)
+    follower = SourceSync(spark, f"{path}/state")
+    follower.sync(collection.documents.read())
+    return follower.sync(models)
+
+
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far down its key's mined list the first look-alike of each new model stands."""
     models = read_table(spark, data_dir, "models")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxmine.operators.checkpoints import scratch_path
 from boxmine.operators.collection import KEY_VALUE, VOLUME_MM3
 from boxmine.plans.ingest import Collection
+from boxmine.plans.refresh import Recommender
 from boxmine.plans.weight_index import WeightIndex
 from boxmine.sources.datasets import read_table, stream_table
 from boxmine.sources.list_store import ListStore
@@ -79,6 +80,18 @@ def stream_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted.selectExpr("_id AS model_id", "key_value", "weight")
 
 
+def stream_published_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists after new and revised models have streamed into the collection."""
+    recommender = Recommender(spark, scratch_path(spark, "recommender"))
+    documents.track_lists(
+        stream_table(spark, data_dir, "model_feed"),
+        read_table(spark, data_dir, "models"),
+        recommender,
+        _checkpoint(spark),
+    ).awaitTermination()
+    return recommender.lists.read().drop("entry_no")
+
+
 def stream_probe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for incoming documents that resemble a watched assembly."""
     alerts = documents.alert_table(spark, scratch_path(spark, "alerts"))

@@ -119,3 +119,10 @@ earlier AS (SELECT model_id, among_stored AS old_weight FROM weights WHERE NOT i
 SELECT model_id, key_value, in_feed, old_weight, among_current AS new_weight
 FROM weights LEFT JOIN earlier USING (model_id)
 WHERE is_current AND old_weight IS DISTINCT FROM new_weight"""
+
+ROLL_BACK_FEED = f"""WITH {_BOTH_WEIGHTS},
+restored AS (SELECT model_id, key_value, among_stored AS new_weight FROM weights WHERE NOT in_feed)
+SELECT model_id, IF(new_weight IS NULL, weights.key_value, restored.key_value) AS key_value,
+       among_current AS old_weight, new_weight
+FROM weights LEFT JOIN restored USING (model_id)
+WHERE is_current AND new_weight IS DISTINCT FROM old_weight"""

@@ -43,3 +43,9 @@ def write_message_files(feed: DataFrame, path: str) -> None:
 def read_message_files(spark: SparkSession, path: str) -> DataFrame:
     """Read spooled messages. Their envelopes must be intact; their bodies may be anything."""
     return spark.read.schema(schema.FEED).options(mode="FAILFAST", **_JSON_OPTIONS).json(path)
+
+
+def stream_message_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_message_files``, as a stream that reads each file once."""
+    reader = spark.readStream.schema(schema.FEED)
+    return reader.options(mode="FAILFAST", **_JSON_OPTIONS).json(path)

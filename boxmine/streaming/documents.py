@@ -9,6 +9,7 @@ from boxmine.operators.feed import IS_ACCEPTED, accepted_documents, parse_messag
 from boxmine.operators.probes import probe_matches
 from boxmine.operators.shapes import with_shape
 from boxmine.plans.ingest import Collection, as_first_versions, screened
+from boxmine.plans.refresh import Recommender
 from boxmine.plans.weight_index import WeightIndex, shaped_versions
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.sources.tables import Table
@@ -54,6 +55,22 @@ def track_weights(
     return for_each_batch(shaped_versions(accepted), update, checkpoint, interval)
 
 
+def track_lists(
+    feed: DataFrame,
+    models: DataFrame,
+    recommender: Recommender,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start from the lists of ``models`` and republish those that a batch of messages changes."""
+
+    def update(messages: DataFrame, _label: str) -> None:
+        recommender.merge(messages)
+
+    recommender.load(models)
+    return for_each_batch(screened(feed), update, checkpoint, interval)
+
+
 def alert_table(spark: SparkSession, path: str) -> Table:
     """The table that ``raise_alerts`` appends to."""
     fields = "message_id bigint, probe_id bigint, model_id string, sender string, similarity double"

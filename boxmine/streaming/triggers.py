@@ -16,6 +16,7 @@ from boxmine.operators.timelines import (
     time_slots,
 )
 from boxmine.plans.mining import mine
+from boxmine.plans.refresh import SourceSync
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.sources.list_store import ListSink
 from boxmine.sources.tables import Table
@@ -51,8 +52,27 @@ def triggered_refresh(
     def refresh(_triggers: DataFrame, _label: str) -> None:
         mine(load_models(), destination, rule)
 
-    triggers = decoded_messages(records, topic).select("topic_partition")
-    return for_each_batch(triggers, refresh, checkpoint, interval)
+    return for_each_batch(_bare_triggers(records, topic), refresh, checkpoint, interval)
+
+
+def triggered_sync(
+    records: DataFrame,
+    load_models: Callable[[], DataFrame],
+    follower: SourceSync,
+    checkpoint: str,
+    topic: str = TRIGGER_TOPIC,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Like ``triggered_refresh``, but weigh and republish only what changed since the last one."""
+
+    def sync(_triggers: DataFrame, _label: str) -> None:
+        follower.sync(load_models())
+
+    return for_each_batch(_bare_triggers(records, topic), sync, checkpoint, interval)
+
+
+def _bare_triggers(records: DataFrame, topic: str) -> DataFrame:
+    return decoded_messages(records, topic).select("topic_partition")
 
 
 class Bursts:

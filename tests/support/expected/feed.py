@@ -27,6 +27,13 @@ def refresh_weights_incremental(data):
             yield i, data.merged.key[i], i in data.winners, old.get(i), new
 
 
+def roll_back_feed(data):
+    new, keys = data.stored.weights(), data.merged.key | data.stored.key
+    for i, old in data.merged.weights().items():
+        if new.get(i) != old:
+            yield i, keys[i], old, new.get(i)
+
+
 def recommendation_backtest(data):
     lists = grouped(data.stored.recommendations(), lambda entry: int(entry[1]))
     for model_id in data.fed.roots.keys() - data.stored.roots.keys():

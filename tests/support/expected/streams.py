@@ -23,7 +23,14 @@ def stream_order_topic(data):
 
 
 def stream_triggered_refresh(data):
-    published = data.stored.recommendations() if stream_order_topic(data) else []
+    return _list_entries(data.stored.recommendations() if stream_order_topic(data) else [])
+
+
+def stream_published_lists(data):
+    return _list_entries(data.merged.recommendations())
+
+
+def _list_entries(published):
     for key, rows in grouped(published, lambda row: row[1]).items():
         yield from ((key, index, row[0], *row[2:]) for index, row in enumerate(rows))
 

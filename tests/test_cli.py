@@ -7,8 +7,9 @@ from boxmine.cli import main
 from boxmine.sources.documents import write_message_files
 from boxmine.sources.list_store import ListStore
 from tests.support.awkward import CUBE
-from tests.support.builders import body, frame, message, record, root, write_dataset
+from tests.support.builders import add_file, body, frame, message, record, root, write_dataset
 from tests.support.compare import rows_of
+from tests.support.stops import stopping_at_commit
 
 MODELS = [("a", root(1, CUBE)), ("b", root(1, CUBE)), ("c", root(2, (0, 0, 0, 1000, 1000, 900)))]
 
@@ -52,6 +53,33 @@ def test_watch_a_folder_of_records(spark, tmp_path, run):
     assert weights_in(spark, tmp_path / "lists") == [("a", 1), ("b", 1)]
 
 
+def test_watch_with_a_state_leaves_only_the_changes_to_a_later_sync(spark, tmp_path, run):
+    shared = "--source ~/models.parquet --destination ~/lists --state ~/state --threshold 0.99"
+    run(f"watch {shared} --checkpoint ~/at --records ~/topic_messages.parquet --topic rebuild")
+    assert weights_in(spark, tmp_path / "lists") == [("a", 1), ("b", 1)]
+    add_file(tmp_path, "models", [("d", MODELS[2][1])])
+    run(f"sync {shared} --output ~/report")
+    assert weights_in(spark, tmp_path / "lists") == [(i, 1) for i in "abcd"]
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert sorted(rows_of(report)) == [("c", 2, 0, 1), ("d", 2, None, 1)]
+
+
+def test_follow_resumes_after_a_stop_and_takes_later_files(spark, tmp_path, run):
+    def spool(number, *version):
+        feed = frame(spark, "model_feed", [message(number, body(*version))])
+        write_message_files(feed, str(tmp_path / "spool" / str(number)))
+
+    line = "follow --source ~/models.parquet --messages ~/spool/* --state ~/state --checkpoint ~/at"
+    spool(1, "c", root(2))
+    run(line)
+    assert weights_in(spark, tmp_path / "state" / "lists") == [("a", 1), ("b", 1)]
+    spool(2, "d", root(3, CUBE))
+    with stopping_at_commit(4):
+        run(line)
+    run(line)
+    assert weights_in(spark, tmp_path / "state" / "lists") == [(i, 2) for i in "abd"]
+
+
 def test_watch_passes_options_to_kafka(spark, tmp_path, run, monkeypatch):
     def subscribe(_spark, *subscription, **options):
         calls.append((*subscription, options))
