@@ -21,6 +21,10 @@ SORTED_ROWS_PER_TASK = 2**20
 PAIRS_PER_TASK = 2**24
 MOST_TASKS = 100_000
 
+# A key sets this many bits in one 64-bit word of a Bloom filter. A fuller one passes most rows.
+BITS_PER_KEY = 3
+MOST_KEYS_PER_WORD = 40
+
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -37,7 +41,7 @@ class Dimension:
         table, totals = observed(table, "count(*) AS n_rows", size)
         self.table, self.key = materialize(table), list(key)
         measured = totals.get
-        self.is_empty = measured["n_rows"] == 0
+        self.n_rows, self.is_empty = measured["n_rows"], measured["n_rows"] == 0
         self.is_small = fits_broadcast(table.sparkSession, **measured)
 
     def attach(self, rows: DataFrame, how: str = "inner", suffix: str = "") -> DataFrame:
@@ -57,8 +61,22 @@ class Dimension:
         return self.attach(self.attach(pairs, suffix="_a"), suffix="_b")
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows without a partner in the table, if that can be done without a shuffle."""
-        return self.select(*self.key).attach(rows, "semi") if self.is_small else rows
+        """Drop rows that have no partner in the table, without a shuffle. Some of them may stay.
+
+        A table that is too large to broadcast sends a Bloom filter of the allowed size instead.
+        """
+        if self.is_small:
+            return self.select(*self.key).attach(rows, "semi")
+        n_words = min(limit(rows.sparkSession, BROADCAST_BYTES) // _ROW_OVERHEAD_BYTES, self.n_rows)
+        if self.n_rows >= MOST_KEYS_PER_WORD * n_words:
+            return rows
+        kinds = dict(self.table.dtypes)
+        key = ", ".join(f"try_cast({name} AS {kinds[name]})" for name in self.key)
+        word = f"pmod(xxhash64({key}), {n_words}) AS _word"
+        bits = " | ".join(f"shiftleft(1L, hash({n}, {key}) & 63)" for n in range(BITS_PER_KEY))
+        words = self.table.groupBy(*exprs(word)).agg(*exprs(f"bit_or({bits}) AS _bits"))
+        probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word")
+        return probed.where(f"(_bits | {bits}) = _bits").drop("_word", "_bits")
 
     def select(self, *columns: str) -> "Dimension":
         """The same table with only some columns, among them the key."""
