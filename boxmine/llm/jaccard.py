@@ -139,11 +139,12 @@ def distinct_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Copies fold within each task before any text is shuffled, so however many there are, they never
     gather in one. If ``wanted`` proves small enough to broadcast, no other text is shuffled at all.
+    Beyond that, a Bloom filter keeps most others out, until it is too full to be of use.
     """
     texts, wanted = texts.select("text_hash", "text"), Dimension(wanted, ["text_hash"])
     if wanted.is_small:
         return wanted.attach(texts).select(*wanted.table.columns, "text").distinct()
-    folded = texts.groupBy("text_hash").agg(*exprs("collect_set(text) AS texts"))
+    folded = wanted.prefilter(texts).groupBy("text_hash").agg(*exprs("collect_set(text) AS texts"))
     found = folded.join(wanted.table.hint("merge"), "text_hash")
     return found.selectExpr(*wanted.table.columns, "explode(texts) AS text")
 

@@ -17,6 +17,7 @@ from boxmine.llm.jaccard import (
     similar_groups,
     similar_pairs,
 )
+from boxmine.session import BROADCAST_BYTES
 from tests.llm.corpus import document_rows, documents, odd_rows, unordered, with_clashing_columns
 
 
@@ -152,3 +153,15 @@ def test_copies_fold_before_texts_are_shuffled_and_equal_hashes_lose_none(reques
     assert sorted(map(tuple, found.collect())) == [(0, 7, "0"), (0, 7, "1")]
     before_first_shuffle = plan[: plan.index("Range (0, 9000")].rpartition("Exchange")[2]
     assert "Aggregate" in before_first_shuffle
+
+
+def test_texts_are_filtered_before_their_shuffle_if_too_many_are_wanted_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, 20_000)
+    corpus = session.range(9000).selectExpr("xxhash64(id) AS text_hash", "string(id) AS text")
+    wanted = session.range(0, 9000, 10).selectExpr("xxhash64(id) AS text_hash", "id AS set_no")
+    found = distinct_texts(corpus, wanted).select("set_no", "text")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(n, str(n)) for n in range(0, 9000, 10)]
+    before_first_shuffle = plan[: plan.index("Range (0, 9000")].rpartition("Exchange")[2]
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" in before_first_shuffle
