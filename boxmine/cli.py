@@ -22,7 +22,7 @@ from boxmine.sources.list_store import ListSink, ListStore
 from boxmine.sources.redis_lists import RedisLists
 from boxmine.sources.topics import TRIGGER_TOPIC, kafka_records
 from boxmine.streaming.documents import track_lists
-from boxmine.streaming.triggers import triggered_refresh, triggered_sync
+from boxmine.streaming.triggers import publish_on_trigger, triggered_refresh, triggered_sync
 
 Arguments = argparse.Namespace
 
@@ -50,17 +50,12 @@ def _mine(arguments: Arguments) -> None:
 
 def _watch(arguments: Arguments) -> None:
     """Mine and publish again whenever trigger messages arrive."""
-    if arguments.kafka:
-        options = dict(arguments.kafka_option)
-        records = kafka_records(_spark(), arguments.kafka, arguments.topic, **options)
-    else:
-        records = _spark().readStream.schema(schema.TOPIC_RECORDS).parquet(arguments.records)
     if arguments.state:
         job = partial(triggered_sync, follower=SourceSync(*_state(arguments)))
     else:
         job = partial(triggered_refresh, destination=_sink(arguments), rule=arguments.rule)
     job(
-        records,
+        _records(arguments),
         lambda: _models(arguments),
         checkpoint=arguments.checkpoint,
         topic=arguments.topic,
@@ -77,17 +72,26 @@ def _refresh(arguments: Arguments) -> None:
     """Take a folder of JSON messages into stored weights and lists, and report the changes."""
     recommender = Recommender(*_state(arguments))
     recommender.load(_models(arguments))
-    _deliver(recommender.refresh(read_message_files(_spark(), arguments.messages)), arguments)
+    feed = read_message_files(_spark(), arguments.messages)
+    _deliver(recommender.refresh(feed, arguments.defer), arguments)
+
+
+def _publish(arguments: Arguments) -> None:
+    """Rewrite the lists that deferred refreshes have outdated."""
+    print(f"rewrote {Recommender(*_state(arguments)).publish()} lists")
 
 
 def _follow(arguments: Arguments) -> None:
-    """Keep weights and lists current from the JSON messages that arrive in a folder."""
-    track_lists(
+    """Take in JSON messages as they arrive, and publish after each batch or on each trigger."""
+    job = track_lists
+    if arguments.kafka or arguments.records:
+        job = partial(publish_on_trigger, records=_records(arguments), topic=arguments.topic)
+    job(
         stream_message_files(_spark(), arguments.messages),
         _models(arguments),
         Recommender(*_state(arguments)),
         arguments.checkpoint,
-        arguments.interval,
+        interval=arguments.interval,
     ).awaitTermination()
 
 
@@ -145,6 +149,13 @@ def _models(arguments: Arguments) -> DataFrame:
     return model_scan(_spark(), arguments.format, arguments.source, **dict(arguments.option))
 
 
+def _records(arguments: Arguments) -> DataFrame:
+    if arguments.kafka:
+        options = dict(arguments.kafka_option)
+        return kafka_records(_spark(), arguments.kafka, arguments.topic, **options)
+    return _spark().readStream.schema(schema.TOPIC_RECORDS).parquet(arguments.records)
+
+
 def _sink(arguments: Arguments) -> ListSink:
     if arguments.destination.startswith(("redis://", "rediss://")):
         return RedisLists.from_url(arguments.destination)
@@ -173,6 +184,14 @@ def _add_settings(parser: argparse.ArgumentParser, flag: str, purpose: str) -> N
     )
 
 
+def _add_triggers(parser: argparse.ArgumentParser, required: bool) -> None:
+    triggers = parser.add_mutually_exclusive_group(required=required)
+    triggers.add_argument("--kafka", help="bootstrap servers")
+    triggers.add_argument("--records", help="folder into which broker records arrive as Parquet")
+    _add_settings(parser, "--kafka-option", "an option of the Kafka source, such as kafka.group.id")
+    parser.add_argument("--topic", default=TRIGGER_TOPIC)
+
+
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", help="path of the model collection, unless it is a database")
@@ -217,11 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     mining.add_argument("--mode", choices=("replace", "append"), default="replace")
 
     watch = command("watch", _watch, source, rule, sink, stream)
-    triggers = watch.add_mutually_exclusive_group(required=True)
-    triggers.add_argument("--kafka", help="bootstrap servers")
-    triggers.add_argument("--records", help="folder into which broker records arrive as Parquet")
-    _add_settings(watch, "--kafka-option", "an option of the Kafka source, such as kafka.group.id")
-    watch.add_argument("--topic", default=TRIGGER_TOPIC)
+    _add_triggers(watch, required=True)
     watch.add_argument("--state", help="folder for weights, so that only changes are mined")
 
     command("sync", _sync, source, rule, state, output)
@@ -230,6 +245,10 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, source, rule, state, stream)
     for taker in (refresh, follow):
         taker.add_argument("--messages", required=True, help="folder of JSON messages")
+    refresh.add_argument("--defer", action="store_true", help="leave the lists to 'publish'")
+    _add_triggers(follow, required=False)
+
+    command("publish", _publish, rule, state)
 
     weights = command("weights", _weights, rule, output)
     weights.add_argument("--index", required=True, help="the folder 'index' within a state")

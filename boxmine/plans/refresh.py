@@ -22,6 +22,11 @@ from boxmine.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# From a table of ids to documents, among which are all with those ids.
+FindDocuments = Callable[[DataFrame], DataFrame]
+
+_LIST_KEY = "string(key_value) AS list_key"
+
 
 class _Publisher:
     """Weights and their lists under ``path``, unless ``lists`` names another place for those."""
@@ -29,6 +34,8 @@ class _Publisher:
     def __init__(self, spark: SparkSession, path: str, rule: MatchRule, lists: ListSink | None):
         self.index = WeightIndex(spark, f"{path}/index", rule)
         self.lists = lists or ListStore(spark, f"{path}/lists")
+        # The keys whose published list may disagree with the stored weights.
+        self._stale = Table(spark, f"{path}/stale", "key_value int", ["key_value"])
 
     def _start(self, update: WeightUpdate, documents: DataFrame) -> None:
         """Publish and commit the update that fills an empty index."""
@@ -36,18 +43,11 @@ class _Publisher:
         self.lists.replace(recommendation_lists(weights, documents, update.n_revised))
         self.index.commit(update)
 
-    def _republish(
-        self, keys: DataFrame, changes: DataFrame, find: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite some lists as the changes leave them; ``find`` gives the documents of ids."""
+    def _republish(self, keys: DataFrame, changes: DataFrame, find: FindDocuments) -> None:
+        """Rewrite some lists as changes that are not yet committed will leave them."""
         unchanged = self.index.weights_under(keys).join(changes, "_id", "anti")
         members = unchanged.union(changes.select(unchanged.columns))
-        listed, n_listed = counted(members.where("weight > 0 AND key_value IS NOT NULL"))
-        documents = find(listed.select("_id"))
-        self.lists.update(
-            recommendation_lists(listed.withColumnRenamed("_id", "model_id"), documents, n_listed),
-            keys.selectExpr("string(key_value) AS list_key"),
-        )
+        self.lists.update(_lists_of(members, find), keys.selectExpr(_LIST_KEY))
 
 
 class Recommender(_Publisher):
@@ -56,6 +56,9 @@ class Recommender(_Publisher):
     All three are kept under ``path``, unless ``lists`` names another place for the lists. Weights
     are stored last in every update. A run that stops early therefore finds the same changes when it
     is repeated, and completes them.
+
+    Every payload holds its weight, so one more copy of a common shape outdates many entries.
+    Frequent batches can ``defer`` that work: ``publish`` later rewrites each outdated list once.
     """
 
     def __init__(
@@ -77,18 +80,33 @@ class Recommender(_Publisher):
             documents = self.collection.documents.read()
             self._start(self.index.prepare(shaped_versions(documents)), documents)
 
-    def merge(self, messages: DataFrame) -> DataFrame:
+    def merge(self, messages: DataFrame, defer: bool = False) -> DataFrame:
         """Take in staged, ``screened`` messages, and return their ``changed_models``."""
         with alongside(messages.sparkSession, lambda: self.collection.merge(messages)):
             update = self.index.prepare(shaped_versions(messages.where(IS_ACCEPTED)))
             changes = materialize(self.index.changed_models(update))
         if update.n_revised:
-            keys = materialize(_affected_keys(changes).distinct())
-            self._republish(keys, changes, self.collection.find)
+            keys = _affected_keys(changes).distinct()
+            if defer:
+                self._stale.upsert(keys)
+            else:
+                self._republish(materialize(keys), changes, self.collection.find)
             self.index.commit(update)
         return changes
 
-    def refresh(self, feed: DataFrame) -> DataFrame:
+    def publish(self) -> int:
+        """Rewrite the lists that deferred batches have outdated, and return their number."""
+        keys, n_keys = counted(self._stale.read())
+        if n_keys:
+            self.lists.update(self.current_lists(keys), keys.selectExpr(_LIST_KEY))
+            self._stale.replace(keys.limit(0))
+        return n_keys
+
+    def current_lists(self, keys: DataFrame) -> DataFrame:
+        """The lists of the keys in a one-column table by the stored weights, published or not."""
+        return _lists_of(self.index.weights_under(keys), self.collection.find)
+
+    def refresh(self, feed: DataFrame, defer: bool = False) -> DataFrame:
         """Merge a batch of messages, republish the lists it affects, and report changed weights.
 
         The report has ``model_id, key_value, in_feed, old_weight, new_weight``.
@@ -96,7 +114,7 @@ class Recommender(_Publisher):
         messages = stage(screened(feed))
         named = messages.where(IS_ACCEPTED).selectExpr("_id", "true AS in_feed").distinct()
         return (
-            self.merge(messages)
+            self.merge(messages, defer)
             .where("weight IS DISTINCT FROM old_weight")
             .join(named, "_id", "left")
             .selectExpr(
@@ -125,7 +143,6 @@ class SourceSync(_Publisher):
         lists: ListSink | None = None,
     ):
         super().__init__(spark, path, rule, lists)
-        self._unsettled = Table(spark, f"{path}/unsettled", "key_value int")
         if Collection(spark, f"{path}/collection").documents.exists():
             raise ValueError(f"{path} takes messages, and cannot follow a source")
 
@@ -152,14 +169,21 @@ class SourceSync(_Publisher):
         )
 
     def _settle(self, update: WeightUpdate, changes: DataFrame, models: DataFrame) -> None:
-        keys, n_keys = counted(_affected_keys(changes).union(self._unsettled.read()).distinct())
+        keys, n_keys = counted(_affected_keys(changes).union(self._stale.read()).distinct())
         if not n_keys:
             self.index.commit(update)
             return
-        self._unsettled.replace(keys)
+        self._stale.replace(keys)
         self._republish(keys, changes, lambda ids: Dimension(ids, ["_id"]).prefilter(models))
         self.index.commit(update)
-        self._unsettled.replace(keys.limit(0))
+        self._stale.replace(keys.limit(0))
+
+
+def _lists_of(weights: DataFrame, find: FindDocuments) -> DataFrame:
+    """The entries for ``_id, key_value, weight`` of all models under some keys."""
+    listed, n_listed = counted(weights.where("weight > 0 AND key_value IS NOT NULL"))
+    documents = find(listed.select("_id"))
+    return recommendation_lists(listed.withColumnRenamed("_id", "model_id"), documents, n_listed)
 
 
 def _affected_keys(changes: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from boxmine.operators.timelines import (
     merge_bursts,
     time_slots,
 )
+from boxmine.plans.ingest import screened
 from boxmine.plans.mining import mine
-from boxmine.plans.refresh import SourceSync
+from boxmine.plans.refresh import Recommender, SourceSync
 from boxmine.rules import DEFAULT_RULE, MatchRule
 from boxmine.sources.list_store import ListSink
 from boxmine.sources.tables import Table
@@ -71,6 +72,32 @@ def triggered_sync(
     return for_each_batch(_bare_triggers(records, topic), sync, checkpoint, interval)
 
 
+def publish_on_trigger(
+    feed: DataFrame,
+    models: DataFrame,
+    recommender: Recommender,
+    checkpoint: str,
+    records: DataFrame,
+    topic: str = TRIGGER_TOPIC,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Weigh documents as they arrive, but rewrite the outdated lists only when a trigger comes.
+
+    A trigger covers the documents of its own batch and of all earlier ones.
+    """
+
+    def handle(rows: DataFrame, _label: str) -> None:
+        messages = rows.where("status IS NOT NULL")
+        if not messages.isEmpty():
+            recommender.merge(messages, defer=True)
+        if not rows.where("status IS NULL").isEmpty():
+            recommender.publish()
+
+    recommender.load(models)
+    both = screened(feed).unionByName(_bare_triggers(records, topic), allowMissingColumns=True)
+    return for_each_batch(both, handle, checkpoint, interval)
+
+
 def _bare_triggers(records: DataFrame, topic: str) -> DataFrame:
     return decoded_messages(records, topic).select("topic_partition")
 

@@ -80,6 +80,21 @@ def test_follow_resumes_after_a_stop_and_takes_later_files(spark, tmp_path, run)
     assert weights_in(spark, tmp_path / "state" / "lists") == [(i, 2) for i in "abd"]
 
 
+def test_follow_with_triggers_publishes_only_when_one_comes(spark, tmp_path, run):
+    feed = [message(1, body("d", root(3, CUBE))), message(2, None)]
+    write_message_files(frame(spark, "model_feed", feed), str(tmp_path / "spool"))
+    line = (
+        "follow --source ~/models.parquet --messages ~/spool --state ~/state --checkpoint ~/at"
+        " --records ~/topic_messages.parquet"
+    )
+    run(line)
+    assert weights_in(spark, tmp_path / "state" / "lists") == [(i, 2) for i in "abc"]
+    add_file(tmp_path, "topic_messages", [record(1, 0)])
+    run(line)
+    assert weights_in(spark, tmp_path / "state" / "lists") == [(i, 3) for i in "abcd"]
+    assert run("publish --state ~/state") == "rewrote 0 lists\n"
+
+
 def test_watch_passes_options_to_kafka(spark, tmp_path, run, monkeypatch):
     def subscribe(_spark, *subscription, **options):
         calls.append((*subscription, options))

@@ -13,6 +13,7 @@ from tests.support.builders import body, frame, message, root
 from tests.support.compare import rows_of
 from tests.support.files import files_written, rows_decoded, rows_in
 from tests.support.plain_data import PlainCollection
+from tests.support.stops import stopping_at_commit
 
 
 def column(height, key=1):
@@ -131,3 +132,22 @@ def test_a_refresh_reads_few_documents_and_rewrites_only_changed_lists(spark, tm
         ("unlike", 1, True, None, 0),
     ]
     assert rows_in(files) == 4, "the three entries of one list, and the mark that clears it"
+
+
+def test_deferred_batches_write_no_entries_and_are_published_once(spark, tmp_path):
+    def entries(lists):
+        return sorted(rows_of(lists.select("list_key", "list_index", "model_id", "weight")))
+
+    recommender = Recommender(spark, tmp_path)
+    recommender.load(frame(spark, "models", [("a", column(1000)), ("b", column(1000, key=2))]))
+    with files_written(tmp_path / "lists") as files:
+        for number, arrival in enumerate([("b", column(1000)), ("c", column(1000, key=3))]):
+            feed = frame(spark, "model_feed", [message(number, body(*arrival))])
+            recommender.refresh(feed, defer=True)
+    assert not files
+    expected = [("1", 0, "a", 2), ("1", 1, "b", 2), ("3", 0, "c", 2)]
+    assert entries(recommender.current_lists(spark.sql("SELECT 1"))) == expected[:2]
+    with stopping_at_commit(1):
+        recommender.publish()
+    assert [recommender.publish(), recommender.publish()] == [3, 0]
+    assert entries(recommender.lists.read()) == expected
