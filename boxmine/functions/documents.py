@@ -11,6 +11,10 @@ from boxmine.schema import component_type
 # Spellings of infinity that Spark reads as numbers although documents may not use them.
 _LOOSE_INFINITIES = ("+INF", "-INF", "+Infinity")
 
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+
+_DOCUMENT_FIELDS = "_id variant, RootNode struct<ChildNode: array<{}>, KeyValue: int>"
+
 _NUMBER_FIELDS = (
     *(f"{point}.{axis}" for point in ("HighPt", "LowPt", "Origin") for axis in "xyz"),
     *(f"YPRangle.{angle}" for angle in ("pitch", "roll", "yaw")),
@@ -32,7 +36,7 @@ def is_json_object(text: str) -> str:
     items = f"""from_json(
         concat('[', {text}, ',{{"seal":"', {seal}, '"}}]'),
         'array<struct<seal: string>>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+        map({_STRICT}))"""
     return let("items", items, f"get(items, 0) IS NOT NULL AND get(items, 1).seal <=> {seal}")
 
 
@@ -47,19 +51,25 @@ def parse_document(text: str) -> str:
 
     The id may be a string or ``{"$oid": string}``, and is null if the document has none.
     """
-    fields = "_id variant, RootNode struct<ChildNode: array<{}>, KeyValue: int>"
-    given_id = unwrapped_id("doc._id")
-    root = struct_of(
-        {
-            "ChildNode": _with_text_names("doc.RootNode.ChildNode"),
-            "KeyValue": "doc.RootNode.KeyValue",
-        }
-    )
-    document = struct_of(
-        {"_id": f"string({given_id})", "RootNode": f"IF(doc.RootNode IS NULL, NULL, {root})"}
-    )
-    checked = f"IF({_is_text(given_id)}, {document}, NULL)"
-    return _parse(text, fields, "RootNode.ChildNode", checked)
+    return _parse(text, _DOCUMENT_FIELDS, "RootNode.ChildNode", _document())
+
+
+def parse_plain_document(text: str) -> str:
+    """``is_json_object`` and ``parse_document`` in one pass, for text that leaves no doubt.
+
+    It is null for all that they reject, and also for numbers spelled as strings, such as ``"NaN"``.
+    The text stands between two seals, as it could otherwise open the enclosing field anew.
+    """
+    fields = _DOCUMENT_FIELDS.format(component_type(text="variant"))
+    sealed = f"""from_json(
+        concat('{{"items":[{{"seal":"', seal, '"}},', {text}, ',{{"seal":"', seal, '"}}]}}'),
+        'items array<struct<{fields}, seal string>>, _misfit string',
+        map({_STRICT}, 'columnNameOfCorruptRecord', '_misfit'))"""
+    is_whole = " AND ".join(f"get(sealed.items, {end}).seal = seal" for end in (0, 2))
+    checked = f"IF({_names_fit('RootNode.ChildNode')}, {_document()}, NULL)"
+    document = let("doc", "get(sealed.items, 1)", checked)
+    parsed = let("sealed", sealed, f"IF(sealed._misfit IS NULL AND {is_whole}, {document}, NULL)")
+    return let("seal", f"string(xxhash64({text}))", parsed)
 
 
 def parse_payload(text: str) -> str:
@@ -95,14 +105,32 @@ def _parse(text: str, fields: str, components: str, result: str) -> str:
     schema = fields.format(component_type(text="variant"))
     options = "map('columnNameOfCorruptRecord', '_misfit')"
     doc = f"from_json({text}, '{schema}, _misfit string', {options})"
-    names_fit = f"forall(doc.{components}.Name.name, name -> {_is_text('name')})"
     fits = (
-        f"doc._misfit IS NULL AND {names_fit} IS NOT FALSE"
+        f"doc._misfit IS NULL AND {_names_fit(components)}"
         f" AND {_has_loose_infinity(text, fields, components)} IS NOT TRUE"
     )
     return let("doc", doc, f"IF({fits}, {result}, NULL)")
 
 
+def _document() -> str:
+    """``struct<_id, RootNode>`` from the parsed ``doc``; null if its id is no text."""
+    given_id = unwrapped_id("doc._id")
+    root = struct_of(
+        {
+            "ChildNode": _with_text_names("doc.RootNode.ChildNode"),
+            "KeyValue": "doc.RootNode.KeyValue",
+        }
+    )
+    document = struct_of(
+        {"_id": f"string({given_id})", "RootNode": f"IF(doc.RootNode IS NULL, NULL, {root})"}
+    )
+    return f"IF({_is_text(given_id)}, {document}, NULL)"
+
+
+def _names_fit(components: str) -> str:
+    return f"forall(doc.{components}.Name.name, name -> {_is_text('name')}) IS NOT FALSE"
+
+
 def _has_loose_infinity(text: str, fields: str, components: str) -> str:
     """Parses once more, with numbers as text, but only where such a spelling could be hiding."""
     suspect = " OR ".join(f"contains({text}, r'{hint}')" for hint in ("INF", "+Inf", r"\u00"))

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 
 from boxmine.functions.boxes import AXES, boxes_of, fingerprint, shape_of
-from boxmine.functions.documents import is_blank, is_json_object, parse_document
+from boxmine.functions.documents import (
+    is_blank,
+    is_json_object,
+    parse_document,
+    parse_plain_document,
+)
 from boxmine.functions.scores import similarity
 from boxmine.functions.sql import exprs, let, once, struct_of
 from boxmine.operators.checkpoints import counted, materialize
@@ -30,6 +35,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         return struct_of({"status": f"'{status}'", "model_id": model_id, "RootNode": root})
 
     accepted = outcome("accepted", "coalesce(document._id, sha2(body, 256))", "document.RootNode")
+    plain = let(
+        "document", parse_plain_document("body"), f"IF(document.RootNode IS NULL, NULL, {accepted})"
+    )
     checked = let(
         "document",
         parse_document("body"),
@@ -39,7 +47,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         WHEN {is_blank("body")} THEN {outcome("empty")}
         WHEN NOT {is_json_object("body")} THEN {outcome("malformed")}
         ELSE {checked} END"""
-    return messages.selectExpr("*", f"inline(array({parsed}))")
+    return messages.selectExpr("*", f"inline(array(coalesce({plain}, {parsed})))")
 
 
 def accepted_documents(feed: DataFrame) -> DataFrame:

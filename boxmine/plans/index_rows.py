@@ -1,5 +1,6 @@
 """The kinds of rows that the weight index stores."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxmine.operators.matching import PROFILE_COLUMNS
 from boxmine.sources.lookups import LookupTable, Owners
+from boxmine.sources.tables import Sparse
 
 _COLUMNS = (
     "kind int, owner binary, other binary, shape binary, message_id bigint, "
@@ -56,13 +58,20 @@ class IndexRows:
     """All kinds of rows in one table, so that a batch takes effect in one commit."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = LookupTable(spark, path, _COLUMNS, ["owner", "other", "kind"], "kind")
+        sparse = Sparse(PROFILE.values, f"kind = {PROFILE.number}")
+        self._table = LookupTable(spark, path, _COLUMNS, ["owner", "other", "kind"], "kind", sparse)
         self.exists, self.owners = self._table.exists, self._table.owners
 
     def read(self, kind: Kind, owners: Owners | None = None) -> DataFrame:
         """The rows of a kind, or those that ``LookupTable.read`` finds for some owners."""
         return self._table.read(owners, kind.number).selectExpr(*kind.names, *kind.values)
 
-    def write(self, written: list[DataFrame], removed: list[DataFrame], is_small: bool) -> None:
+    def write(
+        self,
+        written: list[DataFrame],
+        removed: list[DataFrame],
+        is_small: bool,
+        after: Callable[[], None] | None = None,
+    ) -> None:
         """Store ``Kind.whole`` rows and remove those of ``Kind.keys``, all at once."""
-        self._table.upsert(_union(written), _union(removed), is_small)
+        self._table.upsert(_union(written), _union(removed), is_small, after)

@@ -39,15 +39,24 @@ class _Publisher:
 
     def _start(self, update: WeightUpdate, documents: DataFrame) -> None:
         """Publish and commit the update that fills an empty index."""
-        weights = update.tallies.attach(update.revised).withColumnRenamed("_id", "model_id")
-        self.lists.replace(recommendation_lists(weights, documents, update.n_revised))
-        self.index.commit(update)
 
-    def _republish(self, keys: DataFrame, changes: DataFrame, find: FindDocuments) -> None:
-        """Rewrite some lists as changes that are not yet committed will leave them."""
-        unchanged = self.index.weights_under(keys).join(changes, "_id", "anti")
-        members = unchanged.union(changes.select(unchanged.columns))
-        self.lists.update(_lists_of(members, find), keys.selectExpr(_LIST_KEY))
+        def publish() -> None:
+            weights = update.tallies.attach(update.revised).withColumnRenamed("_id", "model_id")
+            self.lists.replace(recommendation_lists(weights, documents, update.n_revised))
+
+        self.index.commit(update, after=publish)
+
+    def _republish(
+        self, update: WeightUpdate, keys: DataFrame, changes: DataFrame, find: FindDocuments
+    ) -> None:
+        """Rewrite some lists as an update's changes leave them, and then commit the update."""
+
+        def publish() -> None:
+            unchanged = self.index.weights_under(keys).join(changes, "_id", "anti")
+            members = unchanged.union(changes.select(unchanged.columns))
+            self.lists.update(_lists_of(members, find), keys.selectExpr(_LIST_KEY))
+
+        self.index.commit(update, after=publish)
 
 
 class Recommender(_Publisher):
@@ -89,9 +98,9 @@ class Recommender(_Publisher):
             keys = _affected_keys(changes).distinct()
             if defer:
                 self._stale.upsert(keys)
+                self.index.commit(update)
             else:
-                self._republish(materialize(keys), changes, self.collection.find)
-            self.index.commit(update)
+                self._republish(update, materialize(keys), changes, self.collection.find)
         return changes
 
     def publish(self) -> int:
@@ -174,8 +183,9 @@ class SourceSync(_Publisher):
             self.index.commit(update)
             return
         self._stale.replace(keys)
-        self._republish(keys, changes, lambda ids: Dimension(ids, ["_id"]).prefilter(models))
-        self.index.commit(update)
+        self._republish(
+            update, keys, changes, lambda ids: Dimension(ids, ["_id"]).prefilter(models)
+        )
         self._stale.replace(keys.limit(0))
 
 

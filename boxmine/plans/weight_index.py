@@ -8,6 +8,7 @@ of those that match are read. A shape that loses its last model is forgotten; li
 cleared away when they are next followed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from boxmine.operators.checkpoints import counted, materialize, observed
 from boxmine.operators.collection import KEY_VALUE
 from boxmine.operators.feed import latest_versions, newer_versions
 from boxmine.operators.joins import Dimension, lookup
-from boxmine.operators.matching import Profiles, added_links, similar_shapes
+from boxmine.operators.matching import Profiles, added_links, linked_shapes
 from boxmine.operators.shapes import with_shape, with_volume
 from boxmine.operators.weights import PARTNERS
 from boxmine.plans.index_rows import LINK, LISTING, MEMBER, MODEL, PROFILE, TALLY, IndexRows
@@ -85,11 +86,16 @@ class WeightIndex:
         """Take new versions of models into the stored weights."""
         self.commit(self.prepare(versions))
 
-    def commit(self, update: WeightUpdate) -> None:
-        """Store the update that was prepared last. A replayed batch writes nothing."""
+    def commit(self, update: WeightUpdate, after: Callable[[], None] | None = None) -> None:
+        """Store the update that was prepared last. A replayed batch writes nothing.
+
+        The step ``after`` runs in any case, and the update takes effect only if that succeeds.
+        """
         if update.n_revised or not self.exists():
             is_small = update.n_revised <= limit(update.revised.sparkSession, ROWS_PER_TASK)
-            self._rows.write(update.written, update.removed, is_small)
+            self._rows.write(update.written, update.removed, is_small, after)
+        elif after:
+            after()
 
     def prepare(self, versions: DataFrame) -> WeightUpdate:
         """Work out what ``shaped_versions`` change; those not newer than the stored are ignored."""
@@ -97,7 +103,7 @@ class WeightIndex:
 
     def prepare_snapshot(self, models: DataFrame) -> WeightUpdate:
         """Work out what leaves exactly these ``_id, RootNode``, whatever versions are stored."""
-        return self._update(self._differences(models))
+        return self._update(self._differences(models) if self.exists() else _all_new(models))
 
     def changed_models(self, update: WeightUpdate) -> DataFrame:
         """The models that an update, not yet committed, revises, removes or gives another weight.
@@ -193,7 +199,7 @@ class WeightIndex:
             )
             found = lookup(ends, counts, ["shape_b"])
         else:
-            found = similar_shapes(new, rule=self.rule)
+            found = linked_shapes(new, rule=self.rule)
         return found.selectExpr(*_LINK_ENDS, "true AS is_new", f"{PARTNERS} AS gain")
 
     def _tallies(self, deltas: DataFrame, links: DataFrame) -> Dimension:
@@ -210,6 +216,13 @@ class WeightIndex:
         return Dimension(rows.groupBy("shape").agg(*totals), ["shape"])
 
 
+def _all_new(models: DataFrame) -> DataFrame:
+    """The differences from an empty index, for which one scan gives both digests and geometry."""
+    kept = "_id", KEY_VALUE, "message_id", "sent_at", _DIGEST
+    arrived = with_shape(as_first_versions(models), *kept).dropDuplicates(["_id"])
+    return arrived.selectExpr("*", "binary(NULL) AS old_shape", "int(NULL) AS old_key")
+
+
 def _deltas(moves: DataFrame, known: DataFrame) -> tuple[Dimension, Profiles | None]:
     """``shape, delta, n_models`` after the batch, and the solid shapes that are not ``known``."""
     summed = moves.groupBy("shape").agg(*exprs("sum(n) AS delta", "first(boxes, true) AS boxes"))

@@ -4,6 +4,7 @@ import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,13 +13,20 @@ from boxmine.files import Folder
 from boxmine.functions.sql import exprs
 from boxmine.operators.checkpoints import observed
 from boxmine.operators.joins import Dimension
-from boxmine.session import task_count
+from boxmine.session import alongside, task_count
 from boxmine.sources.commits import PARTITION, Commit, CommitLog, Pieces
 
 # Reading combines all pieces of a partition, so beyond this many the newer ones are folded.
 MOST_PIECES = 12
 
 
+class Sparse(NamedTuple):
+    """Columns that are null except in the rows that meet a condition, which is never null."""
+
+    columns: Sequence[str]
+    condition: str
+
+
 class Table:
     """A table under ``path``, for one writer at a time.
 
@@ -32,6 +40,8 @@ class Table:
             task writes a file per partition.
         page_rows: The most rows in a Parquet page. A partition's files are sorted by key, so a
             filter on keys decodes about one page for each.
+        sparse: Columns that a large change leaves out of the files of all other rows. In small
+            pages, a column of nulls takes nearly as long to write as one of values.
     """
 
     def __init__(
@@ -43,10 +53,11 @@ class Table:
         partition: str | None = None,
         rebalance: bool = True,
         page_rows: int = 20_000,
+        sparse: Sparse | None = None,
     ):
         self.spark, self.schema, self.key = spark, StructType.fromDDL(schema), list(key)
         self.log, self._partition, self._rebalance = CommitLog(spark, path), partition, rebalance
-        self._write_options = {"parquet.page.row.count.limit": page_rows}
+        self._write_options, self._sparse = {"parquet.page.row.count.limit": page_rows}, sparse
         self._layout = f"{zlib.crc32(str(partition).encode()):08x}"
         if any(commit.layout != self._layout for commit in self.log.commits()):
             raise ValueError(f"{path} was not written with the partitions {partition}")
@@ -98,20 +109,24 @@ class Table:
         removed: DataFrame | None = None,
         label: str = "",
         is_small: bool = False,
+        after: Callable[[], None] | None = None,
     ) -> None:
         """Swap all stored rows of the keys in ``rows`` or ``removed`` for ``rows``.
 
         The partitions of a change that ``is_small`` are written side by side. Rebalancing would
         leave all their files to one task.
+
+        A change can wait to take effect until ``after`` another step has succeeded. That step runs
+        while the files are written, and still sees the table as it was.
         """
         if not self.exists():
-            self._commit("replace", rows.to(self.schema), label, is_small=is_small)
+            self._commit("replace", rows.to(self.schema), label, is_small=is_small, after=after)
             return
         rows = rows.to(self.schema).selectExpr("*", "false AS _removed")
         if removed is not None:
             tombstones = removed.selectExpr(*self.key, "true AS _removed")
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._commit("upsert", rows, label, is_small=is_small)
+        self._commit("upsert", rows, label, is_small=is_small, after=after)
         self._fold()
 
     def _current(self, partitions: Collection[int] | None, narrow: Callable) -> DataFrame:
@@ -174,6 +189,7 @@ class Table:
         since: str | None = None,
         covers: Collection[int] = (),
         is_small: bool = False,
+        after: Callable[[], None] | None = None,
     ) -> None:
         """Write and commit. The partitions in ``covers`` count as written even without rows."""
         commits = self.log.commits()
@@ -183,16 +199,30 @@ class Table:
         since = number if since is None else since
         commit = Commit(number, since, kind, self._layout, uuid.uuid4().hex, label)
         rows = rows.drop("_commit").selectExpr("*", f"{number}L AS _commit")
-        if self._partition:
-            rows = rows.selectExpr("*", f"int({self._partition}) AS {PARTITION}")
-            if is_small:
-                rows = rows.repartition(task_count(self.spark), PARTITION)
-            elif self._rebalance:
-                rows = rows.hint("rebalance", PARTITION)
-            writer = rows.sortWithinPartitions(PARTITION, *self.key).write.partitionBy(PARTITION)
-            writer.options(**self._write_options).parquet(self.log.folder(commit))
+        if after:
+            with alongside(self.spark, lambda: self._write(commit, rows, is_small)):
+                after()
         else:
-            rows.write.parquet(self.log.folder(commit, 0))
+            self._write(commit, rows, is_small)
         for part in covers:
             Folder(self.spark, self.log.folder(commit, part)).make()
         self.log.add(commit)
+
+    def _write(self, commit: Commit, rows: DataFrame, is_small: bool) -> None:
+        if not self._partition:
+            rows.write.parquet(self.log.folder(commit, 0))
+        elif self._sparse and not is_small:
+            columns, condition = self._sparse
+            self._write_partitions(commit, rows.where(f"NOT ({condition})").drop(*columns))
+            self._write_partitions(commit, rows.where(condition))
+        else:
+            self._write_partitions(commit, rows, is_small)
+
+    def _write_partitions(self, commit: Commit, rows: DataFrame, is_small: bool = False) -> None:
+        rows = rows.selectExpr("*", f"int({self._partition}) AS {PARTITION}")
+        if is_small:
+            rows = rows.repartition(task_count(self.spark), PARTITION)
+        elif self._rebalance:
+            rows = rows.hint("rebalance", PARTITION)
+        writer = rows.sortWithinPartitions(PARTITION, *self.key).write.partitionBy(PARTITION)
+        writer.options(**self._write_options).mode("append").parquet(self.log.folder(commit))

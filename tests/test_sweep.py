@@ -86,3 +86,42 @@ def test_overlaps_beyond_double_precision_stay_exact():
     block = ((0, 0, 0, side, side, side),)
     assert float(side**3) != side**3
     assert search([(block, block)], Goal.BEST, steps=(1, 1, 1)) == [(0, 0, *[side] * 3, side**3)]
+
+
+@thorough
+@given(batches, turn_sets, grids, st.integers(1, 400))
+def test_stopping_at_the_first_fit_finds_the_pairs_of_the_full_grid(pairs, turns, steps, target):
+    expected = expected_best(pairs, turns, steps, target)
+    found = search(pairs, Goal.ENOUGH, turns, steps, target)
+    assert [row[0] for row in found] == [row[0] for row in expected]
+    for (number, turn, *shifts, overlap), best in zip(found, expected):
+        a, b = pairs[number]
+        assert turn in turns and overlap == geo.overlap(a, geo.place(a, b, turn, *shifts))
+        assert all(shift >= 0 and shift % step == 0 for shift, step in zip(shifts, steps))
+        assert overlap > target + 1 or overlap == best[5]
+
+
+@pytest.mark.parametrize("goal", [Goal.BEST, Goal.ENOUGH])
+@pytest.mark.parametrize("scale", [1, 1001, 70_001, 200_003])
+@thorough
+@given(shapes(12), shapes(12), grids)
+def test_screening_keeps_a_pair_that_only_just_reaches_its_target(goal, scale, a, b, steps):
+    def stretched(values):
+        return tuple(value * factor for value, factor in zip(values, 2 * (scale, scale, 1009)))
+
+    pair = [tuple(map(stretched, side)) for side in (a, b)]
+    for _, turn, *shifts, overlap in expected_best([(a, b)], geo.ALL_TURNS, steps):
+        most = overlap * scale * scale * 1009
+        found = search([pair], goal, steps=stretched(steps), target=most)
+        assert found == [(0, turn, *stretched(shifts), most)]
+        assert not search([pair], goal, steps=stretched(steps), target=most + 1)
+
+
+def test_no_grid_is_laid_out_for_a_clear_miss_or_a_clear_fit(monkeypatch):
+    def posts(gap):
+        return (0, 0, 0, 400, 400, 3000), (gap, 0, 0, gap + 400, 400, 3000)
+
+    monkeypatch.setattr(sweep, "_distinct", lambda shifts: pytest.fail("a grid was laid out"))
+    target = 16 * 400 * 400 * 300
+    assert not search([(posts(2000), posts(5000))], Goal.BEST, (0, 2), target=target)
+    assert search([(posts(2000), posts(2000))], Goal.ENOUGH, target=target)
