@@ -57,7 +57,7 @@ class Collection:
             self.documents.upsert(first.selectExpr("*", "'kept' AS action"))
 
     def find(self, ids: DataFrame) -> DataFrame:
-        """The documents with the ids in a one-column table, and rarely a few more."""
+        """The documents with the ids in a one-column table; with very many ids, also others."""
         return self.documents.read(self.documents.owners(ids))
 
     def merge(self, messages: DataFrame) -> None:
